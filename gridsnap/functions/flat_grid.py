@@ -1,0 +1,65 @@
+"""Reads flat grids inside the JVM.
+
+Nearly every page is regular: a browser wrote it, so tags are lower-case and closed, attributes are
+double-quoted, and only four entities occur. The patterns here accept exactly such pages, provided
+the grid holds no nested table, and never guess: whatever they do not match in full is left to
+`nested_grid`. All repetition is possessive, so matching is linear and needs no stack.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gridsnap.functions.cells import strip_text
+
+# The entities a browser writes in text. The ampersand comes last so nothing is decoded twice.
+_ENTITIES = {"&nbsp;": "\u00a0", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+
+_ATTRIBUTE = r' [a-z][-a-z0-9_:.]*+="[^"<]*+"'
+_ATTRIBUTES = f"(?:{_ATTRIBUTE})*+"
+_NAME = "[a-z][a-z0-9]*+"
+_COMMENT = "<!--(?!-?>)(?:[^-]++|-(?!-))*+-->"
+_SCRIPT = rf"<script{_ATTRIBUTES}>(?:[^<]++|<(?!/\s*(?i:script)))*+</script>"
+_STYLE = rf"<style{_ATTRIBUTES}>(?:[^<]++|<(?!/\s*(?i:style)))*+</style>"
+_HIDDEN = f"{_COMMENT}|{_SCRIPT}|{_STYLE}"
+_ANY_TAG = f"</?+(?!(?:script|style)[ >]){_NAME}{_ATTRIBUTES}>|<!DOCTYPE[^>]*+>"
+_INLINE_TAG = f"</?+(?!(?:t[rdh]|table|script|style)[ >]){_NAME}{_ATTRIBUTES}>"
+_CONTENT = f"(?:[^<&]++|(?!</?t[rdh][ >])(?:{'|'.join(_ENTITIES)}|{_INLINE_TAG}|{_HIDDEN}))*+"
+_CELL = f"<td{_ATTRIBUTES}>{_CONTENT}</td>|<th{_ATTRIBUTES}>{_CONTENT}</th>"
+_ROW = f"<tr{_ATTRIBUTES}>{_CONTENT}(?:(?:{_CELL}){_CONTENT})*+</tr>"
+
+
+def flat_grid_markup(html: Column, grid_id: str) -> Column:
+    """The grid reduced to row and cell tags and text; empty unless the page is regular."""
+    other_attributes = f"(?:(?! id=){_ATTRIBUTE})*+"
+    start = f'<table{other_attributes} id="{re.escape(grid_id)}"{other_attributes}>'
+    before = f"(?:[^<]++|{_HIDDEN}|(?!{start})(?:{_ANY_TAG}))*+"
+    body = f"{_CONTENT}(?:{_ROW}{_CONTENT})*+</table>"
+    grid = F.regexp_extract(html, rf"\A{before}{start}({body})", 1)
+    return F.regexp_replace(grid, f"(?=<)(?:{_INLINE_TAG}|{_HIDDEN})", "")
+
+
+def flat_grid_rows(markup: Column) -> Column:
+    """The cell texts of each row of a flat grid."""
+    rows = F.filter(F.split(markup, "</tr>"), lambda piece: ~piece.endswith("</table>"))
+    return F.transform(rows, lambda row: _texts(row, "td"))
+
+
+def flat_grid_header(markup: Column) -> Column:
+    """The header texts in the first row of a flat grid."""
+    return _texts(F.substring_index(markup, "</tr>", 1), "th")
+
+
+def _texts(row: Column, tag: str) -> Column:
+    raw = F.regexp_extract_all(row, F.lit(f"<{tag}{_ATTRIBUTES}>([^<]*+)"), 1)
+    return F.transform(raw, lambda text: strip_text(_decode(text)))
+
+
+def _decode(text: Column) -> Column:
+    decoded = text
+    for entity, character in _ENTITIES.items():
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(text.contains("&"), decoded).otherwise(text)
