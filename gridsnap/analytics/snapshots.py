@@ -45,6 +45,12 @@ def listings(history: DataFrame) -> DataFrame:
     return listed.groupBy(*SNAPSHOT, "store_code").agg(F.max("lag_minutes").alias("max_lag"))
 
 
+def snapshot_chain(history: DataFrame) -> DataFrame:
+    """Each snapshot with the `next_cut_off` of its portal and feed."""
+    snapshots = in_snapshots(history).select(SNAPSHOT).distinct()
+    return with_next(snapshots, SERIES, ["cut_off"], day_of("cut_off"), "cut_off", "next_cut_off")
+
+
 def numbered_snapshots(history: DataFrame) -> DataFrame:
     """Each snapshot with its `position` in its portal's feed and the `next_cut_off`."""
     return running(
@@ -77,10 +83,7 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
 
     Every row is sent to its own snapshot and to the next one, where the two meet in an aggregate.
     """
-    rows = in_snapshots(history)
-    snapshots = rows.select(SNAPSHOT).distinct()
-    chain = with_next(snapshots, SERIES, ["cut_off"], day_of("cut_off"), "cut_off", "next_cut_off")
-    sent = lookup(rows, chain, SNAPSHOT).selectExpr(
+    sent = lookup(in_snapshots(history), snapshot_chain(history), SNAPSHOT).selectExpr(
         *SERIES,
         "store_code",
         "stack(2, cut_off, true, NULL, next_cut_off, false, cut_off) AS (cut_off, now, previous)",

@@ -1,8 +1,8 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Combining frames in ways that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -35,3 +35,8 @@ def lookup(
         conditions.append(where)
     joined = rows.join(other.withColumnsRenamed(renamed), reduce(and_, conditions), how)
     return joined.drop(*renamed.values())
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames that have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)

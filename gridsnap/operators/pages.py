@@ -71,8 +71,7 @@ def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
     Copies are dropped last, so raw pages are never shuffled and a caller pays only for the columns
     it selects. That step also keeps later filters from being pushed into, and repeating, the parse.
     """
-    rows, defects = F.col("rows"), F.col("defects")
-    filled = F.filter(rows, lambda cells: F.size(cells) > 0)
+    rows, filled, defects = F.col("rows"), _filled_rows(), F.col("defects")
     answered = captures.withColumn("html", F.when(~has_failed() & ~is_dialog(), F.col("html")))
     checked = extract_grid(answered, specs).withColumns(
         {
@@ -107,6 +106,17 @@ def parse_reports(captures: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame
     return parse_pages(captures.where(is_report(specs)), specs)
 
 
+def describe_pages(captures: DataFrame) -> DataFrame:
+    """Each page's size in bytes and its number of rows with cells, null if it has no grid."""
+    sized = captures.withColumn("page_bytes", F.octet_length("html").cast("bigint"))
+    cell_rows = F.array_size(_filled_rows()).cast("bigint").alias("cell_rows")
+    return extract_grid(sized).select("capture_id", "portal_id", "report", "page_bytes", cell_rows)
+
+
+def _filled_rows() -> Column:
+    return F.filter("rows", lambda cells: F.size(cells) > 0)
+
+
 def _per_report(specs: Sequence[ReportSpec], build: Callable[[ReportSpec], Column]) -> Column:
     return choose(F.col("report"), {spec.report: build(spec) for spec in specs})
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.times import day_of
 from gridsnap.operators.pages import is_load
-from gridsnap.session import cached, run_together
+from gridsnap.session import materialised, run_together
 from gridsnap.sources.catalog import TableRoot, on_days
 from gridsnap.sources.table import Table
 from gridsnap.specs import ReportSpec
@@ -49,7 +49,7 @@ def apply_pages(
     stopped anywhere before that is mended by running it again.
     """
     ledger = ledger or tables["load_ledger"]
-    with cached(pages.drop("header", "fingerprint")) as pages:
+    with materialised(pages.drop("header", "fingerprint")) as pages:
         days = pages.select(day_of("captured_at"), day_of("cut_off")).distinct().collect()
         if not days:
             return

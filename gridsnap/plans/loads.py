@@ -7,12 +7,13 @@ the captures are divided over runs and in whatever order those runs come.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.operators.history import RETENTION_DAYS
+from gridsnap.operators.joins import union_all
 from gridsnap.operators.pages import is_load, parse_pages, parse_reports
 from gridsnap.operators.timetable import assign_slots, filter_active_hours
 from gridsnap.plans import steps
@@ -123,7 +124,7 @@ def count_rows(tables: TableRoot, names: Sequence[str] = CYCLE_TABLES) -> DataFr
         day = F.col("day") if "day" in rows.columns else F.lit(None).cast("date")
         return rows.select(F.lit(name).alias("table_name"), "portal_id", day.alias("day"))
 
-    rows = reduce(lambda left, right: left.unionByName(right), map(labelled, names))
+    rows = union_all(map(labelled, names))
     return rows.groupBy("table_name", "portal_id", "day").agg(F.count("*").alias("row_count"))
 
 

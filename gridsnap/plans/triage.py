@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
 from gridsnap.operators.pages import parse_pages, parse_reports
 from gridsnap.operators.records import split_rejects
-from gridsnap.session import cached, run_together
+from gridsnap.session import materialised, run_together
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import LAG_REPORTS
 
@@ -31,7 +31,7 @@ def queue_alerts(tables: TableRoot, captures: DataFrame, routes: DataFrame) -> N
 
 def quarantine_rows(tables: TableRoot, captures: DataFrame) -> None:
     """Sort the rows of lag pages into `accepted_rows` and `quarantine`."""
-    with cached(parse_reports(captures, LAG_REPORTS).drop("header", "fingerprint")) as pages:
+    with materialised(parse_reports(captures, LAG_REPORTS).drop("header", "fingerprint")) as pages:
         accepted, rejected = split_rejects(pages)
         writes = [
             partial(tables["accepted_rows"].insert, accepted),

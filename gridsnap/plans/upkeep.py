@@ -16,7 +16,7 @@ from gridsnap.operators.pages import is_load, parse_reports
 from gridsnap.operators.records import report_records
 from gridsnap.operators.replacement import lost_days, replace_day
 from gridsnap.schemas import SYNC_HISTORY
-from gridsnap.session import cached, checkpoint, run_together
+from gridsnap.session import cached, checkpoint, materialised, run_together
 from gridsnap.sources.catalog import BY_FEED, TableRoot, by_day, on_days
 from gridsnap.specs import VERSION_REPORTS, ReportSpec
 
@@ -74,7 +74,7 @@ def restore_version_days(tables: TableRoot, captures: DataFrame) -> DataFrame:
     such days hold afterwards, from both daily tables, with their lineage.
     """
     loads = parse_reports(captures, VERSION_REPORTS).where(is_load())
-    with cached(loads.drop("header", "fingerprint")) as pages:
+    with materialised(loads.drop("header", "fingerprint")) as pages:
         repairs = [partial(_restore_days, tables, pages, spec) for spec in VERSION_REPORTS]
         return combine_versions(*run_together(tables.spark, repairs))
 

@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsnap.models.forecast import forecast_failures
+from gridsnap.models.persistence import backtest
+from gridsnap.models.realignment import realign_pages
+from gridsnap.models.segments import segment_stores, stop_profiles
 from gridsnap.models.threshold import learn_thresholds
+from gridsnap.operators.pages import parse_pages
+from gridsnap.session import work_folder
+from gridsnap.sources.captures import captures_in
 from gridsnap.sources.inputs import read_table
 
 
 def learn_status_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the lag from which the portals call a store behind, and how well that fits."""
     return learn_thresholds(read_table(spark, data_dir, "feed_status"))
+
+
+def predict_still_behind(
+    spark: SparkSession, data_dir: str, *, split: datetime = datetime(2024, 2, 20)
+) -> DataFrame:
+    """For each listing from `split` on, the chance that the next run lists the store again."""
+    history = read_table(spark, data_dir, "sync_history")
+    return backtest(history, split, work_folder(spark, "model"))
+
+
+def cluster_failure_hours(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
+    """Stores divided into segments by the hours at which their data stops."""
+    return segment_stores(stop_profiles(read_table(spark, data_dir, "sync_history")), segments)
+
+
+def forecast_warehouse_failures(
+    spark: SparkSession, data_dir: str, *, first: date = date(2024, 2, 20)
+) -> DataFrame:
+    """Each warehouse's failing stores in the week from `first`, forecast and actual."""
+    return forecast_failures(read_table(spark, data_dir, "sync_history"), first)
+
+
+def realign_drifted_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of pages with renamed, swapped or added columns, put back in the usual order."""
+    return realign_pages(parse_pages(captures_in(spark, data_dir)))

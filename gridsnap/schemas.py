@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 
 from gridsnap.specs import KIOSK, POS, SYNC, ReportSpec
 
+BOOL = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()

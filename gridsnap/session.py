@@ -20,6 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages reach several hundred KB, so the default of 4096 rows makes column batches too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A load runs dozens of short queries, and a stream repeats them batch after batch. These
+    # settings let generated code be reused between them and cut the bookkeeping around each.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -57,12 +64,35 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridsnap-{label}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on any file system that Spark can read."""
+    files, location = _hadoop_path(spark, path)
+    return files.exists(location)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+@contextmanager
+def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold `frame` as Parquet in the shared folder for the length of a block.
+
+    This suits a wide, costly frame with many readers: each reads only its own columns, Spark knows
+    the size, and losing an executor loses nothing. The folder is made here and removed afterwards.
+    """
+    spark = frame.sparkSession
+    scratch = work_folder(spark, "scratch")
+    try:
+        frame.write.parquet(scratch)
+        yield spark.read.schema(frame.schema).parquet(scratch)
+    finally:
+        files, location = _hadoop_path(spark, scratch)
+        files.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached for the length of a block; lost blocks are recomputed from lineage."""
@@ -82,3 +112,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -48,7 +48,7 @@ def read_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     tolerant = StructType([*CAPTURES, *schema(_unreadable=TEXT)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
     # Unpacking through a generator keeps the filters below from parsing each line again.
-    fields = F.inline_outer(F.array(F.from_json("line", tolerant, options)))
+    fields = F.inline_outer(F.array(F.from_json(_if_single_value(F.col("line")), tolerant, options)))
     lines = spark.read.text(path).toDF("line").select("line", fields)
     intact = F.col("_unreadable").isNull()
     for name in REQUIRED_FIELDS:
@@ -83,3 +83,8 @@ def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     return files.where(F.col("_metadata.file_path").rlike(layout)).select(
         [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CAPTURES]
     )
+
+
+def _if_single_value(line: Column) -> Column:
+    """`from_json` stops at the end of the first value, and would lose a capture glued on to it."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, line)

@@ -32,9 +32,3 @@ def read_versions(spark: SparkSession, folder: str) -> DataFrame:
     return combine_versions(
         read_table(spark, folder, "pos_versions"), read_table(spark, folder, "kiosk_versions")
     )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)

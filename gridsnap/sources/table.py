@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from gridsnap.operators.joins import lookup
-from gridsnap.session import cached
-from gridsnap.sources.inputs import path_exists
+from gridsnap.operators.joins import lookup, union_all
+from gridsnap.session import cached, path_exists, run_together
 
 RowRule = Callable[[DataFrame], DataFrame]
 
@@ -71,7 +71,7 @@ class Table:
     def scan(self, within: Column | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
         if not self.exists():
-            return self._conform(self.spark.range(1).limit(0))
+            return self._conform(self.spark.range(1).limit(0).drop("id"))
         stored = self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
         return stored if within is None else stored.where(within)
 
@@ -110,42 +110,54 @@ class Table:
     ) -> None:
         """Turn the table into `keep(stored rows + add)`, adding no key a second time.
 
-        `keep` must judge each row on its own. Only partitions that lose a row are rewritten; the
-        others are appended to or left alone. Repeating a merge, finished or not, is harmless.
+        `keep` must judge each row on its own, and rows with one key must be copies. Only
+        partitions that lose a row are rewritten; the others are appended to or left alone.
+        Repeating a merge, finished or not, is harmless.
         """
         stored = self.scan(within)
-        kept = keep(stored) if keep else stored
-        survivors = self._survivors(stored, kept) if keep and self.exists() else {}
-        offered = None if add is None else self._conform(add)
-        if offered is not None and keep:
-            offered = keep(offered)
+        kept, offered = stored, stored.limit(0) if add is None else self._conform(add)
+        if keep:
+            kept, offered = keep(stored), keep(offered)
 
         def new_rows(where: Column) -> DataFrame:
-            if offered is None:
-                return stored.limit(0)
             known = stored.where(where).select(*self.layout.key).dropna(how="all")
             return lookup(offered.where(where), known, self.layout.key, "left_anti")
 
-        # Appending comes first: it leaves in place the files that the rewrite still has to read.
-        shrunk = self._among(survivors)
-        if offered is not None:
-            self._writer(new_rows(~shrunk)).mode("append").parquet(self.path)
-        if survivors:
-            drained = {partition for partition, count in survivors.items() if count == 0}
-            refilled = self._partitions(new_rows(self._among(drained))) if drained else set()
-            self._overwrite(kept.where(shrunk).unionByName(new_rows(shrunk)), drained - refilled)
-
-    def _survivors(self, stored: DataFrame, kept: DataFrame) -> dict[tuple, int]:
-        """The number of rows left in each partition that loses any."""
-        before = stored.select(*self._folder_names, F.lit(False).alias("kept"))
-        after = kept.select(*self._folder_names, F.lit(True).alias("kept"))
-        counts = (
-            before.unionByName(after)
-            .groupBy(self._folder_names)
-            .agg(F.count_if(~F.col("kept")).alias("before"), F.count_if("kept").alias("after"))
-            .where(F.col("after") < F.col("before"))
-        )
-        return {tuple(partition): after for *partition, _, after in counts.collect()}
+        if not (keep and self.exists()):
+            self._append(new_rows(F.lit(True)))
+            return
+
+        growing, shrinking, emptied = self._changes(stored, kept, offered)
+        writes = []
+        if growing:
+            writes.append(partial(self._append, new_rows(self._among(growing))))
+        if shrinking:
+            inside = self._among(shrinking)
+            content = kept.where(inside).unionByName(new_rows(inside))
+            writes.append(partial(self._overwrite, content, emptied))
+        run_together(self.spark, writes)
+
+    def _changes(self, stored: DataFrame, kept: DataFrame, offered: DataFrame) -> tuple[set, ...]:
+        """The partitions that may only gain rows, those that lose some, and those left empty."""
+        parts = {"stored": stored, "kept": kept, "offered": offered}
+        tagged = [
+            rows.select(F.struct(*self._folder_names), F.lit(part)).toDF("partition", "part")
+            for part, rows in parts.items()
+        ]
+        counts = union_all(tagged).groupBy("partition")
+        counts = counts.agg(*[F.count_if(F.col("part") == part) for part in parts])
+        growing, shrinking, emptied = set(), set(), set()
+        for partition, before, left, added in counts.collect():
+            if left < before:
+                shrinking.add(partition)
+                if left + added == 0:
+                    emptied.add(partition)
+            elif added:
+                growing.add(partition)
+        return growing, shrinking, emptied
+
+    def _append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").parquet(self.path)
 
     def _overwrite(self, rows: DataFrame, emptied: Collection[tuple]) -> None:
         """Replace the partitions that `rows` fall into, and leave the `emptied` ones without data.

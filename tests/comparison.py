@@ -1,11 +1,11 @@
-"""Comparing a DataFrame with what DuckDB computes from the same files."""
+"""Comparing a query's result with what DuckDB computes from the same files."""
 
 from __future__ import annotations
 
 import os
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from gridsnap.schemas import INPUTS
 
@@ -20,10 +20,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> int:
     """Check names, types and rows, repeats included, and return the number of rows."""
     with connect(data_dir) as database:
-        database.register("actual", result.toArrow())
+        database.register("actual", result)
         database.execute(f"CREATE TABLE expected AS {sql}")
         actual, expected = (
             [column[:2] for column in database.execute(f"DESCRIBE {table}").fetchall()]
