@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,14 @@ class Batch:
 
     `seen` has the facts of these captures and of those loaded earlier that could outrank them,
     which is what keeps a late page from replacing a newer one. `capture_days` and `cut_off_days`
-    select the partitions that the pages can affect.
+    select the partitions that the pages can affect, and `last_day` is that of the latest capture.
     """
 
     pages: DataFrame
     seen: DataFrame
     capture_days: Column
     cut_off_days: Column
+    last_day: date
 
     def loads(self, *specs: ReportSpec) -> DataFrame:
         """The loads of these reports among the captures `seen`."""
@@ -56,6 +58,6 @@ def apply_pages(
         capture_days, cut_off_days = map(set, zip(*days))
         earlier = ledger.read(F.col("day") >= min(capture_days))
         seen = pages.select(earlier.columns).unionByName(earlier)
-        batch = Batch(pages, seen, on_days(capture_days), on_days(cut_off_days))
+        batch = Batch(pages, seen, on_days(capture_days), on_days(cut_off_days), max(capture_days))
         run_together(tables.spark, [partial(step, tables, batch) for step in steps])
         ledger.merge(add=pages, within=batch.capture_days)

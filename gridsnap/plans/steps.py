@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from gridsnap.operators import history, replacement
 from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
@@ -39,7 +42,9 @@ def append_snapshots_with_rollback(tables: TableRoot, batch: Batch) -> None:
 
 def append_successful_runs(tables: TableRoot, batch: Batch) -> None:
     """Add the sync loads to the history, leaving no trace of any run that failed."""
-    keep = partial(history.drop_failed_runs, failures=history.sync_failures(batch.seen))
+    # A failure also cancels what comes after it, so even the oldest ones count.
+    ever_seen = batch.seen.unionByName(tables["load_ledger"].read())
+    keep = partial(history.drop_failed_runs, failures=history.sync_failures(ever_seen))
     tables["sync_history"].merge(history.snapshot_rows(batch.pages), keep, batch.cut_off_days)
 
 
@@ -53,7 +58,8 @@ def upsert_snapshots(tables: TableRoot, batch: Batch) -> None:
 def append_and_expire(tables: TableRoot, batch: Batch, days: int) -> None:
     """Add each sync page under its own load time and keep `days` behind each portal's last load."""
     keep = partial(history.expire_behind_loads, loads=batch.loads(SYNC), days=days)
-    tables["sync_history"].merge(history.snapshot_rows_at_load(batch.pages), keep)
+    new_or_old = batch.capture_days | (F.col("day") <= batch.last_day - timedelta(days=days))
+    tables["sync_history"].merge(history.snapshot_rows_at_load(batch.pages), keep, new_or_old)
 
 
 def replace_version_days(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:

@@ -70,6 +70,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def has_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a write was ever committed to a folder; one that was killed leaves only work files."""
+    files, committed = _hadoop_path(spark, folder + "/{[^._]*,_SUCCESS}")
+    return len(files.globStatus(committed) or ()) > 0
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

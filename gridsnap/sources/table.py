@@ -6,6 +6,7 @@ no code here deletes a path. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from gridsnap.operators.joins import lookup, union_all
-from gridsnap.session import cached, path_exists, run_together
+from gridsnap.session import cached, has_output, run_together
 
 RowRule = Callable[[DataFrame], DataFrame]
 
@@ -66,7 +67,8 @@ class Table:
         self._folder_names = [folder.name for folder in layout.folders]
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether anything, even an empty result, was ever written."""
+        return has_output(self.spark, self.path)
 
     def scan(self, within: Column | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
@@ -85,7 +87,9 @@ class Table:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; an existing table is an error."""
-        self._writer(self._conform(rows)).mode("errorifexists").parquet(self.path)
+        if self.exists():
+            raise FileExistsError(f"the table {self.path} already exists")
+        self._append(self._conform(rows))
 
     def insert(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, reading only the partitions they go to."""
@@ -95,6 +99,10 @@ class Table:
         with cached(self._conform(rows)) as rows:
             self.merge(rows, within=self.around(rows))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the partitions they fall into, and leave the others alone."""
+        self._overwrite(self._conform(rows), ())
+
     def replace(self, rows: DataFrame, within: Column | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions `within`."""
         rows = self._conform(rows)
@@ -157,7 +165,7 @@ class Table:
         return growing, shrinking, emptied
 
     def _append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
 
     def _overwrite(self, rows: DataFrame, emptied: Collection[tuple]) -> None:
         """Replace the partitions that `rows` fall into, and leave the `emptied` ones without data.
@@ -206,5 +214,15 @@ class Table:
         return F.array([literal(partition) for partition in partitions])
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append through a work folder of this write's own.
+
+    By default all appends to a path share one, so the commit of a rerun would also publish the
+    files that a killed run left there, doubling their rows.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def _null(column: StructField) -> Column:
     return F.lit(None).cast(column.dataType).alias(column.name)

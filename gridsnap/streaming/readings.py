@@ -63,14 +63,14 @@ def _recount_hours(tables: TableRoot, batch: DataFrame) -> None:
     counted = tables.table("counted_readings", Layout(_COUNTED, _BY_HOUR, ("reading_id",)))
     hours = counted.around(batch)
     counted.merge(batch.distinct(), within=hours)
-    counts = counted.read(hours).groupBy(_HOUR.names)
-    hourly_lag(tables).replace(
-        counts.agg(
-            F.count("*").alias("readings"),
-            F.count_if("behind").alias("nok_readings"),
-            F.max("lag_minutes").alias("max_lag"),
-        ),
-        hours,
+    hourly_lag(tables).replace_partitions(_count_readings(counted.read(hours)))
+
+
+def _count_readings(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(_HOUR.names).agg(
+        F.count("*").alias("readings"),
+        F.count_if("behind").alias("nok_readings"),
+        F.max("lag_minutes").alias("max_lag"),
     )
 
 
@@ -87,7 +87,7 @@ def _update_state(tables: TableRoot, batch: DataFrame) -> None:
     buckets = unsettled.around(batch)
     known = unsettled.read(buckets).unionByName(batch)
     unsettled.merge(batch.distinct(), partial(drop_settled, known=known), buckets)
-    store_state(tables).replace(current_state(unsettled.read(buckets)), buckets)
+    store_state(tables).replace_partitions(current_state(unsettled.read(buckets)))
 
 
 HOURLY_LAG = StreamJob(FEED_STATUS, _recount_hours, _timed)

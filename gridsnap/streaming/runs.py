@@ -67,7 +67,7 @@ def _apply(tables: TableRoot, batch: DataFrame) -> None:
     attempts = tables.table("sync_attempts", _ATTEMPTS)
     days = attempts.around(batch)
     attempts.merge(batch.distinct(), within=days)
-    sync_runs(tables).replace(pair_feeds(attempts.read(days)), days)
+    sync_runs(tables).replace_partitions(pair_feeds(attempts.read(days)))
 
 
 RUN_PAIRS = StreamJob(CAPTURES, _apply, sync_attempts)

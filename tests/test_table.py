@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gridsnap.schemas import LONG, TIME, schema
@@ -20,7 +21,7 @@ from gridsnap.session import (
 )
 from gridsnap.sources.catalog import by_day, on_days
 from gridsnap.sources.table import Layout
-from tests.builders import at, data_files, frame, values
+from tests.builders import arrow_table, at, data_files, frame, values
 
 LAYOUT = Layout(schema(id=LONG, seen_at=TIME), (by_day("seen_at"),), ("id",))
 
@@ -47,7 +48,7 @@ def test_a_table_that_was_never_written_is_empty(tables):
 
 
 def test_creating_never_overwrites(spark, table):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         table.create(rows(spark, {9: 1}))
     assert table.read().count() == 5
 
@@ -90,6 +91,27 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
     assert values(table.read(), "id") == [1, 2, 3, 4, 5]
 
 
+def leave_unfinished_write(table):
+    """Plant what a killed job leaves behind: a finished task's output, never committed."""
+    folder = Path(table.path, "_temporary/0/task_202403010000_0001_m_000000/day=2024-03-01")
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table([{"id": 6}], LAYOUT.schema), folder / "part-00000-killed.parquet")
+
+
+def test_output_of_a_killed_append_is_not_committed_by_the_next_one(spark, table):
+    leave_unfinished_write(table)
+    table.merge(rows(spark, {6: 1}))
+    assert values(table.read(), "id") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_killed_first_write_leaves_no_table(spark, tables):
+    table = tables.table("things", LAYOUT)
+    leave_unfinished_write(table)
+    assert not table.exists()
+    table.create(rows(spark, {6: 1}))
+    assert values(table.read(), "id") == [6]
+
+
 def test_scratch_lives_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     with materialised(spark.range(2)) as outer:
