@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import capture_order, upper_feed
-from gridsnap.functions.times import day_of, hour_start
+from gridsnap.functions.times import day_of, hour_start, seconds_between
 from gridsnap.operators.joins import lookup
-from gridsnap.operators.pages import has_failed, is_load
+from gridsnap.operators.pages import OUTCOMES, has_failed, is_load
 from gridsnap.operators.series import count_of_rows, max_of, min_of, running, stretches
 from gridsnap.operators.timetable import assign_slots, owed_slots
 from gridsnap.session import checkpoint
@@ -19,6 +19,26 @@ _SERIES = ["portal_id", "report", "feed"]
 _ORDER = ["captured_at", "capture_id"]
 
 
+def collector_health(pages: DataFrame) -> DataFrame:
+    """Per portal, report and day: how the attempts ended, and the worst delays.
+
+    This tells a day on which nobody was behind from one on which nothing was fetched; the history
+    has no rows for either.
+    """
+    outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+
+    def longest(start: str, end: str) -> Column:
+        return F.max(seconds_between(start, end)).cast("double")
+
+    return pages.groupBy("portal_id", "report", day_of("captured_at").alias("day")).agg(
+        F.count("*").alias("attempts"),
+        *outcomes,
+        F.sum("malformed_rows").alias("malformed_rows"),
+        longest("cut_off", "captured_at").alias("longest_run_seconds"),
+        longest("captured_at", "landed_at").alias("longest_transit_seconds"),
+    )
+
+
 def missed_slots(captures: DataFrame, timetables: DataFrame, first: date, last: date) -> DataFrame:
     """The slots of a period that got nothing but `failed_attempts`, or nothing at all."""
     in_period = captures.where(day_of("captured_at").between(first, last))

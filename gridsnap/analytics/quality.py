@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.analytics.snapshots import SERIES, in_snapshots, latest_snapshots
+from gridsnap.analytics.warehouses import supplied_stores
 from gridsnap.functions.choices import has_store
 from gridsnap.functions.times import day_of, seconds_between
 from gridsnap.operators.joins import lookup
@@ -57,3 +58,28 @@ def audit_history(history: DataFrame, stores: DataFrame) -> DataFrame:
         .groupBy("portal_id", day_of("cut_off").alias("day"))
         .agg(*[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()])
     )
+
+
+def directory_drift(history: DataFrame, stores: DataFrame) -> DataFrame:
+    """The stores whose latest listing disagrees with the store list.
+
+    `drift` is the first that applies of `unlisted`, `portal` and `warehouse`.
+    """
+    latest = (
+        in_snapshots(supplied_stores(history))
+        .groupBy("store_code", "portal_id", "warehouse_code")
+        .agg(F.max("cut_off").alias("last_seen_at"))
+        .groupBy("store_code")
+        .agg(F.max(F.struct("last_seen_at", "portal_id", "warehouse_code")).alias("latest"))
+        .select("store_code", "latest.*")
+    )
+    listed = stores.selectExpr(
+        "store_code", "portal_id AS listed_portal_id", "warehouse_code AS listed_warehouse_code"
+    )
+    drift = (
+        F.when(F.col("listed_portal_id").isNull(), "unlisted")
+        .when(F.col("listed_portal_id") != F.col("portal_id"), "portal")
+        .when(~F.col("listed_warehouse_code").eqNullSafe(F.col("warehouse_code")), "warehouse")
+    )
+    compared = latest.join(listed, "store_code", "left").withColumn("drift", drift)
+    return compared.dropna(subset="drift")

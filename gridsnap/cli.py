@@ -21,6 +21,7 @@ from gridsnap.session import build_session
 from gridsnap.sources import database
 from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures
 from gridsnap.sources.catalog import LAYOUTS, TableRoot
+from gridsnap.sources.log_files import write_log_files
 from gridsnap.specs import INVENTORY, SYNC, ReportSpec, SpecError
 from gridsnap.streaming import bursts, readings, runs
 from gridsnap.streaming.loads import as_stream
@@ -112,6 +113,7 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, root=None)
     command("import", _import, kind=IMPORTS, folder=None, root=None)
     command("export", _export, root=None).add_argument("tables", choices=LAYOUTS, nargs="+")
+    command("export-log", _export_log, root=None, folder=None)
     command("queries", _list_queries)
 
     sub = command("query", _query, name=None, data_dir=None)
@@ -185,6 +187,11 @@ def _export(arguments: Namespace) -> None:
     transfer.export_tables({name: tables[name].read() for name in arguments.tables}, connection)
 
 
+def _export_log(arguments: Namespace) -> None:
+    """Write the error log as text files to a new folder."""
+    write_log_files(_tables(arguments)["error_log"].read(), arguments.folder)
+
+
 def _list_queries(_: Namespace) -> None:
     """List the named queries and their parameters."""
     for name, query in sorted(QUERIES.items()):

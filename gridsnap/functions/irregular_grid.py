@@ -1,4 +1,4 @@
-"""Reads the grids that patterns cannot: nested tables, rare entities, irregular markup.
+"""Reads the grids that patterns cannot: deep nesting, rare entities, hand-written markup.
 
 This is the only Python that runs on executors. The module is pickled by value and imports nothing
 from the package, so the package does not have to be installed there.
@@ -76,6 +76,6 @@ def read_grid(html: str | None, grid_id: str | None) -> dict | None:
 
 
 @F.arrow_udf(from_arrow_type(_GRID))
-def nested_grid(html: pa.Array, grid_id: pa.Array) -> pa.Array:
+def irregular_grid(html: pa.Array, grid_id: pa.Array) -> pa.Array:
     """`read_grid` as a column function."""
     return pa.array(list(map(read_grid, html.to_pylist(), grid_id.to_pylist())), _GRID)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.messages import alert_text, log_line, log_message
+from gridsnap.functions.times import hour_start
 from gridsnap.operators.joins import lookup
 from gridsnap.specs import ALL_REPORTS, ReportSpec
 
@@ -68,6 +69,17 @@ def build_alerts(errors: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def digest_alerts(alerts: DataFrame) -> DataFrame:
+    """One notice per portal, route and hour, so that a page of bad rows does not flood a chat."""
+    first = F.min(F.struct("logged_at", "capture_id", "row_no", "text"))
+    hour = hour_start("logged_at").alias("hour_start")
+    return alerts.groupBy("portal_id", "report", "kind", hour, "title").agg(
+        F.count("*").alias("alerts"),
+        F.max("logged_at").alias("last_at"),
+        first["text"].alias("first_text"),
+    )
+
+
 def _describe_row(row_no: Column) -> Column:
     cells = F.to_json(F.get("rows", row_no))
     return F.format_string("row %d has a wrong %s: %s", row_no, F.get("defects", row_no), cells)

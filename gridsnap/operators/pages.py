@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gridsnap.functions.cells import row_defect
 from gridsnap.functions.choices import choose, is_report
-from gridsnap.functions.flat_grid import flat_grid_header, flat_grid_markup, flat_grid_rows
-from gridsnap.functions.nested_grid import nested_grid
+from gridsnap.functions.irregular_grid import irregular_grid
+from gridsnap.functions.regular_grid import regular_header, regular_markup, regular_rows
 from gridsnap.specs import ALL_REPORTS, VERSION_REPORTS, ReportSpec
 
+OUTCOMES = ("failed", "alert", "no_grid", "no_rows", "header_only", "data")
+
 
 def has_failed() -> Column:
     """Whether a capture's fetch failed; an empty error text counts."""
@@ -37,23 +39,22 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
 def extract_grid(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
     """Replace `html` by the grid's `header` texts and its `rows` of cell texts; null if absent.
 
-    Flat grids are read in the JVM. Only the remaining pages are handed to Python.
+    Regular pages are read in the JVM. Only the remaining ones are handed to Python.
     """
-    html, markup = F.col("html"), F.col("_markup")
-    flat = markup != ""
+    html, markup, parsed = F.col("html"), F.col("_markup"), F.col("_parsed")
+    regular = markup != ""
     grid_id = _per_report(specs, lambda spec: F.lit(spec.grid_id))
+    grid_ids = sorted({spec.grid_id for spec in specs})
+    grid = {
+        "header": F.when(regular, regular_header(markup)).otherwise(parsed["header"]),
+        "rows": F.when(regular, regular_rows(markup)).otherwise(parsed["rows"]),
+    }
+    found = choose(grid_id, {name: regular_markup(html, name) for name in grid_ids})
     return (
-        captures.withColumn(
-            "_markup", _per_report(specs, lambda spec: flat_grid_markup(html, spec.grid_id))
-        )
-        .withColumn("_nested", nested_grid(F.when(~flat, html), grid_id))
-        .withColumns(
-            {
-                "header": F.when(flat, flat_grid_header(markup)).otherwise(F.col("_nested.header")),
-                "rows": F.when(flat, flat_grid_rows(markup)).otherwise(F.col("_nested.rows")),
-            }
-        )
-        .drop("html", "_markup", "_nested")
+        captures.withColumn("_markup", found)
+        .withColumn("_parsed", irregular_grid(F.when(~regular, html), grid_id))
+        .withColumns(grid)
+        .drop("html", "_markup", "_parsed")
     )
 
 
@@ -62,7 +63,7 @@ def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
 
     In place of `html` come:
 
-    - `outcome`: `failed`, `alert`, `no_grid`, `no_rows`, `header_only` or `data`;
+    - `outcome`: the first of `OUTCOMES` that applies;
     - `header` and `rows`: the grid, null after a failure or a dialog;
     - `defects`: for each row, why it is malformed, or null;
     - `cell_rows`, `malformed_rows` and `first_bad_row_no`: counts and position of such rows;

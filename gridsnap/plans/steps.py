@@ -12,6 +12,7 @@ from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
 from gridsnap.operators.records import lag_records, report_records
 from gridsnap.plans.batch import Batch
+from gridsnap.session import materialised
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.sources.inputs import read_table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
@@ -65,10 +66,11 @@ def append_and_expire(tables: TableRoot, batch: Batch, days: int) -> None:
 def replace_version_days(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:
     """Give each portal's day the rows of its last page; only those pages are typed."""
     table = tables[f"{spec.report}_versions"]
-    current = replacement.current_loads(batch.loads(spec), table.scan(batch.capture_days))
-    winners = batch.pages.join(current, "capture_id", "left_semi")
-    keep = partial(replacement.replace_day, loads=current)
-    table.merge(report_records(winners, spec), keep, batch.capture_days)
+    stored = table.scan(batch.capture_days)
+    with materialised(replacement.current_loads(batch.loads(spec), stored)) as current:
+        winners = batch.pages.join(current, "capture_id", "left_semi")
+        keep = partial(replacement.replace_day, loads=current)
+        table.merge(report_records(winners, spec), keep, batch.capture_days)
 
 
 def mark_dialogs(tables: TableRoot, batch: Batch) -> None:

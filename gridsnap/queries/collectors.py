@@ -13,6 +13,11 @@ from gridsnap.sources.inputs import read_table, read_timetables
 from gridsnap.specs import LAG_REPORTS
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each collector's attempts ended each day, and how long the slowest took."""
+    return collectors.collector_health(parse_pages(captures_in(spark, data_dir)))
+
+
 def missed_slots(
     spark: SparkSession,
     data_dir: str,
@@ -62,3 +67,10 @@ def audit_history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_history(
         read_table(spark, data_dir, "sync_history"), read_table(spark, data_dir, "stores")
     )
+
+
+def store_directory_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that the store list lacks, or has under another portal or warehouse."""
+    return quality.directory_drift(
+        read_table(spark, data_dir, "sync_history"), read_table(spark, data_dir, "stores")
+    )

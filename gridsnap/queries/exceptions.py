@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridsnap.analytics.stores import work_list
 from gridsnap.operators import exceptions
 from gridsnap.operators.exceptions import Choice
-from gridsnap.schemas import TEXT
-from gridsnap.sources.catalog import working_copy
+from gridsnap.sources.catalog import by_text, working_copy
 from gridsnap.sources.inputs import read_table, read_versions
-from gridsnap.sources.table import Folder
 
 
 def filter_sync_exceptions(
@@ -52,5 +49,4 @@ def regional_work_list(
         read_table(spark, data_dir, "stores"),
         regions,
     )
-    by_region = Folder("region", TEXT, lambda: F.col("region"))
-    return working_copy(spark, data_dir).publish("work_list", work, by_region)
+    return working_copy(spark, data_dir).publish("work_list", work, by_text("region"))

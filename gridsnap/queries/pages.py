@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsnap.functions.times import format_cut_off, in_active_hours
 from gridsnap.operators import records, timetable
+from gridsnap.operators.errors import digest_alerts
 from gridsnap.operators.pages import distinct_captures, extract_grid, parse_reports
 from gridsnap.plans import triage
+from gridsnap.session import work_folder
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.catalog import working_copy
 from gridsnap.sources.inputs import read_table, read_timetables
+from gridsnap.sources.log_files import read_log_files, write_log_files
 from gridsnap.specs import KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, ReportSpec
 
 
@@ -71,6 +74,18 @@ def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["alerts"].read()
 
 
+def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox condensed to one notice per portal, kind of error and hour."""
+    return digest_alerts(build_alert_outbox(spark, data_dir))
+
+
+def export_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each portal's text log, after the error log was written out in that form."""
+    folder = work_folder(spark, "logs")
+    write_log_files(build_error_log(spark, data_dir), folder)
+    return read_log_files(spark, folder)
+
+
 def assign_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capture's timetable slot, its cut-off, and whether it fell in working hours."""
     timetables = read_timetables(spark, data_dir)

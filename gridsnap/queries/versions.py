@@ -5,15 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridsnap.analytics import versions
 from gridsnap.operators.pages import parse_reports
-from gridsnap.schemas import TEXT
 from gridsnap.sources.captures import captures_in
-from gridsnap.sources.catalog import working_copy
+from gridsnap.sources.catalog import by_text, working_copy
 from gridsnap.sources.inputs import read_table, read_timetables, read_versions
-from gridsnap.sources.table import Folder
 from gridsnap.specs import VERSION_REPORTS
 
 
@@ -30,8 +27,7 @@ def outdated_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily version tables condensed into validity periods, written as a table."""
     periods = versions.version_timeline(read_versions(spark, data_dir))
-    by_report = Folder("report", TEXT, lambda: F.col("report"))
-    return working_copy(spark, data_dir).publish("version_periods", periods, by_report)
+    return working_copy(spark, data_dir).publish("version_periods", periods, by_text("report"))
 
 
 def intraday_version_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

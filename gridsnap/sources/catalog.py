@@ -34,6 +34,11 @@ def by_day(time: str) -> Folder:
     return Folder("day", DATE, lambda: day_of(time))
 
 
+def by_text(column: str) -> Folder:
+    """Partition by a text column that has few values."""
+    return Folder(column, TEXT, lambda: F.col(column))
+
+
 def on_days(days: Collection[date | None]) -> Column:
     """The partitions of these days; None stands for the one that holds rows without a time."""
     day = F.col("day")

@@ -1,4 +1,4 @@
-"""Reading the collectors' text logs from files."""
+"""Text logs as files, in one folder per portal."""
 
 from __future__ import annotations
 
@@ -31,3 +31,12 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = {"earlier": count_of_rows()}
     numbered = running(lines, ["portal_id"], ["sequence"], F.struct("file", "split"), earlier)
     return numbered.select("portal_id", (F.col("earlier") + 1).alias("line_no"), "line")
+
+
+def write_log_files(error_log: DataFrame, path: str) -> None:
+    """Write the entries' log lines, in order of time, to a new folder in that same layout.
+
+    Sorting by range cuts a busy portal's log into several files whose names are in order too.
+    """
+    in_order = error_log.orderBy("portal_id", "logged_at", "capture_id", "row_no")
+    in_order.select("portal_id", "log_line").write.partitionBy("portal_id").text(path)

@@ -6,16 +6,17 @@ no code here deletes a path. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from gridsnap.operators.joins import lookup, union_all
+from gridsnap.operators.joins import lookup
 from gridsnap.session import cached, has_output, run_together
 
 RowRule = Callable[[DataFrame], DataFrame]
@@ -46,10 +47,17 @@ class Layout:
     key: tuple[str, ...] = ()
     lineage: StructType = field(default_factory=StructType)
 
+    @property
+    def row_schema(self) -> StructType:
+        return StructType([*self.schema, *self.lineage])
+
+    @property
+    def folder_schema(self) -> StructType:
+        return StructType([StructField(folder.name, folder.type) for folder in self.folders])
+
     @property
     def stored_schema(self) -> StructType:
-        folders = [StructField(folder.name, folder.type) for folder in self.folders]
-        columns = {column.name: column for column in (*self.schema, *self.lineage, *folders)}
+        columns = {column.name: column for column in (*self.row_schema, *self.folder_schema)}
         return StructType(list(columns.values()))
 
 
@@ -64,7 +72,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._folder_names = [folder.name for folder in layout.folders]
+        self._folder_names = layout.folder_schema.names
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, was ever written."""
@@ -73,7 +81,7 @@ class Table:
     def scan(self, within: Column | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
         if not self.exists():
-            return self._conform(self.spark.range(1).limit(0).drop("id"))
+            return self.spark.sql("SELECT 1 LIMIT 0").to(self.layout.stored_schema.toNullable())
         stored = self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
         return stored if within is None else stored.where(within)
 
@@ -123,37 +131,45 @@ class Table:
         Repeating a merge, finished or not, is harmless.
         """
         stored = self.scan(within)
-        kept, offered = stored, stored.limit(0) if add is None else self._conform(add)
-        if keep:
-            kept, offered = keep(stored), keep(offered)
+        offered = stored.limit(0) if add is None else self._conform(add)
+        if not self.exists():
+            self._append(keep(offered) if keep else offered)
+        elif keep:
+            self._apply_rule(stored, offered, keep)
+        else:
+            self._append(self._missing(offered, stored))
 
-        def new_rows(where: Column) -> DataFrame:
-            known = stored.where(where).select(*self.layout.key).dropna(how="all")
-            return lookup(offered.where(where), known, self.layout.key, "left_anti")
+    def _apply_rule(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> None:
+        growing, shrinking, emptied = self._changes(stored, offered, keep)
 
-        if not (keep and self.exists()):
-            self._append(new_rows(F.lit(True)))
-            return
+        def extend() -> None:
+            inside = self._among(growing)
+            self._append(keep(self._missing(offered.where(inside), stored.where(inside))))
 
-        growing, shrinking, emptied = self._changes(stored, kept, offered)
-        writes = []
-        if growing:
-            writes.append(partial(self._append, new_rows(self._among(growing))))
-        if shrinking:
+        def rewrite() -> None:
             inside = self._among(shrinking)
-            content = kept.where(inside).unionByName(new_rows(inside))
-            writes.append(partial(self._overwrite, content, emptied))
-        run_together(self.spark, writes)
+            old = stored.where(inside)
+            self._overwrite(keep(old.unionByName(self._missing(offered.where(inside), old))), emptied)
+
+        writes = [(extend, growing), (rewrite, shrinking)]
+        run_together(self.spark, [write for write, partitions in writes if partitions])
 
-    def _changes(self, stored: DataFrame, kept: DataFrame, offered: DataFrame) -> tuple[set, ...]:
+    def _missing(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.select(*self.layout.key).where(F.col(self.layout.key[0]).isNotNull())
+        return lookup(offered, known, self.layout.key, "left_anti")
+
+    def _changes(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> tuple[set, ...]:
         """The partitions that may only gain rows, those that lose some, and those left empty."""
-        parts = {"stored": stored, "kept": kept, "offered": offered}
-        tagged = [
-            rows.select(F.struct(*self._folder_names), F.lit(part)).toDF("partition", "part")
-            for part, rows in parts.items()
-        ]
-        counts = union_all(tagged).groupBy("partition")
-        counts = counts.agg(*[F.count_if(F.col("part") == part) for part in parts])
+
+        def tagged(rows: DataFrame, part: str) -> DataFrame:
+            return rows.withColumn("_part", F.lit(part))
+
+        after = keep(tagged(stored, "left").unionByName(tagged(offered, "added")))
+        counts = (
+            after.unionByName(tagged(stored, "before"))
+            .groupBy(F.struct(*self._folder_names))
+            .agg(*[F.count_if(F.col("_part") == part) for part in ("before", "left", "added")])
+        )
         growing, shrinking, emptied = set(), set(), set()
         for partition, before, left, added in counts.collect():
             if left < before:
@@ -167,7 +183,7 @@ class Table:
     def _append(self, rows: DataFrame) -> None:
         appending(self._writer(rows)).parquet(self.path)
 
-    def _overwrite(self, rows: DataFrame, emptied: Collection[tuple]) -> None:
+    def _overwrite(self, rows: DataFrame, emptied: Collection[Row]) -> None:
         """Replace the partitions that `rows` fall into, and leave the `emptied` ones without data.
 
         Spark replaces only partitions that receive a file. An emptied one therefore gets a marker
@@ -190,28 +206,20 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` exactly the stored columns; those they lack are null."""
-        present = set(rows.columns)
-        columns = [
-            column.name if column.name in present else _null(column)
-            for column in (*self.layout.schema, *self.layout.lineage)
-        ]
         folders = {folder.name: folder.value().cast(folder.type) for folder in self.layout.folders}
-        return rows.select(columns).withColumns(folders)
+        return rows.to(self.layout.row_schema).withColumns(folders)
 
-    def _partitions(self, rows: DataFrame) -> set[tuple]:
-        return {tuple(row) for row in rows.select(self._folder_names).distinct().collect()}
+    def _partitions(self, rows: DataFrame) -> set[Row]:
+        return set(rows.select(self._folder_names).distinct().collect())
 
-    def _among(self, partitions: Collection[tuple]) -> Column:
+    def _among(self, partitions: Collection[Row]) -> Column:
         if not partitions:
             return F.lit(False)
         return F.array_contains(self._literals(partitions), F.struct(*self._folder_names))
 
-    def _literals(self, partitions: Collection[tuple]) -> Column:
-        def literal(partition: tuple) -> Column:
-            pairs = zip(self.layout.folders, partition)
-            return F.struct([F.lit(value).cast(f.type).alias(f.name) for f, value in pairs])
-
-        return F.array([literal(partition) for partition in partitions])
+    def _literals(self, partitions: Collection[Row]) -> Column:
+        listed = json.dumps([partition.asDict() for partition in partitions], default=str)
+        return F.from_json(F.lit(listed), ArrayType(self.layout.folder_schema))
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
@@ -222,7 +230,3 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """
     attempt = 1 + secrets.randbelow(2**31 - 1)
     return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-
-
-def _null(column: StructField) -> Column:
-    return F.lit(None).cast(column.dataType).alias(column.name)

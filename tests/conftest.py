@@ -21,6 +21,7 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

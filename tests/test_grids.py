@@ -7,8 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gridsnap.functions.flat_grid import flat_grid_markup
-from gridsnap.functions.nested_grid import read_grid
+from gridsnap.functions.cells import WHITE_SPACE
+from gridsnap.functions.irregular_grid import read_grid
+from gridsnap.functions.regular_grid import regular_markup
 from gridsnap.operators.pages import extract_grid, parse_pages
 from gridsnap.operators.records import lag_records
 from gridsnap.sources.captures import captures_in
@@ -76,7 +77,7 @@ def assert_equals_standard_parser(captures):
 
 def test_patterns_agree_with_the_standard_parser_on_damaged_pages(spark):
     chance = random.Random(3)
-    pieces = ["a", " ", ">", "&amp;", "&nbsp;", "&lt;", "<b>", "</b>", "<br>", "<track>", "<thead>"]
+    pieces = ["a", " ", "\x1f", ">", "&amp;", "&nbsp;", "&lt;", "<b>", "</b>", "<br>", "<track>", "<thead>"]
     pieces += ['<i title=">">', "<!-- </td> -->", "<script><td></script>", "<style></tr></style>"]
     damage = ["<", "&", "&amp", "<td>", "</td>", "<tr>", "</tr>", "<table>", "</table>", "<!--"]
     damage += ["-->", "<script>", '"', "<TD>", "<th>", '<i title="<td>">', grid(""), "<!-->"]
@@ -84,18 +85,26 @@ def test_patterns_agree_with_the_standard_parser_on_damaged_pages(spark):
     def content():
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
-    def row():
-        tags = chance.choices(["td", "td", "th"], k=chance.randrange(4))
-        return "<tr>" + "".join(f"<{tag}>{content()}</{tag}>{content()}" for tag in tags) + "</tr>"
+    def filling(depth):
+        tables = chance.choices([0, 1, 2], [20, 3, 1])[0] if depth < 2 else 0
+        return content() + "".join(grid(rows(depth + 1), 'class="a"') + content() for _ in range(tables))
+
+    def row(depth):
+        tags = chance.choices(["td", "td", "td", "th"], k=chance.randrange(4))
+        return "<tr>" + "".join(f"<{tag}>{filling(depth)}</{tag}> " for tag in tags) + "</tr>"
+
+    def rows(depth):
+        return "".join(row(depth) + content() for _ in range(chance.randrange(4)))
 
     def html():
-        text = content() + grid("".join(row() + content() for _ in range(chance.randrange(4))))
+        text = content() + grid(rows(0))
         cut = chance.randrange(len(text))
         return text if chance.random() < 0.4 else text[:cut] + chance.choice(damage) + text[cut:]
 
     captures = captures_frame(spark, *[capture(no, "07:00", html=html()) for no in range(6000)])
-    flat = captures.where(flat_grid_markup(F.col("html"), "GridView35") != "").count()
-    assert 2000 < flat < 5000
+    markups = values(captures, regular_markup(F.col("html"), "GridView35"))
+    assert 2000 < sum(map(bool, markups)) < 5000
+    assert sum("<table" in markup for markup in markups) > 200
     assert_equals_standard_parser(captures)
 
 
@@ -103,10 +112,16 @@ def test_patterns_agree_with_the_standard_parser_on_the_sample(spark, sample_dir
     assert_equals_standard_parser(captures_in(spark, sample_dir))
 
 
+def test_every_kind_of_white_space_is_stripped(spark):
+    contents = [f"{WHITE_SPACE}{text}{WHITE_SPACE}" for text in ("", "x", "&lt;", "\ufeff")]
+    captures = captures_frame(spark, capture(1, "07:00", html=grid("".join(map(cell, contents)))))
+    assert extract_grid(captures).first().rows == [[""], ["x"], ["<"], ["\ufeff"]]
+
+
 def test_a_very_long_grid_is_read_whole_in_the_jvm(spark):
     rows = [lag_cells(f"T{number}") for number in range(30_000)]
     captures = captures_frame(spark, capture(1, "07:00", rows))
-    assert captures.where(flat_grid_markup(F.col("html"), "GridView35") != "").count() == 1
+    assert captures.where(regular_markup(F.col("html"), "GridView35") != "").count() == 1
     assert lag_records(parse_pages(captures)).select("store_code").distinct().count() == 30_000
 
 
