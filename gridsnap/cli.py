@@ -11,13 +11,14 @@ from functools import partial
 from pathlib import Path
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from gridsnap.operators.exceptions import Choice
 from gridsnap.plans import backfill, custom, loads, transfer, triage, upkeep
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
-from gridsnap.session import build_session
+from gridsnap.session import build_session, path_exists
 from gridsnap.sources import database
 from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures
 from gridsnap.sources.catalog import LAYOUTS, TableRoot
@@ -74,7 +75,14 @@ _PARAMETER_READERS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except FileNotFoundError as error:
+        raise SystemExit(f"Not found: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise SystemExit(error.getMessage()) from error
+        raise
 
 
 def _parser() -> ArgumentParser:
@@ -124,7 +132,7 @@ def _parser() -> ArgumentParser:
 
 def _init(arguments: Namespace) -> None:
     """Set up a table root, optionally from copies of existing tables."""
-    transfer.initialise(_tables(arguments), arguments.adopt)
+    transfer.initialise(TableRoot(build_session(), arguments.root), arguments.adopt)
 
 
 def _load(arguments: Namespace) -> None:
@@ -143,9 +151,10 @@ def _load_spec(arguments: Namespace) -> None:
 
 def _stream(arguments: Namespace) -> None:
     """Keep a table root current from a landing folder."""
-    folders = (arguments.landing, arguments.root, arguments.checkpoint)
+    tables = _tables(arguments)
+    folders = (arguments.landing, tables.path, arguments.checkpoint)
     STREAMS[arguments.job].start(
-        build_session(), *folders, interval=arguments.interval, max_files=arguments.max_files
+        tables.spark, *folders, interval=arguments.interval, max_files=arguments.max_files
     ).awaitTermination()
 
 
@@ -237,8 +246,14 @@ def _local_time(text: str) -> datetime:
 
 
 def _tables(arguments: Namespace) -> TableRoot:
-    return TableRoot(build_session(), arguments.root)
+    tables = TableRoot(build_session(), arguments.root)
+    if not tables["alert_routes"].exists():
+        raise SystemExit(f"{arguments.root} is not a table root; 'gridsnap init' sets one up.")
+    return tables
 
 
 def _captures(arguments: Namespace) -> DataFrame:
-    return read_captures(build_session(), arguments.captures, arguments.format)
+    spark = build_session()
+    if not path_exists(spark, arguments.captures):
+        raise FileNotFoundError(arguments.captures)
+    return read_captures(spark, arguments.captures, arguments.format)

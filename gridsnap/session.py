@@ -64,16 +64,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridsnap-{label}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on any file system that Spark can read."""
-    files, location = _hadoop_path(spark, path)
-    return files.exists(location)
-
-
-def has_output(spark: SparkSession, folder: str) -> bool:
-    """Whether a write was ever committed to a folder; one that was killed leaves only work files."""
-    files, committed = _hadoop_path(spark, folder + "/{[^._]*,_SUCCESS}")
-    return len(files.globStatus(committed) or ()) > 0
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or anything matching a glob, exists on a file system that Spark can read."""
+    files, location = _hadoop_path(spark, pattern)
+    return len(files.globStatus(location) or ()) > 0
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

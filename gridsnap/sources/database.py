@@ -55,6 +55,7 @@ def write_jdbc(rows: DataFrame, connection: Connection, table: str) -> None:
     Each task is one transaction, so a task that fails leaves nothing behind. Delivery is still at
     least once: an executor lost just after its commit is retried and sends its rows again.
     """
+    rows = _convert_times(rows, _transit_zone(rows.sparkSession, connection), "UTC")
     rows.write.format("jdbc").mode("append").save(
         **_options(connection, table), batchsize=connection.batch_size
     )
@@ -67,12 +68,35 @@ def read_jdbc(spark: SparkSession, connection: Connection, table: str, split_by:
         "fetchsize": connection.batch_size,
         "preferTimestampNTZ": True,
     }
-    whole = spark.read.load(format="jdbc", **options)
-    low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
-    if low is None:
-        return whole
-    return spark.read.load(
-        format="jdbc", partitionColumn=split_by, lowerBound=low, upperBound=high, **options
+    rows = spark.read.load(format="jdbc", **options)
+    low, high = rows.agg(F.min(split_by), F.max(split_by)).first()
+    if low is not None:
+        bounds = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+        rows = spark.read.load(format="jdbc", **bounds, **options)
+    return _convert_times(rows, "UTC", _transit_zone(spark, connection))
+
+
+def _transit_zone(spark: SparkSession, connection: Connection) -> str:
+    """The zone into which a local time gets shifted on its way to the database.
+
+    Most of Spark's dialects hand a local time over as if it were UTC, and JDBC then stores it in
+    the JVM's zone. Undoing that beforehand is exact, except for times that the zone skips.
+    """
+    jvm = spark._jvm
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url)
+    for month in (1, 7):
+        probe = jvm.java.time.LocalDateTime.parse(f"2024-{month:02}-15T12:00")
+        if not dialect.convertTimestampNTZToJavaTimestamp(probe).toLocalDateTime().equals(probe):
+            return jvm.java.util.TimeZone.getDefault().getID()
+    return "UTC"
+
+
+def _convert_times(rows: DataFrame, source: str, target: str) -> DataFrame:
+    if source == target:
+        return rows
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows.withColumns(
+        {name: F.convert_timezone(F.lit(source), F.lit(target), name) for name in times}
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from gridsnap.operators.joins import lookup
-from gridsnap.session import cached, has_output, run_together
+from gridsnap.session import cached, path_exists, run_together
 
 RowRule = Callable[[DataFrame], DataFrame]
 
@@ -75,13 +75,15 @@ class Table:
         self._folder_names = layout.folder_schema.names
 
     def exists(self) -> bool:
-        """Whether anything, even an empty result, was ever written."""
-        return has_output(self.spark, self.path)
+        """Whether a write was ever committed; one that was killed leaves only work files."""
+        return path_exists(self.spark, self.path + "/{[^._]*,_SUCCESS}")
 
     def scan(self, within: Column | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
         if not self.exists():
             return self.spark.sql("SELECT 1 LIMIT 0").to(self.layout.stored_schema.toNullable())
+        if self._folder_names and path_exists(self.spark, f"{self.path}/*.parquet"):
+            raise ValueError(f"{self.path} is not partitioned; adopt it into a table root first")
         stored = self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
         return stored if within is None else stored.where(within)
 
@@ -132,12 +134,10 @@ class Table:
         """
         stored = self.scan(within)
         offered = stored.limit(0) if add is None else self._conform(add)
-        if not self.exists():
-            self._append(keep(offered) if keep else offered)
-        elif keep:
+        if keep and self.exists():
             self._apply_rule(stored, offered, keep)
-        else:
-            self._append(self._missing(offered, stored))
+        elif add is not None:
+            self._append(self._missing(keep(offered) if keep else offered, stored))
 
     def _apply_rule(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> None:
         growing, shrinking, emptied = self._changes(stored, offered, keep)

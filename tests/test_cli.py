@@ -20,6 +20,9 @@ def test_load_maintain_and_report(spark, tables, tmp_path):
     main(["expire", tables.path, "--as-of", "2024-03-02 07:00", "--days", "1"])
     assert values(tables["sync_history"].read(), "store_code") == ["T7", "T9"]
 
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        main(["export", tables.path, "sync_staging"])
+
     as_of = "as_of=2024-03-01 08:30"
     main(["query", "lag_board_as_of", tables.path, "--set", as_of, "--output", board])
     assert values(spark.read.parquet(board), "store_code", "mtran_lag") == [("T7", 45)]
@@ -39,7 +42,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         (["query", "expire_history", "data", "--set", "weeks=1"], "no parameter"),
         (["query", "expire_history", "data", "--set", "days=many"], "days"),
         (["load-spec", "missing.json", "captures", "root"], "missing.json"),
-        (["export", "root", "sync_staging"], "jdbc.url"),
+        (["query", "lag_rollup", "missing"], "does not exist"),
+        (["init", "root", "--adopt", "missing"], "Not found"),
+        (["expire", "mistyped", "--as-of", "2024-03-01"], "not a table root"),
     ],
 )
 def test_mistakes_get_a_plain_message(spark, arguments, complaint):

@@ -53,6 +53,13 @@ def test_creating_never_overwrites(spark, table):
     assert table.read().count() == 5
 
 
+def test_a_folder_in_another_layout_is_left_alone(spark, tables):
+    foreign = tables.table("things", LAYOUT)
+    rows(spark, {1: 1}).write.parquet(foreign.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        foreign.merge(rows(spark, {2: 1}))
+
+
 def test_only_partitions_that_lose_rows_are_rewritten(spark, table):
     before = data_files(table.path)
     table.merge(rows(spark, {3: 2, 6: 1, 7: 2, 8: 4, 9: 4}), without(1, 9))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
@@ -103,6 +104,20 @@ def test_a_database_returns_exactly_what_was_appended(spark):
     assert bag(database.read_jdbc(spark, connection, "staged", "portal_id")) == bag(rows.union(rows))
 
 
+def test_the_database_holds_local_times_whatever_the_zone_of_the_jvm(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone("Asia/Jakarta"))
+
+    rows = frame(spark, [history_row(trx_ts=at("21:00"))], SYNC_STAGING)
+    connection = database.embedded_connection(spark)
+    database.write_jdbc(rows, connection, "staged")
+    as_text = 'SELECT CAST("trx_ts" AS VARCHAR(30)) AS stored FROM staged'
+    stored = spark.read.load(format="jdbc", url=connection.url, query=as_text)
+    assert values(stored, "stored") == ["2024-03-01 21:00:00.0"]
+    assert bag(database.read_jdbc(spark, connection, "staged", "portal_id")) == bag(rows)
+
+
 def test_connection_comes_from_settings_and_is_never_printed(spark):
     assert database.configured_connection(spark) is None
     given = {"url": "jdbc:example://host/db", "password": "made-up"}
