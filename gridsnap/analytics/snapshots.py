@@ -22,6 +22,7 @@ from gridsnap.operators.series import (
     sum_of,
     with_next,
 )
+from gridsnap.session import checkpoint
 from gridsnap.specs import FEEDS
 
 SERIES = ["portal_id", "feed"]
@@ -34,9 +35,13 @@ def in_snapshots(history: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
-    """Of rows `in_snapshots`, those in the last snapshot of their portal and feed."""
-    latest = rows.groupBy(SERIES).agg(F.max("cut_off").alias("cut_off"))
-    return lookup(rows, latest, SNAPSHOT, "left_semi")
+    """Of rows `in_snapshots`, those in the last snapshot of their portal and feed.
+
+    Last snapshots lie on very few days, so all other days are dropped before the join.
+    """
+    latest = checkpoint(rows.groupBy(SERIES).agg(F.max("cut_off").alias("cut_off")))
+    last_days = [day for (day,) in latest.select(day_of("cut_off")).distinct().collect()]
+    return lookup(rows.where(day_of("cut_off").isin(last_days)), latest, SNAPSHOT, "left_semi")
 
 
 def listings(history: DataFrame) -> DataFrame:

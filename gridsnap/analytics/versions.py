@@ -58,8 +58,8 @@ def version_spread(versions: DataFrame) -> DataFrame:
 def outdated_streaks(versions: DataFrame) -> DataFrame:
     """Stretches of consecutive audit days on which a store kept an outdated program."""
     dated = _dated(versions)
-    newest_first = Window.partitionBy(_AUDIT).orderBy(F.desc("day"))
-    audits = dated.select(_AUDIT_DAY).distinct().withColumn("age", F.row_number().over(newest_first))
+    age = F.row_number().over(Window.partitionBy(_AUDIT).orderBy(F.desc("day")))
+    audits = dated.select(_AUDIT_DAY).distinct().withColumn("age", age)
     outdated = dated.where(is_outdated()).select(*_INSTALLATION, "day").distinct()
     skipped = F.col("age") - F.row_number().over(Window.partitionBy(_INSTALLATION).orderBy("age"))
     return (
@@ -100,10 +100,8 @@ def version_timeline(versions: DataFrame) -> DataFrame:
 def intraday_fixes(pages: DataFrame) -> DataFrame:
     """Programs that a day's pages flagged as outdated, but its last accepted page no longer did."""
     flags = choose(F.col("report"), {spec.report: _flags(spec) for spec in VERSION_REPORTS})
-    loads = pages.where(is_accepted()).select(
-        *_AUDIT, day_of("captured_at").alias("day"), "captured_at", "capture_id", flags.alias("flags")
-    )
-    order = ["captured_at", "capture_id"]
+    day, order = day_of("captured_at").alias("day"), ["captured_at", "capture_id"]
+    loads = pages.where(is_accepted()).select(*_AUDIT, day, *order, flags.alias("flags"))
     loads = with_next(loads, _AUDIT_DAY, order, F.hour("captured_at"), "captured_at", "next_at")
     return (
         loads.select("*", F.inline("flags"))

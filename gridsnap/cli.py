@@ -14,11 +14,12 @@ from typing import get_type_hints
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from gridsnap.files import path_exists
 from gridsnap.operators.exceptions import Choice
 from gridsnap.plans import backfill, custom, loads, transfer, triage, upkeep
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
-from gridsnap.session import build_session, path_exists
+from gridsnap.session import build_session
 from gridsnap.sources import database
 from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures
 from gridsnap.sources.catalog import LAYOUTS, TableRoot

@@ -60,8 +60,9 @@ def _daily_counts(history: DataFrame, first: date, days: int, training_days: int
         )
     )
     start = F.greatest("known_since", F.lit(first - timedelta(days=training_days)))
+    actual = F.zeroifnull(F.try_element_at("by_day", "day"))
     return (
         counts.where(F.col("known_since") < first)
         .withColumn("day", F.explode(F.sequence(start, F.lit(last))))
-        .select("warehouse_code", "day", F.zeroifnull(F.try_element_at("by_day", "day")).alias("actual"))
+        .select("warehouse_code", "day", actual.alias("actual"))
     )

@@ -42,10 +42,11 @@ class PersistenceModel:
                 F.floor(F.avg(wait) + 0.5).alias("usual_wait")
             )
         )
+        share = F.avg(F.col("still_behind").cast("int"))
         seen = (
             _with_features(examples, waits)
             .groupBy(_FEATURES)
-            .agg(F.avg(F.col("still_behind").cast("int")).alias("label"), F.count("*").alias("weight"))
+            .agg(share.alias("label"), F.count("*").alias("weight"))
         )
         # One undecided example keeps the model defined when there is nothing to learn from yet.
         prior = examples.sparkSession.range(1, numPartitions=1).select(
@@ -77,8 +78,8 @@ class PersistenceModel:
     def score(self, listed: DataFrame) -> DataFrame:
         """Add `probability` to listings, using nothing that is known only after their cut-off."""
         featured = _with_features(listed, self.waits).withColumn("features", _vector())
-        probability = F.least(F.greatest("probability", F.lit(0.0)), F.lit(1.0))
-        return self.tree.transform(featured).select(*listed.columns, probability.alias("probability"))
+        bounded = F.least(F.greatest("probability", F.lit(0.0)), F.lit(1.0))
+        return self.tree.transform(featured).select(*listed.columns, bounded.alias("probability"))
 
 
 def labelled_examples(history: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def realign_pages(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -
     defect = choose(report, {spec.report: row_defect(F.col("cells"), spec) for spec in specs})
     return (
         _full_rows(matched.where((F.size("header") > 0) | ~in_place))
-        .select("capture_id", "row_no", "portal_id", "report", cells.alias("cells"), "source_columns")
+        .withColumn("cells", cells)
+        .select("capture_id", "row_no", "portal_id", "report", "cells", "source_columns")
         .where(defect.isNull())
     )
 
@@ -144,4 +145,5 @@ def _match_columns(suspects: DataFrame, looks: DataFrame, layout_width: Column)
         )
 
     unmatched = F.array_repeat(F.lit(None).cast("int"), layout_width)
-    return ranked.select("capture_id", F.aggregate("pairings", unmatched, take).alias("source_columns"))
+    sources = F.aggregate("pairings", unmatched, take)
+    return ranked.select("capture_id", sources.alias("source_columns"))

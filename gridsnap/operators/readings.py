@@ -16,7 +16,7 @@ READING_ORDER = ["server_ts", "reading_id"]
 def judged_readings(readings: DataFrame) -> DataFrame:
     """The readings with a store, a time and a clear verdict; feed and status in upper case."""
     usable = has_store() & F.col("server_ts").isNotNull() & has_status(STATUS_OK, STATUS_BEHIND)
-    return readings.where(usable).withColumns({"feed": F.upper("feed"), "status": F.upper("status")})
+    return readings.where(usable).withColumns({name: F.upper(name) for name in ("feed", "status")})
 
 
 def drop_settled(judged: DataFrame, known: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ def append_and_expire(tables: TableRoot, batch: Batch, days: int) -> None:
 def replace_version_days(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:
     """Give each portal's day the rows of its last page; only those pages are typed."""
     table = tables[f"{spec.report}_versions"]
+    table.recover()
     stored = table.scan(batch.capture_days)
     with materialised(replacement.current_loads(batch.loads(spec), stored)) as current:
         winners = batch.pages.join(current, "capture_id", "left_semi")

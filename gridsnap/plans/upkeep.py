@@ -27,6 +27,7 @@ def snapshot_staging(tables: TableRoot, run_time: datetime) -> None:
     The day is swapped in as a whole, so the snapshot is either complete or absent.
     """
     table, day = tables["sync_history"], on_days([run_time.date()])
+    table.recover()
     stored = table.scan(day)
     snapshot = history.staging_snapshot(tables["sync_staging"].read(), run_time)
     if stored.where(history.is_staging_snapshot(run_time)).isEmpty():
@@ -81,6 +82,7 @@ def restore_version_days(tables: TableRoot, captures: DataFrame) -> DataFrame:
 
 def _restore_days(tables: TableRoot, pages: DataFrame, spec: ReportSpec) -> DataFrame:
     table = tables[f"{spec.report}_versions"]
+    table.recover()
     pages = pages.where(F.col("report") == spec.report)
     within = table.around(pages.select(F.col("captured_at").alias("loaded_at")))
     # Checkpointed because it is read again after the files it came from have been replaced.

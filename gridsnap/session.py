@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsnap.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -64,12 +66,6 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridsnap-{label}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, or anything matching a glob, exists on a file system that Spark can read."""
-    files, location = _hadoop_path(spark, pattern)
-    return len(files.globStatus(location) or ()) > 0
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -89,7 +85,7 @@ def materialised(frame: DataFrame) -> Iterator[DataFrame]:
         frame.write.parquet(scratch)
         yield spark.read.schema(frame.schema).parquet(scratch)
     finally:
-        files, location = _hadoop_path(spark, scratch)
+        files, location = hadoop_path(spark, scratch)
         files.delete(location, True)
 
 
@@ -112,8 +108,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

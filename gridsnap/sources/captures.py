@@ -47,9 +47,9 @@ def read_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """
     tolerant = StructType([*CAPTURES, *schema(_unreadable=TEXT)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+    parsed = F.from_json(_if_single_value(F.col("line")), tolerant, options)
     # Unpacking through a generator keeps the filters below from parsing each line again.
-    fields = F.inline_outer(F.array(F.from_json(_if_single_value(F.col("line")), tolerant, options)))
-    lines = spark.read.text(path).toDF("line").select("line", fields)
+    lines = spark.read.text(path).toDF("line").select("line", F.inline_outer(F.array(parsed)))
     intact = F.col("_unreadable").isNull()
     for name in REQUIRED_FIELDS:
         intact &= F.col(name).isNotNull()

@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsnap.session import shared_folder
+from gridsnap.files import hadoop_path
+from gridsnap.session import work_folder
 
 SETTING_PREFIX = "spark.gridsnap.jdbc."
 
@@ -44,7 +45,7 @@ def embedded_connection(spark: SparkSession) -> Connection:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-    log = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark), "derby.log")
+    _, log = hadoop_path(spark, work_folder(spark, "derby") + ".log")
     spark._jvm.System.setProperty("derby.stream.error.file", log.toUri().getPath())
     return Connection(f"jdbc:derby:memory:gridsnap{uuid.uuid4().hex};create=true")
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from gridsnap.files import create_flag, find_paths, path_exists
 from gridsnap.operators.joins import lookup
-from gridsnap.session import cached, path_exists, run_together
+from gridsnap.session import cached, run_together
 
 RowRule = Callable[[DataFrame], DataFrame]
 
@@ -111,10 +112,12 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into, and leave the others alone."""
+        self.recover()
         self._overwrite(self._conform(rows), ())
 
     def replace(self, rows: DataFrame, within: Column | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions `within`."""
+        self.recover()
         rows = self._conform(rows)
         stored = self._partitions(self.scan(within)) if self.exists() else set()
         emptied = stored - self._partitions(rows) if stored else set()
@@ -132,6 +135,7 @@ class Table:
         partitions that lose a row are rewritten; the others are appended to or left alone.
         Repeating a merge, finished or not, is harmless.
         """
+        self.recover()
         stored = self.scan(within)
         offered = stored.limit(0) if add is None else self._conform(add)
         if keep and self.exists():
@@ -139,6 +143,23 @@ class Table:
         elif add is not None:
             self._append(self._missing(keep(offered) if keep else offered, stored))
 
+    def recover(self) -> None:
+        """Complete an overwrite that was killed while its partitions were being swapped in.
+
+        Spark deletes an old partition before it moves the new one into place, so at that moment
+        the rows exist only in its staging folder. Every update starts with this check; a job that
+        plans its update from the stored rows must call it before reading them.
+        """
+        for flag in find_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staging = flag.removesuffix("/_SUCCESS")
+            if path_exists(self.spark, f"{staging}/_RECOVERED"):
+                continue
+            files = f"{staging}{'/*' * len(self._folder_names)}/*.parquet"
+            if path_exists(self.spark, files):
+                reader = self.spark.read.schema(self.layout.stored_schema)
+                self._overwrite(reader.option("basePath", staging).parquet(files), ())
+            create_flag(self.spark, f"{staging}/_RECOVERED")
+
     def _apply_rule(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> None:
         growing, shrinking, emptied = self._changes(stored, offered, keep)
 
@@ -149,7 +170,8 @@ class Table:
         def rewrite() -> None:
             inside = self._among(shrinking)
             old = stored.where(inside)
-            self._overwrite(keep(old.unionByName(self._missing(offered.where(inside), old))), emptied)
+            new = self._missing(offered.where(inside), old)
+            self._overwrite(keep(old.unionByName(new)), emptied)
 
         writes = [(extend, growing), (rewrite, shrinking)]
         run_together(self.spark, [write for write, partitions in writes if partitions])

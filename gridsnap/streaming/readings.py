@@ -84,6 +84,7 @@ def _update_state(tables: TableRoot, batch: DataFrame) -> None:
     The failing ones are all needed: a late OK reading may fall between any two of them.
     """
     unsettled = tables.table("unsettled_readings", Layout(_READING, _BY_STORE, ("reading_id",)))
+    unsettled.recover()
     buckets = unsettled.around(batch)
     known = unsettled.read(buckets).unionByName(batch)
     unsettled.merge(batch.distinct(), partial(drop_settled, known=known), buckets)

@@ -20,7 +20,7 @@ def load_one_by_one(world):
         report, grid = capture["report"], world.grids.get(capture["capture_id"])
         if capture["fetch_error"] is not None:
             if report == "sync" and capture["cut_off"]:
-                _delete(tables["sync_history"], capture, lambda r: r["cut_off"] == capture["cut_off"])
+                _delete(tables["sync_history"], capture, _same_run(capture))
         elif report in ("pos", "kiosk"):
             if capture["alert_text"] is not None:
                 _mark(tables["all_clear"], capture)
@@ -43,7 +43,7 @@ def _load_lag(staging, history, capture, grid):
     _delete(staging, capture, asked_for)
     records = [record for record in _records(capture, grid) if record]
     staging += records
-    history += [{**record, "cut_off": capture["cut_off"]} for record in records if asked_for(record)]
+    history += [{**row, "cut_off": capture["cut_off"]} for row in records if asked_for(row)]
 
 
 def _load_versions(table, capture, grid):
@@ -65,6 +65,10 @@ def _mark(markers, capture):
     markers.append({**capture, **marker})
 
 
+def _same_run(capture):
+    return lambda row: row["cut_off"] == capture["cut_off"]
+
+
 def _same_day(capture):
     return lambda row: row["loaded_at"].date() == capture["captured_at"].date()
 

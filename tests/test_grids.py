@@ -39,7 +39,7 @@ CASES = {
     "decoy in comment": (f"<!-- {grid(cell('x'))} -->{grid(cell('y'))}", [["y"]]),
     "decoy in script": (f"<script>a = '{grid(cell('x'))}'</script>{grid(cell('y'))}", [["y"]]),
     "markup": (grid(cell(' <a title="a > b">A</a> &amp; <b>B</b><br>C ')), [["A & BC"]]),
-    "hidden text": (grid(cell("a<!-- <td>x</td> --><style>b{}</style><script>1<2</script>")), [["a"]]),
+    "hidden": (grid(cell("a<!-- <td>x</td> --><style>b{}</style><script>1<2</script>")), [["a"]]),
     "padding": (grid(cell("　\t&nbsp;a  \n b \x85")), [["a  \n b"]]),
     "blank": (grid(cell("&nbsp;")), [[""]]),
     "decoded once": (grid(cell("&amp;lt; &lt;td&gt;")), [["&lt; <td>"]]),
@@ -77,7 +77,8 @@ def assert_equals_standard_parser(captures):
 
 def test_patterns_agree_with_the_standard_parser_on_damaged_pages(spark):
     chance = random.Random(3)
-    pieces = ["a", " ", "\x1f", ">", "&amp;", "&nbsp;", "&lt;", "<b>", "</b>", "<br>", "<track>", "<thead>"]
+    pieces = ["a", " ", "\x1f", ">", "&amp;", "&nbsp;", "&lt;", "<b>", "</b>", "<br>"]
+    pieces += ["<track>", "<thead>"]
     pieces += ['<i title=">">', "<!-- </td> -->", "<script><td></script>", "<style></tr></style>"]
     damage = ["<", "&", "&amp", "<td>", "</td>", "<tr>", "</tr>", "<table>", "</table>", "<!--"]
     damage += ["-->", "<script>", '"', "<TD>", "<th>", '<i title="<td>">', grid(""), "<!-->"]
@@ -87,7 +88,8 @@ def test_patterns_agree_with_the_standard_parser_on_damaged_pages(spark):
 
     def filling(depth):
         tables = chance.choices([0, 1, 2], [20, 3, 1])[0] if depth < 2 else 0
-        return content() + "".join(grid(rows(depth + 1), 'class="a"') + content() for _ in range(tables))
+        inner = [grid(rows(depth + 1), 'class="a"') + content() for _ in range(tables)]
+        return content() + "".join(inner)
 
     def row(depth):
         tags = chance.choices(["td", "td", "td", "th"], k=chance.randrange(4))

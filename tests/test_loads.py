@@ -134,7 +134,8 @@ def test_timetable_reports_can_be_started_separately(spark, tables):
         capture(4, "16:41", feed="MSTRAN", fetch_error="no answer"),
     )
     loads.load_by_timetable(tables, captures, [INVENTORY])
-    assert values(tables["sync_history"].read(), "store_code", "cut_off") == [("stock", at("16:30"))]
+    history = tables["sync_history"].read()
+    assert values(history, "store_code", "cut_off") == [("stock", at("16:30"))]
     loads.load_by_timetable(tables, captures, [SYNC])
     assert values(tables["sync_history"].read(), "store_code") == ["sales", "stock"]
     assert values(tables["sync_staging"].read(), "store_code") == ["sales", "stock"]

@@ -21,7 +21,16 @@ from gridsnap.queries import lag, models
 from gridsnap.queries.sql import expand
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.inputs import read_table
-from tests.builders import at, bag, capture, captures_frame, history_frame, history_row, page, values
+from tests.builders import (
+    at,
+    bag,
+    capture,
+    captures_frame,
+    history_frame,
+    history_row,
+    page,
+    values,
+)
 from tests.comparison import connect
 
 SPLIT = datetime(2024, 2, 20)
@@ -81,7 +90,8 @@ def test_sketches_stay_accurate_once_they_must_compress(spark):
         assert_near_its_rank(estimates[name], quantile, range(size))
     daily = sketches.daily_store_sketches(rows)
     assert len(daily.first().sketch) < 20_000
-    assert sketches.weekly_failing_stores(daily).first()[2:] == pytest.approx((size, size), rel=0.05)
+    weekly = sketches.weekly_failing_stores(daily).first()
+    assert weekly[2:] == pytest.approx((size, size), rel=0.05)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "world_dir"])
@@ -147,7 +157,8 @@ def test_forecast_beats_last_week_and_does_not_look_ahead(spark, sample_dir, his
 
 def test_forecast_for_a_warehouse_last_seen_long_ago(spark):
     history = history_frame(spark, history_row(cut_off="2020-01-01 07:00"))
-    assert values(forecast_failures(history, date(2024, 3, 1)), "actual", "forecast") == [(0, 0)] * 7
+    forecast = forecast_failures(history, date(2024, 3, 1))
+    assert values(forecast, "actual", "forecast") == [(0, 0)] * 7
 
 
 def test_segments_are_a_stable_k_means_solution(spark, sample_dir, history):
@@ -184,7 +195,8 @@ def test_fewer_stores_than_segments(spark, stores):
 
 def test_scrambled_pages_are_put_back_in_order(spark, sample_dir):
     """Every tenth clean page is held out and gets shuffled columns, a new one and bad labels."""
-    pages = parse_pages(captures_in(spark, sample_dir)).where("cell_rows > 0 AND malformed_rows = 0")
+    pages = parse_pages(captures_in(spark, sample_dir))
+    pages = pages.where("cell_rows > 0 AND malformed_rows = 0")
     common = pages.groupBy("header").count().where("count > 100").select("header")
     chance, captures, expected = random.Random(2), [], {}
     for row in pages.join(common, "header").orderBy("capture_id").collect():

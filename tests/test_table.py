@@ -11,14 +11,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from gridsnap.files import path_exists
 from gridsnap.schemas import LONG, TIME, schema
-from gridsnap.session import (
-    CHECKPOINT_SETTING,
-    materialised,
-    path_exists,
-    run_together,
-    shared_folder,
-)
+from gridsnap.session import CHECKPOINT_SETTING, materialised, run_together, shared_folder
 from gridsnap.sources.catalog import by_day, on_days
 from gridsnap.sources.table import Layout
 from tests.builders import arrow_table, at, data_files, frame, values
@@ -119,6 +114,19 @@ def test_a_killed_first_write_leaves_no_table(spark, tables):
     assert values(table.read(), "id") == [6]
 
 
+def test_a_swap_that_was_killed_halfway_is_completed_once(spark, table):
+    # The old folder is gone and its successor, here with the same rows, is not yet in place.
+    staging = Path(table.path, ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(table.path, "day=2024-03-01").rename(staging / "day=2024-03-01")
+
+    table.merge(rows(spark, {6: 1}), without(1))
+    assert values(table.read(), "id") == [2, 3, 4, 5, 6]
+    table.merge(rows(spark, {7: 2}))
+    assert values(table.read(), "id") == [2, 3, 4, 5, 6, 7]
+
+
 def test_scratch_lives_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     with materialised(spark.range(2)) as outer:

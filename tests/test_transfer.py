@@ -39,7 +39,8 @@ def test_json_lines_round_trip_and_broken_ones_are_set_aside(spark, tables, tmp_
     ]
     whole = as_json(capture(3, "07:00", []))
     broken = [whole[:-1], whole[:-10], whole[:-10], whole + whole, f"[{whole}]", "", "{}", "null"]
-    broken += [whole.replace('"portal_id": 1', '"portal_id": "one"'), whole.replace("03-01", "02-30")]
+    broken += [whole.replace('"portal_id": 1', '"portal_id": "one"')]
+    broken += [whole.replace("03-01", "02-30")]
     landing = tmp_path / "landing"
     landing.mkdir()
     lines = [*map(as_json, intact * 2), *broken]
@@ -101,7 +102,8 @@ def test_a_database_returns_exactly_what_was_appended(spark):
     assert database.read_jdbc(spark, connection, "staged", "portal_id").isEmpty()
     for _ in range(2):
         transfer.export_tables({"staged": rows}, connection)
-    assert bag(database.read_jdbc(spark, connection, "staged", "portal_id")) == bag(rows.union(rows))
+    stored = database.read_jdbc(spark, connection, "staged", "portal_id")
+    assert bag(stored) == bag(rows.union(rows))
 
 
 def test_the_database_holds_local_times_whatever_the_zone_of_the_jvm(spark, request):

@@ -69,7 +69,8 @@ def test_a_feed_is_read_from_its_own_folder(spark, tables):
     assert values(scan_staging(tables, "PRICE/LOG"), "feed") == ["price/log"]
     assert values(scan_staging(tables, ""), "feed") == [""]
     assert scan_staging(tables).count() == len(feeds)
-    assert "PartitionFilters: [isnotnull(feed_folder" in physical_plan(scan_staging(tables, "mtran"))
+    plan = physical_plan(scan_staging(tables, "mtran"))
+    assert "PartitionFilters: [isnotnull(feed_folder" in plan
 
 
 def test_jobs_on_captures_can_be_repeated(spark, tables, world_dir):

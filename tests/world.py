@@ -20,9 +20,11 @@ STORES = ["", "007", "7", "t1", "É1", *(f"T{number}" for number in range(1, 9))
 WAREHOUSES = ["G1", "G1", "G1", "G2", ""]
 FEEDS = ["MTRAN", "MTRAN", "mtran", "MSTRAN", "MSTRAN", "STOCKOL", "Stockol", "", "A/B=%", "MTRAN "]
 LAGS = [None, -5, 0, 29, 30, 30, 31, 60, 61, 5000, 12_000_000, 2**63 - 1, -(2**63)]
-VERSIONS = ["1.9", "1.10", "1.02", "1.2.0", "1.2", "0", "0.0.1", "2", "", "1..2", "v3", "1234567890"]
+VERSIONS = ["1.9", "1.10", "1.02", "1.2.0", "1.2", "0", "0.0.1", "2"]
+VERSIONS += ["", "1..2", "v3", "1234567890"]
 TEXTS = ["", "a & b", "<x>", 'say "hi"', "two\nlines", "東口", "&amp;"]
 BAD_CELLS = ["n/a", "2024-02-30 10:00:00", "2024-02-03T10:00:00", "1.0", "9223372036854775808"]
+FETCH_ERRORS = ["", "code 502", "code 7\r\nat 1"]
 PAGER = "<tr><td><table><tr><td>1</td><td>2</td></tr></table></td></tr>"
 MINUTES = [0, 419, 420, 420, 435, 450, 480, 720, 765, 870, 1019, 1020, 1430, 1439]
 
@@ -136,7 +138,8 @@ class World:
 
     def _store(self, code):
         region = self.pick(["R01", "R01", "R02", "r01", None])
-        return {"store_code": code, "portal_id": 1, "store_name": self._maybe(code), "region": region}
+        name = self._maybe(code)
+        return {"store_code": code, "portal_id": 1, "store_name": name, "region": region}
 
     def _line(self, line_no):
         stamps = ["2024-03-10 02:30:00: ", "2024-02-01 10:00:00.000120: ", "", ""]
@@ -160,7 +163,7 @@ class World:
             landed_at=self._time([1, 2, 3]),
             html=self._page(capture_id, report, feed),
             alert_text=self.pick(TEXTS) if self._chance(0.15) else None,
-            fetch_error=self.pick(["", "code 502", "code 7\r\nat 1"]) if self._chance(0.2) else None,
+            fetch_error=self.pick(FETCH_ERRORS) if self._chance(0.2) else None,
         )
 
     def _page(self, capture_id, report, feed):
