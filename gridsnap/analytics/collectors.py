@@ -148,11 +148,15 @@ def labelled_loads(pages: DataFrame) -> DataFrame:
 
 
 def usual_headers(loads: DataFrame) -> DataFrame:
-    """Each report's most common header; the one with the smallest capture id wins a tie."""
+    """Each report's most common header; the one with the smallest capture id wins a tie.
+
+    Only reports with a spec have loads, so the result is a handful of rows and safe to broadcast.
+    """
     votes = loads.groupBy("report", "header").agg(
         F.struct(-F.count("*"), F.min("capture_id")).alias("rank")
     )
-    return votes.groupBy("report").agg(F.min_by("header", "rank").alias("usual_header"))
+    usual = votes.groupBy("report").agg(F.min_by("header", "rank").alias("usual_header"))
+    return F.broadcast(checkpoint(usual))
 
 
 def header_drift(pages: DataFrame) -> DataFrame:

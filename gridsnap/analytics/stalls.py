@@ -102,7 +102,9 @@ def _meetings(stops: DataFrame, cohorts: DataFrame) -> DataFrame:
     own_strip = F.pmod(F.xxhash64("cohort"), "strips")
     ones = present.select(*_INSTANT, party.alias("one"), every_strip.alias("strip"))
     others = present.select(*_INSTANT, party.alias("other"), own_strip.alias("strip"))
-    met = ones.join(others, [*_INSTANT, "strip"])
+    # The input is small for the work it causes, so Spark must not be left to merge its partitions.
+    tasks = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = ones.repartition(tasks, *_INSTANT, "strip").join(others, [*_INSTANT, "strip"])
     return met.groupBy("one", "other").agg(F.count("*").alias("common"))
 
 

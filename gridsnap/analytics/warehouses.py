@@ -9,7 +9,7 @@ from gridsnap.analytics.snapshots import SNAPSHOT, in_snapshots
 from gridsnap.functions.choices import has_store
 from gridsnap.functions.times import day_of, hour_start, seconds_between
 from gridsnap.operators.exceptions import with_region
-from gridsnap.operators.readings import READING_ORDER, STORE_FEED, judged_readings
+from gridsnap.operators.readings import READING_ORDER, STORE_FEED, rated_readings
 from gridsnap.operators.series import (
     count_of_rows,
     max_of,
@@ -118,11 +118,11 @@ def warehouse_incidents(history: DataFrame, min_stores: int = 5) -> DataFrame:
 
 def time_weighted_availability(readings: DataFrame) -> DataFrame:
     """The share of time that stores were OK, where a status holds until the next reading."""
-    judged = judged_readings(readings).select(
+    rated = rated_readings(readings).select(
         *STORE_FEED, *READING_ORDER, "warehouse_code", "status"
     )
     spans = with_next(
-        judged.distinct(), STORE_FEED, READING_ORDER, hour_start("server_ts"), "server_ts", "until"
+        rated.distinct(), STORE_FEED, READING_ORDER, hour_start("server_ts"), "server_ts", "until"
     )
     held = seconds_between("server_ts", "until")
     ok, behind = (

@@ -29,7 +29,7 @@ def forecast_failures(
     past = F.col("day") < first
     warehouse = Window.partitionBy("warehouse_code")
     factor = (F.sum("actual") + _WEEKDAY_PRIOR) / (F.sum("usual") + _WEEKDAY_PRIOR)
-    factors = (
+    seven_factors = (
         calendar.where(past)
         .withColumn("usual", F.avg("actual").over(warehouse).cast("decimal(24,6)"))
         .groupBy(F.weekday("day").alias("weekday"))
@@ -37,7 +37,7 @@ def forecast_failures(
     )
     level = F.median(F.when(past, F.col("actual") / F.col("factor"))).over(warehouse)
     return (
-        lookup(calendar, factors, {"weekday": F.weekday("day")}, "left")
+        lookup(calendar, F.broadcast(seven_factors), {"weekday": F.weekday("day")}, "left")
         .fillna({"factor": 1.0})
         .withColumn("forecast", level * F.col("factor"))
         .where(~past)

@@ -1,9 +1,9 @@
 """Recovering the records of pages whose columns were renamed, swapped or added.
 
 Ordinary pages show what each column looks like: its values, their shape, how they begin and, for
-times, how old they are at capture. Each column of a drifted page is scored against these looks in
-the manner of naive Bayes, with a bonus for keeping its usual label, and columns are then matched
-one to one. Content outweighs labels, so a wrong or missing header does not mislead.
+times, how far they trail the newest time in their row. Each column of a drifted page is scored
+against these looks in the manner of naive Bayes, with a bonus for keeping its usual label, and
+columns are then matched one to one. Content outweighs labels, so a wrong header does not mislead.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ def realign_pages(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -
     drifted only if its content is out of place.
     """
     report = F.col("report")
-    facts = "capture_id portal_id report captured_at outcome header rows defects".split()
+    facts = "capture_id portal_id report outcome header rows defects".split()
     layout_width = choose(report, {spec.report: len(spec.columns) for spec in specs})
     loads = checkpoint(pages.where(is_load()).select(facts))
-    loads = lookup(loads, checkpoint(usual_headers(labelled_loads(loads))), ["report"])
+    loads = lookup(loads, usual_headers(labelled_loads(loads)), ["report"])
     ordinary = F.col("header") == F.col("usual_header")
     suspects = checkpoint(loads.where(~ordinary).withColumn("width", _page_width()))
 
@@ -76,14 +76,15 @@ def _cell_traits(rows: DataFrame) -> DataFrame:
     shape = text
     for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "9")):
         shape = F.regexp_replace(shape, characters, symbol)
-    age = F.floor(F.log2(1 + F.abs(seconds_between(to_time(text), "captured_at")) / 60))
+    age = F.floor(F.log2(1 + seconds_between(to_time(text), "newest") / 60))
     traits = F.array(
         F.xxhash64(F.lit("value"), F.coalesce(age.cast("string"), F.upper(text)), age.isNull()),
         F.xxhash64(F.lit("shape"), shape),
         F.xxhash64(F.lit("start"), F.substring(text, 1, 1), F.length(text)),
     )
     return (
-        rows.select("*", F.posexplode("cells").alias("position", "text"))
+        rows.withColumn("newest", F.array_max(F.transform("cells", lambda cell: to_time(cell))))
+        .select("*", F.posexplode("cells").alias("position", "text"))
         .where(text != "")
         .select("capture_id", "report", "position", F.explode(traits).alias("trait"))
         .withColumn("trait", F.pmod("trait", _TRAIT_BUCKETS))

@@ -32,8 +32,12 @@ def is_load() -> Column:
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One row per capture. Copies collapse inside each task before anything is shuffled."""
-    return captures.dropDuplicates(["capture_id"])
+    """One row per capture. Copies collapse inside each task before anything is shuffled.
+
+    The report is no part of the identity. Naming it first leaves the rows sorted by report, so
+    that files written from them can be skipped through by readers of a single report.
+    """
+    return captures.dropDuplicates(["report", "capture_id"])
 
 
 def extract_grid(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
@@ -59,7 +63,7 @@ def extract_grid(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
 
 
 def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
-    """One row per distinct capture, with its page read and judged.
+    """One row per distinct capture, with its page read and checked.
 
     In place of `html` come:
 
@@ -92,14 +96,14 @@ def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
         .otherwise("data")
     )
     bad_row_numbers = F.transform(defects, lambda defect, no: F.when(defect.isNotNull(), no))
-    judged = checked.withColumns(
+    classified = checked.withColumns(
         {
             "outcome": outcome,
             "malformed_rows": _count(F.array_compact(defects)),
             "first_bad_row_no": F.array_min(bad_row_numbers),
         }
     )
-    return distinct_captures(judged)
+    return distinct_captures(classified)
 
 
 def parse_reports(captures: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:

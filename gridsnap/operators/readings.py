@@ -13,20 +13,20 @@ STORE_FEED = ["portal_id", "store_code", "feed"]
 READING_ORDER = ["server_ts", "reading_id"]
 
 
-def judged_readings(readings: DataFrame) -> DataFrame:
+def rated_readings(readings: DataFrame) -> DataFrame:
     """The readings with a store, a time and a clear verdict; feed and status in upper case."""
     usable = has_store() & F.col("server_ts").isNotNull() & has_status(STATUS_OK, STATUS_BEHIND)
     return readings.where(usable).withColumns({name: F.upper(name) for name in ("feed", "status")})
 
 
-def drop_settled(judged: DataFrame, known: DataFrame) -> DataFrame:
+def drop_settled(rated: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the readings before the last OK one that is `known` for their store and feed.
 
     No reading, however late it arrives, can make them matter for the current state again.
     """
     order = F.struct(*READING_ORDER)
     last_ok = known.where(has_status(STATUS_OK)).groupBy(STORE_FEED).agg(F.max(order).alias("ok"))
-    return lookup(judged, last_ok, STORE_FEED, "left_anti", where=order < F.col("ok"))
+    return lookup(rated, last_ok, STORE_FEED, "left_anti", where=order < F.col("ok"))
 
 
 def current_state(unsettled: DataFrame) -> DataFrame:

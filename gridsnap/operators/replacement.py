@@ -27,9 +27,9 @@ def drop_superseded(
 ) -> DataFrame:
     """Drop the rows whose slice, given by the `key` expressions, a later capture cleared."""
     latest = clearing.groupBy([value.alias(name) for name, value in key.items()]).agg(
-        F.max(capture_order()).alias("cleared_by")
+        F.max(capture_order()).alias("_cleared_by")
     )
-    superseded = F.col("capture_id").isNull() | (capture_order() < F.col("cleared_by"))
+    superseded = F.col("capture_id").isNull() | (capture_order() < F.col("_cleared_by"))
     if exempt is not None:
         superseded &= ~exempt
     return lookup(rows, latest, key, "left_anti", where=superseded)

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from gridsnap.operators.history import RETENTION_DAYS
 from gridsnap.operators.joins import union_all
 from gridsnap.operators.pages import is_load, parse_pages, parse_reports
-from gridsnap.operators.timetable import assign_slots, filter_active_hours
+from gridsnap.operators.timetable import assign_slots, filter_active_hours, portal_timetables
 from gridsnap.plans import steps
 from gridsnap.plans.batch import apply_pages
 from gridsnap.sources.catalog import TableRoot
-from gridsnap.sources.inputs import read_timetables
 from gridsnap.specs import INVENTORY, KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, ReportSpec
 
 # What a full cycle starts from, and what it writes.
@@ -79,7 +78,7 @@ def load_by_timetable(
 
     The timetables are the root's `portals` and `timetable_slots`.
     """
-    timetables = read_timetables(tables.spark, tables.path)
+    timetables = portal_timetables(tables.required("portals"), tables.required("timetable_slots"))
     pages = assign_slots(parse_reports(captures, reports), timetables)
     due = pages.where(~is_load() | F.col("slot_ts").isNotNull())
     apply_pages(tables, due, [steps.append_snapshots, steps.stage_by_feed, steps.log_errors])

@@ -14,7 +14,6 @@ from gridsnap.operators.records import lag_records, report_records
 from gridsnap.plans.batch import Batch
 from gridsnap.session import materialised
 from gridsnap.sources.catalog import TableRoot
-from gridsnap.sources.inputs import read_table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
 
 
@@ -89,6 +88,5 @@ def log_errors(tables: TableRoot, batch: Batch) -> None:
 
 def queue_alerts(tables: TableRoot, batch: Batch) -> None:
     """Put the errors that the root's `alert_routes` name into the outbox."""
-    routes = read_table(tables.spark, tables.path, "alert_routes")
-    alerts = build_alerts(find_errors(batch.pages), routes)
+    alerts = build_alerts(find_errors(batch.pages), tables.required("alert_routes"))
     tables["alerts"].merge(alerts, within=batch.capture_days)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsnap.analytics.stores import work_list
 from gridsnap.operators import exceptions
 from gridsnap.operators.exceptions import Choice
-from gridsnap.sources.catalog import by_text, working_copy
+from gridsnap.sources.catalog import WorkingCopy, by_text
 from gridsnap.sources.inputs import read_table, read_versions
 
 
@@ -49,4 +49,4 @@ def regional_work_list(
         read_table(spark, data_dir, "stores"),
         regions,
     )
-    return working_copy(spark, data_dir).publish("work_list", work, by_text("region"))
+    return WorkingCopy(spark, data_dir).publish("work_list", work, by_text("region"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsnap.analytics import sketches, snapshots, stalls, stores, warehouses
-from gridsnap.sources.catalog import by_day, working_copy
+from gridsnap.sources.catalog import WorkingCopy, by_day
 from gridsnap.sources.inputs import read_table, read_versions
 
 
@@ -66,7 +66,7 @@ def store_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         read_versions(spark, data_dir),
         read_table(spark, data_dir, "stores"),
     )
-    return working_copy(spark, data_dir).publish("scorecard", cards, by_day("day"))
+    return WorkingCopy(spark, data_dir).publish("scorecard", cards, by_day("day"))
 
 
 def stall_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_failing_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct failing stores per day and trailing week, from stored daily summaries."""
     daily = sketches.daily_store_sketches(_history(spark, data_dir))
-    stored = working_copy(spark, data_dir).publish("store_sketches", daily, by_day("day"))
+    stored = WorkingCopy(spark, data_dir).publish("store_sketches", daily, by_day("day"))
     return sketches.weekly_failing_stores(stored)
 
 

@@ -12,7 +12,7 @@ from gridsnap.plans import loads
 from gridsnap.plans.custom import load_report
 from gridsnap.schemas import SYNC_HISTORY
 from gridsnap.sources.captures import captures_in
-from gridsnap.sources.catalog import working_copy
+from gridsnap.sources.catalog import WorkingCopy
 from gridsnap.specs import KIOSK, LAG_REPORTS, ReportSpec
 
 # The kiosk report as a user would describe it, except that a bad row does not lose its page.
@@ -27,42 +27,42 @@ LENIENT_KIOSK = {
 
 def load_sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after loading the sync pages and rolling back the runs that failed."""
-    tables = working_copy(spark, data_dir, "sync_history", "sync_staging")
+    tables = WorkingCopy(spark, data_dir, "sync_history", "sync_staging")
     loads.load_sync(tables, captures_in(spark, data_dir))
     return tables["sync_history"].read()
 
 
 def load_inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after loading the inventory pages under their own cut-offs."""
-    tables = working_copy(spark, data_dir, "sync_history", "sync_staging", "alert_routes")
+    tables = WorkingCopy(spark, data_dir, "sync_history", "sync_staging", "alert_routes")
     loads.load_inventory(tables, captures_in(spark, data_dir))
     return tables["sync_history"].read()
 
 
 def load_pos_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily till table after each day was replaced by its last page."""
-    tables = working_copy(spark, data_dir, "pos_versions", "all_clear", "alert_routes")
+    tables = WorkingCopy(spark, data_dir, "pos_versions", "all_clear", "alert_routes")
     loads.load_pos_versions(tables, captures_in(spark, data_dir))
     return tables["pos_versions"].read()
 
 
 def load_kiosk_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily kiosk table after each day was replaced by its last page."""
-    tables = working_copy(spark, data_dir, "kiosk_versions", "all_clear", "alert_routes")
+    tables = WorkingCopy(spark, data_dir, "kiosk_versions", "all_clear", "alert_routes")
     loads.load_kiosk_versions(tables, captures_in(spark, data_dir))
     return tables["kiosk_versions"].read()
 
 
 def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all seven tables, by portal and day, after loading all four reports."""
-    tables = working_copy(spark, data_dir, *loads.STORED_TABLES, "alert_routes")
+    tables = WorkingCopy(spark, data_dir, *loads.STORED_TABLES, "alert_routes")
     loads.run_cycle(tables, captures_in(spark, data_dir))
     return loads.count_rows(tables)
 
 
 def load_sync_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after loading the sync pages of working hours and keeping 30 days."""
-    tables = working_copy(spark, data_dir, "sync_history", "sync_staging")
+    tables = WorkingCopy(spark, data_dir, "sync_history", "sync_staging")
     loads.load_sync_with_retention(tables, captures_in(spark, data_dir))
     return tables["sync_history"].read()
 
@@ -71,7 +71,7 @@ def load_by_timetable(
     spark: SparkSession, data_dir: str, *, reports: Sequence[ReportSpec] = LAG_REPORTS
 ) -> DataFrame:
     """The rows that loading on each portal's timetable adds to the history, with their slot."""
-    tables = working_copy(
+    tables = WorkingCopy(
         spark, data_dir, "sync_history", "sync_staging", "portals", "timetable_slots"
     )
     loads.load_by_timetable(tables, captures_in(spark, data_dir), reports)
@@ -81,28 +81,28 @@ def load_by_timetable(
 
 def replay_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that are left once failed sync runs are dropped and their retries loaded."""
-    tables = working_copy(spark, data_dir, "sync_history")
+    tables = WorkingCopy(spark, data_dir, "sync_history")
     loads.replay_failed_runs(tables, captures_in(spark, data_dir))
     return summarise_snapshots(tables["sync_history"].read())
 
 
 def merge_recaptured_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after each snapshot was replaced by the latest page captured for it."""
-    tables = working_copy(spark, data_dir, "sync_history")
+    tables = WorkingCopy(spark, data_dir, "sync_history")
     loads.merge_recaptured(tables, captures_in(spark, data_dir))
     return tables["sync_history"].read()
 
 
 def refresh_feed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each loaded feed was replaced by its latest page."""
-    tables = working_copy(spark, data_dir, "sync_staging")
+    tables = WorkingCopy(spark, data_dir, "sync_staging")
     loads.refresh_staging(tables, captures_in(spark, data_dir))
     return tables["sync_staging"].read()
 
 
 def replace_whole_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each portal's rows, of all feeds, were replaced by its latest sync page."""
-    tables = working_copy(spark, data_dir, "sync_staging")
+    tables = WorkingCopy(spark, data_dir, "sync_staging")
     loads.replace_staging(tables, captures_in(spark, data_dir))
     return tables["sync_staging"].read()
 
@@ -111,4 +111,4 @@ def load_report_from_spec(
     spark: SparkSession, data_dir: str, *, spec: Mapping = LENIENT_KIOSK
 ) -> DataFrame:
     """The records of a report that is described by a spec, loaded into an empty table."""
-    return load_report(working_copy(spark, data_dir), captures_in(spark, data_dir), spec).read()
+    return load_report(WorkingCopy(spark, data_dir), captures_in(spark, data_dir), spec).read()

@@ -11,7 +11,7 @@ from gridsnap.operators.pages import distinct_captures, extract_grid, parse_repo
 from gridsnap.plans import triage
 from gridsnap.session import work_folder
 from gridsnap.sources.captures import captures_in
-from gridsnap.sources.catalog import working_copy
+from gridsnap.sources.catalog import WorkingCopy
 from gridsnap.sources.inputs import read_table, read_timetables
 from gridsnap.sources.log_files import read_log_files, write_log_files
 from gridsnap.specs import KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, ReportSpec
@@ -25,7 +25,7 @@ def extract_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capture's outcome, which decides what it does to the tables, as logged."""
-    tables = working_copy(spark, data_dir)
+    tables = WorkingCopy(spark, data_dir)
     triage.log_captures(tables, captures_in(spark, data_dir))
     log = tables["capture_log"].read()
     return log.select("capture_id", "portal_id", "report", "outcome", "cell_rows")
@@ -49,7 +49,7 @@ def parse_kiosk_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag rows that cannot enter the history, with their cells and the reason."""
-    tables = working_copy(spark, data_dir)
+    tables = WorkingCopy(spark, data_dir)
     triage.quarantine_rows(tables, captures_in(spark, data_dir))
     return tables["quarantine"].read()
 
@@ -61,14 +61,14 @@ def gate_version_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log entry for every failed fetch, dialog, missing grid, rejected row and rejected page."""
-    tables = working_copy(spark, data_dir)
+    tables = WorkingCopy(spark, data_dir)
     triage.log_errors(tables, captures_in(spark, data_dir))
     return tables["error_log"].read()
 
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """A titled notice for every error that has a route."""
-    tables = working_copy(spark, data_dir)
+    tables = WorkingCopy(spark, data_dir)
     routes = read_table(spark, data_dir, "alert_routes")
     triage.queue_alerts(tables, captures_in(spark, data_dir), routes)
     return tables["alerts"].read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsnap.analytics import versions
 from gridsnap.operators.pages import parse_reports
 from gridsnap.sources.captures import captures_in
-from gridsnap.sources.catalog import by_text, working_copy
+from gridsnap.sources.catalog import WorkingCopy, by_text
 from gridsnap.sources.inputs import read_table, read_timetables, read_versions
 from gridsnap.specs import VERSION_REPORTS
 
@@ -27,7 +27,7 @@ def outdated_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily version tables condensed into validity periods, written as a table."""
     periods = versions.version_timeline(read_versions(spark, data_dir))
-    return working_copy(spark, data_dir).publish("version_periods", periods, by_text("report"))
+    return WorkingCopy(spark, data_dir).publish("version_periods", periods, by_text("report"))
 
 
 def intraday_version_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -44,6 +44,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure checkpoints can be taken.
 
@@ -53,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="gridsnap-")
     if context.getCheckpointDir() is None:
@@ -99,12 +104,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def start_action(spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Start a Spark action in a thread of its own, under the caller's job group and tags."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
     Every action runs to its end even if another one fails; the first failure is raised afterwards.
     """
-    actions = list(actions)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    futures = [start_action(spark, action) for action in actions]
+    wait(futures)
     return [future.result() for future in futures]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridsnap import schemas
+from gridsnap.files import path_exists
 from gridsnap.functions.choices import is_feed
 from gridsnap.functions.times import day_of
 from gridsnap.schemas import DATE, INT, LONG, TEXT, TEXTS, TIME, schema
-from gridsnap.session import run_together, work_folder
+from gridsnap.session import run_together, start_action, work_folder
 from gridsnap.sources.inputs import read_table, table_path
 from gridsnap.sources.table import Folder, Layout, Table
 from gridsnap.specs import FEEDS
@@ -126,6 +127,13 @@ class TableRoot:
         """A table with a layout of the caller's own."""
         return Table(self.spark, table_path(self.path, name), layout)
 
+    def required(self, name: str) -> DataFrame:
+        """The rows of a table that users supply, and whose absence is therefore an error."""
+        table = self[name]
+        if not path_exists(self.spark, table.path):
+            raise FileNotFoundError(table.path)
+        return read_table(self.spark, self.path, name)
+
     def adopt(self, data_dir: str, names: Iterable[str]) -> None:
         """Copy existing tables into this root; the originals are only read."""
         copies = [
@@ -140,11 +148,26 @@ class TableRoot:
         return table.read()
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> TableRoot:
-    """A new root in the shared folder that starts with copies of the named tables."""
-    tables = TableRoot(spark, work_folder(spark, "tables"))
-    tables.adopt(data_dir, names)
-    return tables
+class WorkingCopy(TableRoot):
+    """A new root in the shared folder that starts with copies of the named tables.
+
+    The copies are made while the job gets on with parsing; asking for a table waits for its copy.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, *names: str):
+        super().__init__(spark, work_folder(spark, "tables"))
+        adopt = partial(TableRoot(spark, self.path).adopt, data_dir)
+        self._copies = {name: start_action(spark, partial(adopt, [name])) for name in names}
+
+    def __getitem__(self, name: str) -> Table:
+        if name in self._copies:
+            self._copies[name].result()
+        return super().__getitem__(name)
+
+    def wait(self) -> None:
+        """Wait for all copies; needed before the root's path is handed to anything else."""
+        for copy in self._copies.values():
+            copy.result()
 
 
 def scan_staging(tables: TableRoot, feed: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsnap.files import hadoop_path
-from gridsnap.session import work_folder
+from gridsnap.session import is_local, work_folder
 
 SETTING_PREFIX = "spark.gridsnap.jdbc."
 
@@ -43,11 +43,12 @@ def embedded_connection(spark: SparkSession) -> Connection:
 
     No other process can reach it, so it is refused unless the session is local.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    files, location = hadoop_path(spark, work_folder(spark, "database"))
+    if not is_local(spark) or files.getScheme() != "file":
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-    _, log = hadoop_path(spark, work_folder(spark, "derby") + ".log")
-    spark._jvm.System.setProperty("derby.stream.error.file", log.toUri().getPath())
-    return Connection(f"jdbc:derby:memory:gridsnap{uuid.uuid4().hex};create=true")
+    folder = location.toUri().getPath()
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    return Connection(f"jdbc:derby:{folder};create=true")
 
 
 def write_jdbc(rows: DataFrame, connection: Connection, table: str) -> None:

@@ -131,7 +131,7 @@ class Table:
     ) -> None:
         """Turn the table into `keep(stored rows + add)`, adding no key a second time.
 
-        `keep` must judge each row on its own, and rows with one key must be copies. Only
+        `keep` must decide on each row on its own, and rows with one key must be copies. Only
         partitions that lose a row are rewritten; the others are appended to or left alone.
         Repeating a merge, finished or not, is harmless.
         """
@@ -224,7 +224,9 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.hint("rebalance", *self._folder_names).write.partitionBy(self._folder_names)
+        if self._folder_names:
+            rows = rows.hint("rebalance", *self._folder_names)
+        return rows.write.partitionBy(self._folder_names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` exactly the stored columns; those they lack are null."""

@@ -15,7 +15,7 @@ REPLACE_KEY_PARTS = ("portal", "feed", "cut_off", "day")
 # Columns that the loader itself puts beside the cells of a record.
 RESERVED_NAMES = frozenset(
     "capture_id portal_id report page_feed cut_off captured_at loaded_at slot_ts "
-    "row_no cells reason day bucket".split()
+    "row_no cells reason day".split()
 )
 
 # Feed names and verdicts as the portals spell them.

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridsnap.functions.choices import has_status, upper_feed
 from gridsnap.functions.times import hour_start
-from gridsnap.operators.readings import current_state, drop_settled, judged_readings
+from gridsnap.operators.readings import current_state, drop_settled, rated_readings
 from gridsnap.schemas import BOOL, FEED_STATUS, INT, LONG, TEXT, TIME, schema
 from gridsnap.sources.catalog import TableRoot, by_day
 from gridsnap.sources.table import Folder, Layout, Table
@@ -74,8 +74,8 @@ def _count_readings(counted: DataFrame) -> DataFrame:
     )
 
 
-def _judged(readings: DataFrame) -> DataFrame:
-    return judged_readings(readings).select(_READING.names)
+def _rated(readings: DataFrame) -> DataFrame:
+    return rated_readings(readings).select(_READING.names)
 
 
 def _update_state(tables: TableRoot, batch: DataFrame) -> None:
@@ -92,4 +92,4 @@ def _update_state(tables: TableRoot, batch: DataFrame) -> None:
 
 
 HOURLY_LAG = StreamJob(FEED_STATUS, _recount_hours, _timed)
-STORE_STATE = StreamJob(FEED_STATUS, _update_state, _judged)
+STORE_STATE = StreamJob(FEED_STATUS, _update_state, _rated)

@@ -80,6 +80,7 @@ def test_patterns_agree_with_the_standard_parser_on_damaged_pages(spark):
     pieces = ["a", " ", "\x1f", ">", "&amp;", "&nbsp;", "&lt;", "<b>", "</b>", "<br>"]
     pieces += ["<track>", "<thead>"]
     pieces += ['<i title=">">', "<!-- </td> -->", "<script><td></script>", "<style></tr></style>"]
+    # Made-up fragments that break a page when dropped into it at random.
     damage = ["<", "&", "&amp", "<td>", "</td>", "<tr>", "</tr>", "<table>", "</table>", "<!--"]
     damage += ["-->", "<script>", '"', "<TD>", "<th>", '<i title="<td>">', grid(""), "<!-->"]
 

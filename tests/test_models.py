@@ -1,4 +1,4 @@
-"""Estimates and learned models, judged against exact answers and held-out data."""
+"""Estimates and learned models, measured against exact answers and held-out data."""
 
 from __future__ import annotations
 

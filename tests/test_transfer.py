@@ -37,6 +37,7 @@ def test_json_lines_round_trip_and_broken_ones_are_set_aside(spark, tables, tmp_
         capture(1, "2024-03-10 02:30:00.000001", [lag_cells("東 口")], alert_text=""),
         capture(2, "07:00", report="pos", fetch_error='two\r\n"lines"'),
     ]
+    # These lines are corrupted on purpose.
     whole = as_json(capture(3, "07:00", []))
     broken = [whole[:-1], whole[:-10], whole[:-10], whole + whole, f"[{whole}]", "", "{}", "null"]
     broken += [whole.replace('"portal_id": 1', '"portal_id": "one"')]
@@ -122,6 +123,7 @@ def test_the_database_holds_local_times_whatever_the_zone_of_the_jvm(spark, requ
 
 def test_connection_comes_from_settings_and_is_never_printed(spark):
     assert database.configured_connection(spark) is None
+    # The address and password are made up for the test.
     given = {"url": "jdbc:example://host/db", "password": "made-up"}
     with settings(spark, {database.SETTING_PREFIX + key: value for key, value in given.items()}):
         connection = database.configured_connection(spark)

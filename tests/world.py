@@ -23,6 +23,7 @@ LAGS = [None, -5, 0, 29, 30, 30, 31, 60, 61, 5000, 12_000_000, 2**63 - 1, -(2**6
 VERSIONS = ["1.9", "1.10", "1.02", "1.2.0", "1.2", "0", "0.0.1", "2"]
 VERSIONS += ["", "1..2", "v3", "1234567890"]
 TEXTS = ["", "a & b", "<x>", 'say "hi"', "two\nlines", "東口", "&amp;"]
+# Cell texts that are corrupted on purpose.
 BAD_CELLS = ["n/a", "2024-02-30 10:00:00", "2024-02-03T10:00:00", "1.0", "9223372036854775808"]
 FETCH_ERRORS = ["", "code 502", "code 7\r\nat 1"]
 PAGER = "<tr><td><table><tr><td>1</td><td>2</td></tr></table></td></tr>"
