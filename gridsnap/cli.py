@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 from gridsnap.files import path_exists
 from gridsnap.operators.exceptions import Choice
+from gridsnap.operators.history import RETENTION_DAYS
 from gridsnap.plans import backfill, custom, loads, transfer, triage, upkeep
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
 from gridsnap.session import build_session
 from gridsnap.sources import database
-from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures
+from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures, spread
 from gridsnap.sources.catalog import LAYOUTS, TableRoot
 from gridsnap.sources.log_files import write_log_files
 from gridsnap.specs import INVENTORY, SYNC, ReportSpec, SpecError
@@ -48,10 +49,10 @@ LOADS = {
     "all-clear": upkeep.mark_all_clear,
     "classify": triage.log_captures,
     "log-errors": triage.log_errors,
+    "alerts": triage.queue_alerts,
     "quarantine": triage.quarantine_rows,
 }
-STREAMS = {
-    **{name: as_stream(LOADS[name]) for name in ("cycle", "history", "version-days")},
+MONITORS = {
     "failure-bursts": bursts.FAILURE_BURSTS,
     "run-pairs": runs.RUN_PAIRS,
     "hourly-lag": readings.HOURLY_LAG,
@@ -104,7 +105,9 @@ def _parser() -> ArgumentParser:
     ):
         sub.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
 
-    sub = command("stream", _stream, job=STREAMS, landing=None, root=None, checkpoint=None)
+    jobs = [*LOADS, *MONITORS]
+    sub = command("stream", _stream, job=jobs, landing=None, root=None, checkpoint=None)
+    sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
     sub.add_argument("--interval", help="keep polling at this interval, such as '5 minutes'")
     sub.add_argument("--max-files", type=int, help="files per batch")
 
@@ -117,7 +120,7 @@ def _parser() -> ArgumentParser:
 
     sub = command("expire", _expire, root=None)
     sub.add_argument("--as-of", type=_local_time, required=True)
-    sub.add_argument("--days", type=int, default=loads.RETENTION_DAYS)
+    sub.add_argument("--days", type=int, default=RETENTION_DAYS)
 
     command("compact", _compact, root=None)
     command("import", _import, kind=IMPORTS, folder=None, root=None)
@@ -152,9 +155,13 @@ def _load_spec(arguments: Namespace) -> None:
 
 def _stream(arguments: Namespace) -> None:
     """Keep a table root current from a landing folder."""
+    json_lines = arguments.format == "json"
+    if arguments.job in MONITORS and json_lines:
+        raise SystemExit(f"{arguments.job} reads Parquet files only.")
+    job = MONITORS.get(arguments.job) or as_stream(LOADS[arguments.job], json_lines)
     tables = _tables(arguments)
     folders = (arguments.landing, tables.path, arguments.checkpoint)
-    STREAMS[arguments.job].start(
+    job.start(
         tables.spark, *folders, interval=arguments.interval, max_files=arguments.max_files
     ).awaitTermination()
 
@@ -257,4 +264,7 @@ def _captures(arguments: Namespace) -> DataFrame:
     spark = build_session()
     if not path_exists(spark, arguments.captures):
         raise FileNotFoundError(arguments.captures)
+    if arguments.format == "json":
+        lines = spark.read.text(arguments.captures)
+        return spread(transfer.accept_json_lines(_tables(arguments), lines))
     return read_captures(spark, arguments.captures, arguments.format)

@@ -24,8 +24,9 @@ def log_errors(tables: TableRoot, captures: DataFrame) -> None:
     tables["error_log"].insert(build_error_log(find_errors(parse_pages(captures))))
 
 
-def queue_alerts(tables: TableRoot, captures: DataFrame, routes: DataFrame) -> None:
+def queue_alerts(tables: TableRoot, captures: DataFrame) -> None:
     """Put the routed errors into the outbox `alerts`. Sending them is up to its reader."""
+    routes = tables.required("alert_routes")
     tables["alerts"].insert(build_alerts(find_errors(parse_pages(captures)), routes))
 
 

@@ -68,9 +68,8 @@ def build_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """A titled notice for every error that has a route."""
-    tables = WorkingCopy(spark, data_dir)
-    routes = read_table(spark, data_dir, "alert_routes")
-    triage.queue_alerts(tables, captures_in(spark, data_dir), routes)
+    tables = WorkingCopy(spark, data_dir, "alert_routes")
+    triage.queue_alerts(tables, captures_in(spark, data_dir))
     return tables["alerts"].read()
 
 

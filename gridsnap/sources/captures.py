@@ -18,7 +18,7 @@ def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     if fmt == "parquet":
         return spread(spark.read.schema(CAPTURES).parquet(path).select(CAPTURES.names))
     if fmt == "json":
-        return spread(read_json_lines(spark, path)[0])
+        return spread(split_json_lines(spark.read.text(path))[0])
     if fmt == "html":
         return spread(read_saved_pages(spark, path))
     raise ValueError(f"unknown capture format {fmt!r}; expected one of {CAPTURE_FORMATS}")
@@ -39,8 +39,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def read_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The captures on the intact lines under `path`, and the broken lines as they came.
+def split_json_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The captures on the intact lines of a text source, and the broken lines as they came.
 
     A line is broken if it is not JSON of the capture schema or lacks a required field. Times are
     ISO 8601 without a zone.
@@ -49,7 +49,7 @@ def read_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
     parsed = F.from_json(_if_single_value(F.col("line")), tolerant, options)
     # Unpacking through a generator keeps the filters below from parsing each line again.
-    lines = spark.read.text(path).toDF("line").select("line", F.inline_outer(F.array(parsed)))
+    lines = text.toDF("line").select("line", F.inline_outer(F.array(parsed)))
     intact = F.col("_unreadable").isNull()
     for name in REQUIRED_FIELDS:
         intact &= F.col(name).isNotNull()

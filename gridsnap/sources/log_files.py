@@ -14,7 +14,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the logs under `path`, which has a folder `portal_id=<number>` each.
 
     Several files of one portal are taken in the order of their names. A large file is read and
-    numbered split by split, not by a single task.
+    numbered split by split, not by a single task. The sequence only orders lines within their
+    split, so a split that is read again is numbered the same.
     """
     portal = F.regexp_extract("_metadata.file_path", _PORTAL_FOLDER, 1)
     lines = (

@@ -10,7 +10,6 @@ import json
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from gridsnap.sources.catalog import TableRoot
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream: the schema of its files, and what a batch does to the tables.
+    """A stream: the schema and format of its files, and what a batch does to the tables.
 
     `prepare` narrows the rows inside the streaming plan, where filters and column pruning still
     reach the files.
@@ -23,6 +23,7 @@ class StreamJob:
     schema: StructType
     apply: Callable[[TableRoot, DataFrame], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    file_format: str = "parquet"
 
     def start(
         self,
@@ -34,7 +35,7 @@ class StreamJob:
         interval: str | None = None,
         max_files: int | None = None,
     ) -> StreamingQuery:
-        """Follow the Parquet files in `landing`, going on from where `checkpoint` left off.
+        """Follow the files in `landing`, going on from where `checkpoint` left off.
 
         With an `interval` such as "5 minutes" the stream keeps polling; without one it works off
         what has landed and stops. `max_files` limits the files per batch.
@@ -43,12 +44,12 @@ class StreamJob:
         def apply(batch: DataFrame, _: int) -> None:
             self.apply(TableRoot(batch.sparkSession, root), batch)
 
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.format(self.file_format).schema(self.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(landing))
+            self.prepare(reader.load(landing))
             .writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)

@@ -7,15 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridsnap.plans import loads
-from gridsnap.schemas import CAPTURES
+from gridsnap.plans.transfer import accept_json_lines
+from gridsnap.schemas import CAPTURES, TEXT, schema
 from gridsnap.sources.captures import spread
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.streaming.landing import StreamJob
 
 
-def as_stream(load: Callable[[TableRoot, DataFrame], None]) -> StreamJob:
-    """Run any load job on captures as they land."""
-    return StreamJob(CAPTURES, lambda tables, captures: load(tables, spread(captures)))
+def as_stream(load: Callable[[TableRoot, DataFrame], None], json_lines: bool = False) -> StreamJob:
+    """Run any load job on captures as they land, as Parquet files or as JSON lines."""
+
+    def apply(tables: TableRoot, landed: DataFrame) -> None:
+        load(tables, spread(accept_json_lines(tables, landed) if json_lines else landed))
+
+    if json_lines:
+        return StreamJob(schema(value=TEXT), apply, file_format="text")
+    return StreamJob(CAPTURES, apply)
 
 
 FULL_CYCLE = as_stream(loads.run_cycle)

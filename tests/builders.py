@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -71,6 +72,10 @@ def history_row(store="T1", cut_off="07:00", feed="MTRAN", **changes):
     return {**row, "lag_minutes": 45, "cut_off": at(cut_off), **changes}
 
 
+def as_json(row):
+    return json.dumps(row, default=lambda time: time.isoformat(), ensure_ascii=False)
+
+
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -40,7 +40,7 @@ CASES = {
     "decoy in script": (f"<script>a = '{grid(cell('x'))}'</script>{grid(cell('y'))}", [["y"]]),
     "markup": (grid(cell(' <a title="a > b">A</a> &amp; <b>B</b><br>C ')), [["A & BC"]]),
     "hidden": (grid(cell("a<!-- <td>x</td> --><style>b{}</style><script>1<2</script>")), [["a"]]),
-    "padding": (grid(cell("　\t&nbsp;a  \n b \x85")), [["a  \n b"]]),
+    "padding": (grid(cell("\u3000\t&nbsp;a  \n b\u2003\x85")), [["a  \n b"]]),
     "blank": (grid(cell("&nbsp;")), [[""]]),
     "decoded once": (grid(cell("&amp;lt; &lt;td&gt;")), [["&lt; <td>"]]),
     "rare entities": (grid(cell("&eacute;&#39;&#x6771;&quot;")), [["é'東\""]]),

@@ -44,3 +44,24 @@ def test_query_matches_its_sql(results, name):
     rows, plan = running[name].result()
     assert assert_matches_sql(rows, statement(name), data_dir) > 0
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["assign_slots", "missed_slots", "retry_chains", "overtaken_captures", "error_signatures"],
+)
+def test_queries_about_captures_do_not_read_their_pages(spark, sample_dir, name):
+    assert "html" not in physical_plan(QUERIES[name](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("error_signatures", r"PushedFilters: \[IsNotNull\(fetch_error"),
+        ("missed_slots", r"PushedFilters: .*GreaterThanOrEqual\(captured_at"),
+        ("parse_pos_records", r"PushedFilters: .*EqualTo\(report,pos"),
+        ("worst_stores_per_warehouse", r"WindowGroupLimit .*Partial"),
+    ],
+)
+def test_work_is_cut_down_before_it_is_shuffled(spark, sample_dir, name, expected):
+    assert re.search(expected, physical_plan(QUERIES[name](spark, sample_dir)))

@@ -8,10 +8,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from gridsnap.plans.loads import load_history
 from gridsnap.plans.transfer import initialise
 from gridsnap.streaming import bursts, loads, readings, runs
 from gridsnap.streaming.landing import StreamJob
-from tests.builders import arrow_table, at, bag, capture, values
+from tests.builders import arrow_table, as_json, at, bag, capture, lag_cells, values
 from tests.sequential import load_one_by_one
 
 
@@ -53,6 +54,20 @@ def test_full_cycle_newest_first_with_a_replayed_batch(tables, deliver, world, w
         assert bag(tables[name].read()) == expected, name
 
 
+def test_json_lines_stream_rolls_back_a_run_whose_failure_came_first(spark, tables, tmp_path):
+    job, landing = loads.as_stream(load_history, json_lines=True), tmp_path / "lines"
+    landing.mkdir()
+    failure = capture(2, "07:04", feed="MSTRAN", fetch_error="no answer")
+    pages = [capture(1, "07:02", [lag_cells("before")]), capture(3, "07:06", [lag_cells("after")])]
+    for number, captures in enumerate([[failure], pages]):
+        # Each file ends in a line that was cut short on purpose.
+        lines = [*map(as_json, captures), as_json(captures[0])[:20]]
+        (landing / f"{number}.json").write_text("\n".join(lines))
+        job.start(spark, str(landing), tables.path, str(tmp_path / "progress")).awaitTermination()
+    assert values(tables["sync_history"].read(), "store_code") == ["after"]
+    assert spark.read.text(f"{tables.path}/broken_lines").count() == 2
+
+
 def test_batches_run_with_adaptive_execution(deliver):
     enabled = []
     job = StreamJob(

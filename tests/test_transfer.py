@@ -1,8 +1,7 @@
-"""Round trips through other formats. Broken lines and passwords are made up for the tests."""
+"""Data comes back unchanged from JSON lines, saved pages, text logs and a database."""
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 import pytest
@@ -15,6 +14,7 @@ from gridsnap.sources.captures import read_captures
 from gridsnap.sources.inputs import read_table
 from gridsnap.sources.log_files import read_log_files
 from tests.builders import (
+    as_json,
     at,
     bag,
     capture,
@@ -28,10 +28,6 @@ from tests.builders import (
 )
 
 
-def as_json(row):
-    return json.dumps(row, default=lambda time: time.isoformat(), ensure_ascii=False)
-
-
 def test_json_lines_round_trip_and_broken_ones_are_set_aside(spark, tables, tmp_path):
     intact = [
         capture(1, "2024-03-10 02:30:00.000001", [lag_cells("東 口")], alert_text=""),
@@ -58,7 +54,7 @@ def test_json_lines_round_trip_and_broken_ones_are_set_aside(spark, tables, tmp_
 def test_saved_pages_are_read_whole_and_named_by_their_path(spark, tables, tmp_path):
     files = {
         "report=sync/portal_id=7/feed=MTRAN/1.html": "<p>one\r\ntwo\n</p>\n",
-        "report=pos/portal_id=8/2.html": "﻿<p>東口</p>",
+        "report=pos/portal_id=8/2.html": "\ufeff<p>東口</p>",
         "report=pos/portal_id=8/index.html": "not a page",
     }
     for name, text in files.items():

@@ -75,8 +75,7 @@ def test_a_feed_is_read_from_its_own_folder(spark, tables):
 
 def test_jobs_on_captures_can_be_repeated(spark, tables, world_dir):
     initialise(tables, world_dir)
-    alerts = partial(triage.queue_alerts, routes=tables["alert_routes"].read())
-    jobs = [triage.log_captures, triage.log_errors, triage.quarantine_rows, alerts]
+    jobs = [triage.log_captures, triage.log_errors, triage.quarantine_rows, triage.queue_alerts]
     jobs += [upkeep.mark_all_clear, upkeep.restore_version_days]
     runs = [partial(job, tables, captures_in(spark, world_dir)) for job in jobs]
     run_together(spark, runs)
