@@ -12,7 +12,7 @@ from gridsnap.functions.times import day_of
 from gridsnap.operators.joins import lookup
 from gridsnap.operators.pages import parse_reports
 from gridsnap.plans import steps
-from gridsnap.plans.batch import apply_pages
+from gridsnap.plans.batch import apply_pages, loaded_captures
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import LAG_REPORTS
 
@@ -33,7 +33,7 @@ def backfill_history(tables: TableRoot, captures: DataFrame) -> list[date]:
 def pending_days(tables: TableRoot, captures: DataFrame) -> list[date]:
     """The landing days that have a lag capture which is not in the ledger. No page is read."""
     landed = captures.where(is_report(LAG_REPORTS)).select("capture_id", "landed_at")
-    pending = lookup(landed, tables["load_ledger"].read(), ["capture_id"], "left_anti")
+    pending = lookup(landed, loaded_captures(tables, "sync_history"), ["capture_id"], "left_anti")
     return sorted(day for (day,) in pending.select(day_of("landed_at")).distinct().collect())
 
 
@@ -41,8 +41,8 @@ def backfill_ledger(tables: TableRoot) -> DataFrame:
     """Each finished capture with its landing day and the number of its rows in the history."""
     loaded = tables["sync_history"].scan().groupBy("capture_id").count()
     return (
-        tables["load_ledger"]
-        .read()
+        loaded_captures(tables, "sync_history")
+        .distinct()
         .join(loaded, "capture_id", "left")
         .select(
             "capture_id",

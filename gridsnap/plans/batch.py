@@ -15,49 +15,73 @@ from gridsnap.functions.times import day_of
 from gridsnap.operators.pages import is_load
 from gridsnap.session import materialised, run_together
 from gridsnap.sources.catalog import TableRoot, on_days
-from gridsnap.sources.table import Table
+from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The pages being loaded, and what a step needs to know around them.
-
-    `seen` has the facts of these captures and of those loaded earlier that could outrank them,
-    which is what keeps a late page from replacing a newer one. `capture_days` and `cut_off_days`
-    select the partitions that the pages can affect, and `last_day` is that of the latest capture.
-    """
+    """The pages being loaded into the table called `target`, and the days they can affect."""
 
+    tables: TableRoot
+    target: str
     pages: DataFrame
-    seen: DataFrame
-    capture_days: Column
-    cut_off_days: Column
-    last_day: date
+    capture_days: frozenset[date]
+    cut_off_days: frozenset[date | None]
+
+    def seen(self, whole_past: bool = False) -> DataFrame:
+        """The facts of these captures, and of those loaded before that could outrank them.
+
+        This is what keeps a late page from replacing a newer one. Captures of days before the
+        batch cannot outrank it, so they are read only if the `whole_past` is asked for.
+        """
+        recent = None if whole_past else F.col("day") >= min(self.capture_days)
+        earlier = loaded_captures(self.tables, self.target, recent)
+        return self.pages.select(earlier.columns).unionByName(earlier)
 
     def loads(self, *specs: ReportSpec) -> DataFrame:
         """The loads of these reports among the captures `seen`."""
-        return self.seen.where(is_report(specs) & is_load())
+        return self.seen().where(is_report(specs) & is_load())
 
 
-Step = Callable[[TableRoot, Batch], None]
+@dataclass(frozen=True)
+class Step:
+    """What a batch does to one table. Only a table outside the catalog needs a `layout`."""
 
+    target: str
+    update: Callable[[Table, Batch], None]
+    layout: Layout | None = None
 
-def apply_pages(
-    tables: TableRoot, pages: DataFrame, steps: Sequence[Step], ledger: Table | None = None
-) -> None:
-    """Run `steps`, which must write to different tables, and enter the pages in the ledger.
+    def run(self, batch: Batch) -> None:
+        table = batch.tables.table(self.target, self.layout)
+        table.recover()
+        self.update(table, batch)
+
+
+def apply_pages(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> None:
+    """Run the steps on the pages, and enter the pages in the ledger.
 
     The ledger comes last, so a capture in it is finished. Steps can be repeated, so a run that
     stopped anywhere before that is mended by running it again.
     """
-    ledger = ledger or tables["load_ledger"]
+    targets = sorted({step.target for step in steps})
+    if len(targets) < len(steps):
+        raise ValueError("steps run side by side, so each needs a table of its own")
     with materialised(pages.drop("header", "fingerprint")) as pages:
         days = pages.select(day_of("captured_at"), day_of("cut_off")).distinct().collect()
         if not days:
             return
-        capture_days, cut_off_days = map(set, zip(*days))
-        earlier = ledger.read(F.col("day") >= min(capture_days))
-        seen = pages.select(earlier.columns).unionByName(earlier)
-        batch = Batch(pages, seen, on_days(capture_days), on_days(cut_off_days), max(capture_days))
-        run_together(tables.spark, [partial(step, tables, batch) for step in steps])
-        ledger.merge(add=pages, within=batch.capture_days)
+        capture_days, cut_off_days = map(frozenset, zip(*days))
+        updates = [
+            partial(step.run, Batch(tables, step.target, pages, capture_days, cut_off_days))
+            for step in steps
+        ]
+        run_together(tables.spark, updates)
+        entries = pages.withColumn("loaded_into", F.lit(targets))
+        tables["load_ledger"].merge(entries, within=on_days(capture_days))
+
+
+def loaded_captures(tables: TableRoot, target: str, within: Column | None = None) -> DataFrame:
+    """The ledger's entries for one table. A capture that several jobs loaded has one for each."""
+    entries = tables["load_ledger"].read(within)
+    return entries.where(F.array_contains("loaded_into", target)).drop("loaded_into")

@@ -13,9 +13,9 @@ from gridsnap.functions.times import day_of
 from gridsnap.operators.pages import parse_reports
 from gridsnap.operators.records import grid_rows, report_records
 from gridsnap.operators.replacement import drop_superseded
-from gridsnap.plans.batch import Batch, apply_pages
+from gridsnap.plans.batch import Batch, Step, apply_pages
 from gridsnap.schemas import TEXT, TIME, loaded_schema, schema
-from gridsnap.sources.catalog import LAYOUTS, ROW_KEY, ROW_LINEAGE, TableRoot, by_day
+from gridsnap.sources.catalog import LAYOUTS, ROW_KEY, ROW_LINEAGE, TableRoot, by_day, on_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
@@ -28,30 +28,25 @@ def load_report(tables: TableRoot, captures: DataFrame, spec: ReportSpec | Mappi
     """
     if not isinstance(spec, ReportSpec):
         spec = ReportSpec.from_dict(spec)
-    work = [partial(_replace_records, spec=spec), partial(_quarantine, spec=spec)]
-    ledger = tables.table(f"{spec.report}_records_ledger", LAYOUTS["load_ledger"])
-    apply_pages(tables, parse_reports(captures, [spec]), work, ledger)
-    return _records_table(tables, spec)
-
-
-def _records_table(tables: TableRoot, spec: ReportSpec) -> Table:
     lineage = StructType([*ROW_LINEAGE, *schema(page_feed=TEXT, cut_off=TIME)])
     layout = Layout(loaded_schema(spec), (by_day("loaded_at"),), ROW_KEY, lineage)
-    return tables.table(f"{spec.report}_records", layout)
+    records = Step(f"{spec.report}_records", partial(_replace_records, spec=spec), layout)
+    quarantine = Step(f"{spec.report}_quarantine", _quarantine, LAYOUTS["quarantine"])
+    apply_pages(tables, parse_reports(captures, [spec]), [records, quarantine])
+    return tables.table(records.target, layout)
 
 
-def _replace_records(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:
+def _replace_records(table: Table, batch: Batch, spec: ReportSpec) -> None:
     loads = batch.loads(spec).withColumnRenamed("feed", "page_feed")
     keep = partial(drop_superseded, clearing=loads, key=_replace_key(spec))
     winners = keep(batch.pages.withColumnRenamed("feed", "page_feed"))
-    within = batch.capture_days if "day" in spec.replace_key else None
-    _records_table(tables, spec).merge(report_records(winners, spec), keep, within)
+    within = on_days(batch.capture_days) if "day" in spec.replace_key else None
+    table.merge(report_records(winners, spec), keep, within)
 
 
-def _quarantine(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:
+def _quarantine(table: Table, batch: Batch) -> None:
     rows = grid_rows(batch.pages.where(F.col("malformed_rows") > 0)).dropna(subset="reason")
-    table = tables.table(f"{spec.report}_quarantine", LAYOUTS["quarantine"])
-    table.merge(rows, within=batch.capture_days)
+    table.merge(rows, within=on_days(batch.capture_days))
 
 
 def _replace_key(spec: ReportSpec) -> dict[str, Column]:

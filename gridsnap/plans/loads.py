@@ -7,7 +7,6 @@ the captures are divided over runs and in whatever order those runs come.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from gridsnap.specs import INVENTORY, KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REP
 STORED_TABLES = ("sync_history", "sync_staging", "pos_versions", "kiosk_versions", "all_clear")
 CYCLE_TABLES = (*STORED_TABLES, "error_log", "alerts")
 
-_VERSION_DAYS = {spec: partial(steps.replace_version_days, spec=spec) for spec in VERSION_REPORTS}
+_VERSION_DAYS = [steps.replace_version_days(spec) for spec in VERSION_REPORTS]
 
 
 def run_cycle(tables: TableRoot, captures: DataFrame) -> None:
@@ -33,7 +32,7 @@ def run_cycle(tables: TableRoot, captures: DataFrame) -> None:
     work = [
         steps.append_snapshots_with_rollback,
         steps.stage_by_feed,
-        *_VERSION_DAYS.values(),
+        *_VERSION_DAYS,
         steps.mark_dialogs,
         steps.log_errors,
         steps.queue_alerts,
@@ -67,7 +66,7 @@ def load_sync_with_retention(
     tables: TableRoot, captures: DataFrame, days: int = RETENTION_DAYS
 ) -> None:
     """Sync pages of working hours, each under its own load time, keeping `days` of history."""
-    work = [partial(steps.append_and_expire, days=days), steps.stage_last_page, steps.log_errors]
+    work = [steps.append_and_expire(days), steps.stage_last_page, steps.log_errors]
     apply_pages(tables, parse_reports(filter_active_hours(captures), [SYNC]), work)
 
 
@@ -102,7 +101,7 @@ def load_history(tables: TableRoot, captures: DataFrame) -> None:
 
 def load_version_days(tables: TableRoot, captures: DataFrame) -> None:
     """Only the two daily tables of a cycle."""
-    apply_pages(tables, parse_reports(captures, VERSION_REPORTS), list(_VERSION_DAYS.values()))
+    apply_pages(tables, parse_reports(captures, VERSION_REPORTS), _VERSION_DAYS)
 
 
 def refresh_staging(tables: TableRoot, captures: DataFrame) -> None:
@@ -128,5 +127,5 @@ def count_rows(tables: TableRoot, names: Sequence[str] = CYCLE_TABLES) -> DataFr
 
 
 def _load_versions(tables: TableRoot, captures: DataFrame, spec: ReportSpec) -> None:
-    work = [_VERSION_DAYS[spec], steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
-    apply_pages(tables, parse_reports(captures, [spec]), work)
+    notes = [steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
+    apply_pages(tables, parse_reports(captures, [spec]), [steps.replace_version_days(spec), *notes])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -11,82 +12,101 @@ from gridsnap.operators import history, replacement
 from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
 from gridsnap.operators.records import lag_records, report_records
-from gridsnap.plans.batch import Batch
+from gridsnap.plans.batch import Batch, Step
 from gridsnap.session import materialised
-from gridsnap.sources.catalog import TableRoot
+from gridsnap.sources.catalog import on_days
+from gridsnap.sources.table import Table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
 
 
-def stage_by_feed(tables: TableRoot, batch: Batch) -> None:
+def _updates(target: str) -> Callable[[Callable[[Table, Batch], None]], Step]:
+    return partial(Step, target)
+
+
+@_updates("sync_staging")
+def stage_by_feed(table: Table, batch: Batch) -> None:
     """Replace each loaded feed's staged rows and leave the other feeds alone."""
     keep = partial(replacement.replace_feed, loads=batch.loads(*LAG_REPORTS))
-    tables["sync_staging"].merge(lag_records(batch.pages), keep)
+    table.merge(lag_records(batch.pages), keep)
 
 
-def stage_last_page(tables: TableRoot, batch: Batch) -> None:
+@_updates("sync_staging")
+def stage_last_page(table: Table, batch: Batch) -> None:
     """Replace all of a portal's staged rows by its latest sync page."""
     keep = partial(replacement.replace_all, loads=batch.loads(SYNC))
-    tables["sync_staging"].merge(lag_records(keep(batch.pages)), keep)
+    table.merge(lag_records(keep(batch.pages)), keep)
 
 
-def append_snapshots(tables: TableRoot, batch: Batch) -> None:
+@_updates("sync_history")
+def append_snapshots(table: Table, batch: Batch) -> None:
     """Add every lag load to the history. Nothing is ever removed."""
-    tables["sync_history"].merge(history.snapshot_rows(batch.pages), within=batch.cut_off_days)
+    table.merge(history.snapshot_rows(batch.pages), within=on_days(batch.cut_off_days))
 
 
-def append_snapshots_with_rollback(tables: TableRoot, batch: Batch) -> None:
+@_updates("sync_history")
+def append_snapshots_with_rollback(table: Table, batch: Batch) -> None:
     """Add every lag load to the history, and undo what a sync run wrote before it failed."""
-    keep = partial(history.rollback_failures, failures=history.sync_failures(batch.seen))
-    tables["sync_history"].merge(history.snapshot_rows(batch.pages), keep, batch.cut_off_days)
+    keep = partial(history.rollback_failures, failures=history.sync_failures(batch.seen()))
+    table.merge(history.snapshot_rows(batch.pages), keep, on_days(batch.cut_off_days))
 
 
-def append_successful_runs(tables: TableRoot, batch: Batch) -> None:
-    """Add the sync loads to the history, leaving no trace of any run that failed."""
-    # A failure also cancels what comes after it, so even the oldest ones count.
-    ever_seen = batch.seen.unionByName(tables["load_ledger"].read())
-    keep = partial(history.drop_failed_runs, failures=history.sync_failures(ever_seen))
-    tables["sync_history"].merge(history.snapshot_rows(batch.pages), keep, batch.cut_off_days)
+@_updates("sync_history")
+def append_successful_runs(table: Table, batch: Batch) -> None:
+    """Add the sync loads to the history, leaving no trace of any run that ever failed."""
+    failures = history.sync_failures(batch.seen(whole_past=True))
+    keep = partial(history.drop_failed_runs, failures=failures)
+    table.merge(history.snapshot_rows(batch.pages), keep, on_days(batch.cut_off_days))
 
 
-def upsert_snapshots(tables: TableRoot, batch: Batch) -> None:
+@_updates("sync_history")
+def upsert_snapshots(table: Table, batch: Batch) -> None:
     """Let the latest load of each snapshot replace whatever the history holds for it."""
     keep = partial(replacement.replace_snapshot, loads=batch.loads(*LAG_REPORTS))
     rows = history.snapshot_rows(batch.pages.dropna(subset="cut_off"))
-    tables["sync_history"].merge(rows, keep, batch.cut_off_days)
+    table.merge(rows, keep, on_days(batch.cut_off_days))
 
 
-def append_and_expire(tables: TableRoot, batch: Batch, days: int) -> None:
+def append_and_expire(days: int) -> Step:
     """Add each sync page under its own load time and keep `days` behind each portal's last load."""
-    keep = partial(history.expire_behind_loads, loads=batch.loads(SYNC), days=days)
-    new_or_old = batch.capture_days | (F.col("day") <= batch.last_day - timedelta(days=days))
-    tables["sync_history"].merge(history.snapshot_rows_at_load(batch.pages), keep, new_or_old)
 
+    def update(table: Table, batch: Batch) -> None:
+        keep = partial(history.expire_behind_loads, loads=batch.loads(SYNC), days=days)
+        old_days = F.col("day") <= max(batch.capture_days) - timedelta(days=days)
+        rows = history.snapshot_rows_at_load(batch.pages)
+        table.merge(rows, keep, on_days(batch.capture_days) | old_days)
+
+    return Step("sync_history", update)
 
-def replace_version_days(tables: TableRoot, batch: Batch, spec: ReportSpec) -> None:
+
+def replace_version_days(spec: ReportSpec) -> Step:
     """Give each portal's day the rows of its last page; only those pages are typed."""
-    table = tables[f"{spec.report}_versions"]
-    table.recover()
-    stored = table.scan(batch.capture_days)
-    with materialised(replacement.current_loads(batch.loads(spec), stored)) as current:
-        winners = batch.pages.join(current, "capture_id", "left_semi")
-        keep = partial(replacement.replace_day, loads=current)
-        table.merge(report_records(winners, spec), keep, batch.capture_days)
+
+    def update(table: Table, batch: Batch) -> None:
+        days = on_days(batch.capture_days)
+        current = replacement.current_loads(batch.loads(spec), table.scan(days))
+        # A winner from an earlier batch has had its effect; repeating it would undo any repair.
+        with materialised(current.join(batch.pages, "capture_id", "left_semi")) as loads:
+            rows = report_records(batch.pages.join(loads, "capture_id", "left_semi"), spec)
+            table.merge(rows, partial(replacement.replace_day, loads=loads), days)
+
+    return Step(f"{spec.report}_versions", update)
 
 
-def mark_dialogs(tables: TableRoot, batch: Batch) -> None:
+@_updates("all_clear")
+def mark_dialogs(table: Table, batch: Batch) -> None:
     """Leave an all-clear marker for each dialog."""
     markers = dialog_markers(batch.pages)
-    keep = partial(drop_provisional, confirmed=markers)
-    tables["all_clear"].merge(markers, keep, batch.capture_days)
+    table.merge(markers, partial(drop_provisional, confirmed=markers), on_days(batch.capture_days))
 
 
-def log_errors(tables: TableRoot, batch: Batch) -> None:
+@_updates("error_log")
+def log_errors(table: Table, batch: Batch) -> None:
     """Log everything that went wrong."""
-    entries = build_error_log(find_errors(batch.pages))
-    tables["error_log"].merge(entries, within=batch.capture_days)
+    table.merge(build_error_log(find_errors(batch.pages)), within=on_days(batch.capture_days))
 
 
-def queue_alerts(tables: TableRoot, batch: Batch) -> None:
+@_updates("alerts")
+def queue_alerts(table: Table, batch: Batch) -> None:
     """Put the errors that the root's `alert_routes` name into the outbox."""
-    alerts = build_alerts(find_errors(batch.pages), tables.required("alert_routes"))
-    tables["alerts"].merge(alerts, within=batch.capture_days)
+    alerts = build_alerts(find_errors(batch.pages), batch.tables.required("alert_routes"))
+    table.merge(alerts, within=on_days(batch.capture_days))

@@ -66,6 +66,7 @@ _CAPTURE_FACTS = schema(
     cell_rows=LONG,
     malformed_rows=LONG,
 )
+_LEDGER = StructType([*_CAPTURE_FACTS, *schema(loaded_into=TEXTS)])
 _ERROR_LOG = schema(
     capture_id=LONG,
     row_no=INT,
@@ -105,7 +106,7 @@ LAYOUTS = {
     "quarantine": Layout(_QUARANTINE, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "accepted_rows": Layout(_ACCEPTED, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "capture_log": Layout(_CAPTURE_FACTS, (by_day("captured_at"),), ("capture_id",)),
-    "load_ledger": Layout(_CAPTURE_FACTS, (by_day("captured_at"),), ("capture_id",)),
+    "load_ledger": Layout(_LEDGER, (by_day("captured_at"),), ("capture_id", "loaded_into")),
     "stores": Layout(schemas.STORES),
     "portals": Layout(schemas.PORTALS),
     "timetable_slots": Layout(schemas.TIMETABLE_SLOTS),
@@ -121,11 +122,11 @@ class TableRoot:
         self.path = path
 
     def __getitem__(self, name: str) -> Table:
-        return self.table(name, LAYOUTS[name])
+        return self.table(name)
 
-    def table(self, name: str, layout: Layout) -> Table:
-        """A table with a layout of the caller's own."""
-        return Table(self.spark, table_path(self.path, name), layout)
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        """One of the known tables, or one with a layout of the caller's own."""
+        return Table(self.spark, table_path(self.path, name), layout or LAYOUTS[name])
 
     def required(self, name: str) -> DataFrame:
         """The rows of a table that users supply, and whose absence is therefore an error."""
@@ -159,10 +160,10 @@ class WorkingCopy(TableRoot):
         adopt = partial(TableRoot(spark, self.path).adopt, data_dir)
         self._copies = {name: start_action(spark, partial(adopt, [name])) for name in names}
 
-    def __getitem__(self, name: str) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         if name in self._copies:
             self._copies[name].result()
-        return super().__getitem__(name)
+        return super().table(name, layout)
 
     def wait(self) -> None:
         """Wait for all copies; needed before the root's path is handed to anything else."""

@@ -88,6 +88,17 @@ def test_variants_do_not_depend_on_batch_borders(spark, tables, world_dir, job,
     assert_matches_sql(tables[table].read().toArrow(), statement(query), world_dir)
 
 
+def test_a_capture_counts_only_for_the_tables_it_was_loaded_into(spark, tables):
+    staged, archived = (capture(hour, f"0{hour}:00", [lag_cells(f"T{hour}")]) for hour in (7, 8))
+    loads.load_history(tables, captures_frame(spark, archived))
+    loads.refresh_staging(tables, captures_frame(spark, staged))
+    assert values(tables["sync_staging"].read(), "store_code") == ["T7"]
+
+    backfill.backfill_history(tables, captures_frame(spark, staged, archived))
+    loads.load_sync(tables, captures_frame(spark, archived))
+    assert values(backfill.backfill_ledger(tables), "capture_id", "rows_loaded") == [(7, 1), (8, 1)]
+
+
 def test_no_captures_change_nothing(spark, tables):
     loads.run_cycle(tables, captures_frame(spark))
     assert loads.count_rows(tables).isEmpty()

@@ -8,12 +8,24 @@ from functools import partial
 import pytest
 
 from gridsnap.plans import triage, upkeep
+from gridsnap.plans.loads import load_version_days
 from gridsnap.plans.transfer import initialise
 from gridsnap.schemas import SYNC_STAGING
 from gridsnap.session import run_together
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.catalog import scan_staging
-from tests.builders import at, data_files, frame, history_frame, history_row, physical_plan, values
+from tests.builders import (
+    at,
+    capture,
+    captures_frame,
+    data_files,
+    frame,
+    history_frame,
+    history_row,
+    physical_plan,
+    values,
+    version_cells,
+)
 
 
 @pytest.fixture
@@ -73,6 +85,18 @@ def test_a_feed_is_read_from_its_own_folder(spark, tables):
     assert "PartitionFilters: [isnotnull(feed_folder" in plan
 
 
+def test_a_restored_day_survives_loads_of_other_portals(spark, tables):
+    good = capture(1, "08:00", [version_cells("pos", "T1")], "pos")
+    captures = captures_frame(spark, good, capture(2, "09:00", [["End of list"]], "pos"))
+    load_version_days(tables, captures)
+    assert tables["pos_versions"].read().isEmpty()
+
+    upkeep.restore_version_days(tables, captures)
+    other = capture(3, "10:00", [version_cells("pos", "T2")], "pos", portal_id=2)
+    load_version_days(tables, captures_frame(spark, other))
+    assert values(tables["pos_versions"].read(), "store_code") == ["T1", "T2"]
+
+
 def test_jobs_on_captures_can_be_repeated(spark, tables, world_dir):
     initialise(tables, world_dir)
     jobs = [triage.log_captures, triage.log_errors, triage.quarantine_rows, triage.queue_alerts]
