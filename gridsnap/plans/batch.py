@@ -29,14 +29,17 @@ class Batch:
     capture_days: frozenset[date]
     cut_off_days: frozenset[date | None]
 
-    def seen(self, whole_past: bool = False) -> DataFrame:
-        """The facts of these captures, and of those loaded before that could outrank them.
+    def earlier(self, whole_past: bool = False) -> DataFrame:
+        """The facts of the captures that earlier runs loaded into the target.
 
-        This is what keeps a late page from replacing a newer one. Captures of days before the
-        batch cannot outrank it, so they are read only if the `whole_past` is asked for.
+        Those of days before the batch cannot outrank it, and are read only for the `whole_past`.
         """
         recent = None if whole_past else F.col("day") >= min(self.capture_days)
-        earlier = loaded_captures(self.tables, self.target, recent)
+        return loaded_captures(self.tables, self.target, recent)
+
+    def seen(self, whole_past: bool = False) -> DataFrame:
+        """These captures and the `earlier` ones, so that a late page never replaces a newer one."""
+        earlier = self.earlier(whole_past)
         return self.pages.select(earlier.columns).unionByName(earlier)
 
     def loads(self, *specs: ReportSpec) -> DataFrame:

@@ -84,8 +84,8 @@ def replace_version_days(spec: ReportSpec) -> Step:
     def update(table: Table, batch: Batch) -> None:
         days = on_days(batch.capture_days)
         current = replacement.current_loads(batch.loads(spec), table.scan(days))
-        # A winner from an earlier batch has had its effect; repeating it would undo any repair.
-        with materialised(current.join(batch.pages, "capture_id", "left_semi")) as loads:
+        # A winner that was loaded before has had its effect; repeating it would undo any repair.
+        with materialised(current.join(batch.earlier(), "capture_id", "left_anti")) as loads:
             rows = report_records(batch.pages.join(loads, "capture_id", "left_semi"), spec)
             table.merge(rows, partial(replacement.replace_day, loads=loads), days)
 

@@ -85,7 +85,7 @@ def test_a_feed_is_read_from_its_own_folder(spark, tables):
     assert "PartitionFilters: [isnotnull(feed_folder" in plan
 
 
-def test_a_restored_day_survives_loads_of_other_portals(spark, tables):
+def test_a_restored_day_survives_later_loads(spark, tables):
     good = capture(1, "08:00", [version_cells("pos", "T1")], "pos")
     captures = captures_frame(spark, good, capture(2, "09:00", [["End of list"]], "pos"))
     load_version_days(tables, captures)
@@ -93,8 +93,9 @@ def test_a_restored_day_survives_loads_of_other_portals(spark, tables):
 
     upkeep.restore_version_days(tables, captures)
     other = capture(3, "10:00", [version_cells("pos", "T2")], "pos", portal_id=2)
-    load_version_days(tables, captures_frame(spark, other))
-    assert values(tables["pos_versions"].read(), "store_code") == ["T1", "T2"]
+    for batch in (captures_frame(spark, other), captures):
+        load_version_days(tables, batch)
+        assert values(tables["pos_versions"].read(), "store_code") == ["T1", "T2"]
 
 
 def test_jobs_on_captures_can_be_repeated(spark, tables, world_dir):
