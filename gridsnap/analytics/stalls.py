@@ -16,7 +16,7 @@ The result is exact; no crowd is capped or sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import has_store
@@ -40,21 +40,29 @@ def stall_clusters(history: DataFrame, tier_base: int = TIER_BASE) -> DataFrame:
     """
     stops = checkpoint(_shared_stops(history, tier_base))
     members = checkpoint(_cohort_members(stops))
-    cohorts = members.groupBy("cohort", "tier", "lineage").agg(
-        F.min("store").alias("leader"), F.count("*").alias("size")
-    )
-    links = checkpoint(_new_links(checkpoint(_meetings(stops, cohorts))))
+    links = checkpoint(_new_links(checkpoint(_meetings(stops, members))))
 
-    reach = links.groupBy("cohort", "leader").agg(F.sum("other_size").alias("reach"))
-    linked = lookup(members, reach, ["cohort"])
+    reach = links.groupBy("cohort").agg(F.sum("other_size").alias("reach"))
     # A store has enough stops in common with itself, so its reach includes it exactly once.
-    degrees = linked.groupBy("store").agg((F.sum("reach") - 1).alias("links"))
+    linked = checkpoint(
+        lookup(members, reach, ["cohort"])
+        .groupBy("store")
+        .agg((F.sum("reach") - 1).alias("links"), F.collect_list("cohort").alias("cohorts"))
+        .where(F.col("links") > 0)
+        .withColumn("node", F.array_min("cohorts"))
+    )
 
-    edges = linked.select("store", "leader").union(links.select("leader", "other_leader"))
-    clusters = connected_components(edges.toDF("node", "other")).withColumnRenamed("node", "store")
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    return lookup(clusters.join(degrees, "store"), sizes, ["component"]).select(
-        "store.*", F.col("component.store_code").alias("cluster_code"), "cluster_size", "links"
+    # Cohorts are connected by their links, and by stores that are in one at each of several tiers.
+    edges = linked.select("node", F.explode("cohorts").alias("other"))
+    components = connected_components(edges.union(links.select("cohort", "other")))
+    placed = lookup(linked, components, ["node"], "left").select(
+        "store.*", "links", F.coalesce("component", "node").alias("component")
+    )
+    clusters = placed.groupBy("component").agg(
+        F.min("store_code").alias("cluster_code"), F.count("*").alias("cluster_size")
+    )
+    return lookup(placed, clusters, ["component"]).select(
+        "portal_id", "store_code", "cluster_code", "cluster_size", "links"
     )
 
 
@@ -72,62 +80,77 @@ def _shared_stops(history: DataFrame, tier_base: int) -> DataFrame:
     )
 
 
-def _cohort_members(stops: DataFrame) -> DataFrame:
-    """Each store's `cohort` at every tier where it stops, and its `lineage` of higher cohorts.
+def _stop_digests(stops: DataFrame) -> DataFrame:
+    """For each store and tier where it stops, a 128-bit `digest` of its instants from there up.
 
-    A cohort is named by a 128-bit digest of its instants that is built without gathering them.
+    The digest is built without gathering the instants. Stores with too few stops are left out.
     """
     halves = ("low", "high")
     per_tier = stops.groupBy("store", "tier").agg(
         F.count("*").alias("stops"),
         *[F.bit_xor(F.xxhash64(F.lit(half), *_INSTANT)).alias(half) for half in halves],
     )
-    tiers = Window.partitionBy("store")
-    from_top = tiers.orderBy(F.desc("tier"))
-    higher = from_top.rowsBetween(Window.unboundedPreceding, -1)
-    digest = F.concat_ws(":", *[F.bit_xor(half).over(from_top) for half in halves])
+    digest = F.struct([F.bit_xor(half).over(_tiers_from_top()) for half in halves])
+    all_stops = F.sum("stops").over(Window.partitionBy("store"))
     return (
-        per_tier.withColumns({"cohort": digest, "all_stops": F.sum("stops").over(tiers)})
+        per_tier.withColumns({"digest": digest, "all_stops": all_stops})
         .where(F.col("all_stops") >= MIN_COMMON_STOPS)
-        .withColumn("lineage", F.collect_list(F.struct("tier", "cohort")).over(higher))
-        .select("store", "tier", "cohort", "lineage")
+        .select("store", "tier", "digest")
+    )
+
+
+def _cohort_members(stops: DataFrame) -> DataFrame:
+    """Each store's `cohort` per tier, with its `size`, `leader` and `lineage` of higher cohorts."""
+    digests = _stop_digests(stops)
+    cohorts = digests.groupBy("digest").agg(
+        F.min("store").alias("leader"), F.count("*").alias("size")
     )
+    # The numbers are arbitrary; the checkpoint fixes them before anything refers to them.
+    cohorts = checkpoint(cohorts.withColumn("cohort", F.monotonically_increasing_id()))
+    higher = _tiers_from_top().rowsBetween(Window.unboundedPreceding, -1)
+    lineage = F.collect_list(F.struct("tier", "cohort")).over(higher)
+    return lookup(digests, cohorts, ["digest"]).withColumn("lineage", lineage).drop("digest")
 
 
-def _meetings(stops: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """For cohorts `one` and `other` of a tier, how many of its instants they have in `common`."""
-    party = F.struct("cohort", "lineage", "leader", "size")
-    present = stops.join(cohorts.withColumn("store", F.col("leader")), ["store", "tier"])
+def _meetings(stops: DataFrame, members: DataFrame) -> DataFrame:
+    """How many instants of their tier a `cohort` and an `other` one have in `common`."""
+    present = stops.join(members.where(F.col("store") == F.col("leader")), ["store", "tier"])
     every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    own_strip = F.pmod(F.xxhash64("cohort"), "strips")
-    ones = present.select(*_INSTANT, party.alias("one"), every_strip.alias("strip"))
-    others = present.select(*_INSTANT, party.alias("other"), own_strip.alias("strip"))
+    ones = present.select(*_INSTANT, every_strip.alias("strip"), "cohort", "lineage")
+    others = present.select(
+        *_INSTANT,
+        F.pmod(F.xxhash64("cohort"), "strips").alias("strip"),
+        F.col("cohort").alias("other"),
+        F.col("size").alias("other_size"),
+        F.col("lineage").alias("other_lineage"),
+    )
     # The input is small for the work it causes, so Spark must not be left to merge its partitions.
     tasks = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = ones.repartition(tasks, *_INSTANT, "strip").join(others, [*_INSTANT, "strip"])
-    return met.groupBy("one", "other").agg(F.count("*").alias("common"))
+    return (
+        ones.repartition(tasks, *_INSTANT, "strip")
+        .join(others.hint("merge"), [*_INSTANT, "strip"])
+        .groupBy("cohort", "other", "other_size", "lineage", "other_lineage")
+        .agg(F.count("*").alias("common"))
+    )
 
 
 def _new_links(meetings: DataFrame) -> DataFrame:
     """The cohorts that are linked by their tier and were not linked by higher tiers already."""
-    lineage_of_other = F.map_from_entries("other.lineage")
-
-    def ancestors(entry: Column) -> Column:
-        return F.array(entry["cohort"], F.try_element_at(lineage_of_other, entry["tier"]))
-
-    pair = F.array("one.cohort", "other.cohort")
-    higher = meetings.select(pair.alias("pair"), F.col("common").alias("inherited"))
-    traced = meetings.withColumn("pair", F.explode_outer(F.transform("one.lineage", ancestors)))
-    inherited = F.col("inherited")
-    return (
-        lookup(traced, higher, ["pair"], "left")
-        .groupBy("one", "other", "common")
+    link, inherited = ["cohort", "other", "other_size"], F.col("inherited")
+    has_ancestors = (F.size("lineage") > 0) & (F.size("other_lineage") > 0)
+    other_ancestor = F.try_element_at(F.map_from_entries("other_lineage"), "ancestor.tier")
+    ancestors = {"one": F.col("ancestor.cohort"), "another": other_ancestor}
+    traced = meetings.where(has_ancestors).withColumn("ancestor", F.explode("lineage"))
+    higher = meetings.select("cohort", "other", "common").toDF(*ancestors, "inherited")
+    descended = (
+        lookup(traced, higher, ancestors, "left")
+        .groupBy(*link, "common")
         .agg(F.zeroifnull(F.sum(inherited)).alias("inherited"))
-        .where((inherited < MIN_COMMON_STOPS) & (inherited + F.col("common") >= MIN_COMMON_STOPS))
-        .select(
-            "one.cohort",
-            "one.leader",
-            F.col("other.leader").alias("other_leader"),
-            F.col("other.size").alias("other_size"),
-        )
     )
+    topmost = meetings.where(~has_ancestors).select(*link, "common", F.lit(0))
+    is_new = (inherited < MIN_COMMON_STOPS) & (inherited + F.col("common") >= MIN_COMMON_STOPS)
+    return descended.union(topmost).where(is_new).select(link)
+
+
+def _tiers_from_top() -> WindowSpec:
+    return Window.partitionBy("store").orderBy(F.desc("tier"))

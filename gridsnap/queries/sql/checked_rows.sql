@@ -17,8 +17,8 @@ SELECT * EXCLUDE (times, number),
        CASE
            WHEN len(cells) <> if(is_lag, 7, 12) THEN 'width'
            WHEN [t FOR t IN times
-                 IF t <> coalesce(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), '')] <> []
-               THEN 'type'
+                 IF t <> coalesce(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), '')]
+                <> [] THEN 'type'
            WHEN number <> '' AND (NOT regexp_full_match(number, '[+-]?[0-9]+')
                                   OR try_cast(number AS BIGINT) IS NULL) THEN 'type'
        END AS defect

@@ -1,7 +1,8 @@
 -- uses: all_versions
 WITH due AS (
     SELECT DISTINCT portal_id, report,
-           unnest(generate_series(DATE '2024-01-23', DATE '2024-02-27', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(DATE '2024-01-23', DATE '2024-02-27', INTERVAL 1 DAY))::DATE
+               AS day
     FROM portals JOIN timetable_slots USING (timetable)
     WHERE report IN ('pos', 'kiosk')
 ), listed AS (

@@ -3,7 +3,8 @@ SELECT * EXCLUDE (turn)
 FROM (
     SELECT *, 0 AS turn FROM sync_history
     UNION ALL
-    SELECT portal_id, store_code, warehouse_code, feed, trx_ts, server_ts, lag_minutes, cut_off, turn
+    SELECT portal_id, store_code, warehouse_code, feed, trx_ts, server_ts, lag_minutes,
+           cut_off, turn
     FROM lag_rows
     WHERE report = 'sync' AND on_own_feed
 ) h

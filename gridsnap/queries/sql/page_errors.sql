@@ -5,7 +5,8 @@ WITH described AS (
     FROM checked_rows
     WHERE defect IS NOT NULL
 )
-SELECT capture_id, NULL::INT AS row_no, portal_id, report, outcome AS kind, captured_at AS logged_at,
+SELECT capture_id, NULL::INT AS row_no, portal_id, report, outcome AS kind,
+       captured_at AS logged_at,
        CASE outcome
            WHEN 'failed' THEN fetch_error
            WHEN 'alert' THEN alert_text

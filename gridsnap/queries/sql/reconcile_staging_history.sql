@@ -14,8 +14,11 @@ SELECT portal_id, feed, max(cut_off) AS cut_off,
        only_staged + only_snapshot = 0 AS in_step
 FROM (
     SELECT portal_id, feed, cut_off, 'snapshot' AS side FROM latest
-    UNION ALL SELECT portal_id, feed, NULL, 'staged' FROM staged
-    UNION ALL SELECT portal_id, feed, NULL, 'only staged' FROM (FROM staged EXCEPT ALL FROM stored)
-    UNION ALL SELECT portal_id, feed, NULL, 'only snapshot' FROM (FROM stored EXCEPT ALL FROM staged)
+    UNION ALL
+    SELECT portal_id, feed, NULL, 'staged' FROM staged
+    UNION ALL
+    SELECT portal_id, feed, NULL, 'only staged' FROM (FROM staged EXCEPT ALL FROM stored)
+    UNION ALL
+    SELECT portal_id, feed, NULL, 'only snapshot' FROM (FROM stored EXCEPT ALL FROM staged)
 )
 GROUP BY portal_id, feed

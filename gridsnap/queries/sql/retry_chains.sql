@@ -6,7 +6,9 @@ WITH attempts AS (
            lead(capture_id) OVER series AS next_id,
            lead(captured_at) OVER series AS next_at
     FROM unique_captures c
-    WINDOW series AS (PARTITION BY portal_id, report, upper(c.feed) ORDER BY captured_at, capture_id)
+    WINDOW series AS (
+        PARTITION BY portal_id, report, upper(c.feed) ORDER BY captured_at, capture_id
+    )
 )
 SELECT arg_min(capture_id, turn) AS first_capture_id, portal_id, report, feed,
        min(captured_at) AS started_at, count(*) AS failures,

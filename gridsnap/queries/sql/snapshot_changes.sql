@@ -1,6 +1,7 @@
 -- uses: snapshot_sequence
 WITH compared AS (
-    SELECT *, coalesce(lag(codes) OVER (PARTITION BY portal_id, feed ORDER BY cut_off), []) AS before
+    SELECT *, coalesce(lag(codes) OVER (PARTITION BY portal_id, feed ORDER BY cut_off), [])
+              AS before
     FROM snapshot_sequence
 )
 SELECT portal_id, feed, cut_off, previous_cut_off,

@@ -12,6 +12,7 @@ WITH daily AS (
     QUALIFY version IS DISTINCT FROM previous_version
 )
 SELECT report, portal_id, store_code, program, day AS valid_from,
-       lead(day) OVER (PARTITION BY report, portal_id, store_code, program ORDER BY day) AS valid_to,
+       lead(day) OVER (PARTITION BY report, portal_id, store_code, program ORDER BY day)
+           AS valid_to,
        version, previous_version
 FROM changes

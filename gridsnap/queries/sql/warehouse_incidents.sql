@@ -15,7 +15,8 @@ WITH spans AS (
     GROUP BY warehouse_code, moment
     WINDOW timeline AS (PARTITION BY warehouse_code ORDER BY moment)
 ), grouped AS (
-    SELECT *, count(*) FILTER (stores < 5) OVER (PARTITION BY warehouse_code ORDER BY moment) AS lulls
+    SELECT *, count(*) FILTER (stores < 5) OVER (PARTITION BY warehouse_code ORDER BY moment)
+              AS lulls
     FROM levels
 )
 SELECT warehouse_code, min(moment) AS started_at, max(until) AS ended_at,
