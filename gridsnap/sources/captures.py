@@ -67,9 +67,9 @@ def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     layout = r"/report=([^/]+)/portal_id=(-?\d+)/(?:feed=([^/]+)/)?(-?\d+)\.html\z"
 
     def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("_metadata.file_path", layout, group), F.lit(""))
+        return F.nullif(F.regexp_extract("path", layout, group), F.lit(""))
 
-    saved_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    saved_at = F.col("modificationTime").cast("timestamp_ntz")
     known = {
         "report": part(1),
         "portal_id": part(2),
@@ -77,10 +77,10 @@ def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
         "capture_id": part(4),
         "captured_at": saved_at,
         "landed_at": saved_at,
-        "html": F.col("value"),
+        "html": F.col("content"),
     }
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
-    return files.where(F.col("_metadata.file_path").rlike(layout)).select(
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
+    return files.where(F.col("path").rlike(layout)).select(
         [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CAPTURES]
     )
 
