@@ -35,18 +35,21 @@ class PersistenceModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> PersistenceModel:
-        """Fit on labelled examples. The tree sees one weighted row per combination of features."""
-        wait = F.log2(1 + seconds_between("cut_off", "next_cut_off") / 60)
+        """Fit on labelled examples.
+
+        The tree sees one row per combination of features and outcome, weighted by its count. That
+        bounds its input, and keeps all sums exact, so the order of the rows cannot change the fit.
+        """
+        wait = F.log2(1 + seconds_between("cut_off", "next_cut_off") / 60).cast("decimal(9,6)")
         waits = checkpoint(
             examples.groupBy(*SERIES, _slot().alias("slot")).agg(
                 F.floor(F.avg(wait) + 0.5).alias("usual_wait")
             )
         )
-        share = F.avg(F.col("still_behind").cast("int"))
         seen = (
             _with_features(examples, waits)
-            .groupBy(_FEATURES)
-            .agg(share.alias("label"), F.count("*").alias("weight"))
+            .groupBy(*_FEATURES, F.col("still_behind").cast("double").alias("label"))
+            .agg(F.count("*").alias("weight"))
         )
         # One undecided example keeps the model defined when there is nothing to learn from yet.
         prior = examples.sparkSession.range(1, numPartitions=1).select(

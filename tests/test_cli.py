@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from gridsnap.cli import main
+from gridsnap.queries.loads import LENIENT_KIOSK
 from gridsnap.queries.registry import QUERIES
-from tests.builders import capture, captures_frame, lag_cells, values
+from tests.builders import as_json, capture, captures_frame, lag_cells, values, version_cells
 
 
 def test_load_maintain_and_report(spark, tables, tmp_path):
@@ -28,6 +31,35 @@ def test_load_maintain_and_report(spark, tables, tmp_path):
     assert values(spark.read.parquet(board), "store_code", "mtran_lag") == [("T7", 45)]
 
 
+def test_json_lines_through_every_entrance(spark, tables, tmp_path):
+    landing, spec, logs = tmp_path / "landing", tmp_path / "spec.json", str(tmp_path / "logs")
+    landing.mkdir()
+    captures = [
+        capture(1, "07:02", [lag_cells(), ["End of list"]]),
+        capture(2, "07:05", [version_cells("kiosk")], "kiosk"),
+    ]
+    (landing / "0.json").write_text("\n".join(map(as_json, captures)))
+    spec.write_text(json.dumps(LENIENT_KIOSK))
+    folders = [str(landing), tables.path]
+
+    main(["init", tables.path])
+    main(["import", "json", *folders])
+    main(["load-spec", str(spec), *folders, "--format", "json"])
+    main(["stream", "sync", *folders, str(tmp_path / "checkpoint"), "--format", "json"])
+    main(["snapshot", tables.path, "--run-time", "2024-03-01 07:00"])
+    main(["compact", tables.path])
+    main(["export-log", tables.path, logs])
+    main(["import", "logs", logs, tables.path])
+
+    def stored(name, column):
+        return values(spark.read.parquet(f"{tables.path}/{name}.parquet"), column)
+
+    assert stored("captures", "capture_id") == [1, 2]
+    assert stored("kiosk_records", "store_code") == ["T1"]
+    assert stored("history_compact", "copies") == [2]
+    assert stored("imported_errors", "kind") == ["rejected"]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listing = capsys.readouterr().out

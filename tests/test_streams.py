@@ -12,7 +12,7 @@ from gridsnap.plans.loads import load_history
 from gridsnap.plans.transfer import initialise
 from gridsnap.streaming import bursts, loads, readings, runs
 from gridsnap.streaming.landing import StreamJob
-from tests.builders import arrow_table, as_json, at, bag, capture, lag_cells, values
+from tests.builders import arrow_table, as_json, at, bag, capture, captures_frame, lag_cells, values
 from tests.sequential import load_one_by_one
 
 
@@ -68,6 +68,21 @@ def test_json_lines_stream_rolls_back_a_run_whose_failure_came_first(spark, tabl
     assert spark.read.text(f"{tables.path}/broken_lines").count() == 2
 
 
+def test_a_polling_stream_picks_up_files_that_land_while_it_runs(spark, tables, tmp_path):
+    job, landing = runs.RUN_PAIRS, tmp_path / "polled"
+    landing.mkdir()
+    folders = (str(landing), tables.path, str(tmp_path / "progress"))
+    stream = job.start(spark, *folders, interval="1 second")
+    try:
+        captures_frame(spark, capture(1, "07:02")).write.mode("append").parquet(str(landing))
+        # The first wait may end on a poll that began before the file had landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        assert stream.isActive and values(runs.sync_runs(tables).read(), "state") == ["partial"]
+    finally:
+        stream.stop()
+
+
 def test_batches_run_with_adaptive_execution(deliver):
     enabled = []
     job = StreamJob(
