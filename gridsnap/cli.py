@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsnap.files import path_exists
 from gridsnap.operators.exceptions import Choice
@@ -90,10 +90,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gridsnap", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    pairs = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
 
     def command(name: str, run: Callable[[Namespace], None], /, **positional) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        sub.add_argument("--conf", **pairs, help="a Spark setting")
         for argument, choices in positional.items():
             sub.add_argument(argument, choices=choices)
         return sub
@@ -129,14 +131,14 @@ def _parser() -> ArgumentParser:
     command("queries", _list_queries)
 
     sub = command("query", _query, name=None, data_dir=None)
-    sub.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    sub.add_argument("--set", **pairs, help="a parameter of the query")
     sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
 def _init(arguments: Namespace) -> None:
     """Set up a table root, optionally from copies of existing tables."""
-    transfer.initialise(TableRoot(build_session(), arguments.root), arguments.adopt)
+    transfer.initialise(TableRoot(_session(arguments), arguments.root), arguments.adopt)
 
 
 def _load(arguments: Namespace) -> None:
@@ -222,14 +224,14 @@ def _query(arguments: Namespace) -> None:
         raise SystemExit(f"There is no query {arguments.name!r}; 'gridsnap queries' lists them.")
     query, parameters = QUERIES[arguments.name], {}
     readers = _parameters(query)
-    for name, _, text in (setting.partition("=") for setting in arguments.set):
+    for name, text in arguments.set:
         if name not in readers:
             raise SystemExit(f"{arguments.name} has no parameter {name!r}, only {list(readers)}.")
         try:
             parameters[name] = readers[name](text)
         except ValueError as error:
             raise SystemExit(f"{name}: {error}") from error
-    result = query(build_session(), arguments.data_dir, **parameters)
+    result = query(_session(arguments), arguments.data_dir, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -246,6 +248,11 @@ def _parameters(query: Callable) -> dict[str, Callable[[str], object]]:
     }
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _local_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is not None:
@@ -253,15 +260,19 @@ def _local_time(text: str) -> datetime:
     return moment
 
 
+def _session(arguments: Namespace) -> SparkSession:
+    return build_session(settings=dict(arguments.conf))
+
+
 def _tables(arguments: Namespace) -> TableRoot:
-    tables = TableRoot(build_session(), arguments.root)
+    tables = TableRoot(_session(arguments), arguments.root)
     if not tables["alert_routes"].exists():
         raise SystemExit(f"{arguments.root} is not a table root; 'gridsnap init' sets one up.")
     return tables
 
 
 def _captures(arguments: Namespace) -> DataFrame:
-    spark = build_session()
+    spark = _session(arguments)
     if not path_exists(spark, arguments.captures):
         raise FileNotFoundError(arguments.captures)
     if arguments.format == "json":

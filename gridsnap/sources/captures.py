@@ -36,7 +36,11 @@ def spread(scan: DataFrame) -> DataFrame:
     enough splits of its own and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if splits <= cores:
+        # Spark cuts a small input finer than its row groups, so only one split a file is certain.
+        splits = min(splits, len(scan.inputFiles()) or splits)
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def split_json_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:

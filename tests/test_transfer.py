@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.builders import (
     bag,
     capture,
     captures_frame,
+    data_files,
     frame,
     history_row,
     lag_cells,
@@ -132,6 +134,17 @@ def test_defaults_are_the_timetables_and_routes_in_use(spark, sample_dir):
         assert bag(rows.drop("title")) == bag(read_table(spark, sample_dir, name).drop("title"))
 
 
+def test_initialising_again_keeps_whole_tables_and_exposes_partial_ones(tables, world_dir):
+    transfer.initialise(tables, world_dir)
+    files = data_files(tables.path)
+    transfer.initialise(tables, world_dir)
+    assert data_files(tables.path) == files
+
+    Path(tables["sync_history"].path, "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError, match="sync_history"):
+        transfer.initialise(tables, world_dir)
+
+
 def test_unknown_formats_and_folders_are_refused(spark, tables, tmp_path):
     with pytest.raises(ValueError, match="unknown capture format"):
         read_captures(spark, str(tmp_path), "xml")
