@@ -1,7 +1,7 @@
 """Reads the grids that patterns cannot: deep nesting, rare entities, hand-written markup.
 
-This is the only Python that runs on executors. The module is pickled by value and imports nothing
-from the package, so the package does not have to be installed there.
+This runs on executors. The module is pickled by value and imports nothing from the package, so
+the package does not have to be installed there.
 """
 
 import sys

@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a logarithmic number of passes even on long chains, and never gathers a node's neighbours.
+a logarithmic number of passes even on long chains, and never gathers a node's neighbours. Before
+the first pass, each task reduces a bounded share of the edges to stars, which saves most passes.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsnap.functions.forests import star_batches
 from gridsnap.operators.joins import lookup
 from gridsnap.session import checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Give each `node` on an edge to an `other` node the least node of its `component`."""
     edges = edges.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
     edges = checkpoint(edges.distinct())
+    shares = edges.repartition(edges.count() // edges_per_task + 1)
+    edges = checkpoint(shares.mapInArrow(star_batches, edges.schema))
     while not _only_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     members = edges.select(F.explode(F.array("node", "other")).alias("node"), "other")

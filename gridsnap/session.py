@@ -77,6 +77,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Compute `frame` once into a Parquet table in the shared folder, and read it from there.
+
+    Unlike a checkpoint, the table is compact, can be read by column and has a size that Spark
+    knows when it plans a join. It stays, because lazy results go on reading it.
+    """
+    spark = frame.sparkSession
+    folder = work_folder(spark, label)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def materialised(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold `frame` as Parquet in the shared folder for the length of a block.
