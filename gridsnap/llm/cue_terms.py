@@ -1,0 +1,113 @@
+"""Choosing the words that account for a label, and counting them in texts.
+
+In a long text a few offensive words drown among thousands of harmless ones, so a cosine over all
+words finds texts on the same topic, not texts with the same label. The vocabulary is therefore
+narrowed to cues. Spark shortlists the words that are much more common under the label. A noisy-OR
+model then shares each labelled text out among its shortlisted words, which clears those that
+merely stand beside a real cue, as all words of an often copied text do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridsnap.llm.block_max import SparseRows
+from gridsnap.llm.corpus import text_batches, whole_text
+from gridsnap.llm.words import fold_unicode, split_words
+
+_MIN_TEXTS = 2
+_MIN_ODDS_RATIO = 4
+_EM_ROUNDS = 30
+# Every word is taken to have been seen in this many more harmless texts.
+_PRIOR_TEXTS = 2
+_MIN_STRENGTH = 0.2
+
+
+def count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
+    """How often each word of a vocabulary occurs in each text."""
+    words = split_words(fold_unicode(texts))
+    terms = pc.index_in(words.array, vocabulary.cast(pa.large_binary())).fill_null(-1).to_numpy()
+    known = terms >= 0
+    return _tally(len(texts), words.owners[known], terms[known])
+
+
+def shortlist(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The words that are most in excess in the `examples` whose `label` is set."""
+    counts = examples.select("text", "label").mapInArrow(
+        _count_by_label, "term binary, marked long, unmarked long"
+    )
+    totals = examples.agg(F.count_if("label"), F.count_if(~F.col("label")))
+    marked_texts, unmarked_texts = totals.first()
+    marked, unmarked = F.sum("marked"), F.sum("unmarked")
+    expected = (unmarked + 0.5) * marked_texts / (unmarked_texts + 1)
+    rated = counts.groupBy("term").agg(marked.alias("marked"), expected.alias("expected"))
+    excess = F.col("marked") - _MIN_ODDS_RATIO * F.col("expected")
+    likely = rated.where((F.col("marked") >= _MIN_TEXTS) & (excess > 0))
+    best = likely.orderBy(excess.desc(), "term").limit(max_terms)
+    return best.select("term").toArrow()["term"].combine_chunks()
+
+
+def explaining_terms(counts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """The numbers of the terms that cause the label in a noisy-OR model, the strongest first."""
+    marked = counts.take(np.flatnonzero(labels))
+    seen = np.bincount(counts.terms, minlength=n_terms) + _PRIOR_TEXTS
+    strengths, leak = np.full(n_terms, 0.01), 0.01
+    for _ in range(_EM_ROUNDS):
+        spared = np.bincount(marked.rows, np.log1p(-strengths[marked.terms]), marked.size)
+        chances = 1 - (1 - leak) * np.exp(spared)
+        blame = np.bincount(marked.terms, strengths[marked.terms] / chances[marked.rows], n_terms)
+        strengths = blame / seen
+        leak = (np.sum(leak / chances) + 1) / (counts.size + _PRIOR_TEXTS)
+    # A term that accounts for a single text may be any of that text's words.
+    chosen = np.flatnonzero((strengths >= _MIN_STRENGTH) & (blame > 1))
+    return chosen[np.argsort(-blame[chosen], kind="stable")]
+
+
+def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """Each term's smoothed inverse document frequency over all of `docs`."""
+    counts = docs.select(whole_text()).mapInArrow(
+        partial(_count_documents, vocabulary), "term long, documents long"
+    )
+    summed = counts.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    documents = np.ones(len(vocabulary) + 1)
+    documents[summed["term"].to_numpy()] += summed["documents"].to_numpy()
+    return 1 + np.log(documents[-1] / documents[:-1])
+
+
+def _tally(size: int, rows: np.ndarray, terms: np.ndarray) -> SparseRows:
+    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
+    return SparseRows(size, cells >> 32, cells & 0xFFFFFFFF, counts)
+
+
+def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches):
+        words = split_words(fold_unicode(batch["text"]))
+        encoded = words.array.dictionary_encode()
+        counts = _tally(len(batch), words.owners, encoded.indices.to_numpy())
+        marked = batch["label"].to_numpy(zero_copy_only=False)[counts.rows]
+        n_terms = len(encoded.dictionary)
+        yield pa.record_batch(
+            {
+                "term": encoded.dictionary.cast(pa.binary()),
+                "marked": np.bincount(counts.terms[marked], minlength=n_terms),
+                "unmarked": np.bincount(counts.terms[~marked], minlength=n_terms),
+            }
+        )
+
+
+def _count_documents(
+    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The number of texts with each term and, as one further term, the number of all texts."""
+    documents = np.zeros(len(vocabulary) + 1, np.int64)
+    for batch in text_batches(batches):
+        terms = count_terms(batch["text"], vocabulary).terms
+        documents += np.append(np.bincount(terms, minlength=len(vocabulary)), len(batch))
+    yield pa.record_batch({"term": np.arange(len(documents)), "documents": documents})
