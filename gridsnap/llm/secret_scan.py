@@ -55,7 +55,11 @@ _PLACEHOLDER = re.compile(
       | (?:process\.env|os\.environ|self|this|args|config|settings)\.[\w.]+""",
     re.IGNORECASE | re.VERBOSE,
 )
-_CHARACTER_CLASSES = [re.compile(kind) for kind in (r"[a-z]", r".[A-Z]", r"\d", r"[^\w\s.!?]")]
+# What speaks for a secret: small letters, inner capitals, digits and inner punctuation.
+_TRAITS = [
+    (re.compile(trait), weight)
+    for trait, weight in ((r"[a-z]", 0.2), (r".[A-Z]", 0.2), (r"\d", 0.35), (r"[^\w\s].", 0.2))
+]
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -167,8 +171,8 @@ def _plausibility(value: str, delimited: bool, whole_length: int) -> float:
     """
     if not value or whole_length < 4 or _PLACEHOLDER.fullmatch(value):
         return 0.0
-    variety = sum(bool(kind.search(value)) for kind in _CHARACTER_CLASSES)
-    return min(1.0, 0.3 * delimited + 0.2 * variety + 0.25 * min(1, whole_length / 12))
+    variety = sum(weight for trait, weight in _TRAITS if trait.search(value))
+    return min(1.0, 0.3 * delimited + variety + 0.25 * min(1, whole_length / 12))
 
 
 def _masked(text: str, findings: list[Finding], mask: str) -> str | None:
