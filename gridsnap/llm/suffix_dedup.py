@@ -63,8 +63,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
     texts = docs.select(document_key(), content.alias("text"))
     lone_runs, crowded = _count_anchors(texts, width, crowded_anchor)
 
-    # Both joins below read this one shuffle of the texts.
-    texts = texts.repartition("key")
+    # Both joins below need the same shuffle of the texts, so Spark makes it once.
     segments = texts.join(lone_runs, "key", "left").mapInArrow(
         partial(_cut_segments, width, crowded),
         f"bucket long, key {KEY_TYPE}, start long, windows long, bytes binary",
