@@ -4,7 +4,7 @@ In a long text a few offensive words drown among thousands of harmless ones, so
 words finds texts on the same topic, not texts with the same label. The vocabulary is therefore
 narrowed to cues. Spark shortlists the words that are much more common under the label. A noisy-OR
 model then shares each labelled text out among its shortlisted words, which clears those that
-merely stand beside a real cue, as all words of an often copied text do.
+merely stand beside a real cue.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.llm.block_max import SparseRows
 from gridsnap.llm.corpus import text_batches, whole_text
 from gridsnap.llm.words import fold_unicode, split_words
+from gridsnap.session import materialised
 
-_MIN_TEXTS = 2
-_MIN_ODDS_RATIO = 4
-_EM_ROUNDS = 30
-# Every word is taken to have been seen in this many more harmless texts.
-_PRIOR_TEXTS = 2
+# A shortlisted word is in this many examples, and this many times likelier in one with the label.
+_MIN_TEXTS = 4
+_MIN_LIFT = 8
+# A cue on its own brings the label about with at least this probability.
 _MIN_STRENGTH = 0.2
+_EM_ROUNDS = 30
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
@@ -39,34 +40,42 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
 
 
 def shortlist(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words that are most in excess in the `examples` whose `label` is set."""
+    """The words that go with the `label` of the `examples` too often for chance, clearest first.
+
+    A word's surprise is minus the log of a bound on that chance. Asking for more than the log of
+    the number of words tried lets less than one in by luck, however large the vocabulary.
+    """
+    totals = examples.agg(F.count_if("label"), F.count("*")).first()
+    share = (totals[0] + 0.5) / (totals[1] + 1)
+    marked, unmarked = F.col("marked"), F.col("unmarked")
+
+    def divergence(count: Column, expected_share: float) -> Column:
+        return F.zeroifnull(count * F.log(count / (marked + unmarked) / expected_share))
+
+    surprise = divergence(marked, share) + divergence(unmarked, 1 - share)
+    lifted = marked / share > _MIN_LIFT * unmarked / (1 - share)
     counts = examples.select("text", "label").mapInArrow(
         _count_by_label, "term binary, marked long, unmarked long"
     )
-    totals = examples.agg(F.count_if("label"), F.count_if(~F.col("label")))
-    marked_texts, unmarked_texts = totals.first()
-    marked, unmarked = F.sum("marked"), F.sum("unmarked")
-    expected = (unmarked + 0.5) * marked_texts / (unmarked_texts + 1)
-    rated = counts.groupBy("term").agg(marked.alias("marked"), expected.alias("expected"))
-    excess = F.col("marked") - _MIN_ODDS_RATIO * F.col("expected")
-    likely = rated.where((F.col("marked") >= _MIN_TEXTS) & (excess > 0))
-    best = likely.orderBy(excess.desc(), "term").limit(max_terms)
-    return best.select("term").toArrow()["term"].combine_chunks()
+    summed = counts.groupBy("term").sum("marked", "unmarked").toDF(*counts.columns)
+    with materialised(summed.where(marked + unmarked >= _MIN_TEXTS)) as tried:
+        clear = tried.where(lifted & (surprise > float(np.log1p(tried.count()))))
+        best = clear.orderBy(surprise.desc(), "term").limit(max_terms)
+        return best.select("term").toArrow()["term"].combine_chunks()
 
 
 def explaining_terms(counts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
     """The numbers of the terms that cause the label in a noisy-OR model, the strongest first."""
     marked = counts.take(np.flatnonzero(labels))
-    seen = np.bincount(counts.terms, minlength=n_terms) + _PRIOR_TEXTS
+    seen = np.maximum(np.bincount(counts.terms, minlength=n_terms), 1)
     strengths, leak = np.full(n_terms, 0.01), 0.01
     for _ in range(_EM_ROUNDS):
         spared = np.bincount(marked.rows, np.log1p(-strengths[marked.terms]), marked.size)
         chances = 1 - (1 - leak) * np.exp(spared)
         blame = np.bincount(marked.terms, strengths[marked.terms] / chances[marked.rows], n_terms)
-        strengths = blame / seen
-        leak = (np.sum(leak / chances) + 1) / (counts.size + _PRIOR_TEXTS)
-    # A term that accounts for a single text may be any of that text's words.
-    chosen = np.flatnonzero((strengths >= _MIN_STRENGTH) & (blame > 1))
+        strengths = np.minimum(blame / seen, 0.999)
+        leak = (np.sum(leak / chances) + 1) / (counts.size + 2)
+    chosen = np.flatnonzero(strengths >= _MIN_STRENGTH)
     return chosen[np.argsort(-blame[chosen], kind="stable")]
 
 

@@ -29,6 +29,7 @@ TOXIC_FROM = 0.3
 # Keeps the weight of an identical example finite.
 _DISTANCE_FLOOR = 0.05
 _SHORTLIST_FACTOR = 4
+_SHINGLE_WORDS = 5
 _COUNTS_TYPE = "array<struct<term: bigint, count: bigint>>"
 _VERDICT_TYPE = (
     "struct<score: double, cues: array<string>, "
@@ -102,15 +103,16 @@ def fit_toxicity(
 
     The examples are at most `max_examples` labelled ids, chosen by a hash, and the vocabulary is at
     most `max_terms` words. Null ids and labels teach nothing. An id counts once: as toxic if any
-    of its labels says so, and with one of its texts. With no example, every score is 0.1.
+    of its labels says so, and with one of its texts. Copies with one label count once too. With no
+    example, every score is 0.1.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    with materialised(sample) as sample:
-        examples = texts.join(F.broadcast(sample), "doc_id")
+    with materialised(sample) as sample, materialised(_thin_copies(texts, sample)) as distinct:
+        examples = texts.join(F.broadcast(distinct), "doc_id")
         candidates = shortlist(examples, _SHORTLIST_FACTOR * max_terms)
         ids, marks, counts = _collect_counts(examples, candidates)
     cues = np.sort(explaining_terms(counts, marks, len(candidates))[:max_terms])
@@ -137,6 +139,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return docs.where(model.verdict(whole_text()).score < threshold)
 
 
+def _thin_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """One `doc_id` per `label` and least shingle hash, which copies and most near copies share.
+
+    Otherwise every rare word of an often copied text would seem to go with its label.
+    """
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    worded = labelled.select("doc_id", "label", F.split("text", r"\s+").alias("words"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS)))
+    signed = worded.select("doc_id", "label", F.array_min(hashes).alias("least"))
+    return signed.groupBy("label", "least").agg(F.min("doc_id").alias("doc_id")).drop("least")
+
+
 def _collect_counts(
     examples: DataFrame, vocabulary: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
