@@ -56,7 +56,7 @@ def format_conversations(
 
 
 def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each `part` of each conversation with its sorted `messages` and the conversation's `total`."""
+    """Each conversation's `total` of turns, and each `part` with its sorted `messages`."""
     turns = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),

@@ -43,7 +43,7 @@ def whole_text(name: str = "text") -> Column:
 def document_key() -> Column:
     """A `key` that is never null and tells apart different texts under the same `doc_id`."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash("text").alias("digest")).alias("key")
+    return F.struct(doc_id, F.hash("text").alias("digest")).cast(KEY_TYPE).alias("key")
 
 
 def held_out() -> Column:

@@ -21,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
     Rows that tie get consecutive numbers in any order, and may be spread over many tasks. The
     sorted rows are stored, so a lost executor cannot change a number.
     """
-    keys = [*order, F.monotonically_increasing_id()]
+    keys = [*order, F.spark_partition_id()]
     names = [f"key_{position}" for position in range(len(keys))]
     keyed = rows.select(F.struct("*"), *keys).toDF("row", *names)
     ordered = keyed.repartitionByRange(*names).sortWithinPartitions(*names)

@@ -77,7 +77,7 @@ _TEXT_FIELDS = {"message.role", "message.text", "message.content"}
 
 
 class Escaper:
-    """Breaks control strings by a backslash after their first character; backslashes are doubled."""
+    """Puts a backslash after the first character of each control string, and doubles all others."""
 
     def __init__(self, controls: Sequence[str]) -> None:
         if any(len(control) < 2 or "\\" in control for control in controls):

@@ -16,7 +16,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # The pattern by which a ByteLevel pre-tokenizer splits text.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Encode = Callable[[str], np.ndarray]
 
@@ -43,7 +43,7 @@ class TokenizerSpec:
         if self.ranks is None:
             return self.general_encoder()
         fast = tiktoken.Encoding(
-            "bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.added
+            "bpe", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.added
         )
 
         def encode(text: str) -> np.ndarray:

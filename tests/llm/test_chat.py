@@ -48,7 +48,7 @@ def test_the_language(source, expected):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = each("a{{ ('b' ~ n) | upper }}{% if n > 1 %}c{% else %}{{ nope }}{% endif %}{{m.text}}")
+    source = each("a{{ ('b' ~ n) | upper }}{% if n > 1 %}c{% else %}{{ no }}{% endif %}{{m.text}}")
     body = ChatTemplate(source, constants={"n": 2}).tree[1:-1]
     assert body == (Output(Constant("aB2c")), Output(Name("message.text")))
 

@@ -53,7 +53,7 @@ def rows():
     texts = [f"{prose(rng, 50)} {line} {prose(rng, 50)}" for _ in range(40)]
     texts += [f"{prose(rng, 10)} {passage[rng.randrange(300) :]} {line}" for _ in range(20)]
     texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", long, long[65_400:65_900]]
-    texts += ["a" * 201, "b" * 200, "xy" * 700, "é" + passage[::-1] + "é", "©" + passage[::-1] + "è"]
+    texts += ["a" * 201, "b" * 200, "xy" * 700, f"é{passage[::-1]}é", f"©{passage[::-1]}è"]
     texts += [prose(rng, 70)] * 30 + [2 * prose(rng, 45), long[:150], long[150:300]]
     return ODD_DOCS + list(enumerate(texts)) + [(900, prose(rng, 60))] * 2
 
@@ -66,4 +66,5 @@ def test_removal_equals_brute_force(spark, rows, width, crowded_anchor):
 
 def test_empty_table_and_a_table_without_any_window(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
-    assert bag(remove_repeats(documents(spark, ODD_DOCS))) == bag(brute_force.repeats(ODD_DOCS, 200))
+    expected = brute_force.repeats(ODD_DOCS, 200)
+    assert bag(remove_repeats(documents(spark, ODD_DOCS))) == bag(expected)
