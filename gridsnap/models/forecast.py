@@ -16,16 +16,14 @@ from gridsnap.session import checkpoint
 _WEEKDAY_PRIOR = 50
 
 
-def forecast_failures(
-    history: DataFrame, first: date, days: int = 7, training_days: int = 28
-) -> DataFrame:
-    """`forecast` and `actual` count for `days` days from `first`, learned from earlier days only.
+def forecast_failures(history: DataFrame, first: date, days: int = 7) -> DataFrame:
+    """`forecast` and `actual` count for `days` days from `first`, learned from all earlier days.
 
     The forecast is a warehouse's own level times a weekday factor that all warehouses share, since
     one warehouse has too few failures to show a weekly pattern. The level is a median, so that a
     single outage does not lift it.
     """
-    calendar = checkpoint(_daily_counts(history, first, days, training_days))
+    calendar = checkpoint(_daily_counts(history, first, days))
     past = F.col("day") < first
     warehouse = Window.partitionBy("warehouse_code")
     factor = (F.sum("actual") + _WEEKDAY_PRIOR) / (F.sum("usual") + _WEEKDAY_PRIOR)
@@ -45,7 +43,7 @@ def forecast_failures(
     )
 
 
-def _daily_counts(history: DataFrame, first: date, days: int, training_days: int) -> DataFrame:
+def _daily_counts(history: DataFrame, first: date, days: int) -> DataFrame:
     """Distinct failing stores, zeros included, for each warehouse that is known before `first`."""
     last = first + timedelta(days=days - 1)
     counts = (
@@ -59,10 +57,9 @@ def _daily_counts(history: DataFrame, first: date, days: int, training_days: int
             F.map_from_entries(F.collect_list(F.struct("day", "stores"))).alias("by_day"),
         )
     )
-    start = F.greatest("known_since", F.lit(first - timedelta(days=training_days)))
     actual = F.zeroifnull(F.try_element_at("by_day", "day"))
     return (
         counts.where(F.col("known_since") < first)
-        .withColumn("day", F.explode(F.sequence(start, F.lit(last))))
+        .withColumn("day", F.explode(F.sequence("known_since", F.lit(last))))
         .select("warehouse_code", "day", actual.alias("actual"))
     )

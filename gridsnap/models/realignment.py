@@ -31,10 +31,12 @@ _MAX_PENALTY = 4.0
 
 
 def realign_pages(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
-    """The well-formed rows of drifted pages, with their `cells` back in the report's own order.
+    """Every row with cells of the drifted pages, recovered or with the `reason` why it is not.
 
-    `source_columns` says where on the page each cell was found. A page without a header counts as
-    drifted only if its content is out of place.
+    A recovered row has its `cells` back in the report's own order. A rejected one has them as they
+    stood, because of its `width`, a `missing_column` of its page, or a cell's `type`.
+    `source_columns` says where on the page each column was found. A page without a header counts
+    as drifted only if its content is out of place.
     """
     report = F.col("report")
     facts = "capture_id portal_id report outcome header rows defects".split()
@@ -47,13 +49,21 @@ def realign_pages(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -
     looks = _column_looks(loads.where(ordinary), layout_width)
     matched = suspects.join(_match_columns(suspects, looks, layout_width), "capture_id")
     in_place = F.col("source_columns") == F.sequence(F.lit(0), F.col("width") - 1)
-    cells = F.transform("source_columns", lambda source: F.get("cells", source))
-    defect = choose(report, {spec.report: row_defect(F.col("cells"), spec) for spec in specs})
+    drifted = matched.where((F.size("header") > 0) | ~in_place)
+    rows = drifted.select("*", F.posexplode("rows").alias("row_no", "cells"))
+    moved = F.transform("source_columns", lambda source: F.get("cells", source))
+    defect = choose(report, {spec.report: row_defect(F.col("moved"), spec) for spec in specs})
+    reason = (
+        F.when(F.size("cells") != F.col("width"), "width")
+        .when(F.exists("source_columns", F.isnull), "missing_column")
+        .otherwise(defect)
+    )
+    cells = F.when(F.isnull("reason"), F.col("moved")).otherwise(F.col("cells")).alias("cells")
     return (
-        _full_rows(matched.where((F.size("header") > 0) | ~in_place))
-        .withColumn("cells", cells)
-        .select("capture_id", "row_no", "portal_id", "report", "cells", "source_columns")
-        .where(defect.isNull())
+        rows.where(F.size("cells") > 0)
+        .withColumn("moved", moved)
+        .withColumn("reason", reason)
+        .select("capture_id", "row_no", "portal_id", "report", cells, "source_columns", "reason")
     )
 
 

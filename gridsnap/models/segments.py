@@ -14,8 +14,6 @@ from gridsnap.functions.choices import has_store
 from gridsnap.session import checkpoint, run_together
 
 _STARTS = 3
-_MIN_PARTITIONS = 4
-_STORES_PER_PARTITION = 500_000
 _DECIMALS = 9
 
 
@@ -33,13 +31,14 @@ def stop_profiles(history: DataFrame, min_stops: int = 10) -> DataFrame:
     )
 
 
-def segment_stores(profiles: DataFrame, segments: int = 4) -> DataFrame:
+def segment_stores(profiles: DataFrame, segments: int = 4, partitions: int = 4) -> DataFrame:
     """Put each store into the k-means `segment` whose `centre` is nearest to its profile.
 
-    Segments are numbered by the hour at which their centre peaks.
+    Segments are numbered by the hour at which their centre peaks. Fitting runs in `partitions`
+    tasks, which suits up to about half a million stores each; the number is part of the seed.
     """
     profiles = checkpoint(profiles)
-    centres = F.lit(_fit_centres(profiles, segments)).cast("array<array<double>>")
+    centres = F.lit(_fit_centres(profiles, segments, partitions)).cast("array<array<double>>")
     distances = F.transform(centres, partial(_squared_distance, F.col("profile")))
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return (
@@ -49,7 +48,7 @@ def segment_stores(profiles: DataFrame, segments: int = 4) -> DataFrame:
     )
 
 
-def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+def _fit_centres(profiles: DataFrame, segments: int, partitions: int) -> list[list[float]]:
     """The best of a few k-means runs.
 
     Seeding depends on the order of the rows. They are therefore laid out by nothing but their own
@@ -58,7 +57,6 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
     stores, least, greatest = profiles.agg(F.count("*"), F.min("profile"), F.max("profile")).first()
     if least == greatest:
         return [least] if stores else []
-    partitions = max(_MIN_PARTITIONS, stores // _STORES_PER_PARTITION)
     points = profiles.repartition(partitions, "store_code").sortWithinPartitions("store_code")
     points = checkpoint(points.select(array_to_vector(F.col("profile")).alias("features")))
     learners = [KMeans(k=segments, seed=seed, maxIter=300, tol=1e-5) for seed in range(_STARTS)]

@@ -30,9 +30,12 @@ def predict_still_behind(
     return backtest(history, split, work_folder(spark, "model"))
 
 
-def cluster_failure_hours(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
+def cluster_failure_hours(
+    spark: SparkSession, data_dir: str, *, segments: int = 4, partitions: int = 4
+) -> DataFrame:
     """Stores divided into segments by the hours at which their data stops."""
-    return segment_stores(stop_profiles(read_table(spark, data_dir, "sync_history")), segments)
+    profiles = stop_profiles(read_table(spark, data_dir, "sync_history"))
+    return segment_stores(profiles, segments, partitions)
 
 
 def forecast_warehouse_failures(
@@ -43,5 +46,5 @@ def forecast_warehouse_failures(
 
 
 def realign_drifted_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of pages with renamed, swapped or added columns, put back in the usual order."""
+    """All rows of pages with changed columns: in the usual order, or with the reason why not."""
     return realign_pages(parse_pages(captures_in(spark, data_dir)))

@@ -21,6 +21,7 @@ from gridsnap.queries import lag, models
 from gridsnap.queries.sql import expand
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.inputs import read_table
+from gridsnap.specs import SYNC
 from tests.builders import (
     at,
     bag,
@@ -28,6 +29,7 @@ from tests.builders import (
     captures_frame,
     history_frame,
     history_row,
+    lag_cells,
     page,
     values,
 )
@@ -161,6 +163,14 @@ def test_forecast_for_a_warehouse_last_seen_long_ago(spark):
     assert values(forecast, "actual", "forecast") == [(0, 0)] * 7
 
 
+def test_forecast_learns_from_all_earlier_days(spark):
+    first = date(2024, 6, 1)
+    days = [first - timedelta(ago) for ago in range(29, 141)]
+    rows = [history_row(f"T{store}", f"{day} 07:00") for day in days for store in range(5)]
+    forecast = forecast_failures(history_frame(spark, *rows), first)
+    assert values(forecast, "forecast") == pytest.approx([5] * 7)
+
+
 def test_segments_are_a_stable_k_means_solution(spark, sample_dir, history):
     sql = """SELECT store_code, list(hour(trx_ts))
              FROM (SELECT DISTINCT store_code, trx_ts FROM sync_history)
@@ -210,7 +220,7 @@ def test_scrambled_pages_are_put_back_in_order(spark, sample_dir):
         captures.append(capture(row.capture_id, row.captured_at, report=row.report, html=html))
 
     recovered = realign_pages(parse_pages(captures_frame(spark, *captures))).collect()
-    assert {row[:2] for row in recovered} <= set(expected)
+    assert {row[:2] for row in recovered} == set(expected)
     right = sum(row.cells == expected[row[:2]] for row in recovered)
     assert len(expected) > 500 and right >= 0.95 * len(expected)
 
@@ -222,5 +232,28 @@ def test_drifted_pages_of_the_sample_follow_their_labels(spark, sample_dir):
         FROM grid_header_drift"""
     expected = dict(exact(sample_dir, sql))
     recovered = models.realign_drifted_grids(spark, sample_dir).collect()
-    assert len({row.capture_id for row in recovered}) > 0.7 * len(expected)
     assert all(row.source_columns == expected[row.capture_id] for row in recovered)
+
+    sql = """-- uses: grid_header_drift, page_rows
+        SELECT capture_id, row_no FROM page_rows SEMI JOIN grid_header_drift USING (capture_id)
+        WHERE cells <> []"""
+    assert sorted(row[:2] for row in recovered) == sorted(exact(sample_dir, sql))
+    assert not any(None in row.cells for row in recovered)
+    assert sum(row.reason is None for row in recovered) > 0.95 * len(recovered)
+
+
+def test_rows_that_cannot_be_realigned_come_with_their_reason(spark):
+    names, cells = SYNC.names, lag_cells()
+    ordinary = [capture(number, "07:00", [cells]) for number in range(3)]
+    reversed_rows = [cells[::-1], ["End of list"], lag_cells(lag="n/a")[::-1]]
+    drifted = [
+        capture(7, "08:00", html=page("sync", reversed_rows, names[::-1])),
+        capture(8, "08:00", html=page("sync", [cells[1:]], names[1:])),
+    ]
+    result = realign_pages(parse_pages(captures_frame(spark, *ordinary, *drifted)))
+    assert values(result, "capture_id", "row_no", "reason", "cells") == [
+        (7, 1, None, cells),
+        (7, 2, "width", ["End of list"]),
+        (7, 3, "type", reversed_rows[2]),
+        (8, 1, "missing_column", cells[1:]),
+    ]
