@@ -2,155 +2,107 @@
 
 Two stores of a portal are linked if they have at least two stop instants in common. Pairing up the
 stores of each instant would be quadratic as soon as an outage or a clock reset hits a whole portal,
-so stores are never paired directly:
+so that is done only for instants with a small crowd. For the others:
 
-1. Instants are ranked into tiers by the order of magnitude of their crowd.
-2. At each tier, stores that have the same instants in this and all higher tiers form a cohort.
-   A portal-wide instant has a huge crowd but next to no cohorts.
-3. Cohorts are compared. Two of them become linked at the highest tier at which their common
-   instants, counted from the top, reach two. That links all their members at once, and every pair
-   of stores is accounted for at exactly one tier.
+1. Instants are ranked by their crowd, and two stores are counted at their second common one. There
+   they have exactly one instant of higher rank in common.
+2. The stores of an instant that have the same instants of higher rank form a cohort. A portal-wide
+   instant has a huge crowd but next to no cohorts.
+3. Tasks compare blocks of an instant's cohorts. They return a link count and an edge of a spanning
+   forest per cohort, so no pair is ever shuffled or stored.
 
 The result is exact; no crowd is capped or sampled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import has_store
+from gridsnap.functions.cohort_blocks import compare_cohorts
 from gridsnap.operators.components import connected_components
 from gridsnap.operators.joins import lookup
 from gridsnap.session import checkpoint
 
-MIN_COMMON_STOPS = 2
-TIER_BASE = 16
-# The cohorts of a crowded instant are compared in strips, so that many tasks share the work.
-_STORES_PER_STRIP = 256
-_MAX_STRIPS = 1024
 
-_INSTANT = ["portal_id", "trx_ts"]
-
-
-def stall_clusters(history: DataFrame, tier_base: int = TIER_BASE) -> DataFrame:
+def stall_clusters(history: DataFrame, crowded_from: int = 16, block_size: int = 1024) -> DataFrame:
     """Each linked store with its cluster's least code and size, and its number of direct links.
 
-    `tier_base` is the ratio between the crowds of adjacent tiers; it does not affect the result.
+    An instant is crowded from `crowded_from` stores on, and a block has about `block_size`
+    cohorts. Neither affects the result.
     """
-    stops = checkpoint(_shared_stops(history, tier_base))
-    members = checkpoint(_cohort_members(stops))
-    links = checkpoint(_new_links(checkpoint(_meetings(stops, members))))
-
-    reach = links.groupBy("cohort").agg(F.sum("other_size").alias("reach"))
-    # A store has enough stops in common with itself, so its reach includes it exactly once.
-    linked = checkpoint(
-        lookup(members, reach, ["cohort"])
-        .groupBy("store")
-        .agg((F.sum("reach") - 1).alias("links"), F.collect_list("cohort").alias("cohorts"))
-        .where(F.col("links") > 0)
-        .withColumn("node", F.array_min("cohorts"))
-    )
-
-    # Cohorts are connected by their links, and by stores that are in one at each of several tiers.
-    edges = linked.select("node", F.explode("cohorts").alias("other"))
-    components = connected_components(edges.union(links.select("cohort", "other")))
-    placed = lookup(linked, components, ["node"], "left").select(
-        "store.*", "links", F.coalesce("component", "node").alias("component")
-    )
-    clusters = placed.groupBy("component").agg(
-        F.min("store_code").alias("cluster_code"), F.count("*").alias("cluster_size")
-    )
-    return lookup(placed, clusters, ["component"]).select(
-        "portal_id", "store_code", "cluster_code", "cluster_size", "links"
+    stops = checkpoint(_shared_stops(history))
+    crowded = F.col("crowd") >= crowded_from
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("crowd"), "instant")))["instant"]
+    outages = checkpoint(stops.where(crowded).groupBy("store").agg(ranked.alias("outages")))
+    found = _pair_links(stops.where(~crowded), outages).union(_cohort_links(outages, block_size))
+    found = checkpoint(found)
+
+    edges = found.select(F.col("store").alias("node"), F.explode("others").alias("other"))
+    linked = found.groupBy("store").agg(F.sum("links").alias("links"))
+    components = checkpoint(connected_components(edges))
+    sizes = components.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    placed = lookup(lookup(linked, components, {"node": F.col("store")}), sizes, ["component"])
+    store, least = F.split("store", "/", 2), F.split("component", "/", 2)
+    return placed.select(
+        store[0].cast("long").alias("portal_id"),
+        store[1].alias("store_code"),
+        least[1].alias("cluster_code"),
+        "cluster_size",
+        "links",
     )
 
 
-def _shared_stops(history: DataFrame, tier_base: int) -> DataFrame:
-    """Each store's distinct stops at instants when some other store stopped too."""
+def _shared_stops(history: DataFrame) -> DataFrame:
+    """Each `store`'s distinct stops at an `instant` with a `crowd`; both names have the portal."""
     stops = history.where(has_store() & F.col("trx_ts").isNotNull())
-    stops = stops.select(*_INSTANT, "store_code").distinct()
-    crowds = stops.groupBy(_INSTANT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    strips = F.least(F.ceil(F.col("crowd") / _STORES_PER_STRIP), F.lit(_MAX_STRIPS))
-    return lookup(stops, crowds, _INSTANT).select(
-        F.struct("portal_id", "store_code").alias("store"),
-        *_INSTANT,
-        F.floor(F.log(float(tier_base), "crowd")).alias("tier"),
-        strips.alias("strips"),
+    stops = stops.select("portal_id", "trx_ts", "store_code").distinct()
+    crowds = stops.groupBy("portal_id", "trx_ts").agg(F.count("*").alias("crowd"))
+    return lookup(stops, crowds.where(F.col("crowd") > 1), ["portal_id", "trx_ts"]).select(
+        F.concat_ws("/", "portal_id", "store_code").alias("store"),
+        F.concat_ws("/", "portal_id", "trx_ts").alias("instant"),
+        "crowd",
     )
 
 
-def _stop_digests(stops: DataFrame) -> DataFrame:
-    """For each store and tier where it stops, a 128-bit `digest` of its instants from there up.
-
-    The digest is built without gathering the instants. Stores with too few stops are left out.
-    """
-    halves = ("low", "high")
-    per_tier = stops.groupBy("store", "tier").agg(
-        F.count("*").alias("stops"),
-        *[F.bit_xor(F.xxhash64(F.lit(half), *_INSTANT)).alias(half) for half in halves],
-    )
-    digest = F.struct([F.bit_xor(half).over(_tiers_from_top()) for half in halves])
-    all_stops = F.sum("stops").over(Window.partitionBy("store"))
-    return (
-        per_tier.withColumns({"digest": digest, "all_stops": all_stops})
-        .where(F.col("all_stops") >= MIN_COMMON_STOPS)
-        .select("store", "tier", "digest")
+def _pair_links(stops: DataFrame, outages: DataFrame) -> DataFrame:
+    """The links that need an instant with a small crowd, which bounds a stop's partners."""
+    ones = stops.select("instant", "store")
+    pairs = ones.join(ones.toDF("instant", "other"), "instant").where("store < other")
+    pairs = lookup(pairs.groupBy("store", "other").count(), outages, ["store"], "left")
+    pairs = lookup(pairs, outages.toDF("other", "other_outages"), ["other"], "left")
+    before = F.zeroifnull(F.array_size(F.array_intersect("outages", "other_outages")))
+    links = pairs.where((before < 2) & (before + F.col("count") >= 2))
+    both = F.array("store", "other")
+    return links.select(
+        F.explode(both).alias("store"), F.lit(1).alias("links"), F.array("store").alias("others")
     )
 
 
-def _cohort_members(stops: DataFrame) -> DataFrame:
-    """Each store's `cohort` per tier, with its `size`, `leader` and `lineage` of higher cohorts."""
-    digests = _stop_digests(stops)
-    cohorts = digests.groupBy("digest").agg(
-        F.min("store").alias("leader"), F.count("*").alias("size")
+def _cohort_links(outages: DataFrame, block_size: int) -> DataFrame:
+    """Per store and crowded instant, the `links` it gains and `others` in the same cluster."""
+    visits = outages.select("*", F.posexplode("outages").alias("rank", "instant")).where("rank > 0")
+    visits = visits.select("store", "instant", F.slice("outages", 1, F.col("rank")).alias("higher"))
+    members = visits.withColumn("cohort", F.sha2(F.concat_ws(",", "higher", "instant"), 256))
+    cohorts = members.groupBy("cohort", "instant", "higher").agg(
+        F.count("*").alias("size"), F.min("store").alias("leader")
     )
-    # The numbers are arbitrary; the checkpoint fixes them before anything refers to them.
-    cohorts = checkpoint(cohorts.withColumn("cohort", F.monotonically_increasing_id()))
-    higher = _tiers_from_top().rowsBetween(Window.unboundedPreceding, -1)
-    lineage = F.collect_list(F.struct("tier", "cohort")).over(higher)
-    return lookup(digests, cohorts, ["digest"]).withColumn("lineage", lineage).drop("digest")
-
-
-def _meetings(stops: DataFrame, members: DataFrame) -> DataFrame:
-    """How many instants of their tier a `cohort` and an `other` one have in `common`."""
-    present = stops.join(members.where(F.col("store") == F.col("leader")), ["store", "tier"])
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    ones = present.select(*_INSTANT, every_strip.alias("strip"), "cohort", "lineage")
-    others = present.select(
-        *_INSTANT,
-        F.pmod(F.xxhash64("cohort"), "strips").alias("strip"),
-        F.col("cohort").alias("other"),
-        F.col("size").alias("other_size"),
-        F.col("lineage").alias("other_lineage"),
+    blocks = cohorts.groupBy("instant").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    dealt = lookup(cohorts, blocks, ["instant"]).select(
+        "*",
+        F.pmod(F.xxhash64("cohort"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"),
     )
+    meeting = F.struct("instant", F.least("block", "facing"), F.greatest("block", "facing"))
     # The input is small for the work it causes, so Spark must not be left to merge its partitions.
-    tasks = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        ones.repartition(tasks, *_INSTANT, "strip")
-        .join(others.hint("merge"), [*_INSTANT, "strip"])
-        .groupBy("cohort", "other", "other_size", "lineage", "other_lineage")
-        .agg(F.count("*").alias("common"))
+    tasks = int(outages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gains = (
+        dealt.withColumn("meeting", meeting)
+        .repartition(tasks, "meeting")
+        .groupBy("meeting")
+        .applyInArrow(compare_cohorts, "cohort string, links long, root string")
+        .groupBy("cohort")
+        .agg(F.sum("links").alias("links"), F.collect_set("root").alias("others"))
     )
-
-
-def _new_links(meetings: DataFrame) -> DataFrame:
-    """The cohorts that are linked by their tier and were not linked by higher tiers already."""
-    link, inherited = ["cohort", "other", "other_size"], F.col("inherited")
-    has_ancestors = (F.size("lineage") > 0) & (F.size("other_lineage") > 0)
-    other_ancestor = F.try_element_at(F.map_from_entries("other_lineage"), "ancestor.tier")
-    ancestors = {"one": F.col("ancestor.cohort"), "another": other_ancestor}
-    traced = meetings.where(has_ancestors).withColumn("ancestor", F.explode("lineage"))
-    higher = meetings.select("cohort", "other", "common").toDF(*ancestors, "inherited")
-    descended = (
-        lookup(traced, higher, ancestors, "left")
-        .groupBy(*link, "common")
-        .agg(F.zeroifnull(F.sum(inherited)).alias("inherited"))
-    )
-    topmost = meetings.where(~has_ancestors).select(*link, "common", F.lit(0))
-    is_new = (inherited < MIN_COMMON_STOPS) & (inherited + F.col("common") >= MIN_COMMON_STOPS)
-    return descended.union(topmost).where(is_new).select(link)
-
-
-def _tiers_from_top() -> WindowSpec:
-    return Window.partitionBy("store").orderBy(F.desc("tier"))
+    return lookup(members, gains, ["cohort"]).select("store", "links", "others")
