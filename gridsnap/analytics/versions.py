@@ -16,8 +16,9 @@ from gridsnap.functions.times import day_of, each_day
 from gridsnap.functions.versions import version_key
 from gridsnap.operators.joins import lookup
 from gridsnap.operators.markers import latest_markers
+from gridsnap.operators.pages import is_dialog
 from gridsnap.operators.records import is_accepted
-from gridsnap.operators.series import count_of_rows, running, with_next
+from gridsnap.operators.series import count_of_rows, max_of, min_of, running, with_next
 from gridsnap.session import checkpoint
 from gridsnap.specs import STATUS_OUTDATED, VERSION_REPORTS, ReportSpec
 
@@ -115,6 +116,44 @@ def intraday_fixes(pages: DataFrame) -> DataFrame:
     )
 
 
+def check_dialogs(pages: DataFrame) -> DataFrame:
+    """Each dialog with the accepted pages of its day just before and after it, and their verdict.
+
+    A store that both list with the same outdated program and version was hardly safe in between,
+    so the dialog is `contradicted`. Without one it is `plausible`, without both pages `unknown`.
+    """
+    flags = choose(F.col("report"), {spec.report: _flags(spec) for spec in VERSION_REPORTS})
+    facts = ["capture_id", "portal_id", "report", "captured_at", "alert_text"]
+    marks = [day_of("captured_at").alias("day"), is_accepted().alias("witness")]
+    kept = pages.where(is_accepted() | is_dialog()).select(*facts, *marks, flags.alias("flags"))
+    kept = checkpoint(kept)
+
+    witness, pair = F.when(F.col("witness"), capture_order()), ["before", "after"]
+    events = running(
+        kept.drop("flags"),
+        _AUDIT_DAY,
+        ["captured_at", "capture_id"],
+        F.hour("captured_at"),
+        before={"before": max_of(witness)},
+        after={"after": min_of(witness)},
+    )
+    ids = {side: F.col(side)["capture_id"] for side in pair}
+    dialogs = checkpoint(events.where(~F.col("witness")).withColumns(ids))
+
+    flagged = kept.select("capture_id", F.explode("flags")).distinct()
+    earlier = flagged.toDF("before", "flag").join(dialogs.select(pair).distinct(), "before")
+    both = earlier.join(flagged.toDF("after", "flag"), ["after", "flag"])
+    stores = both.groupBy(pair).agg(F.count_distinct("flag.store_code").alias("stores"))
+    still = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.zeroifnull("stores"))
+    verdict = F.when(still > 0, "contradicted").when(still == 0, "plausible").otherwise("unknown")
+    return lookup(dialogs, stores, pair, "left").select(
+        *facts,
+        *(F.col(side).alias(f"{side}_capture_id") for side in pair),
+        still.alias("still_outdated"),
+        verdict.alias("verdict"),
+    )
+
+
 def daily_verdicts(
     versions: DataFrame, markers: DataFrame, timetables: DataFrame, first: date, last: date
 ) -> DataFrame:
@@ -150,14 +189,14 @@ def _dated(versions: DataFrame) -> DataFrame:
 
 
 def _flags(spec: ReportSpec) -> Column:
-    """The stores and programs that a page marks as outdated."""
+    """The stores, programs and versions that a page marks as outdated."""
 
     def cell(cells: Column, name: str) -> Column:
         return F.get(cells, spec.names.index(name))
 
     def flag(cells: Column) -> Column:
-        store, program = cell(cells, "store_code"), cell(cells, "program")
-        outdated = (store != "") & (F.upper(cell(cells, "status")) == STATUS_OUTDATED)
-        return F.when(outdated, F.struct(store.alias("store_code"), program.alias("program")))
+        outdated = F.upper(cell(cells, "status")) == STATUS_OUTDATED
+        named = [cell(cells, name).alias(name) for name in ("store_code", "program", "version")]
+        return F.when(outdated & (cell(cells, "store_code") != ""), F.struct(named))
 
     return F.array_compact(F.transform("rows", flag))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsnap.analytics import sketches, snapshots, stalls, stores, warehouses
+from gridsnap.analytics import polling, sketches, snapshots, stalls, stores, warehouses
+from gridsnap.operators.pages import parse_reports
+from gridsnap.sources.captures import captures_in
 from gridsnap.sources.catalog import WorkingCopy, by_day
 from gridsnap.sources.inputs import read_table, read_versions
+from gridsnap.specs import LAG_REPORTS
 
 
 def lag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,12 @@ def time_weighted_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouses.time_weighted_availability(read_table(spark, data_dir, "feed_status"))
 
 
+def polling_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage in the portals' readings, and when a captured page first listed it, if ever."""
+    pages = parse_reports(captures_in(spark, data_dir), LAG_REPORTS)
+    return polling.polled_outages(read_table(spark, data_dir, "feed_status"), pages)
+
+
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each store fell behind on a feed and when it recovered."""
     return snapshots.failure_episodes(_history(spark, data_dir))
@@ -45,7 +54,8 @@ def lag_board_as_of(
     spark: SparkSession, data_dir: str, *, as_of: datetime = datetime(2024, 2, 20, 14, 30)
 ) -> DataFrame:
     """The stores that were behind at a past moment, with the three feeds side by side."""
-    return snapshots.lag_board(_history(spark, data_dir), as_of)
+    history = read_table(spark, data_dir, "sync_history", days=(date.min, as_of.date()))
+    return snapshots.lag_board(history, as_of)
 
 
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def intraday_version_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.intraday_fixes(parse_reports(captures_in(spark, data_dir), VERSION_REPORTS))
 
 
+def contradicted_all_clears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each all-clear dialog, and whether the pages before and after it disprove it."""
+    return versions.check_dialogs(parse_reports(captures_in(spark, data_dir), VERSION_REPORTS))
+
+
 def daily_audit_verdict(
     spark: SparkSession,
     data_dir: str,
@@ -44,8 +49,8 @@ def daily_audit_verdict(
 ) -> DataFrame:
     """One verdict per portal, version report and day, which tells safe from merely unchecked."""
     return versions.daily_verdicts(
-        read_versions(spark, data_dir),
-        read_table(spark, data_dir, "all_clear"),
+        read_versions(spark, data_dir, days=(first, last)),
+        read_table(spark, data_dir, "all_clear", days=(first, last)),
         read_timetables(spark, data_dir),
         first,
         last,

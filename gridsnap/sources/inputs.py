@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsnap.operators.exceptions import combine_versions
 from gridsnap.operators.timetable import portal_timetables
@@ -14,10 +17,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema."""
+def read_table(
+    spark: SparkSession, folder: str, name: str, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Read one of the known tables with its declared schema.
+
+    `days` names the first and the last day that the caller needs. If the table has a folder per
+    day, the others are not read; if not, their rows still come.
+    """
     schema = INPUTS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(schema.names)
+    rows = spark.read.schema(schema).parquet(table_path(folder, name))
+    if days and "day" in rows.columns:
+        rows = rows.where(F.col("day").between(*(day.isoformat() for day in days)))
+    return rows.select(schema.names)
 
 
 def read_timetables(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +39,9 @@ def read_timetables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_versions(spark: SparkSession, folder: str) -> DataFrame:
+def read_versions(
+    spark: SparkSession, folder: str, days: tuple[date, date] | None = None
+) -> DataFrame:
     """A folder's till and kiosk rows in one layout."""
-    return combine_versions(
-        read_table(spark, folder, "pos_versions"), read_table(spark, folder, "kiosk_versions")
-    )
+    names = ("pos_versions", "kiosk_versions")
+    return combine_versions(*(read_table(spark, folder, name, days) for name in names))
