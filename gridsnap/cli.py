@@ -6,6 +6,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsnap.files import path_exists
 from gridsnap.operators.exceptions import Choice
 from gridsnap.operators.history import RETENTION_DAYS
-from gridsnap.plans import backfill, custom, loads, transfer, triage, upkeep
+from gridsnap.plans import backfill, custom, loads, mirror, transfer, triage, upkeep
+from gridsnap.plans.batch import TablesNotWritten
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
 from gridsnap.session import build_session
 from gridsnap.sources import database
-from gridsnap.sources.captures import CAPTURE_FORMATS, read_captures, spread
-from gridsnap.sources.catalog import LAYOUTS, TableRoot
+from gridsnap.sources.captures import CAPTURE_FORMATS
+from gridsnap.sources.catalog import LAYOUTS, LIVE, Granularity, TableRoot
 from gridsnap.sources.log_files import write_log_files
+from gridsnap.sources.partitions import between_days
 from gridsnap.specs import INVENTORY, SYNC, ReportSpec, SpecError
 from gridsnap.streaming import bursts, readings, runs
 from gridsnap.streaming.loads import as_stream
@@ -39,6 +42,8 @@ LOADS = {
     "sync-by-timetable": partial(loads.load_by_timetable, reports=[SYNC]),
     "inventory-by-timetable": partial(loads.load_by_timetable, reports=[INVENTORY]),
     "history": loads.load_history,
+    "carry-forward": partial(loads.load_lag, carry_forward=True),
+    "database": lambda root, landed: mirror.refresh_database(root, landed, _connection(root.spark)),
     "version-days": loads.load_version_days,
     "refresh-staging": loads.refresh_staging,
     "replace-staging": loads.replace_staging,
@@ -81,6 +86,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(arguments)
     except FileNotFoundError as error:
         raise SystemExit(f"Not found: {error}") from error
+    except TablesNotWritten as error:
+        raise SystemExit(f"Not written, so run the load again: {error}") from error
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise SystemExit(error.getMessage()) from error
@@ -100,7 +107,10 @@ def _parser() -> ArgumentParser:
             sub.add_argument(argument, choices=choices)
         return sub
 
-    command("init", _init, root=None).add_argument("--adopt", metavar="DATA_DIR")
+    sub = command("init", _init, root=None)
+    sub.add_argument("--adopt", metavar="DATA_DIR")
+    sub.add_argument("--buckets", type=int, help=f"portal buckets, for good ({LIVE.buckets})")
+
     for sub in (
         command("load", _load, job=LOADS, captures=None, root=None),
         command("load-spec", _load_spec, spec=None, captures=None, root=None),
@@ -124,6 +134,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--as-of", type=_local_time, required=True)
     sub.add_argument("--days", type=int, default=RETENTION_DAYS)
 
+    sub = command("merge-files", _merge_files, root=None)
+    sub.add_argument("--since", type=date.fromisoformat, help="leave earlier days alone")
+
     command("compact", _compact, root=None)
     command("import", _import, kind=IMPORTS, folder=None, root=None)
     command("export", _export, root=None).add_argument("tables", choices=LAYOUTS, nargs="+")
@@ -138,12 +151,18 @@ def _parser() -> ArgumentParser:
 
 def _init(arguments: Namespace) -> None:
     """Set up a table root, optionally from copies of existing tables."""
-    transfer.initialise(TableRoot(_session(arguments), arguments.root), arguments.adopt)
+    tables = TableRoot(_session(arguments), arguments.root)
+    try:
+        chosen = None if arguments.buckets is None else Granularity(arguments.buckets, hourly=True)
+        transfer.initialise(tables, arguments.adopt, chosen)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _load(arguments: Namespace) -> None:
     """Apply a folder of captures to a table root."""
-    LOADS[arguments.job](_tables(arguments), _captures(arguments))
+    with _captures(arguments) as captures:
+        LOADS[arguments.job](_tables(arguments), captures)
 
 
 def _load_spec(arguments: Namespace) -> None:
@@ -152,7 +171,8 @@ def _load_spec(arguments: Namespace) -> None:
         spec = ReportSpec.from_dict(json.loads(Path(arguments.spec).read_text(encoding="utf-8")))
     except (OSError, json.JSONDecodeError, SpecError) as error:
         raise SystemExit(f"{arguments.spec}: {error}") from error
-    custom.load_report(_tables(arguments), _captures(arguments), spec)
+    with _captures(arguments) as captures:
+        custom.load_report(_tables(arguments), captures, spec)
 
 
 def _stream(arguments: Namespace) -> None:
@@ -186,6 +206,13 @@ def _expire(arguments: Namespace) -> None:
     upkeep.expire_history(_tables(arguments), arguments.as_of, arguments.days)
 
 
+def _merge_files(arguments: Namespace) -> None:
+    """Merge the small files that batches have appended, in place."""
+    tables = _tables(arguments)
+    monitored = [table(tables) for job in MONITORS.values() for table in job.keeps]
+    upkeep.merge_small_files(tables, arguments.since and between_days(arguments.since), monitored)
+
+
 def _compact(arguments: Namespace) -> None:
     """Write an edition of the history with one row per store and snapshot."""
     tables = _tables(arguments)
@@ -200,9 +227,7 @@ def _import(arguments: Namespace) -> None:
 def _export(arguments: Namespace) -> None:
     """Append tables to the database named in the session's settings."""
     tables = _tables(arguments)
-    connection = database.configured_connection(tables.spark)
-    if connection is None:
-        raise SystemExit(f"Set {database.SETTING_PREFIX}url to the database to export to.")
+    connection = _connection(tables.spark)
     transfer.export_tables({name: tables[name].read() for name in arguments.tables}, connection)
 
 
@@ -271,11 +296,15 @@ def _tables(arguments: Namespace) -> TableRoot:
     return tables
 
 
-def _captures(arguments: Namespace) -> DataFrame:
-    spark = _session(arguments)
-    if not path_exists(spark, arguments.captures):
+def _captures(arguments: Namespace) -> AbstractContextManager[DataFrame]:
+    tables = _tables(arguments)
+    if not path_exists(tables.spark, arguments.captures):
         raise FileNotFoundError(arguments.captures)
-    if arguments.format == "json":
-        lines = spark.read.text(arguments.captures)
-        return spread(transfer.accept_json_lines(_tables(arguments), lines))
-    return read_captures(spark, arguments.captures, arguments.format)
+    return transfer.accepted_captures(tables, arguments.captures, arguments.format)
+
+
+def _connection(spark: SparkSession) -> database.Connection:
+    connection = database.configured_connection(spark)
+    if connection is None:
+        raise SystemExit(f"Set {database.SETTING_PREFIX}url to the database to write to.")
+    return connection

@@ -21,6 +21,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    files, location = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(location)]
+
+
 def create_flag(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     files, location = hadoop_path(spark, path)

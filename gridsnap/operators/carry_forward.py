@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import capture_order
@@ -19,18 +19,49 @@ _SERIES = ["portal_id", "feed_key"]
 _VALUES = [name for name in SYNC.names if name in SYNC_HISTORY.names]
 
 
-def carry_forward(pages: DataFrame, staging: DataFrame) -> DataFrame:
+def is_blank() -> Column:
+    """Whether a page's grid has no row at all."""
+    return F.col("outcome") == "no_rows"
+
+
+def carried_rows(pages: DataFrame, staging: DataFrame, earlier_loads: DataFrame) -> DataFrame:
+    """What the blank pages add to the history, with the lineage of the blank page.
+
+    `staging` carries its lineage, and `earlier_loads` are those that made it what it is. Only rows
+    that are still at hand can be carried: a blank page that arrives after its feed has moved on to
+    a later load, in an earlier run, carries nothing.
+    """
+    staging = lookup(staging, pages.select("capture_id"), ["capture_id"], "left_anti")
+    facts = ["portal_id", F.upper("feed").alias("feed_key"), "capture_id", "captured_at"]
+    clearings = earlier_loads.select(*facts, capture_order().alias("clearing"))
+    earlier = (
+        clearings.unionByName(staging.select(facts), allowMissingColumns=True)
+        .dropna(subset=["feed_key", "capture_id"])
+        .groupBy(*_SERIES, "capture_id", "captured_at")
+        .agg(F.max("clearing").alias("clearing"), F.lit("data").alias("outcome"))
+    )
+    sourced = staging.withColumnRenamed("capture_id", "source_capture_id")
+    blanks = pages.where(is_blank()).selectExpr("capture_id", "captured_at", "report AS origin")
+    row_no = F.row_number().over(Window.partitionBy("capture_id").orderBy(_VALUES))
+    carried = lookup(carry_forward(pages, sourced, earlier), blanks, ["capture_id"])
+    return carried.withColumns({"row_no": row_no, "carried": F.lit(True)})
+
+
+def carry_forward(
+    pages: DataFrame, staging: DataFrame, earlier_events: DataFrame | None = None
+) -> DataFrame:
     """For each `no_rows` page, the rows of its feed that were staged at that moment.
 
     `staging` is the table as it stood before the first page. Staging is not replayed. Each feed's
     time line is cut at the loads that cleared it, and a blank page sees whatever was staged
     between the last such cut and itself: that load's rows, plus strays from other feeds' pages.
-    `source_capture_id` names the load that staged a row, and is null for a row of `staging`.
+    `source_capture_id` names the load that staged a row, and is null for a row of `staging`,
+    unless that has the column itself and `earlier_events` place its loads on the time line.
     """
-    blank = F.col("outcome") == "no_rows"
+    blank = is_blank()
     needed = "capture_id portal_id report feed cut_off captured_at outcome rows defects".split()
     pages = checkpoint(pages.where(is_load() | blank).select(needed))
-    events = checkpoint(_feed_events(pages))
+    events = checkpoint(_feed_events(pages, earlier_events))
 
     blanks = events.where(blank).select(*_SERIES, "era", "capture_id", "captured_at", "cut_off")
     sources = events.where(~blank).select(*_SERIES, "era", capture_order().alias("source"))
@@ -44,14 +75,14 @@ def carry_forward(pages: DataFrame, staging: DataFrame) -> DataFrame:
     staged = (
         lag_records(pages)
         .select(F.col("capture_id").alias("source_capture_id"), "portal_id", *_VALUES)
-        .unionByName(staging.select("portal_id", *_VALUES), allowMissingColumns=True)
+        .unionByName(staging.drop("capture_id", "cut_off"), allowMissingColumns=True)
         .withColumn("feed_key", F.upper("feed"))
     )
     carried = lookup(staged, links, [*_SERIES, "source_capture_id"])
     return carried.select("capture_id", "source_capture_id", *SYNC_HISTORY.names)
 
 
-def _feed_events(pages: DataFrame) -> DataFrame:
+def _feed_events(pages: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """One row per page and feed that it asks for or lists, with the load that opened its `era`."""
     position = SYNC.names.index("feed")
     listed = F.transform("rows", lambda cells: F.upper(F.get(cells, position)))
@@ -61,6 +92,8 @@ def _feed_events(pages: DataFrame) -> DataFrame:
     events = events.select(
         *_SERIES, "capture_id", "captured_at", "cut_off", "outcome", clearing.alias("clearing")
     )
+    if earlier is not None:
+        events = events.unionByName(earlier, allowMissingColumns=True)
     events = running(
         events,
         _SERIES,

@@ -11,7 +11,16 @@ from gridsnap.functions.choices import is_report
 from gridsnap.functions.messages import alert_text, log_line, log_message
 from gridsnap.functions.times import hour_start
 from gridsnap.operators.joins import lookup
-from gridsnap.specs import ALL_REPORTS, ReportSpec
+from gridsnap.specs import ALL_REPORTS, SYNC, ReportSpec
+
+WRITE_FAULT = "write_failed"
+
+_UNANSWERED = ("failed", "alert", "no_grid")
+
+
+def has_errors() -> Column:
+    """Whether anything about a page deserves a log entry."""
+    return F.col("outcome").isin(*_UNANSWERED) | (F.col("malformed_rows") > 0)
 
 
 def find_errors(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
@@ -20,7 +29,7 @@ def find_errors(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) ->
     `kind` says which, `detail` what went wrong, and `row_no` is set for rejected rows only.
     """
     outcome, row_no = F.col("outcome"), F.col("row_no")
-    unanswered = outcome.isin("failed", "alert", "no_grid")
+    unanswered = outcome.isin(*_UNANSWERED)
     row_by_row = is_report([spec for spec in specs if spec.error_policy == "row"])
     bad_rows = F.array_compact(
         F.transform("defects", lambda defect, no: F.when(defect.isNotNull(), no))
@@ -35,7 +44,7 @@ def find_errors(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) ->
         .otherwise(F.concat(page_summary, _describe_row(F.col("first_bad_row_no"))))
     )
     return (
-        pages.where(unanswered | (F.col("malformed_rows") > 0))
+        pages.where(has_errors())
         .withColumn("row_no", F.explode_outer(F.when(row_by_row, bad_rows)))
         .select(
             "capture_id",
@@ -49,6 +58,19 @@ def find_errors(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) ->
     )
 
 
+def write_faults(pages: DataFrame, cause: Column) -> DataFrame:
+    """An error, laid out like those of `find_errors`, for each page that `cause` is set for."""
+    return pages.where(cause.isNotNull()).select(
+        "capture_id",
+        F.lit(None).cast("int").alias("row_no"),
+        "portal_id",
+        "report",
+        F.lit(WRITE_FAULT).alias("kind"),
+        F.col("captured_at").alias("logged_at"),
+        cause.alias("detail"),
+    )
+
+
 def build_error_log(errors: DataFrame) -> DataFrame:
     """Word each error as a `message` and as a timestamped `log_line`."""
     worded = errors.withColumn("message", log_message(F.col("kind"), F.col("detail")))
@@ -61,9 +83,18 @@ def build_alerts(errors: DataFrame, routes: DataFrame) -> DataFrame:
 
     `alert_id` depends on nothing but the error, so a sender can use it to deliver exactly once.
     """
+    return _notices(lookup(errors, routes, ["report", "kind"]))
+
+
+def fault_alerts(faults: DataFrame) -> DataFrame:
+    """A notice for each write fault, without need of a route. The sync report never alerts."""
+    title = F.format_string("Could not store the %s report", "report")
+    return _notices(faults.where(~is_report([SYNC])).withColumn("title", title))
+
+
+def _notices(titled: DataFrame) -> DataFrame:
     return (
-        lookup(errors, routes, ["report", "kind"])
-        .withColumn("alert_id", F.concat_ws(":", "kind", "capture_id", "row_no"))
+        titled.withColumn("alert_id", F.concat_ws(":", "kind", "capture_id", "row_no"))
         .withColumn("text", alert_text(F.col("title"), F.col("kind"), F.col("detail")))
         .drop("detail")
     )

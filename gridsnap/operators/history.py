@@ -42,10 +42,14 @@ def is_staging_snapshot(run_time: datetime) -> Column:
     return (F.col("origin") == "staging") & (F.col("cut_off") == cut_off)
 
 
+def is_sync_failure() -> Column:
+    """Whether a capture is a failed sync fetch that names the run it belongs to."""
+    return is_report([SYNC]) & (F.col("outcome") == "failed") & F.col("cut_off").isNotNull()
+
+
 def sync_failures(pages: DataFrame) -> DataFrame:
     """The failed sync captures that name the run they belong to."""
-    failed = is_report([SYNC]) & (F.col("outcome") == "failed")
-    return pages.where(failed & F.col("cut_off").isNotNull())
+    return pages.where(is_sync_failure())
 
 
 def rollback_failures(history: DataFrame, failures: DataFrame) -> DataFrame:

@@ -19,13 +19,18 @@ def rated_readings(readings: DataFrame) -> DataFrame:
     return readings.where(usable).withColumns({name: F.upper(name) for name in ("feed", "status")})
 
 
-def drop_settled(rated: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop the readings before the last OK one that is `known` for their store and feed.
+def last_ok_readings(rated: DataFrame) -> DataFrame:
+    """The time and id of each store's last OK reading per feed, as `ok`."""
+    cleared = rated.where(has_status(STATUS_OK)).groupBy(STORE_FEED)
+    return cleared.agg(F.max(F.struct(*READING_ORDER)).alias("ok"))
+
+
+def drop_settled(rated: DataFrame, last_ok: DataFrame) -> DataFrame:
+    """Drop the readings before the last OK one of their store and feed.
 
     No reading, however late it arrives, can make them matter for the current state again.
     """
     order = F.struct(*READING_ORDER)
-    last_ok = known.where(has_status(STATUS_OK)).groupBy(STORE_FEED).agg(F.max(order).alias("ok"))
     return lookup(rated, last_ok, STORE_FEED, "left_anti", where=order < F.col("ok"))
 
 

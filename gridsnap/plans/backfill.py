@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.times import day_of
 from gridsnap.operators.joins import lookup
-from gridsnap.operators.pages import parse_reports
+from gridsnap.operators.pages import parse_pages
 from gridsnap.plans import steps
-from gridsnap.plans.batch import apply_pages, loaded_captures
+from gridsnap.plans.batch import apply_pages, loaded_captures, unfinished_pages
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import LAG_REPORTS
 
@@ -22,11 +22,17 @@ def backfill_history(tables: TableRoot, captures: DataFrame) -> list[date]:
 
     A day is finished once the ledger lists all its captures. A job that stopped can simply be
     started again: it skips finished days and adds only the missing rows of the one it was in.
+    The unfinished pages are read once, and split by day as they are parsed.
     """
-    days = pending_days(tables, captures)
-    for day in days:
-        landed = captures.where(day_of("landed_at") == day)
-        apply_pages(tables, parse_reports(landed, LAG_REPORTS), [steps.append_snapshots])
+
+    def parse(unfinished: DataFrame) -> DataFrame:
+        return parse_pages(unfinished, LAG_REPORTS).withColumn("landing_day", day_of("landed_at"))
+
+    backlog, work = captures.where(is_report(LAG_REPORTS)), [steps.append_snapshots]
+    with unfinished_pages(tables, backlog, work, parse, "landing_day") as pages:
+        days = sorted(day for (day,) in pages.select("landing_day").distinct().collect())
+        for day in days:
+            apply_pages(tables, pages.where(F.col("landing_day") == day), work)
     return days
 
 

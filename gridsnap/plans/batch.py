@@ -1,90 +1,230 @@
-"""The frame of every load: parse once, update the tables side by side, then note what was done."""
+"""The frame of every load: skip what is finished, parse the rest once, update, and note it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.times import day_of
-from gridsnap.operators.pages import is_load
-from gridsnap.session import materialised, run_together
-from gridsnap.sources.catalog import TableRoot, on_days
+from gridsnap.operators.errors import build_error_log, fault_alerts, write_faults
+from gridsnap.operators.joins import lookup
+from gridsnap.operators.pages import is_load, parse_pages
+from gridsnap.session import cached, materialised, start_action
+from gridsnap.sources.catalog import PORTAL_BUCKET, TableRoot
+from gridsnap.sources.partitions import Partitions, among, between_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
+Parse = Callable[[DataFrame], DataFrame]
+
+
+class TablesNotWritten(RuntimeError):
+    """Some tables could not be updated. The rest of the load is done, and a rerun catches up."""
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The pages being loaded into the table called `target`, and the days they can affect."""
+    """The pages that are new to the table called `target`.
+
+    `places` holds the distinct folder values of their times of `capture` and of their `run`.
+    """
 
     tables: TableRoot
     target: str
     pages: DataFrame
-    capture_days: frozenset[date]
-    cut_off_days: frozenset[date | None]
+    places: Sequence[Row]
+
+    @property
+    def capture_days(self) -> set[date]:
+        return {place.capture.day for place in self.places}
+
+    @property
+    def by_capture(self) -> Partitions:
+        """Where the pages' portals have their rows of the times of capture."""
+        return among(place.capture.asDict() for place in self.places)
 
-    def earlier(self, whole_past: bool = False) -> DataFrame:
+    @property
+    def by_run(self) -> Partitions:
+        """Where the pages' portals have their rows of the runs' cut-offs."""
+        return among(place.run.asDict() for place in self.places)
+
+    @property
+    def by_portal(self) -> Partitions:
+        """Where the pages' portals have any rows."""
+        return among({PORTAL_BUCKET: place.capture[PORTAL_BUCKET]} for place in self.places)
+
+    def earlier(self, whole_past: bool = False, all_portals: bool = False) -> DataFrame:
         """The facts of the captures that earlier runs loaded into the target.
 
-        Those of days before the batch cannot outrank it, and are read only for the `whole_past`.
+        Those of earlier days and of other portals' buckets usually cannot outrank the batch, and
+        are read only on request.
         """
-        recent = None if whole_past else F.col("day") >= min(self.capture_days)
-        return loaded_captures(self.tables, self.target, recent)
+        days = between_days(date.min if whole_past else min(self.capture_days))
+        within = days if all_portals else days & self.by_portal
+        return loaded_captures(self.tables, self.target, within)
 
-    def seen(self, whole_past: bool = False) -> DataFrame:
+    def seen(self, whole_past: bool = False, all_portals: bool = False) -> DataFrame:
         """These captures and the `earlier` ones, so that a late page never replaces a newer one."""
-        earlier = self.earlier(whole_past)
+        earlier = self.earlier(whole_past, all_portals)
         return self.pages.select(earlier.columns).unionByName(earlier)
 
     def loads(self, *specs: ReportSpec) -> DataFrame:
         """The loads of these reports among the captures `seen`."""
-        return self.seen().where(is_report(specs) & is_load())
+        return self.seen().where(is_load_of(*specs))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Step:
-    """What a batch does to one table. Only a table outside the catalog needs a `layout`."""
+    """What a batch does to one table.
+
+    The step sees only the pages that it `needs`, and is skipped if there are none. If the job also
+    updates the table named in `after`, it runs only once that has succeeded. Only a table outside
+    the catalog needs a `layout`.
+    """
 
     target: str
     update: Callable[[Table, Batch], None]
+    needs: Callable[[], Column]
+    after: str | None = None
     layout: Layout | None = None
 
-    def run(self, batch: Batch) -> None:
+    def is_due(self) -> Column:
+        """Whether a page is needed here and has not been applied before."""
+        return self.needs() & ~F.array_contains("finished", self.target)
+
+    def run(self, batch: Batch, prerequisite: Future | None) -> None:
+        if prerequisite:
+            prerequisite.result()
         table = batch.tables.table(self.target, self.layout)
         table.recover()
         self.update(table, batch)
 
 
+def is_load_of(*specs: ReportSpec) -> Column:
+    """Whether a page is a load of one of these reports."""
+    return is_report(specs) & is_load()
+
+
+def apply_captures(
+    tables: TableRoot, captures: DataFrame, steps: Sequence[Step], parse: Parse = parse_pages
+) -> None:
+    """Run the steps on those captures that their tables have not had yet."""
+    with unfinished_pages(tables, captures, steps, parse) as pages:
+        apply_pages(tables, pages, steps)
+
+
+def apply_reports(
+    tables: TableRoot, captures: DataFrame, specs: Sequence[ReportSpec], steps: Sequence[Step]
+) -> None:
+    """`apply_captures` for the captures of these reports only."""
+    own = captures.where(is_report(specs))
+    apply_captures(tables, own, steps, partial(parse_pages, specs=specs))
+
+
+@contextmanager
+def unfinished_pages(
+    tables: TableRoot, captures: DataFrame, steps: Sequence[Step], parse: Parse, *split_by: str
+) -> Iterator[DataFrame]:
+    """Hold the parsed captures that some step's table lacks, with the tables they have `finished`.
+
+    The ledger decides, not the stored rows. A capture that comes again is therefore neither parsed
+    nor able to bring back rows that were rolled back or expired since.
+    """
+    ledger, targets = tables["load_ledger"], F.lit([step.target for step in steps])
+    nothing = F.array().cast("array<string>")
+    with ExitStack() as scratch:
+        known = 0
+        if ledger.exists():
+            ids = captures.select("capture_id", "portal_id", "captured_at")
+            ids = scratch.enter_context(cached(ids))
+            entries = ledger.read(ledger.around(ids)).select("capture_id", "loaded_into")
+            entered = lookup(ids, entries, ["capture_id"], "left")
+            known = entered.dropna(subset="loaded_into").count()
+        if known:
+            finished = F.flatten(F.collect_set("loaded_into")).alias("finished")
+            states = entered.groupBy("capture_id").agg(finished)
+            # Stored so that Spark knows its size: a short list spares the raw pages a shuffle.
+            pending = materialised(states.where(F.size(F.array_except(targets, "finished")) > 0))
+            captures = lookup(captures, scratch.enter_context(pending), ["capture_id"])
+        else:
+            captures = captures.withColumn("finished", nothing)
+        yield scratch.enter_context(
+            materialised(parse(captures).drop("header", "fingerprint"), *split_by)
+        )
+
+
 def apply_pages(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> None:
-    """Run the steps on the pages, and enter the pages in the ledger.
+    """Run the steps side by side on `unfinished_pages`, and enter the pages in the ledger.
 
-    The ledger comes last, so a capture in it is finished. Steps can be repeated, so a run that
-    stopped anywhere before that is mended by running it again.
+    The ledger comes last, so a capture in it is finished for the tables it names. Steps can be
+    repeated, so a run that stopped anywhere before that is mended by running it again. If Spark
+    fails to update a table, the others go on, each blocked page is logged and left unfinished for
+    that table, and `TablesNotWritten` is raised at the end.
     """
-    targets = sorted({step.target for step in steps})
-    if len(targets) < len(steps):
+    if len({step.target for step in steps}) < len(steps):
         raise ValueError("steps run side by side, so each needs a table of its own")
-    with materialised(pages.drop("header", "fingerprint")) as pages:
-        days = pages.select(day_of("captured_at"), day_of("cut_off")).distinct().collect()
-        if not days:
-            return
-        capture_days, cut_off_days = map(frozenset, zip(*days))
-        updates = [
-            partial(step.run, Batch(tables, step.target, pages, capture_days, cut_off_days))
-            for step in steps
-        ]
-        run_together(tables.spark, updates)
-        entries = pages.withColumn("loaded_into", F.lit(targets))
-        tables["load_ledger"].merge(entries, within=on_days(capture_days))
-
-
-def loaded_captures(tables: TableRoot, target: str, within: Column | None = None) -> DataFrame:
-    """The ledger's entries for one table. A capture that several jobs loaded has one for each."""
+    places = _places(tables, pages, steps)
+    if not places:
+        return
+    faults = _run_steps(tables, pages, steps, places)
+    within = Batch(tables, "load_ledger", pages, places).by_capture
+    if faults:
+        cause = F.coalesce(*(F.when(step.is_due(), text) for step, text in faults.items()))
+        blocked = write_faults(pages, cause)
+        tables["error_log"].merge(build_error_log(blocked), within=within)
+        tables["alerts"].merge(fault_alerts(blocked), within=within)
+
+    reached = [F.when(~(step.is_due() & F.lit(step in faults)), step.target) for step in steps]
+    newly = F.array_except(F.array_compact(F.array(reached)), "finished")
+    entries = pages.withColumn("loaded_into", newly).where(F.size("loaded_into") > 0)
+    tables["load_ledger"].merge(entries, within=within)
+    if faults:
+        raise TablesNotWritten("; ".join(f"{step.target}: {text}" for step, text in faults.items()))
+
+
+def loaded_captures(tables: TableRoot, target: str, within: Partitions | None = None) -> DataFrame:
+    """The ledger's entries for one table."""
     entries = tables["load_ledger"].read(within)
     return entries.where(F.array_contains("loaded_into", target)).drop("loaded_into")
+
+
+def _places(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> list[Row]:
+    """The pages' distinct folder values, each with the tables that are `due` there."""
+
+    def place(time: str) -> Column:
+        bucket = tables.granularity.bucket().alias(PORTAL_BUCKET)
+        return F.struct(day_of(time).alias("day"), F.hour(time).alias("hour"), bucket)
+
+    due = F.array([F.when(step.is_due(), step.target) for step in steps])
+    places = pages.select(place("captured_at"), place("cut_off"), due)
+    return places.toDF("capture", "run", "due").distinct().collect()
+
+
+def _run_steps(
+    tables: TableRoot, pages: DataFrame, steps: Sequence[Step], places: Sequence[Row]
+) -> Mapping[Step, str]:
+    """Run all steps to their end, and return the cause for each that failed inside Spark."""
+    running = {}
+    for step in sorted(steps, key=lambda step: step.after is not None):
+        if own := [place for place in places if step.target in place.due]:
+            batch = Batch(tables, step.target, pages.where(step.is_due()), own)
+            action = partial(step.run, batch, running.get(step.after))
+            running[step.target] = start_action(tables.spark, action)
+    wait(running.values())
+    faults = {}
+    for step in (step for step in steps if step.target in running):
+        try:
+            running[step.target].result()
+        except (Py4JJavaError, PySparkException) as error:
+            faults[step] = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+    return faults

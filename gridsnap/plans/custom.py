@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridsnap.functions.times import day_of
-from gridsnap.operators.pages import parse_reports
+from gridsnap.operators.pages import is_load
 from gridsnap.operators.records import grid_rows, report_records
 from gridsnap.operators.replacement import drop_superseded
-from gridsnap.plans.batch import Batch, Step, apply_pages
+from gridsnap.plans.batch import Batch, Step, apply_reports, is_load_of
 from gridsnap.schemas import TEXT, TIME, loaded_schema, schema
-from gridsnap.sources.catalog import LAYOUTS, ROW_KEY, ROW_LINEAGE, TableRoot, by_day, on_days
+from gridsnap.sources.catalog import LAYOUTS, ROW_KEY, ROW_LINEAGE, TableRoot, by_day
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
@@ -30,23 +30,25 @@ def load_report(tables: TableRoot, captures: DataFrame, spec: ReportSpec | Mappi
         spec = ReportSpec.from_dict(spec)
     lineage = StructType([*ROW_LINEAGE, *schema(page_feed=TEXT, cut_off=TIME)])
     layout = Layout(loaded_schema(spec), (by_day("loaded_at"),), ROW_KEY, lineage)
-    records = Step(f"{spec.report}_records", partial(_replace_records, spec=spec), layout)
-    quarantine = Step(f"{spec.report}_quarantine", _quarantine, LAYOUTS["quarantine"])
-    apply_pages(tables, parse_reports(captures, [spec]), [records, quarantine])
+    replace = partial(_replace_records, spec=spec)
+    records = Step(f"{spec.report}_records", replace, is_load, layout=layout)
+    rejects = Step(f"{spec.report}_quarantine", _quarantine, is_load, layout=LAYOUTS["quarantine"])
+    apply_reports(tables, captures, [spec], [records, rejects])
     return tables.table(records.target, layout)
 
 
 def _replace_records(table: Table, batch: Batch, spec: ReportSpec) -> None:
-    loads = batch.loads(spec).withColumnRenamed("feed", "page_feed")
+    seen = batch.seen(all_portals="portal" not in spec.replace_key)
+    loads = seen.where(is_load_of(spec)).withColumnRenamed("feed", "page_feed")
     keep = partial(drop_superseded, clearing=loads, key=_replace_key(spec))
     winners = keep(batch.pages.withColumnRenamed("feed", "page_feed"))
-    within = on_days(batch.capture_days) if "day" in spec.replace_key else None
+    within = batch.by_capture if "day" in spec.replace_key else None
     table.merge(report_records(winners, spec), keep, within)
 
 
 def _quarantine(table: Table, batch: Batch) -> None:
     rows = grid_rows(batch.pages.where(F.col("malformed_rows") > 0)).dropna(subset="reason")
-    table.merge(rows, within=on_days(batch.capture_days))
+    table.merge(rows, within=batch.by_capture)
 
 
 def _replace_key(spec: ReportSpec) -> dict[str, Column]:

@@ -1,22 +1,27 @@
 """The load jobs. Each applies captures to the tables of a root.
 
-All of them can be run again on the same captures without effect, and give the same tables however
-the captures are divided over runs and in whatever order those runs come.
+A capture is applied to a table once: delivering it again has no effect, even after its rows were
+rolled back or expired. The jobs give the same tables however the captures are divided over runs
+and in whatever order those runs come.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.operators.history import RETENTION_DAYS
-from gridsnap.operators.joins import union_all
-from gridsnap.operators.pages import is_load, parse_pages, parse_reports
+from gridsnap.functions.choices import is_report
+from gridsnap.operators import replacement
+from gridsnap.operators.errors import WRITE_FAULT
+from gridsnap.operators.history import RETENTION_DAYS, drop_failed_runs, is_sync_failure
+from gridsnap.operators.joins import lookup, union_all
+from gridsnap.operators.pages import is_load, parse_pages
 from gridsnap.operators.timetable import assign_slots, filter_active_hours, portal_timetables
 from gridsnap.plans import steps
-from gridsnap.plans.batch import apply_pages
+from gridsnap.plans.batch import apply_captures, apply_reports, is_load_of, loaded_captures
+from gridsnap.schemas import DATE, LONG, TEXT, schema
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import INVENTORY, KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, ReportSpec
 
@@ -37,19 +42,32 @@ def run_cycle(tables: TableRoot, captures: DataFrame) -> None:
         steps.log_errors,
         steps.queue_alerts,
     ]
-    apply_pages(tables, parse_pages(captures), work)
+    apply_captures(tables, captures, work)
 
 
 def load_sync(tables: TableRoot, captures: DataFrame) -> None:
     """Sync pages into staging and the history; a failed run is rolled back. Raises no alerts."""
     work = [steps.append_snapshots_with_rollback, steps.stage_by_feed, steps.log_errors]
-    apply_pages(tables, parse_reports(captures, [SYNC]), work)
+    apply_reports(tables, captures, [SYNC], work)
 
 
 def load_inventory(tables: TableRoot, captures: DataFrame) -> None:
     """Inventory pages into staging and the history, with alerts but no rollback."""
     work = [steps.append_snapshots, steps.stage_by_feed, steps.log_errors, steps.queue_alerts]
-    apply_pages(tables, parse_reports(captures, [INVENTORY]), work)
+    apply_reports(tables, captures, [INVENTORY], work)
+
+
+def load_lag(tables: TableRoot, captures: DataFrame, carry_forward: bool = False) -> None:
+    """Only the history and staging parts of a cycle.
+
+    With `carry_forward`, a grid without any row still leaves a snapshot: the rows then staged enter
+    the history under its cut-off, marked as `carried`. What was staged is judged by the captures
+    known when the blank page is loaded, and is not revised for those that arrive later.
+    """
+    history = steps.append_snapshots_with_rollback
+    if carry_forward:
+        history = steps.append_and_carry_forward
+    apply_reports(tables, captures, LAG_REPORTS, [history, steps.stage_by_feed])
 
 
 def load_pos_versions(tables: TableRoot, captures: DataFrame) -> None:
@@ -67,7 +85,7 @@ def load_sync_with_retention(
 ) -> None:
     """Sync pages of working hours, each under its own load time, keeping `days` of history."""
     work = [steps.append_and_expire(days), steps.stage_last_page, steps.log_errors]
-    apply_pages(tables, parse_reports(filter_active_hours(captures), [SYNC]), work)
+    apply_reports(tables, filter_active_hours(captures), [SYNC], work)
 
 
 def load_by_timetable(
@@ -78,54 +96,91 @@ def load_by_timetable(
     The timetables are the root's `portals` and `timetable_slots`.
     """
     timetables = portal_timetables(tables.required("portals"), tables.required("timetable_slots"))
-    pages = assign_slots(parse_reports(captures, reports), timetables)
-    due = pages.where(~is_load() | F.col("slot_ts").isNotNull())
-    apply_pages(tables, due, [steps.append_snapshots, steps.stage_by_feed, steps.log_errors])
+
+    def parse_due(unfinished: DataFrame) -> DataFrame:
+        pages = assign_slots(parse_pages(unfinished, reports), timetables)
+        return pages.where(~is_load() | F.col("slot_ts").isNotNull())
+
+    work = [steps.append_snapshots, steps.stage_by_feed, steps.log_errors]
+    apply_captures(tables, captures.where(is_report(reports)), work, parse_due)
 
 
 def replay_failed_runs(tables: TableRoot, captures: DataFrame) -> None:
     """Repair the history: drop every failed sync run whole and load the retries."""
-    apply_pages(tables, parse_reports(captures, [SYNC]), [steps.append_successful_runs])
+    _revisit(tables, "sync_history", captures, is_sync_failure(), drop_failed_runs)
+    apply_reports(tables, captures, [SYNC], [steps.append_successful_runs])
 
 
 def merge_recaptured(tables: TableRoot, captures: DataFrame) -> None:
     """Upsert lag pages into the history, so that reloading a snapshot replaces it."""
-    apply_pages(tables, parse_reports(captures, LAG_REPORTS), [steps.upsert_snapshots])
+    lag_loads = is_load_of(*LAG_REPORTS)
+    _revisit(tables, "sync_history", captures, lag_loads, replacement.replace_snapshot)
+    apply_reports(tables, captures, LAG_REPORTS, [steps.upsert_snapshots])
 
 
 def load_history(tables: TableRoot, captures: DataFrame) -> None:
     """Only the history part of a cycle."""
-    pages = parse_reports(captures, LAG_REPORTS)
-    apply_pages(tables, pages, [steps.append_snapshots_with_rollback])
+    apply_reports(tables, captures, LAG_REPORTS, [steps.append_snapshots_with_rollback])
 
 
 def load_version_days(tables: TableRoot, captures: DataFrame) -> None:
     """Only the two daily tables of a cycle."""
-    apply_pages(tables, parse_reports(captures, VERSION_REPORTS), _VERSION_DAYS)
+    apply_reports(tables, captures, VERSION_REPORTS, _VERSION_DAYS)
 
 
 def refresh_staging(tables: TableRoot, captures: DataFrame) -> None:
     """Only the staging part of a cycle."""
-    apply_pages(tables, parse_reports(captures, LAG_REPORTS), [steps.stage_by_feed])
+    apply_reports(tables, captures, LAG_REPORTS, [steps.stage_by_feed])
+
+
+def load_current_tables(tables: TableRoot, captures: DataFrame) -> None:
+    """Only staging and the two daily tables of a cycle."""
+    apply_captures(tables, captures, [steps.stage_by_feed, *_VERSION_DAYS])
 
 
 def replace_staging(tables: TableRoot, captures: DataFrame) -> None:
     """Leave nothing in a portal's staging but its latest sync page."""
-    apply_pages(tables, parse_reports(captures, [SYNC]), [steps.stage_last_page])
+    _revisit(tables, "sync_staging", captures, is_load_of(SYNC), replacement.replace_all)
+    apply_reports(tables, captures, [SYNC], [steps.stage_last_page])
 
 
-def count_rows(tables: TableRoot, names: Sequence[str] = CYCLE_TABLES) -> DataFrame:
-    """The stored rows per table, portal and day; the day is null where a row has none."""
+def count_rows(tables: TableRoot, with_faults: bool = False) -> DataFrame:
+    """The stored rows per table of a cycle, portal and day; the day is null where a row has none.
+
+    `with_faults` adds how many of them report a failed write.
+    """
 
     def labelled(name: str) -> DataFrame:
-        rows = tables[name].scan()
-        day = F.col("day") if "day" in rows.columns else F.lit(None).cast("date")
-        return rows.select(F.lit(name).alias("table_name"), "portal_id", day.alias("day"))
+        rows = tables[name].scan().to(schema(portal_id=LONG, day=DATE, kind=TEXT))
+        return rows.withColumn("table_name", F.lit(name))
+
+    groups = union_all(map(labelled, CYCLE_TABLES)).groupBy("table_name", "portal_id", "day")
+    faults = F.count_if(F.col("kind") == WRITE_FAULT).alias("fault_rows")
+    counts = groups.agg(F.count("*").alias("row_count"), faults)
+    return counts if with_faults else counts.drop("fault_rows")
+
 
-    rows = union_all(map(labelled, names))
-    return rows.groupBy("table_name", "portal_id", "day").agg(F.count("*").alias("row_count"))
+def finished_among(tables: TableRoot, target: str, captures: DataFrame) -> DataFrame:
+    """The ledger's facts about those of the captures that a table has had. No page is read."""
+    ids = captures.select("capture_id", "portal_id", "captured_at")
+    entries = loaded_captures(tables, target, tables["load_ledger"].around(ids))
+    return lookup(entries, ids.select("capture_id"), ["capture_id"], "left_semi")
+
+
+def _revisit(
+    tables: TableRoot,
+    target: str,
+    captures: DataFrame,
+    clearing: Column,
+    rule: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Let captures that a milder job has finished remove rows by a stricter rule, but add none."""
+    if tables["load_ledger"].exists():
+        table, finished = tables[target], finished_among(tables, target, captures).where(clearing)
+        around = table.around if target == "sync_history" else tables.around_portals
+        table.merge(keep=lambda rows: rule(rows, finished), within=around(finished))
 
 
 def _load_versions(tables: TableRoot, captures: DataFrame, spec: ReportSpec) -> None:
     notes = [steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
-    apply_pages(tables, parse_reports(captures, [spec]), [steps.replace_version_days(spec), *notes])
+    apply_reports(tables, captures, [spec], [steps.replace_version_days(spec), *notes])

@@ -6,64 +6,91 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from gridsnap.functions.choices import is_report
 from gridsnap.operators import history, replacement
-from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
+from gridsnap.operators.carry_forward import carried_rows, is_blank
+from gridsnap.operators.errors import build_alerts, build_error_log, find_errors, has_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
+from gridsnap.operators.pages import is_dialog
 from gridsnap.operators.records import lag_records, report_records
-from gridsnap.plans.batch import Batch, Step
+from gridsnap.plans.batch import Batch, Step, is_load_of
 from gridsnap.session import materialised
-from gridsnap.sources.catalog import on_days
+from gridsnap.sources.partitions import between_days
 from gridsnap.sources.table import Table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
 
+_lag_loads = partial(is_load_of, *LAG_REPORTS)
+_sync_loads = partial(is_load_of, SYNC)
 
-def _updates(target: str) -> Callable[[Callable[[Table, Batch], None]], Step]:
-    return partial(Step, target)
 
+def _loads_and_failures() -> Column:
+    return _lag_loads() | history.is_sync_failure()
 
-@_updates("sync_staging")
+
+def _updates(
+    target: str, needs: Callable[[], Column], after: str | None = None
+) -> Callable[[Callable[[Table, Batch], None]], Step]:
+    return partial(Step, target, needs=needs, after=after)
+
+
+@_updates("sync_staging", _lag_loads, after="sync_history")
 def stage_by_feed(table: Table, batch: Batch) -> None:
     """Replace each loaded feed's staged rows and leave the other feeds alone."""
     keep = partial(replacement.replace_feed, loads=batch.loads(*LAG_REPORTS))
-    table.merge(lag_records(batch.pages), keep)
+    table.merge(lag_records(batch.pages), keep, batch.by_portal)
 
 
-@_updates("sync_staging")
+@_updates("sync_staging", _sync_loads, after="sync_history")
 def stage_last_page(table: Table, batch: Batch) -> None:
     """Replace all of a portal's staged rows by its latest sync page."""
     keep = partial(replacement.replace_all, loads=batch.loads(SYNC))
-    table.merge(lag_records(keep(batch.pages)), keep)
+    table.merge(lag_records(keep(batch.pages)), keep, batch.by_portal)
 
 
-@_updates("sync_history")
+@_updates("sync_history", _lag_loads)
 def append_snapshots(table: Table, batch: Batch) -> None:
     """Add every lag load to the history. Nothing is ever removed."""
-    table.merge(history.snapshot_rows(batch.pages), within=on_days(batch.cut_off_days))
+    table.merge(history.snapshot_rows(batch.pages), within=batch.by_run)
 
 
-@_updates("sync_history")
+@_updates("sync_history", _loads_and_failures)
 def append_snapshots_with_rollback(table: Table, batch: Batch) -> None:
     """Add every lag load to the history, and undo what a sync run wrote before it failed."""
+    _merge_with_rollback(table, batch, history.snapshot_rows(batch.pages))
+
+
+@_updates("sync_history", lambda: _loads_and_failures() | (is_report(LAG_REPORTS) & is_blank()))
+def append_and_carry_forward(table: Table, batch: Batch) -> None:
+    """Like `append_snapshots_with_rollback`, but a grid without rows repeats those then staged."""
+    staging = batch.tables["sync_staging"]
+    staging.recover()
+    earlier = batch.earlier().where(_lag_loads())
+    carried = carried_rows(batch.pages, staging.scan(batch.by_portal), earlier)
+    with materialised(carried) as carried:
+        rows = history.snapshot_rows(batch.pages).unionByName(carried, allowMissingColumns=True)
+        _merge_with_rollback(table, batch, rows)
+
+
+def _merge_with_rollback(table: Table, batch: Batch, rows: DataFrame) -> None:
     keep = partial(history.rollback_failures, failures=history.sync_failures(batch.seen()))
-    table.merge(history.snapshot_rows(batch.pages), keep, on_days(batch.cut_off_days))
+    table.merge(rows, keep, batch.by_run)
 
 
-@_updates("sync_history")
+@_updates("sync_history", _loads_and_failures)
 def append_successful_runs(table: Table, batch: Batch) -> None:
     """Add the sync loads to the history, leaving no trace of any run that ever failed."""
     failures = history.sync_failures(batch.seen(whole_past=True))
     keep = partial(history.drop_failed_runs, failures=failures)
-    table.merge(history.snapshot_rows(batch.pages), keep, on_days(batch.cut_off_days))
+    table.merge(history.snapshot_rows(batch.pages), keep, batch.by_run)
 
 
-@_updates("sync_history")
+@_updates("sync_history", _lag_loads)
 def upsert_snapshots(table: Table, batch: Batch) -> None:
     """Let the latest load of each snapshot replace whatever the history holds for it."""
     keep = partial(replacement.replace_snapshot, loads=batch.loads(*LAG_REPORTS))
-    rows = history.snapshot_rows(batch.pages.dropna(subset="cut_off"))
-    table.merge(rows, keep, on_days(batch.cut_off_days))
+    table.merge(history.snapshot_rows(batch.pages.dropna(subset="cut_off")), keep, batch.by_run)
 
 
 def append_and_expire(days: int) -> Step:
@@ -71,42 +98,41 @@ def append_and_expire(days: int) -> Step:
 
     def update(table: Table, batch: Batch) -> None:
         keep = partial(history.expire_behind_loads, loads=batch.loads(SYNC), days=days)
-        old_days = F.col("day") <= max(batch.capture_days) - timedelta(days=days)
+        old_days = between_days(last=max(batch.capture_days) - timedelta(days=days))
         rows = history.snapshot_rows_at_load(batch.pages)
-        table.merge(rows, keep, on_days(batch.capture_days) | old_days)
+        table.merge(rows, keep, batch.by_capture | (old_days & batch.by_portal))
 
-    return Step("sync_history", update)
+    return Step("sync_history", update, _sync_loads)
 
 
 def replace_version_days(spec: ReportSpec) -> Step:
     """Give each portal's day the rows of its last page; only those pages are typed."""
 
     def update(table: Table, batch: Batch) -> None:
-        days = on_days(batch.capture_days)
-        current = replacement.current_loads(batch.loads(spec), table.scan(days))
+        current = replacement.current_loads(batch.loads(spec), table.scan(batch.by_capture))
         # A winner that was loaded before has had its effect; repeating it would undo any repair.
         with materialised(current.join(batch.earlier(), "capture_id", "left_anti")) as loads:
             rows = report_records(batch.pages.join(loads, "capture_id", "left_semi"), spec)
-            table.merge(rows, partial(replacement.replace_day, loads=loads), days)
+            table.merge(rows, partial(replacement.replace_day, loads=loads), batch.by_capture)
 
-    return Step(f"{spec.report}_versions", update)
+    return Step(f"{spec.report}_versions", update, partial(is_load_of, spec))
 
 
-@_updates("all_clear")
+@_updates("all_clear", is_dialog)
 def mark_dialogs(table: Table, batch: Batch) -> None:
     """Leave an all-clear marker for each dialog."""
     markers = dialog_markers(batch.pages)
-    table.merge(markers, partial(drop_provisional, confirmed=markers), on_days(batch.capture_days))
+    table.merge(markers, partial(drop_provisional, confirmed=markers), batch.by_capture)
 
 
-@_updates("error_log")
+@_updates("error_log", has_errors)
 def log_errors(table: Table, batch: Batch) -> None:
     """Log everything that went wrong."""
-    table.merge(build_error_log(find_errors(batch.pages)), within=on_days(batch.capture_days))
+    table.merge(build_error_log(find_errors(batch.pages)), within=batch.by_capture)
 
 
-@_updates("alerts")
+@_updates("alerts", has_errors)
 def queue_alerts(table: Table, batch: Batch) -> None:
     """Put the errors that the root's `alert_routes` name into the outbox."""
     alerts = build_alerts(find_errors(batch.pages), batch.tables.required("alert_routes"))
-    table.merge(alerts, within=on_days(batch.capture_days))
+    table.merge(alerts, within=batch.by_capture)

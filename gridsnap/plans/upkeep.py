@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,36 +18,61 @@ from gridsnap.operators.records import report_records
 from gridsnap.operators.replacement import lost_days, replace_day
 from gridsnap.schemas import SYNC_HISTORY
 from gridsnap.session import cached, checkpoint, materialised, run_together
-from gridsnap.sources.catalog import BY_FEED, TableRoot, by_day, on_days
+from gridsnap.sources.catalog import BY_FEED, LAYOUTS, TableRoot, by_day
+from gridsnap.sources.partitions import Partitions, among, between_days
+from gridsnap.sources.table import Table
 from gridsnap.specs import VERSION_REPORTS, ReportSpec
 
 
 def snapshot_staging(tables: TableRoot, run_time: datetime) -> None:
     """Copy everything staged into the history under one cut-off, unless that was done before.
 
-    The day is swapped in as a whole, so the snapshot is either complete or absent.
+    Its partitions are swapped in by one commit, so the snapshot is either complete or absent.
     """
-    table, day = tables["sync_history"], on_days([run_time.date()])
+    table = tables["sync_history"]
+    hour = among([{"day": run_time.date(), "hour": run_time.hour}])
     table.recover()
-    stored = table.scan(day)
+    stored = table.scan(hour)
     snapshot = history.staging_snapshot(tables["sync_staging"].read(), run_time)
     if stored.where(history.is_staging_snapshot(run_time)).isEmpty():
-        table.replace(stored.unionByName(snapshot, allowMissingColumns=True), day)
+        table.replace(stored.unionByName(snapshot, allowMissingColumns=True), hour)
 
 
 def rollback_runs(tables: TableRoot, runs: DataFrame) -> None:
-    """Remove the given pairs of `portal_id` and `cut_off`; only their days are read."""
+    """Remove the given pairs of `portal_id` and `cut_off`; only their partitions are read."""
     table = tables["sync_history"]
-    table.merge(keep=partial(history.rollback_snapshot, runs=runs), within=table.around(runs))
+    # The runs may have been derived from the very files that are about to be replaced.
+    with materialised(runs.select(*history.RUN)) as runs:
+        table.merge(keep=partial(history.rollback_snapshot, runs=runs), within=table.around(runs))
 
 
 def expire_history(tables: TableRoot, as_of: datetime, days: int = history.RETENTION_DAYS) -> None:
     """Remove the rows older than `days` before `as_of`; later days are not even read."""
-    old_days = F.col("day") <= history.retention_horizon(as_of, days).date()
+    old_days = between_days(last=history.retention_horizon(as_of, days).date())
     keep = partial(history.expire_snapshots, as_of=as_of, days=days)
     tables["sync_history"].merge(keep=keep, within=old_days)
 
 
+def maintain_history(
+    tables: TableRoot, runs: DataFrame, as_of: datetime, days: int = history.RETENTION_DAYS
+) -> None:
+    """Keep a live history bounded: undo `runs`, expire old rows and merge small files.
+
+    The ledger is left as it is, so no capture that is delivered again brings a row back.
+    """
+    rollback_runs(tables, runs)
+    expire_history(tables, as_of, days)
+    tables["sync_history"].merge_small_files()
+
+
+def merge_small_files(
+    tables: TableRoot, within: Partitions | None = None, others: Sequence[Table] = ()
+) -> None:
+    """Merge the files that batches have appended to the catalog's tables, and to `others`."""
+    every = [*map(tables.table, LAYOUTS), *others]
+    run_together(tables.spark, [partial(table.merge_small_files, within) for table in every])
+
+
 def compact_history(tables: TableRoot, rows: DataFrame) -> DataFrame:
     """Write history rows as `history_compact`, by day and feed, and return that table.
 
@@ -84,7 +110,7 @@ def _restore_days(tables: TableRoot, pages: DataFrame, spec: ReportSpec) -> Data
     table = tables[f"{spec.report}_versions"]
     table.recover()
     pages = pages.where(F.col("report") == spec.report)
-    within = table.around(pages.select(F.col("captured_at").alias("loaded_at")))
+    within = table.around(pages.select("portal_id", F.col("captured_at").alias("loaded_at")))
     # Checkpointed because it is read again after the files it came from have been replaced.
     lost = checkpoint(lost_days(pages, table.scan(within)))
     good = lost.dropna(subset="capture_id").drop("day")

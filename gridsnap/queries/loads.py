@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsnap.operators.history import summarise_snapshots
 from gridsnap.plans import loads
@@ -39,6 +40,14 @@ def load_inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["sync_history"].read()
 
 
+def load_carried_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after loading the lag pages, where a grid without rows repeats those staged."""
+    tables = WorkingCopy(spark, data_dir, "sync_history", "sync_staging")
+    loads.load_lag(tables, captures_in(spark, data_dir), carry_forward=True)
+    carried = F.col("carried").eqNullSafe(True).alias("carried")
+    return tables["sync_history"].scan().select(*SYNC_HISTORY.names, carried)
+
+
 def load_pos_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily till table after each day was replaced by its last page."""
     tables = WorkingCopy(spark, data_dir, "pos_versions", "all_clear", "alert_routes")

@@ -90,16 +90,17 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+def materialised(frame: DataFrame, *split_by: str) -> Iterator[DataFrame]:
     """Hold `frame` as Parquet in the shared folder for the length of a block.
 
     This suits a wide, costly frame with many readers: each reads only its own columns, Spark knows
     the size, and losing an executor loses nothing. The folder is made here and removed afterwards.
+    A reader of one value of the columns `split_by` reads only that value's rows.
     """
     spark = frame.sparkSession
     scratch = work_folder(spark, "scratch")
     try:
-        frame.write.parquet(scratch)
+        frame.write.partitionBy(list(split_by)).parquet(scratch)
         yield spark.read.schema(frame.schema).parquet(scratch)
     finally:
         files, location = hadoop_path(spark, scratch)

@@ -8,19 +8,26 @@ from pyspark.sql.types import StructType
 
 from gridsnap.schemas import CAPTURES, TEXT, schema
 from gridsnap.sources.inputs import table_path
+from gridsnap.specs import LAG_REPORTS
 
 CAPTURE_FORMATS = ("parquet", "json", "html")
 REQUIRED_FIELDS = ("capture_id", "portal_id", "report", "captured_at", "landed_at")
 
+_LAG = [spec.report for spec in LAG_REPORTS]
+
 
 def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The captures landed at `path`, ready to be parsed. Broken JSON lines give no row."""
+    """The captures landed at `path`, ready to be parsed.
+
+    This only reads, so broken JSON lines and misnamed files give no row. To have them quarantined
+    in a table root, use `plans.transfer.accepted_captures`.
+    """
     if fmt == "parquet":
         return spread(spark.read.schema(CAPTURES).parquet(path).select(CAPTURES.names))
     if fmt == "json":
-        return spread(split_json_lines(spark.read.text(path))[0])
+        return spread(intact_captures(parse_json_lines(spark.read.text(path))))
     if fmt == "html":
-        return spread(read_saved_pages(spark, path))
+        return spread(saved_pages(read_saved_files(spark, path)))
     raise ValueError(f"unknown capture format {fmt!r}; expected one of {CAPTURE_FORMATS}")
 
 
@@ -43,8 +50,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
-def split_json_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The captures on the intact lines of a text source, and the broken lines as they came.
+def parse_json_lines(text: DataFrame) -> DataFrame:
+    """The capture on each line of a text source; a broken line is kept as `broken_line`.
 
     A line is broken if it is not JSON of the capture schema or lacks a required field. Times are
     ISO 8601 without a zone.
@@ -52,43 +59,71 @@ def split_json_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     tolerant = StructType([*CAPTURES, *schema(_unreadable=TEXT)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
     parsed = F.from_json(_if_single_value(F.col("line")), tolerant, options)
-    # Unpacking through a generator keeps the filters below from parsing each line again.
+    # Unpacking through a generator keeps later filters from parsing each line again.
     lines = text.toDF("line").select("line", F.inline_outer(F.array(parsed)))
     intact = F.col("_unreadable").isNull()
     for name in REQUIRED_FIELDS:
         intact &= F.col(name).isNotNull()
-    return lines.where(intact).select(CAPTURES.names), lines.where(~intact).select("line")
+    return lines.select(*CAPTURES.names, F.when(~intact, F.col("line")).alias("broken_line"))
+
+
+def intact_captures(lines: DataFrame) -> DataFrame:
+    """The captures among parsed JSON lines."""
+    return lines.where(F.isnull("broken_line")).select(CAPTURES.names)
 
 
-def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One capture per saved page under `path`, identified by where it lies.
+def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under `path` as a capture, identified by its `path`, and any `problem` with it.
 
-    Files are UTF-8 and named `report=<name>/portal_id=<number>/<capture id>.html`; lag pages may
-    have a folder `feed=<name>` before the file name. A bare file has no cut-off, dialog or error,
-    and its modification time, in the session's zone, is taken as the time of capture. Files that
-    are named otherwise are not pages and are passed over.
+    Files are UTF-8 and named `report=<name>/portal_id=<number>/<capture id>.html`. Before the id
+    may stand `feed=<name>`, `cut_off=<time>` and `captured_at=<time>`, in this order, each ended by
+    a slash or a comma. Feeds are URL-encoded and times read like `20240301T070200`, with an
+    optional fraction. Without a time of capture, the file's modification time in the session's
+    zone is taken. A bare file has no dialog or error.
+
+    The problem is `misnamed` for a file that is therefore no capture, and `no_feed` for a lag page
+    that can add nothing to the history. Spark lists neither empty nor hidden files.
     """
-    layout = r"/report=([^/]+)/portal_id=(-?\d+)/(?:feed=([^/]+)/)?(-?\d+)\.html\z"
+    time = r"(\d{8}T\d{6}(?:\.\d{1,6})?)"
+    layout = (
+        r"/report=([^/]+)/portal_id=(-?\d+)/(?:feed=([^/,]+)[/,])?"
+        rf"(?:cut_off={time}[/,])?(?:captured_at={time}[/,])?(-?\d+)\.html\z"
+    )
+    report, portal, feed, cut_off, captured_at, capture = (
+        F.nullif(F.regexp_extract("path", layout, group), F.lit("")) for group in range(1, 7)
+    )
 
-    def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("path", layout, group), F.lit(""))
+    def moment(text: Column) -> Column:
+        spelled = F.regexp_replace(text, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+        return spelled.try_cast("timestamp_ntz")
 
     saved_at = F.col("modificationTime").cast("timestamp_ntz")
     known = {
-        "report": part(1),
-        "portal_id": part(2),
-        "feed": part(3),
-        "capture_id": part(4),
-        "captured_at": saved_at,
+        "report": report,
+        "portal_id": portal.try_cast("long"),
+        "feed": F.coalesce(F.try_url_decode(feed), feed),
+        "capture_id": capture.try_cast("long"),
+        "cut_off": moment(cut_off),
+        "captured_at": F.coalesce(moment(captured_at), saved_at),
         "landed_at": saved_at,
         "html": F.col("content"),
     }
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
-    return files.where(F.col("path").rlike(layout)).select(
-        [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CAPTURES]
+    misnamed = known["portal_id"].isNull() | known["capture_id"].isNull()
+    for text in (cut_off, captured_at):
+        misnamed |= text.isNotNull() & moment(text).isNull()
+    problem = F.when(misnamed, "misnamed").when(report.isin(_LAG) & feed.isNull(), "no_feed")
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CAPTURES],
+        "path",
+        problem.alias("problem"),
     )
 
 
+def saved_pages(files: DataFrame) -> DataFrame:
+    """The captures among saved files."""
+    return files.where(~F.col("problem").eqNullSafe("misnamed")).select(CAPTURES.names)
+
+
 def _if_single_value(line: Column) -> Column:
     """`from_json` stops at the end of the first value, and would lose a capture glued on to it."""
     return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, line)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from datetime import date
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridsnap import schemas
-from gridsnap.files import path_exists
+from gridsnap.files import create_flag, find_paths, path_exists
 from gridsnap.functions.choices import is_feed
 from gridsnap.functions.times import day_of
-from gridsnap.schemas import DATE, INT, LONG, TEXT, TEXTS, TIME, schema
+from gridsnap.schemas import BOOL, DATE, INT, LONG, TEXT, TEXTS, TIME, schema
 from gridsnap.session import run_together, start_action, work_folder
 from gridsnap.sources.inputs import read_table, table_path
-from gridsnap.sources.table import Folder, Layout, Table
+from gridsnap.sources.partitions import Folder, Partitions, among
+from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import FEEDS
 
 SPARE_FEED_FOLDERS = 8
+PORTAL_BUCKET = "portal_bucket"
 
 
 def feed_folder(feed: Column) -> Column:
@@ -40,13 +42,44 @@ def by_text(column: str) -> Folder:
     return Folder(column, TEXT, lambda: F.col(column))
 
 
-def on_days(days: Collection[date | None]) -> Column:
-    """The partitions of these days; None stands for the one that holds rows without a time."""
-    day = F.col("day")
-    dated = day.isin(sorted(value for value in days if value is not None))
-    return dated | day.isNull() if None in days else dated
+def by_hour(time: str) -> Folder:
+    """Partition a day by the hour of a column."""
+    return Folder("hour", INT, lambda: F.hour(time))
 
 
+@dataclass(frozen=True)
+class Granularity:
+    """How finely a root divides its tables. A partition that loses a row is rewritten whole.
+
+    Portals are hashed into `buckets`, and with `hourly` the history has a folder per hour. Choose
+    enough buckets for one portal's correction to be cheap, and few enough for files of some size.
+    """
+
+    buckets: int = 1
+    hourly: bool = False
+
+    def __post_init__(self) -> None:
+        if self.buckets < 1:
+            raise ValueError("a root needs at least one bucket")
+
+    def bucket(self) -> Column:
+        """The bucket of a row's portal."""
+        return F.pmod(F.hash(F.col("portal_id").cast("long")), F.lit(self.buckets))
+
+    def refine(self, layout: Layout) -> Layout:
+        """The layout with the further folders that it allows."""
+        folders = layout.folders
+        if layout.hour_of and self.hourly:
+            folders += (by_hour(layout.hour_of),)
+        if layout.by_portal and self.buckets > 1:
+            folders += (Folder(PORTAL_BUCKET, INT, self.bucket),)
+        return replace(layout, folders=folders)
+
+
+# One load of everything gains nothing from small partitions; a root that is kept current does.
+ONE_OFF = Granularity()
+LIVE = Granularity(buckets=16, hourly=True)
+
 BY_FEED = Folder("feed_folder", TEXT, lambda: feed_folder(F.col("feed")))
 
 # Every loaded row remembers its page and position. That makes loads repeatable and lets a capture
@@ -90,23 +123,28 @@ _ALERTS = schema(
 )
 _QUARANTINE = schema(capture_id=LONG, row_no=INT, portal_id=LONG, reason=TEXT, cells=TEXTS)
 _ACCEPTED = StructType([*schema(capture_id=LONG, row_no=INT), *schemas.SYNC_STAGING])
-_HISTORY_LINEAGE = StructType([*ROW_LINEAGE, *schema(origin=TEXT, slot_ts=TIME)])
+_HISTORY_LINEAGE = StructType([*ROW_LINEAGE, *schema(origin=TEXT, slot_ts=TIME, carried=BOOL)])
 _CAPTURED = schema(captured_at=TIME)
+_ERROR_KEY = (*ROW_KEY, "kind")
+_per_portal = partial(Layout, by_portal=True)
+_LOAD_DAY = (by_day("loaded_at"),)
 
 LAYOUTS = {
-    "sync_history": Layout(schemas.SYNC_HISTORY, (by_day("cut_off"),), ROW_KEY, _HISTORY_LINEAGE),
-    "sync_staging": Layout(schemas.SYNC_STAGING, (BY_FEED,), ROW_KEY, ROW_LINEAGE),
-    "pos_versions": Layout(schemas.POS_VERSIONS, (by_day("loaded_at"),), ROW_KEY, ROW_LINEAGE),
-    "kiosk_versions": Layout(schemas.KIOSK_VERSIONS, (by_day("loaded_at"),), ROW_KEY, ROW_LINEAGE),
-    "all_clear": Layout(
-        schemas.ALL_CLEAR, (by_day("loaded_at"),), ("capture_id",), schema(capture_id=LONG)
+    "sync_history": _per_portal(
+        schemas.SYNC_HISTORY, (by_day("cut_off"),), ROW_KEY, _HISTORY_LINEAGE, hour_of="cut_off"
+    ),
+    "sync_staging": _per_portal(schemas.SYNC_STAGING, (BY_FEED,), ROW_KEY, ROW_LINEAGE),
+    "pos_versions": _per_portal(schemas.POS_VERSIONS, _LOAD_DAY, ROW_KEY, ROW_LINEAGE),
+    "kiosk_versions": _per_portal(schemas.KIOSK_VERSIONS, _LOAD_DAY, ROW_KEY, ROW_LINEAGE),
+    "all_clear": _per_portal(
+        schemas.ALL_CLEAR, _LOAD_DAY, ("capture_id",), schema(capture_id=LONG)
     ),
-    "error_log": Layout(_ERROR_LOG, (by_day("logged_at"),), ROW_KEY),
-    "alerts": Layout(_ALERTS, (by_day("logged_at"),), ROW_KEY),
+    "error_log": _per_portal(_ERROR_LOG, (by_day("logged_at"),), _ERROR_KEY),
+    "alerts": _per_portal(_ALERTS, (by_day("logged_at"),), _ERROR_KEY),
     "quarantine": Layout(_QUARANTINE, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "accepted_rows": Layout(_ACCEPTED, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "capture_log": Layout(_CAPTURE_FACTS, (by_day("captured_at"),), ("capture_id",)),
-    "load_ledger": Layout(_LEDGER, (by_day("captured_at"),), ("capture_id", "loaded_into")),
+    "load_ledger": _per_portal(_LEDGER, (by_day("captured_at"),)),
     "stores": Layout(schemas.STORES),
     "portals": Layout(schemas.PORTALS),
     "timetable_slots": Layout(schemas.TIMETABLE_SLOTS),
@@ -126,7 +164,33 @@ class TableRoot:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the known tables, or one with a layout of the caller's own."""
-        return Table(self.spark, table_path(self.path, name), layout or LAYOUTS[name])
+        layout = self.granularity.refine(layout or LAYOUTS[name])
+        return Table(self.spark, table_path(self.path, name), layout)
+
+    @property
+    def granularity(self) -> Granularity:
+        """What `fix_granularity` has noted in the root, or else the coarsest."""
+        for flag in find_paths(self.spark, f"{self.path}/_GRANULARITY-*"):
+            _, buckets, period = flag.rsplit("-", 2)
+            return Granularity(int(buckets), period == "hourly")
+        return ONE_OFF
+
+    def is_new(self) -> bool:
+        """Whether neither a granularity nor a table that depends on one has been written."""
+        patterns = ("_GRANULARITY-*", "*.parquet/*=*")
+        return not any(path_exists(self.spark, f"{self.path}/{pattern}") for pattern in patterns)
+
+    def fix_granularity(self, granularity: Granularity) -> None:
+        """Decide for good how a new root divides its tables."""
+        if not self.is_new() and granularity != self.granularity:
+            raise ValueError(f"{self.path} has {self.granularity}; adopt it into a new root")
+        period = "hourly" if granularity.hourly else "daily"
+        create_flag(self.spark, f"{self.path}/_GRANULARITY-{granularity.buckets}-{period}")
+
+    def around_portals(self, rows: DataFrame) -> Partitions:
+        """The partitions, in any table, that can hold the portals of `rows`."""
+        buckets = rows.select(self.granularity.bucket().alias(PORTAL_BUCKET)).distinct()
+        return among(bucket.asDict() for bucket in buckets.collect())
 
     def required(self, name: str) -> DataFrame:
         """The rows of a table that users supply, and whose absence is therefore an error."""
@@ -155,8 +219,11 @@ class WorkingCopy(TableRoot):
     The copies are made while the job gets on with parsing; asking for a table waits for its copy.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *names: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, *names: str, granularity: Granularity = ONE_OFF
+    ):
         super().__init__(spark, work_folder(spark, "tables"))
+        self.fix_granularity(granularity)
         adopt = partial(TableRoot(spark, self.path).adopt, data_dir)
         self._copies = {name: start_action(spark, partial(adopt, [name])) for name in names}
 
@@ -176,4 +243,5 @@ def scan_staging(tables: TableRoot, feed: str | None = None) -> DataFrame:
     staging = tables["sync_staging"]
     if feed is None:
         return staging.read()
-    return staging.read(F.col(BY_FEED.name) == feed_folder(F.lit(feed))).where(is_feed(feed))
+    in_folder = F.col(BY_FEED.name) == feed_folder(F.lit(feed))
+    return staging.scan().where(in_folder & is_feed(feed)).select(staging.layout.schema.names)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridsnap.files import hadoop_path
-from gridsnap.session import is_local, work_folder
+from gridsnap.schemas import TIME
+from gridsnap.session import is_local, materialised, work_folder
 
 SETTING_PREFIX = "spark.gridsnap.jdbc."
 
+_SEND_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -55,6 +63,7 @@ def write_jdbc(rows: DataFrame, connection: Connection, table: str) -> None:
 
     Each task is one transaction, so a task that fails leaves nothing behind. Delivery is still at
     least once: an executor lost just after its commit is retried and sends its rows again.
+    `replace_rows` builds exactly-once delivery on top of this.
     """
     rows = _convert_times(rows, _transit_zone(rows.sparkSession, connection), "UTC")
     rows.write.format("jdbc").mode("append").save(
@@ -62,29 +71,141 @@ def write_jdbc(rows: DataFrame, connection: Connection, table: str) -> None:
     )
 
 
+def replace_rows(
+    rows: DataFrame,
+    connection: Connection,
+    table: str,
+    slices: DataFrame | None = None,
+    in_slice: str = "1 = 1",
+) -> None:
+    """Delete some portals' slices from a table and add `rows`, exactly once and all or nothing.
+
+    A row goes if a row of `slices` has its `portal_id` and meets `in_slice`, an SQL condition with
+    `{table}`, `{slices}` and the column names in braces. Without slices this is an append. Tasks
+    send both frames to scratch tables, and one transaction inside the database does the rest. The
+    table is created if need be; times with more digits than it keeps are refused.
+    """
+    spark = rows.sparkSession
+    quote = _dialect(spark, connection).quoteIdentifier
+    with ExitStack() as stack:
+        link = stack.enter_context(closing(_connect(spark, connection)))
+        if not _has_table(link, table):
+            _execute(link, create_statement(spark, connection, table, rows.schema))
+        rows = stack.enter_context(materialised(rows))
+        refuse_lost_fractions(rows, _reader(spark, connection, table).load().schema)
+        incoming = stack.enter_context(_scratch_table(link, rows, connection))
+        columns = ", ".join(map(quote, rows.columns))
+        statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}"]
+        if slices is not None:
+            slices = stack.enter_context(materialised(slices))
+            keys = stack.enter_context(_scratch_table(link, slices, connection))
+            names = {name: quote(name) for name in (*rows.columns, *slices.columns)}
+            _execute(link, f"CREATE INDEX {keys}_i ON {keys} ({names['portal_id']})")
+            match = "{table}.{portal_id} = {slices}.{portal_id} AND " + in_slice
+            found = f"SELECT 1 FROM {keys} WHERE {match.format(table=table, slices=keys, **names)}"
+            statements.insert(0, f"DELETE FROM {table} WHERE EXISTS ({found})")
+        _execute(link, *statements)
+
+
+def create_statement(
+    spark: SparkSession, connection: Connection, table: str, schema: StructType
+) -> str:
+    """The table as Spark would create it, except that times always keep their microseconds."""
+    dialect, sql = _dialect(spark, connection), spark._jvm.org.apache.spark.sql
+    precise = "DATETIME2" if connection.url.startswith("jdbc:sqlserver") else "DATETIME(6)"
+    columns = []
+    for column in schema:
+        kind = sql.types.DataType.fromJson(column.dataType.json())
+        mapped = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect)
+        spelled = mapped.databaseTypeDefinition()
+        spelled = precise if spelled == "DATETIME" else spelled
+        columns.append(f"{dialect.quoteIdentifier(column.name)} {spelled}")
+    return f"CREATE TABLE {table} ({', '.join(columns)})"
+
+
+def refuse_lost_fractions(rows: DataFrame, target: StructType) -> None:
+    """Raise if a time has more digits of a second than its column, as read over JDBC, keeps."""
+    for column in target:
+        digits = column.metadata.get("scale", 6)
+        if column.dataType == TIME and digits < 6 and column.name in rows.columns:
+            too_fine = F.col(column.name).cast("string").rlike(rf"\.\d{{{digits + 1}}}")
+            if not rows.where(too_fine).isEmpty():
+                raise ValueError(f"{column.name} keeps only {digits} digits of a second")
+
+
 def read_jdbc(spark: SparkSession, connection: Connection, table: str, split_by: str) -> DataFrame:
     """Read a table in parallel over ranges of the whole-number column `split_by`."""
-    options = {
-        **_options(connection, table),
-        "fetchsize": connection.batch_size,
-        "preferTimestampNTZ": True,
-    }
-    rows = spark.read.load(format="jdbc", **options)
+    rows = _reader(spark, connection, table).load()
     low, high = rows.agg(F.min(split_by), F.max(split_by)).first()
     if low is not None:
         bounds = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        rows = spark.read.load(format="jdbc", **bounds, **options)
+        rows = _reader(spark, connection, table).load(**bounds)
     return _convert_times(rows, "UTC", _transit_zone(spark, connection))
 
 
+def _reader(spark: SparkSession, connection: Connection, table: str) -> DataFrameReader:
+    return spark.read.format("jdbc").options(
+        **_options(connection, table), fetchsize=connection.batch_size, preferTimestampNTZ=True
+    )
+
+
+@contextmanager
+def _scratch_table(link: JavaObject, rows: DataFrame, connection: Connection) -> Iterator[str]:
+    """Hold stored `rows` in a new table. If a retried task has doubled some, they are sent anew."""
+    spark, name = rows.sparkSession, f"gridsnap_{uuid.uuid4().hex[:16]}"
+    _execute(link, create_statement(spark, connection, name, rows.schema))
+    try:
+        for _ in range(_SEND_ATTEMPTS):
+            write_jdbc(rows, connection, name)
+            counted = _reader(spark, connection, f"(SELECT COUNT(*) AS n FROM {name}) sent").load()
+            if counted.first()[0] == rows.count():
+                yield name
+                return
+            _execute(link, f"DELETE FROM {name}")
+        raise RuntimeError("The database kept receiving rows twice; nothing was changed.")
+    finally:
+        _execute(link, f"DROP TABLE {name}")
+
+
+def _connect(spark: SparkSession, connection: Connection) -> JavaObject:
+    properties = spark._jvm.java.util.Properties()
+    for key, value in connection.options.items():
+        properties.setProperty(key, value)
+    link = spark._jvm.java.sql.DriverManager.getConnection(connection.url, properties)
+    link.setAutoCommit(False)
+    return link
+
+
+def _execute(link: JavaObject, *statements: str) -> None:
+    """Run statements as one transaction."""
+    try:
+        with closing(link.createStatement()) as runner:
+            for statement in statements:
+                runner.execute(statement)
+        link.commit()
+    finally:
+        link.rollback()
+
+
+def _has_table(link: JavaObject, table: str) -> bool:
+    try:
+        _execute(link, f"SELECT 1 FROM {table} WHERE 1 = 0")
+    except Py4JJavaError:
+        return False
+    return True
+
+
+def _dialect(spark: SparkSession, connection: Connection) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url)
+
+
 def _transit_zone(spark: SparkSession, connection: Connection) -> str:
     """The zone into which a local time gets shifted on its way to the database.
 
     Most of Spark's dialects hand a local time over as if it were UTC, and JDBC then stores it in
     the JVM's zone. Undoing that beforehand is exact, except for times that the zone skips.
     """
-    jvm = spark._jvm
-    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url)
+    jvm, dialect = spark._jvm, _dialect(spark, connection)
     for month in (1, 7):
         probe = jvm.java.time.LocalDateTime.parse(f"2024-{month:02}-15T12:00")
         if not dialect.convertTimestampNTZToJavaTimestamp(probe).toLocalDateTime().equals(probe):

@@ -13,39 +13,31 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from gridsnap.files import create_flag, find_paths, path_exists
 from gridsnap.operators.joins import lookup
-from gridsnap.session import cached, run_together
+from gridsnap.session import cached, materialised, run_together
+from gridsnap.sources.partitions import Folder, Partitions, among
 
 RowRule = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Folder:
-    """A partition column and how it follows from a row.
-
-    Its values are listed on the client, so they must be bounded: by the calendar or a fixed set.
-    """
-
-    name: str
-    type: DataType
-    value: Callable[[], Column]
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
     `schema` is what users read. `lineage` adds columns that tie a row to its source, and `key`
-    names the columns by which `Table.merge` recognises a row that is already stored.
+    names the columns by which `Table.merge` recognises a row that is already stored. A table root
+    may divide the `folders` further: by the hour of the column `hour_of`, and `by_portal`.
     """
 
     schema: StructType
     folders: tuple[Folder, ...] = ()
     key: tuple[str, ...] = ()
     lineage: StructType = field(default_factory=StructType)
+    by_portal: bool = False
+    hour_of: str | None = None
 
     @property
     def row_schema(self) -> StructType:
@@ -64,8 +56,8 @@ class Layout:
 class Table:
     """A Parquet table at `path`. Until something is written there, it reads as empty.
 
-    Several methods take `within`, a condition on the folder columns that limits what is read. It
-    must cover every partition in which the call adds or removes rows.
+    Several methods take `within`, the only partitions that are listed and read. It must cover
+    every partition in which the call adds or removes rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -78,22 +70,26 @@ class Table:
         """Whether a write was ever committed; one that was killed leaves only work files."""
         return path_exists(self.spark, self.path + "/{[^._]*,_SUCCESS}")
 
-    def scan(self, within: Column | None = None) -> DataFrame:
+    def scan(self, within: Partitions | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
-        if not self.exists():
+        paths = [self.path] if self.exists() else []
+        if paths and self._folder_names:
+            if path_exists(self.spark, f"{self.path}/*.parquet"):
+                raise ValueError(f"{self.path} is not partitioned; adopt it into a table root")
+            if within:
+                paths = within.find(self.spark, self.path, self.layout.folders)
+        if not paths:
             return self.spark.sql("SELECT 1 LIMIT 0").to(self.layout.stored_schema.toNullable())
-        if self._folder_names and path_exists(self.spark, f"{self.path}/*.parquet"):
-            raise ValueError(f"{self.path} is not partitioned; adopt it into a table root first")
-        stored = self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
-        return stored if within is None else stored.where(within)
+        reader = self.spark.read.schema(self.layout.stored_schema)
+        return reader.option("basePath", self.path).parquet(*paths)
 
-    def read(self, within: Column | None = None) -> DataFrame:
+    def read(self, within: Partitions | None = None) -> DataFrame:
         """The stored rows as users see them."""
         return self.scan(within).select(self.layout.schema.names)
 
-    def around(self, rows: DataFrame) -> Column:
-        """A `within` condition for the partitions into which `rows` fall."""
-        return self._among(self._partitions(self._conform(rows)))
+    def around(self, rows: DataFrame) -> Partitions:
+        """The partitions into which `rows` fall."""
+        return among(partition.asDict() for partition in self._partitions(self._conform(rows)))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; an existing table is an error."""
@@ -114,7 +110,7 @@ class Table:
         self.recover()
         self._overwrite(self._conform(rows), ())
 
-    def replace(self, rows: DataFrame, within: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, within: Partitions | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions `within`."""
         self.recover()
         rows = self._conform(rows)
@@ -126,7 +122,7 @@ class Table:
         self,
         add: DataFrame | None = None,
         keep: RowRule | None = None,
-        within: Column | None = None,
+        within: Partitions | None = None,
     ) -> None:
         """Turn the table into `keep(stored rows + add)`, adding no key a second time.
 
@@ -142,6 +138,35 @@ class Table:
         elif add is not None:
             self._append(self._missing(keep(offered) if keep else offered, stored))
 
+    def refresh(self, rows: DataFrame, scope: DataFrame, within: Partitions | None = None) -> None:
+        """Make `rows` the only ones that agree with a row of `scope` in all its columns.
+
+        The layout's key must tell a changed row from its old self. `rows` may be computed from the
+        table itself, and a partition whose rows all stay as they are is not rewritten.
+        """
+        self.recover()
+        with materialised(rows) as rows:
+            current = rows.select(*self.layout.key, F.lit(True).alias("_current"))
+
+            def keep(stored: DataFrame) -> DataFrame:
+                marked = lookup(stored, current, self.layout.key, "left")
+                kept = lookup(marked, scope, scope.columns, "left_anti", F.isnull("_current"))
+                return kept.drop("_current")
+
+            self.merge(rows, keep, within)
+
+    def merge_small_files(self, within: Partitions | None = None, below: int = 8 << 20) -> None:
+        """Rewrite the partitions that have several files of fewer than `below` bytes."""
+        self.recover()
+        stored = self.scan(within)
+        if not self._folder_names or stored.isEmpty():
+            return
+        small = stored.where(F.col("_metadata.file_size") < below)
+        files = small.select(*self._folder_names, "_metadata.file_name").distinct()
+        scattered = self._partitions(files.groupBy(self._folder_names).count().where("count > 1"))
+        if scattered:
+            self._overwrite(stored.where(self._among(scattered)), ())
+
     def recover(self) -> None:
         """Complete an overwrite that was killed while its partitions were being swapped in.
 
@@ -176,6 +201,8 @@ class Table:
         run_together(self.spark, [write for write, partitions in writes if partitions])
 
     def _missing(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        if not self.layout.key:
+            return offered
         known = stored.select(*self.layout.key).where(F.col(self.layout.key[0]).isNotNull())
         return lookup(offered, known, self.layout.key, "left_anti")
 
@@ -236,9 +263,10 @@ class Table:
         return set(rows.select(self._folder_names).distinct().collect())
 
     def _among(self, partitions: Collection[Row]) -> Column:
-        if not partitions:
-            return F.lit(False)
-        return F.array_contains(self._literals(partitions), F.struct(*self._folder_names))
+        """Whether a row is in one of the partitions, as one lookup in a set however many."""
+        spelled = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self._folder_names]
+        paths = ["/".join("" if part is None else str(part) for part in row) for row in partitions]
+        return F.concat_ws("/", *spelled).isin(paths)
 
     def _literals(self, partitions: Collection[Row]) -> Column:
         listed = json.dumps([partition.asDict() for partition in partitions], default=str)

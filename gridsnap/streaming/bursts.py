@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsnap.functions.times import day_of, floor_minutes, minutes
+from gridsnap.operators.joins import lookup
 from gridsnap.operators.pages import has_failed
 from gridsnap.schemas import CAPTURES, LONG, TEXT, TEXTS, TIME, schema
-from gridsnap.session import cached
+from gridsnap.session import cached, materialised
 from gridsnap.sources.catalog import TableRoot, by_day
+from gridsnap.sources.partitions import Partitions, between_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.streaming.landing import StreamJob
 
@@ -22,10 +24,13 @@ _FAILURES = Layout(
     schema(capture_id=LONG, portal_id=LONG, report=TEXT, captured_at=TIME),
     (by_day("captured_at"),),
     ("capture_id",),
+    by_portal=True,
 )
 _BURSTS = Layout(
     schema(portal_id=LONG, started_at=TIME, ended_at=TIME, failures=LONG, reports=TEXTS),
     (by_day("ended_at"),),
+    ("portal_id", "started_at", "failures"),
+    by_portal=True,
 )
 
 
@@ -68,24 +73,41 @@ def bundle_failures(failures: DataFrame) -> DataFrame:
     )
 
 
-def _apply(tables: TableRoot, batch: DataFrame) -> None:
-    (first_day,) = batch.agg(day_of(F.min("captured_at") - minutes(GAP_MINUTES))).first()
-    if first_day is not None:
-        failures = tables.table("fetch_failures", _FAILURES)
-        failures.merge(batch.distinct(), within=F.col("day") >= first_day)
-        _rebuild(failure_bursts(tables), failures, first_day)
+def _failures(tables: TableRoot) -> Table:
+    return tables.table("fetch_failures", _FAILURES)
 
 
-def _rebuild(bursts: Table, failures: Table, first_day: date) -> None:
-    """Redo the bursts that end on `first_day` or later, looking back as far as they reach."""
+def _apply(tables: TableRoot, batch: DataFrame) -> None:
+    gap = minutes(GAP_MINUTES)
+    reach = [day_of(F.min("captured_at") - gap), day_of(F.max("captured_at") + gap)]
+    with materialised(batch.distinct()) as batch:
+        first, last = batch.agg(*reach).first()
+        if first is not None:
+            buckets = tables.around_portals(batch)
+            _failures(tables).merge(batch, within=buckets & between_days(first, last))
+            _rebuild(tables, batch.select("portal_id").distinct(), buckets, first, last)
+
+
+def _rebuild(
+    tables: TableRoot, portals: DataFrame, buckets: Partitions, first: date, last: date
+) -> None:
+    """Redo some portals' bursts that touch some days, looking as far around as they reach."""
+    gap = minutes(GAP_MINUTES)
+    touches = (day_of("ended_at") >= first) & (day_of("started_at") <= last)
     for doubling in count():
-        since = first_day - timedelta(days=2**doubling)
-        bundled = bundle_failures(failures.read(F.col("day") >= since))
-        with cached(bundled.where(day_of("ended_at") >= first_day)) as affected:
-            may_start_earlier = day_of(F.col("started_at") - minutes(GAP_MINUTES)) < since
-            if affected.where(may_start_earlier).isEmpty():
-                bursts.replace(affected, F.col("day") >= first_day)
+        since, until = first - timedelta(days=2**doubling), last + timedelta(days=2**doubling)
+        within = buckets & between_days(since, until)
+        failures = lookup(_failures(tables).read(within), portals, ["portal_id"], "left_semi")
+        starts_early = day_of(F.col("started_at") - gap) < since
+        ends_late = day_of(F.col("ended_at") + gap) > until
+        with cached(bundle_failures(failures).where(touches)) as affected:
+            if affected.where(starts_early | ends_late).isEmpty():
+                bursts = failure_bursts(tables)
+                bursts.recover()
+                old = lookup(bursts.read(within), portals, ["portal_id"], "left_semi")
+                with materialised(old.where(touches).select(*_BURSTS.key)) as scope:
+                    bursts.refresh(affected, scope, within)
                 return
 
 
-FAILURE_BURSTS = StreamJob(CAPTURES, _apply, fetch_failures)
+FAILURE_BURSTS = StreamJob(CAPTURES, _apply, fetch_failures, keeps=(_failures, failure_bursts))

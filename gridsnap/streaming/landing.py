@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridsnap.sources.catalog import TableRoot
+from gridsnap.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -17,13 +18,14 @@ class StreamJob:
     """A stream: the schema and format of its files, and what a batch does to the tables.
 
     `prepare` narrows the rows inside the streaming plan, where filters and column pruning still
-    reach the files.
+    reach the files. `keeps` gives the tables of its own that the stream has in a root.
     """
 
     schema: StructType
     apply: Callable[[TableRoot, DataFrame], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     file_format: str = "parquet"
+    keeps: tuple[Callable[[TableRoot], Table], ...] = ()
 
     def start(
         self,

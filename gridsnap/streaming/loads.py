@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from gridsnap.plans import loads
-from gridsnap.plans.transfer import accept_json_lines
+from gridsnap.plans.transfer import accepted_json_lines
 from gridsnap.schemas import CAPTURES, TEXT, schema
 from gridsnap.sources.captures import spread
 from gridsnap.sources.catalog import TableRoot
@@ -18,7 +19,8 @@ def as_stream(load: Callable[[TableRoot, DataFrame], None], json_lines: bool = F
     """Run any load job on captures as they land, as Parquet files or as JSON lines."""
 
     def apply(tables: TableRoot, landed: DataFrame) -> None:
-        load(tables, spread(accept_json_lines(tables, landed) if json_lines else landed))
+        with accepted_json_lines(tables, landed) if json_lines else nullcontext(landed) as captures:
+            load(tables, spread(captures))
 
     if json_lines:
         return StreamJob(schema(value=TEXT), apply, file_format="text")

@@ -10,16 +10,26 @@ from pyspark.sql.types import StructType
 
 from gridsnap.functions.choices import has_status, upper_feed
 from gridsnap.functions.times import hour_start
-from gridsnap.operators.readings import current_state, drop_settled, rated_readings
+from gridsnap.operators.joins import lookup
+from gridsnap.operators.readings import (
+    STORE_FEED,
+    current_state,
+    drop_settled,
+    last_ok_readings,
+    rated_readings,
+)
 from gridsnap.schemas import BOOL, FEED_STATUS, INT, LONG, TEXT, TIME, schema
-from gridsnap.sources.catalog import TableRoot, by_day
-from gridsnap.sources.table import Folder, Layout, Table
+from gridsnap.session import materialised
+from gridsnap.sources.catalog import TableRoot, by_day, by_hour
+from gridsnap.sources.partitions import Folder
+from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import STATUS_BEHIND
 from gridsnap.streaming.landing import StreamJob
 
+# Each of these is divided again by the root's portal buckets.
 STORE_BUCKETS = 8
 
-_BY_HOUR = (by_day("hour_start"), Folder("hour", INT, lambda: F.hour("hour_start")))
+_BY_HOUR = (by_day("hour_start"), by_hour("hour_start"))
 _BY_STORE = (Folder("bucket", INT, lambda: F.pmod(F.crc32("store_code"), STORE_BUCKETS)),)
 
 _HOUR = schema(hour_start=TIME, region=TEXT, feed=TEXT)
@@ -35,6 +45,7 @@ _READING = schema(
     status=TEXT,
 )
 _STATE = StructType([*_READING, *schema(nok_since=TIME)])
+_STATE_LAYOUT = Layout(_STATE, _BY_STORE, ("reading_id", "nok_since"), by_portal=True)
 
 
 def hourly_lag(tables: TableRoot) -> Table:
@@ -44,7 +55,16 @@ def hourly_lag(tables: TableRoot) -> Table:
 
 def store_state(tables: TableRoot) -> Table:
     """Each store's current status per feed, and since when it has been failing."""
-    return tables.table("store_state", Layout(_STATE, _BY_STORE))
+    return tables.table("store_state", _STATE_LAYOUT)
+
+
+def _counted(tables: TableRoot) -> Table:
+    return tables.table("counted_readings", Layout(_COUNTED, _BY_HOUR, ("reading_id",)))
+
+
+def _unsettled(tables: TableRoot) -> Table:
+    layout = Layout(_READING, _BY_STORE, ("reading_id",), by_portal=True)
+    return tables.table("unsettled_readings", layout)
 
 
 def _timed(readings: DataFrame) -> DataFrame:
@@ -60,7 +80,7 @@ def _timed(readings: DataFrame) -> DataFrame:
 
 def _recount_hours(tables: TableRoot, batch: DataFrame) -> None:
     """File each reading under its hour once, then recount the hours that the batch touched."""
-    counted = tables.table("counted_readings", Layout(_COUNTED, _BY_HOUR, ("reading_id",)))
+    counted = _counted(tables)
     hours = counted.around(batch)
     counted.merge(batch.distinct(), within=hours)
     hourly_lag(tables).replace_partitions(_count_readings(counted.read(hours)))
@@ -83,13 +103,19 @@ def _update_state(tables: TableRoot, batch: DataFrame) -> None:
 
     The failing ones are all needed: a late OK reading may fall between any two of them.
     """
-    unsettled = tables.table("unsettled_readings", Layout(_READING, _BY_STORE, ("reading_id",)))
+    unsettled = _unsettled(tables)
     unsettled.recover()
-    buckets = unsettled.around(batch)
-    known = unsettled.read(buckets).unionByName(batch)
-    unsettled.merge(batch.distinct(), partial(drop_settled, known=known), buckets)
-    store_state(tables).replace_partitions(current_state(unsettled.read(buckets)))
+    with materialised(batch.distinct()) as batch:
+        within, stores = unsettled.around(batch), batch.select(STORE_FEED).distinct()
+
+        def stored() -> DataFrame:
+            return lookup(unsettled.read(within), stores, STORE_FEED, "left_semi")
+
+        # A merge appends and overwrites side by side, so its rule must not read the table itself.
+        with materialised(last_ok_readings(stored().unionByName(batch))) as last_ok:
+            unsettled.merge(batch, partial(drop_settled, last_ok=last_ok), within)
+        store_state(tables).refresh(current_state(stored()), stores, within)
 
 
-HOURLY_LAG = StreamJob(FEED_STATUS, _recount_hours, _timed)
-STORE_STATE = StreamJob(FEED_STATUS, _update_state, _rated)
+HOURLY_LAG = StreamJob(FEED_STATUS, _recount_hours, _timed, keeps=(_counted, hourly_lag))
+STORE_STATE = StreamJob(FEED_STATUS, _update_state, _rated, keeps=(_unsettled, store_state))

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import capture_order, is_feed, is_report, upper_feed
+from gridsnap.operators.history import RUN
+from gridsnap.operators.joins import lookup
 from gridsnap.operators.pages import has_failed
 from gridsnap.schemas import BOOL, CAPTURES, LONG, TEXT, TIME, schema
+from gridsnap.session import materialised
 from gridsnap.sources.catalog import TableRoot, by_day
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import SYNC, SYNC_FEEDS
@@ -17,6 +20,7 @@ _ATTEMPTS = Layout(
     schema(capture_id=LONG, portal_id=LONG, cut_off=TIME, captured_at=TIME, feed=TEXT, failed=BOOL),
     (by_day("cut_off"),),
     ("capture_id",),
+    by_portal=True,
 )
 _RUNS = Layout(
     schema(
@@ -28,6 +32,8 @@ _RUNS = Layout(
         state=TEXT,
     ),
     (by_day("cut_off"),),
+    (*RUN, "attempts"),
+    by_portal=True,
 )
 
 
@@ -63,11 +69,18 @@ def pair_feeds(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _attempts(tables: TableRoot) -> Table:
+    return tables.table("sync_attempts", _ATTEMPTS)
+
+
 def _apply(tables: TableRoot, batch: DataFrame) -> None:
-    attempts = tables.table("sync_attempts", _ATTEMPTS)
-    days = attempts.around(batch)
-    attempts.merge(batch.distinct(), within=days)
-    sync_runs(tables).replace_partitions(pair_feeds(attempts.read(days)))
+    """File each attempt once, then pair the feeds again for the runs that the batch names."""
+    attempts = _attempts(tables)
+    with materialised(batch.distinct()) as batch:
+        within, runs = attempts.around(batch), batch.select(*RUN).distinct()
+        attempts.merge(batch, within=within)
+        paired = pair_feeds(lookup(attempts.read(within), runs, RUN, "left_semi"))
+        sync_runs(tables).refresh(paired, runs, within)
 
 
-RUN_PAIRS = StreamJob(CAPTURES, _apply, sync_attempts)
+RUN_PAIRS = StreamJob(CAPTURES, _apply, sync_attempts, keeps=(_attempts, sync_runs))

@@ -17,10 +17,14 @@ def test_load_maintain_and_report(spark, tables, tmp_path):
     pages = [capture(hour, f"0{hour}:02", [lag_cells(f"T{hour}")]) for hour in (6, 7, 8, 9)]
     captures_frame(spark, *pages).write.parquet(landing)
 
-    main(["init", tables.path])
+    main(["init", tables.path, "--buckets", "4"])
+    with pytest.raises(SystemExit, match="buckets=4"):
+        main(["init", tables.path, "--buckets", "8"])
     main(["load", "sync", landing, tables.path])
     main(["rollback", tables.path, "--portal", "1", "--cut-off", "2024-03-01 08:00"])
     main(["expire", tables.path, "--as-of", "2024-03-02 07:00", "--days", "1"])
+    main(["merge-files", tables.path])
+    main(["load", "cycle", landing, tables.path])
     assert values(tables["sync_history"].read(), "store_code") == ["T7", "T9"]
 
     with pytest.raises(SystemExit, match="jdbc.url"):

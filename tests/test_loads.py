@@ -8,7 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from gridsnap.plans import backfill, loads
+from gridsnap.operators.pages import parse_pages
+from gridsnap.plans import backfill, loads, steps, upkeep
+from gridsnap.plans.batch import TablesNotWritten, apply_captures
 from gridsnap.plans.custom import load_report
 from gridsnap.plans.transfer import initialise
 from gridsnap.queries.sql import statement
@@ -99,6 +101,94 @@ def test_a_capture_counts_only_for_the_tables_it_was_loaded_into(spark, tables):
     assert values(backfill.backfill_ledger(tables), "capture_id", "rows_loaded") == [(7, 1), (8, 1)]
 
 
+def test_redelivery_does_not_undo_rollback_expiry_or_replay(spark, tables):
+    initialise(tables)
+    pages = [capture(hour, f"0{hour}:02", [lag_cells(f"T{hour}")]) for hour in (6, 7, 8, 9)]
+    captures = captures_frame(spark, *pages, capture(1, "08:01", fetch_error="no answer"))
+    loads.load_sync(tables, captures)
+    upkeep.maintain_history(tables, history_frame(spark, history_row()), at("06:30"), days=0)
+    loads.replay_failed_runs(tables, captures)
+    assert values(tables["sync_history"].read(), "store_code") == ["T9"]
+
+    files = data_files(tables["sync_history"].path)
+    for job in (loads.load_sync, loads.run_cycle, backfill.backfill_history):
+        job(tables, captures)
+    assert data_files(tables["sync_history"].path) == files
+
+
+def test_finished_captures_are_not_parsed_again(spark, tables):
+    parsed = []
+
+    def parse(captures):
+        parsed.append(values(captures, "capture_id"))
+        return parse_pages(captures)
+
+    pages = [capture(number, "07:00", [lag_cells()]) for number in (1, 2)]
+    for delivered in (pages[:1], pages, pages):
+        apply_captures(tables, captures_frame(spark, *delivered), [steps.append_snapshots], parse)
+    assert parsed == [[1], [2], []]
+
+
+def test_a_recapture_can_be_merged_after_it_was_loaded(spark, tables):
+    pages = [capture(minute, f"07:0{minute}", [lag_cells(f"T{minute}")]) for minute in (1, 2)]
+    loads.load_history(tables, captures_frame(spark, *pages))
+    loads.merge_recaptured(tables, captures_frame(spark, *pages))
+    assert values(tables["sync_history"].read(), "store_code") == ["T2"]
+
+
+def test_a_failed_write_is_logged_and_caught_up_on(spark, tables, monkeypatch):
+    initialise(tables)
+    captures = captures_frame(
+        spark,
+        capture(1, "07:00", [lag_cells("sales")]),
+        capture(2, "07:00", [lag_cells("stock", "STOCKOL")], "inventory"),
+        capture(3, "07:00", [version_cells("pos")], "pos"),
+        capture(4, "08:00", fetch_error="no answer"),
+    )
+    writer = Table._writer
+
+    def with_unknown_codec(table, rows):
+        codec = "unknown" if "sync_history" in table.path else "snappy"
+        return writer(table, rows).option("compression", codec)
+
+    with monkeypatch.context() as patch, pytest.raises(TablesNotWritten, match="sync_history"):
+        patch.setattr(Table, "_writer", with_unknown_codec)
+        loads.run_cycle(tables, captures)
+    assert tables["sync_staging"].read().isEmpty() and tables["pos_versions"].read().count() == 1
+
+    loads.run_cycle(tables, captures)
+    for name in ("sync_history", "sync_staging"):
+        assert values(tables[name].read(), "store_code") == ["sales", "stock"]
+    faults = tables["error_log"].read().where(F.col("message").like("Database error: %unknown%"))
+    assert values(faults, "capture_id") == [1, 2, 4] and tables["error_log"].read().count() == 4
+    assert values(tables["alerts"].read(), "capture_id", "kind") == [(2, "write_failed")]
+
+
+@pytest.mark.parametrize("batch_size", [2, 8])
+def test_blank_grids_carry_the_staged_rows_forward(spark, tables, batch_size):
+    def blank(number, time, **changes):
+        return capture(number, time, html=f'<table id="{SYNC.grid_id}"></table>', **changes)
+
+    tables["sync_staging"].create(frame(spark, [history_row("old")] * 2, SYNC_STAGING))
+    captures = [
+        blank(1, "06:00"),
+        capture(2, "07:00", [lag_cells("new"), lag_cells("stray", "MSTRAN")]),
+        blank(3, "08:00"),
+        blank(4, "08:01", feed="MSTRAN"),
+        blank(5, "09:00"),
+        capture(6, "09:01", fetch_error="no answer"),
+    ]
+    for end in range(batch_size, 9, batch_size):
+        loads.load_lag(tables, captures_frame(spark, *captures[:end]), carry_forward=True)
+    assert values(tables["sync_history"].scan(), F.hour("cut_off"), "store_code", "carried") == [
+        (6, "old", True),
+        (6, "old", True),
+        (7, "new", None),
+        (8, "new", True),
+        (8, "stray", True),
+    ]
+
+
 def test_no_captures_change_nothing(spark, tables):
     loads.run_cycle(tables, captures_frame(spark))
     assert loads.count_rows(tables).isEmpty()
@@ -177,6 +267,14 @@ def test_backfill_resumes_with_the_day_it_was_in(spark, tables, monkeypatch):
     assert values(ledger, "batch_day", "rows_loaded") == [(day, day.day) for day in days]
 
 
+def test_backfill_reads_each_page_once(spark, tables):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda html: reads.add(1) or html)
+    landed = [capture(day, f"2024-03-0{day} 07:00", [lag_cells()]) for day in (1, 2, 3)]
+    captures = captures_frame(spark, *landed).withColumn("html", counted("html"))
+    assert len(backfill.backfill_history(tables, captures)) == reads.value == 3
+
+
 PRICES = {
     "report": "prices",
     "grid_id": "main.grid",

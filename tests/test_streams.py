@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from gridsnap.plans import upkeep
 from gridsnap.plans.loads import load_history
 from gridsnap.plans.transfer import initialise
+from gridsnap.sources import table as table_module
 from gridsnap.streaming import bursts, loads, readings, runs
 from gridsnap.streaming.landing import StreamJob
-from tests.builders import arrow_table, as_json, at, bag, capture, captures_frame, lag_cells, values
+from tests.builders import (
+    arrow_table,
+    as_json,
+    at,
+    bag,
+    capture,
+    captures_frame,
+    data_files,
+    lag_cells,
+    values,
+    version_cells,
+)
 from tests.sequential import load_one_by_one
 
 
@@ -154,3 +168,90 @@ def test_a_late_reading_moves_the_start_of_a_failure_but_not_the_state(tables, d
     assert after(reading(4, "04:00", "OK")) == [(7, "NOK", at("05:00"))]
     assert after(*failing, reading(1, "01:00", "NOK")) == [(7, "NOK", at("05:00"))]
     assert after(reading(8, "07:00", "ok")) == [(8, "OK", None)]
+
+
+@pytest.mark.parametrize("order", [list, reversed])
+def test_store_state_does_not_depend_on_which_write_ends_first(tables, deliver, monkeypatch, order):
+    writes = []
+
+    def one_by_one(_, actions):
+        writes.append(len(actions))
+        return [action() for action in order(actions)]
+
+    monkeypatch.setattr(table_module, "run_together", one_by_one)
+    failing = [reading(store, "01:00", "NOK", store_code=f"T{store}") for store in (1, 2)]
+    later = [reading(3, "02:00", "OK"), reading(4, "02:00", "NOK", store_code="T2")]
+    deliver(readings.STORE_STATE, failing)
+    deliver(readings.STORE_STATE, later)
+    state = values(readings.store_state(tables).read(), "store_code", "reading_id", "nok_since")
+    assert 2 in writes and state == [("T1", 3, None), ("T2", 4, at("01:00"))]
+
+
+def test_a_late_version_page_never_overwrites_a_newer_one(tables, deliver):
+    def listing(number, time, report):
+        return capture(number, time, [version_cells(report, f"T{number}")], report)
+
+    emptying = capture(2, "09:00", [], "kiosk")
+    deliver(loads.DAILY_VERSIONS, [listing(1, "09:00", "pos"), emptying])
+    deliver(loads.DAILY_VERSIONS, [listing(3, "08:00", "pos"), listing(4, "08:00", "kiosk")])
+    assert values(tables["pos_versions"].read(), "store_code") == ["T1"]
+    assert tables["kiosk_versions"].read().isEmpty()
+
+
+def test_a_redelivered_capture_does_not_undo_an_expiry(tables, deliver):
+    page = capture(1, "07:02", [lag_cells()])
+    deliver(loads.SYNC_HISTORY, [page])
+    upkeep.expire_history(tables, at("2024-06-01 00:00"))
+    deliver(loads.SYNC_HISTORY, [page, capture(2, "07:03", [lag_cells("new")])])
+    assert values(tables["sync_history"].read(), "store_code") == ["new"]
+
+
+def day_of_captures(portal):
+    """Two hours of a portal's pages and failures."""
+    kinds = [
+        {"rows": [lag_cells()]},
+        {"rows": [version_cells("pos")], "report": "pos"},
+        {"report": "kiosk", "fetch_error": "down"},
+    ]
+    return [
+        capture(10_000 * portal + 100 * hour + no, f"0{hour}:00", portal_id=portal, **kind)
+        for hour in (7, 8)
+        for no, kind in enumerate(kinds)
+    ]
+
+
+def day_of_readings(portal, minute=0):
+    status = "OK" if minute else "NOK"
+    return [reading(100 * portal + minute, f"07:{minute:02}", status, portal_id=portal)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.FULL_CYCLE,
+        loads.SYNC_HISTORY,
+        loads.DAILY_VERSIONS,
+        bursts.FAILURE_BURSTS,
+        runs.RUN_PAIRS,
+        readings.STORE_STATE,
+    ],
+)
+def test_a_batch_of_one_portal_leaves_other_buckets_and_hours_alone(tables, deliver, job):
+    initialise(tables)
+    if job is readings.STORE_STATE:
+        rows_of, batch = day_of_readings, day_of_readings(1, 10)
+    else:
+        failure = capture(1, "07:11", fetch_error="no answer")
+        newer_list = capture(2, "09:00", [version_cells("pos", "T2")], "pos")
+        rows_of, batch = day_of_captures, [failure, newer_list]
+    deliver(job, [row for portal in range(1, 13) for row in rows_of(portal)])
+    before = data_files(tables.path)
+    deliver(job, batch)
+    after = data_files(tables.path)
+
+    def buckets(files):
+        return {os.path.basename(os.path.dirname(file)) for file in files}
+
+    assert len(buckets(before)) > 6 and before - after
+    assert len(buckets(before ^ after)) == 1
+    assert not any("hour=8" in file for file in before ^ after)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridsnap.files import path_exists
 from gridsnap.schemas import LONG, TIME, schema
 from gridsnap.session import CHECKPOINT_SETTING, materialised, run_together, shared_folder
-from gridsnap.sources.catalog import by_day, on_days
+from gridsnap.sources.catalog import by_day
+from gridsnap.sources.partitions import between_days, on_days
 from gridsnap.sources.table import Layout
 from tests.builders import arrow_table, at, data_files, frame, values
 
@@ -142,3 +143,25 @@ def test_a_failing_action_does_not_stop_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_only_the_folders_asked_for_are_listed(table):
+    files = table.scan(between_days(date(2024, 3, 3)) | on_days([None])).inputFiles()
+    folders = {os.path.basename(os.path.dirname(file)) for file in files}
+    assert folders == {"day=2024-03-03", "day=__HIVE_DEFAULT_PARTITION__"}
+    assert table.read(on_days([])).isEmpty()
+
+
+def test_small_files_are_merged_in_place(spark, table):
+    for number in (6, 7):
+        table.merge(rows(spark, {number: 2}))
+    before = data_files(table.path)
+    table.merge_small_files(below=1)
+    assert data_files(table.path) == before
+
+    table.merge_small_files()
+    after = data_files(table.path)
+    assert values(table.read(), "id") == [1, 2, 3, 4, 5, 6, 7] and len(after) == 4
+    assert set(map(os.path.dirname, before ^ after)) == {"day=2024-03-02"}
+    table.merge_small_files()
+    assert data_files(table.path) == after

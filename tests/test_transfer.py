@@ -6,10 +6,12 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from gridsnap.defaults import default_tables
-from gridsnap.plans import transfer
-from gridsnap.schemas import SYNC_STAGING
+from gridsnap.plans import loads, mirror, transfer
+from gridsnap.schemas import ERROR_LINES, SYNC_STAGING, TIME
 from gridsnap.sources import database
 from gridsnap.sources.captures import read_captures
 from gridsnap.sources.inputs import read_table
@@ -27,6 +29,7 @@ from tests.builders import (
     physical_plan,
     settings,
     values,
+    version_cells,
 )
 
 
@@ -72,6 +75,41 @@ def test_saved_pages_are_read_whole_and_named_by_their_path(spark, tables, tmp_p
         ]
 
 
+def test_saved_pages_load_and_every_other_file_is_quarantined(spark, tables, tmp_path):
+    folder = tmp_path / "saved" / "report=sync" / "portal_id=1"
+    problems = {
+        "feed=MTRAN/cut_off=20240310T023000/1.html": None,
+        "feed=mtran,cut_off=20240301T080000,captured_at=20240301T080200.5,2.html": None,
+        "3.html": "no_feed",
+        "4.htm": "misnamed",
+        "page5.html": "misnamed",
+        "feed=MTRAN/cut_off=20240230T070000/6.html": "misnamed",
+    }
+    for name in problems:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(capture(0, "07:00", [lag_cells()])["html"])
+    for _ in range(2):
+        with transfer.accepted_captures(tables, str(tmp_path / "saved"), "html") as captures:
+            loads.load_history(tables, captures)
+    history = tables["sync_history"].scan()
+    assert values(history, "cut_off") == [at("08:00"), at("2024-03-10 02:30")]
+    assert values(history.where("capture_id = 2"), "captured_at") == [at("08:02:00.500")]
+    quarantine = spark.read.parquet(f"{tables.path}/file_quarantine.parquet")
+    expected = [(f"file:{folder / name}", problem) for name, problem in problems.items() if problem]
+    assert values(quarantine, "path", "problem") == sorted(expected)
+
+
+def test_a_log_import_replaces_only_its_own_portals(spark, tables):
+    def imported(portal, *days):
+        lines = [(portal, day, f"2024-03-0{day} 07:00:00: entry {day}") for day in days]
+        rows = frame(spark, [dict(zip(ERROR_LINES.names, line)) for line in lines], ERROR_LINES)
+        return values(transfer.import_text_logs(tables, rows), "portal_id", "line_no")
+
+    assert imported(1, 1, 2) == [(1, 1), (1, 2)]
+    assert imported(2, 2) == [(1, 1), (1, 2), (2, 2)]
+    assert imported(1, 2, 3) == [(1, 2), (1, 3), (2, 2)]
+
+
 def test_log_files_are_numbered_across_splits_and_files(spark, tables, tmp_path):
     trace = [f"  at step {number}" for number in range(300)]
     lines = ["cut off", "2024-03-10 02:30:00: An error occurred: x", *trace, ""]
@@ -105,6 +143,63 @@ def test_a_database_returns_exactly_what_was_appended(spark):
     assert bag(stored) == bag(rows.union(rows))
 
 
+def test_a_task_that_commits_twice_doubles_no_row(spark, monkeypatch):
+    rows, repeats = frame(spark, [history_row()] * 2, SYNC_STAGING), [1, 2]
+    connection, write = database.embedded_connection(spark), database.write_jdbc
+
+    def write_repeatedly(*arguments):
+        for _ in range(repeats.pop()):
+            write(*arguments)
+
+    monkeypatch.setattr(database, "write_jdbc", write_repeatedly)
+    transfer.export_tables({"staged": rows}, connection)
+    assert bag(database.read_jdbc(spark, connection, "staged", "portal_id")) == bag(rows)
+
+
+def test_a_replacement_that_fails_halfway_leaves_the_old_rows(spark):
+    old = frame(spark, [history_row()], SYNC_STAGING)
+    connection = database.embedded_connection(spark)
+    database.replace_rows(old, connection, "staged")
+    unfit = old.withColumnRenamed("status", "unknown")
+    with pytest.raises(Py4JJavaError, match="unknown"):
+        database.replace_rows(unfit, connection, "staged", old.select("portal_id"))
+    assert bag(database.read_jdbc(spark, connection, "staged", "portal_id")) == bag(old)
+
+
+def test_a_refresh_replaces_only_the_loaded_feeds_and_days(spark, tables):
+    def stored(name):
+        return values(database.read_jdbc(spark, connection, name, "portal_id"), "store_code")
+
+    connection = database.embedded_connection(spark)
+    feeds = {"replaced": "mtran", "padded": "MTRAN ", "similar": "MSTRAN"}
+    staged = [history_row(store, feed=feed) for store, feed in feeds.items()]
+    rows = frame(spark, [*staged, history_row("elsewhere", portal_id=2)], SYNC_STAGING)
+    transfer.export_tables({"sync_staging": rows}, connection)
+    first = [
+        capture(1, "07:00", [lag_cells("new")]),
+        capture(2, "07:01", [], feed="M_TRAN"),
+        capture(3, "23:59:59.999999", [version_cells("pos", "today")], "pos"),
+        capture(4, "2024-03-02 00:00", [version_cells("pos", "tomorrow")], "pos"),
+    ]
+    emptying = capture(5, "23:59:59.999999", [], "pos")
+    for batch, days in ((first, ["today", "tomorrow"]), ([first[0], emptying], ["tomorrow"])):
+        mirror.refresh_database(tables, captures_frame(spark, *batch), connection)
+        assert stored("sync_staging") == ["elsewhere", "new", "padded", "similar"]
+        assert stored("pos_versions") == days
+
+
+def test_fractions_of_a_second_are_kept_or_refused(spark):
+    # The address is made up, and nothing connects to it.
+    connection = database.Connection("jdbc:mysql://host/db")
+    statement = database.create_statement(spark, connection, "staged", SYNC_STAGING)
+    assert statement.count("DATETIME") == statement.count("DATETIME(6)") == 2
+
+    rows = frame(spark, [history_row(trx_ts=at("07:00:00.250"))], SYNC_STAGING)
+    database.refuse_lost_fractions(rows, StructType().add("trx_ts", TIME, metadata={"scale": 2}))
+    with pytest.raises(ValueError, match="trx_ts"):
+        database.refuse_lost_fractions(rows, StructType().add("trx_ts", TIME, True, {"scale": 0}))
+
+
 def test_the_database_holds_local_times_whatever_the_zone_of_the_jvm(spark, request):
     zones = spark._jvm.java.util.TimeZone
     request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
