@@ -50,8 +50,7 @@ def format_conversations(
         return pa.array(rendered, _RENDERED)
 
     rendered = render("messages", F.col("part") * turns_per_part, "total").alias("rendered")
-    n_parts = F.ceil(F.col("total") / turns_per_part).alias("n_parts")
-    parts = _gather_parts(turns, turns_per_part).select("conv_id", "part", n_parts, rendered)
+    parts = _gather_parts(turns, turns_per_part).select("conv_id", "part", "n_parts", rendered)
     return parts.select("conv_id", "part", "n_parts", "rendered.*")
 
 
@@ -68,7 +67,7 @@ def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     def in_one_part(rows: DataFrame) -> DataFrame:
         gathered = rows.groupBy("conv_id").agg(F.count("*").alias("total"), messages)
-        return gathered.withColumn("part", F.lit(0).cast("long"))
+        return gathered.selectExpr("*", "0L AS part", "1L AS n_parts")
 
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("total"))
     long = stored(sizes.where(F.col("total") > turns_per_part), "long-conversations")
@@ -80,4 +79,5 @@ def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
     part = F.floor((F.col("number") - F.col("first")) / turns_per_part).alias("part")
     split = lookup(numbered, firsts, ["conv_id"]).groupBy("conv_id", part, "total").agg(messages)
+    split = split.withColumn("n_parts", F.ceil(F.col("total") / turns_per_part))
     return in_one_part(lookup(turns, long, ["conv_id"], "left_anti")).unionByName(split)
