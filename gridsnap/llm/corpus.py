@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -104,16 +104,15 @@ def text_batches(
             yield batch[rows]
 
 
-def merge_spans(ranges: DataFrame) -> DataFrame:
-    """Unite each `key`'s ranges from `start` up to `end` into sorted, maximal `spans`."""
-    ordered = Window.partitionBy("key").orderBy("start", "end")
+def merge_spans(ranges: DataFrame, key: Sequence[str] = ("key",)) -> DataFrame:
+    """Unite each key's ranges from `start` up to `end` into sorted, maximal `spans`."""
+    ordered = Window.partitionBy(*key).orderBy("start", "end")
     reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = ranges.select("key", "start", "end", (F.col("start") > reach).alias("opens"))
-    numbered = marked.withColumn("span", F.count_if("opens").over(ordered))
-    spans = numbered.groupBy("key", "span").agg(
-        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range")
-    )
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list("range")).alias("spans"))
+    marked = ranges.select(*key, "start", "end", (F.col("start") > reach).alias("opens"))
+    span = F.count_if("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    extent = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("extent")
+    spans = marked.withColumn("span", span).groupBy(*key, "span").agg(extent)
+    return spans.groupBy(*key).agg(F.sort_array(F.collect_list("extent")).alias("spans"))
 
 
 def spans_or_none(spans: str) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from gridsnap.llm.arrays import concat_ranges, owners_of
+
 DIGIT_BYTES = 8
 
 
@@ -11,29 +13,38 @@ def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.
     """Those `suffixes` of `data` that share their first `depth` bytes with another one.
 
     Suffixes are start positions with at least `depth` bytes after them. Each pass reads the next
-    digit, reorders only the groups in which it differs, and drops the suffixes that it leaves
-    alone in a group. The groups that reach the full depth are exactly the repeated windows; they
-    are returned in the order of their bytes.
+    digit, reorders only the groups in which it differs, and drops the suffixes that are alone in a
+    group once there are enough of them. The larger groups that reach the full depth are exactly the
+    repeated windows; they are returned in the order of their bytes.
     """
     padded = np.concatenate([data, np.zeros(DIGIT_BYTES, np.uint8)])
     digit_at = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
     suffixes = suffixes.copy()
-    opens_group = np.arange(len(suffixes)) == 0
+    # Where a group begins, and where the last one ends.
+    borders = np.zeros(len(suffixes) + 1, bool)
+    borders[[0, -1]] = True
     for done in range(0, depth, DIGIT_BYTES):
-        digits = digit_at[done:][suffixes]
+        digits = digit_at[done:].take(suffixes)
         if (excess := done + DIGIT_BYTES - depth) > 0:
             digits >>= np.uint64(8 * excess)
-        differs = (digits[1:] != digits[:-1]) & ~opens_group[1:]
-        if not differs.any():
-            continue
-        groups = np.cumsum(opens_group)
-        splits = np.zeros(groups[-1] + 1, bool)
-        splits[groups[1:][differs]] = True
-        moving = np.flatnonzero(splits[groups])
-        order = moving[np.argsort(digits[moving])]
-        order = order[np.argsort(groups[order], kind="stable")]
-        suffixes[moving], digits[moving] = suffixes[order], digits[order]
-        opens_group[1:] |= digits[1:] != digits[:-1]
-        shared = ~(opens_group & np.append(opens_group[1:], True))
-        suffixes, opens_group = suffixes[shared], opens_group[shared]
-    return suffixes if len(suffixes) > 1 else suffixes[:0]
+        differences = np.flatnonzero((digits[1:] != digits[:-1]) & ~borders[1:-1])
+        if len(differences):
+            moving, order = _reorder(np.flatnonzero(borders), differences, digits)
+            suffixes[moving], digits[moving] = suffixes[order], digits[order]
+            borders[1:-1] |= digits[1:] != digits[:-1]
+            alone = borders[:-1] & borders[1:]
+            if 8 * np.count_nonzero(alone) > len(suffixes):
+                suffixes, borders = suffixes[~alone], np.append(borders[:-1][~alone], True)
+    return suffixes[~(borders[:-1] & borders[1:])]
+
+
+def _reorder(
+    starts: np.ndarray, differences: np.ndarray, digits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the groups that hold a difference, and those places by group and digit."""
+    groups = np.searchsorted(starts, differences, "right") - 1
+    groups = groups[np.append(True, groups[1:] != groups[:-1])]
+    sizes = starts[groups + 1] - starts[groups]
+    places = concat_ranges(starts[groups], sizes)
+    order = np.argsort(digits[places])
+    return places, places[order[np.argsort(owners_of(sizes)[order], kind="stable")]]

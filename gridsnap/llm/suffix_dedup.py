@@ -17,7 +17,6 @@ dealt by their whole content.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,21 +27,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.llm.anchors import Runs, anchor_runs
-from gridsnap.llm.arrays import byte_view, concat_ranges, offsets_of, owners_of
-from gridsnap.llm.corpus import (
-    KEY_TYPE,
-    document_key,
-    merge_spans,
-    spans_or_none,
-    text_batches,
-)
+from gridsnap.llm.arrays import bounded_slices, byte_view, concat_ranges, offsets_of, owners_of
+from gridsnap.llm.corpus import merge_spans, spans_or_none, text_batches
 from gridsnap.llm.radix import repeated_suffixes
 from gridsnap.session import stored
 
+# A text is known by its id and a 32-bit hash, to which a null id adds `_NO_ID`. Two plain columns
+# sort and group several times faster than a struct, and there is a row for every run.
+_KEY = ["id", "digest"]
+_KEY_TYPE = "id long, digest long"
+_NO_ID = 1 << 40
+# A run is one number: its start, and below that this many bits for its count of windows.
+_WINDOW_BITS = 17
+
 # Bounds the list of crowded anchors that tasks are sent. Any further ones hold under a millionth
 # of the corpus each, and are sorted as ordinary buckets.
 _MAX_CROWDED = 1_000_000
-_SEGMENTS_AT_ONCE = 2048
+_SORTED_AT_ONCE = 64 << 10
 _SEGMENTS_REMEMBERED = 100_000
 
 
@@ -60,21 +61,25 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
     if width < 1:
         raise ValueError("width must be positive")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(document_key(), content.alias("text"))
+    texts = docs.select(
+        F.zeroifnull(F.col("doc_id").cast("long")).alias("id"),
+        (F.hash("text") + F.isnull("doc_id").cast("long") * _NO_ID).alias("digest"),
+        content.alias("text"),
+    )
     lone_runs, crowded = _count_anchors(texts, width, crowded_anchor)
 
     # Both joins below need the same shuffle of the texts, so Spark makes it once.
-    segments = texts.join(lone_runs, "key", "left").mapInArrow(
+    segments = texts.join(lone_runs, _KEY, "left").mapInArrow(
         partial(_cut_segments, width, crowded),
-        f"bucket long, key {KEY_TYPE}, start long, windows long, bytes binary",
+        f"{_KEY_TYPE}, start long, windows long, bucket long, bytes binary",
     )
     buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
     repeats = buckets.mapInArrow(
-        partial(_sort_buckets, width), f"key {KEY_TYPE}, start long, end long"
+        partial(_sort_buckets, width), f"{_KEY_TYPE}, start long, end long"
     )
-    marked = texts.join(merge_spans(repeats), "key", "left")
+    marked = texts.join(merge_spans(repeats, _KEY), _KEY, "left")
     return marked.withColumn("removed", spans_or_none("spans")).select(
-        "key.doc_id",
+        F.when(F.col("digest") < _NO_ID // 2, F.col("id")).alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
         "removed",
         _without(F.col("text"), F.col("removed")).alias("kept"),
@@ -85,25 +90,14 @@ def _count_anchors(
     texts: DataFrame, width: int, crowded_anchor: int
 ) -> tuple[DataFrame, frozenset[int]]:
     """Each text's runs whose anchor occurs nowhere else, and the anchors that are crowded."""
-    runs = texts.mapInArrow(
-        partial(_list_runs, width), f"anchor long, key {KEY_TYPE}, start long, windows long"
-    )
-    place = ["doc_id", "digest", "start", "windows"]
-    counted = (
-        runs.select("anchor", "key.*", "start", "windows")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("runs"), *(F.min(name).alias(name) for name in place))
-    )
+    runs = texts.mapInArrow(partial(_list_runs, width), f"{_KEY_TYPE}, run long, anchor long")
+    place = [F.min(name).alias(name) for name in (*_KEY, "run")]
+    counted = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *place)
     lone, crowded = F.col("runs") == 1, F.col("runs") > crowded_anchor
     notable = counted.where(lone | crowded).withColumn("anchor", F.when(crowded, F.col("anchor")))
     notable = stored(notable, "anchors")
-    lone_runs = (
-        notable.where(lone)
-        .select(F.struct("doc_id", "digest").alias("key"), "start", "windows")
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("lone"))
-    )
+    by_text = notable.where(lone).repartition(*_KEY).groupBy(_KEY)
+    lone_runs = by_text.agg(F.sort_array(F.collect_list("run")).alias("lone"))
     largest = notable.where(crowded).orderBy(F.desc("runs"), "anchor").limit(_MAX_CROWDED)
     return lone_runs, frozenset(largest.select("anchor").toArrow()["anchor"].to_pylist())
 
@@ -122,115 +116,124 @@ def _list_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         data, offsets = byte_view(batch["text"])
         windows = np.maximum(np.diff(offsets) - width + 1, 0)
         if runs := anchor_runs(data, offsets[:-1], windows, width):
-            keys, starts = batch["key"].take(runs.stretch), runs.start - offsets[runs.stretch]
-            yield pa.record_batch(
-                {"anchor": runs.anchor, "key": keys, "start": starts, "windows": runs.windows}
-            )
+            packed = (runs.start - offsets[runs.stretch]) << _WINDOW_BITS | runs.windows
+            yield _keyed(batch, runs.stretch, run=packed, anchor=runs.anchor)
+
+
+def _keyed(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """The keys of some rows of a batch, followed by new columns."""
+    return pa.record_batch({name: batch[name].take(rows) for name in _KEY} | columns)
 
 
 class _Copies:
     """Counts recent segments. A third copy is known to repeat, and adds nothing to a sort."""
 
     def __init__(self) -> None:
-        self._seen = Counter()
+        self._seen: dict[bytes | None, int] = {}
 
     def unless_surplus(self, segment: bytes | None) -> bytes | None:
         """The segment, or None if it has been let through twice."""
         if len(self._seen) >= _SEGMENTS_REMEMBERED:
             self._seen.clear()
-        self._seen[segment] += 1
-        return segment if self._seen[segment] <= 2 else None
+        self._seen[segment] = copies = self._seen.get(segment, 0) + 1
+        return segment if copies <= 2 else None
 
 
 def _cut_segments(
     width: int, crowded: frozenset[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The runs between each text's lone ones; those known to repeat come without their bytes."""
-    copies = _Copies()
+    copies = _Copies(), _Copies()
     for batch in text_batches(batches):
         data, offsets = byte_view(batch["text"])
         rows, starts, windows = _open_stretches(batch["lone"], np.diff(offsets) - width + 1)
         if not (runs := anchor_runs(data, offsets[rows] + starts, windows, width)):
             continue
-        stretches, starts, windows, buckets, contents = zip(
-            *_segments(data.tobytes(), runs, width, crowded, copies)
-        )
-        rows = rows[np.array(stretches)]
-        yield pa.record_batch(
-            {
-                "bucket": np.array(buckets),
-                "key": batch["key"].take(rows),
-                "start": np.array(starts) - offsets[rows],
-                "windows": np.array(windows),
-                "bytes": pa.array(contents, pa.binary()),
-            }
+        *numbers, contents = zip(*_segments(data.tobytes(), runs, width, crowded, *copies))
+        stretches, starts, windows, buckets = np.array(numbers)
+        contents = pa.array(contents, pa.binary())
+        known = contents.is_null().to_numpy(zero_copy_only=False)
+        continues = known[1:] & known[:-1] & (starts[1:] == starts[:-1] + windows[:-1])
+        firsts = np.flatnonzero(np.append(True, ~continues | (stretches[1:] != stretches[:-1])))
+        rows = rows[stretches[firsts]]
+        yield _keyed(
+            batch,
+            rows,
+            start=starts[firsts] - offsets[rows],
+            windows=np.add.reduceat(windows, firsts),
+            # What is known to repeat has nothing to meet, and is scattered over the buckets.
+            bucket=np.where(known, starts, buckets)[firsts],
+            bytes=contents.take(firsts),
         )
 
 
 def _open_stretches(lone: pa.Array, windows: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, first window and number of windows of the stretches between each row's lone runs."""
     counts = lone.value_lengths().fill_null(0).to_numpy()
-    offsets, runs = offsets_of(counts), lone.flatten()
-    run_starts = runs.field("start").to_numpy()
-    starts = np.insert(run_starts + runs.field("windows").to_numpy(), offsets[:-1], 0)
+    offsets = offsets_of(counts)
+    run_starts, run_windows = np.divmod(lone.flatten().to_numpy(), 1 << _WINDOW_BITS)
+    starts = np.insert(run_starts + run_windows, offsets[:-1], 0)
     ends = np.insert(run_starts, offsets[1:], windows)
     return owners_of(counts + 1), starts, np.maximum(ends - starts, 0)
 
 
 def _segments(
-    data: bytes, runs: Runs, width: int, crowded: frozenset[int], copies: _Copies
+    data: bytes, runs: Runs, width: int, crowded: frozenset[int], whole: _Copies, single: _Copies
 ) -> Iterator[tuple[int, int, int, int, bytes | None]]:
-    """Stretch, start, windows, bucket and bytes of each segment.
-
-    One without bytes has no other to meet, so its start serves to scatter it over the buckets.
-    """
+    """Stretch, start, windows, bucket and bytes of each segment."""
     for stretch, start, windows, anchor in zip(*(column.tolist() for column in runs)):
-        segment = copies.unless_surplus(data[start : start + windows + width - 1])
-        if segment is None:
-            yield stretch, start, windows, start, None
-        elif anchor not in crowded:
+        segment = whole.unless_surplus(data[start : start + windows + width - 1])
+        if segment is None or anchor not in crowded:
             yield stretch, start, windows, anchor, segment
-        else:
-            for skip in range(windows):
-                window = segment[skip : skip + width]
-                yield stretch, start + skip, 1, xxhash.xxh3_64_intdigest(window) >> 1, window
+            continue
+        for skip in range(windows):
+            window = segment[skip : skip + width]
+            bucket = xxhash.xxh3_64_intdigest(window) >> 1
+            yield stretch, start + skip, 1, bucket, single.unless_surplus(window)
 
 
 def _sort_buckets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The byte ranges that repeat, from segments that come in the order of their buckets."""
     copies, waiting = _Copies(), None
-    for whole in batches:
-        for first in range(0, len(whole), _SEGMENTS_AT_ONCE):
-            batch = whole.slice(first, _SEGMENTS_AT_ONCE)
-            needed = np.array([bool(copies.unless_surplus(s)) for s in batch["bytes"].to_pylist()])
-            known = batch.filter(~needed)
-            yield _ranges(known, 0, known["windows"].to_numpy() + width - 1)
-            if needed.any():
-                fresh = batch.filter(needed)
-                waiting = fresh if waiting is None else pa.concat_batches([waiting, fresh])
-                buckets = waiting["bucket"].to_numpy()
-                complete = int(np.searchsorted(buckets, buckets[-1]))
-                yield _repeated_ranges(waiting[:complete], width)
-                waiting = waiting[complete:]
+    for batch in batches:
+        contents = batch["bytes"].to_numpy(zero_copy_only=False)
+        needed = np.fromiter(map(copies.unless_surplus, contents), object).astype(bool)
+        known = np.flatnonzero(~needed)
+        yield _ranges(batch, known, 0, batch["windows"].to_numpy()[known] + width - 1)
+        if needed.any():
+            fresh = batch.filter(needed)
+            waiting = fresh if waiting is None else pa.concat_batches([waiting, fresh])
+            buckets = waiting["bucket"].to_numpy()
+            complete = int(np.searchsorted(buckets, buckets[-1]))
+            yield _repeated_ranges(waiting[:complete], width)
+            waiting = waiting[complete:]
     if waiting is not None:
         yield _repeated_ranges(waiting, width)
 
 
 def _repeated_ranges(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Sort the suffixes of some whole buckets; one range per stretch of repeated windows."""
+    """Sort the suffixes of whole buckets, a cache's worth at a time, and return what repeats."""
     data, offsets = byte_view(segments["bytes"])
-    suffixes = concat_ranges(offsets[:-1], segments["windows"].to_numpy())
+    windows, buckets = segments["windows"].to_numpy(), segments["bucket"].to_numpy()
+    borders = np.append(np.unique(buckets, return_index=True)[1], len(segments))
     repeats = np.zeros(len(data) + 1, bool)
-    repeats[repeated_suffixes(data, suffixes, width)] = True
+    for some in bounded_slices(np.diff(offsets[borders]), _SORTED_AT_ONCE):
+        first, last = borders[some.start], borders[some.stop]
+        begin, end = offsets[first], offsets[last]
+        suffixes = concat_ranges(offsets[first:last] - begin, windows[first:last])
+        repeats[begin + repeated_suffixes(data[begin:end], suffixes, width)] = True
+
     changes = np.diff(repeats, prepend=False)
     changes[offsets] = True
     edges = np.flatnonzero(changes)
     starts, ends = edges[:-1][repeats[edges[:-1]]], edges[1:][repeats[edges[:-1]]]
     rows = np.searchsorted(offsets, starts, "right") - 1
-    return _ranges(segments.take(rows), starts - offsets[rows], ends - offsets[rows] + width - 1)
+    return _ranges(segments, rows, starts - offsets[rows], ends - offsets[rows] + width - 1)
 
 
-def _ranges(segments: pa.RecordBatch, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
-    """Ranges within segments as ranges within their texts."""
-    base = segments["start"].to_numpy()
-    return pa.record_batch({"key": segments["key"], "start": base + starts, "end": base + ends})
+def _ranges(
+    segments: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Ranges within some segments as ranges within their texts."""
+    base = segments["start"].to_numpy()[rows]
+    return _keyed(segments, rows, start=base + starts, end=base + ends)
