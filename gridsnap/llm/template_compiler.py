@@ -41,6 +41,17 @@ class Turn(NamedTuple):
     total: int
 
 
+# Bounds a name's value and what a replacement adds, so a short template cannot exhaust memory.
+_MAX_GROWTH = 1 << 20
+
+
+def _replace(text: object, old: str, new: str) -> str:
+    text = str(text)
+    if text.count(old) * (len(new) - len(old)) > _MAX_GROWTH:
+        raise TemplateError("a replacement makes the text too long")
+    return text.replace(old, new)
+
+
 _FIELDS: dict[str, Callable[[Turn], object]] = {
     "message.role": lambda turn: turn.role,
     "message.text": lambda turn: turn.text,
@@ -70,7 +81,7 @@ _OPERATIONS: dict[str, Callable] = {
     "|lower": lambda text: str(text).lower(),
     "|upper": lambda text: str(text).upper(),
     "|capitalize": lambda text: str(text).capitalize(),
-    "|replace": lambda text, old, new: str(text).replace(old, new),
+    "|replace": _replace,
     "|length": len,
 }
 _TEXT_FIELDS = {"message.role", "message.text", "message.content"}
@@ -166,6 +177,8 @@ def _fold_statement(statement: Statement, names: dict[str, Expression]) -> Itera
             yield from _split_output(_fold(value, names))
         case Set(name, value):
             names[name] = _fold(value, names)
+            if len(repr(names[name])) > _MAX_GROWTH:
+                raise TemplateError(f"the value of {name!r} is too large")
         case Generation(body):
             yield Generation(_fold_block(body, names))
         case EachMessage(name, body):

@@ -70,6 +70,9 @@ def test_a_filter_cannot_turn_a_text_into_a_control_string():
         each("{{ m.text | eval }}"),
         each("{{ m.text | replace }}"),
         each("{{ '%99999999999d' % 1 }}"),
+        each("{% set a = 'x' %}" + "{% set a = a ~ a %}" * 60),
+        each("{% set a = m.text %}" + "{% set a = a ~ a %}" * 60),
+        each("{{ 'x'" + " | replace('x', 'xxxxxxxx')" * 20 + " }}"),
         each("{% include 'file' %}"),
         each(each("")),
         each("{% generation %}{% generation %}{% endgeneration %}{% endgeneration %}"),
