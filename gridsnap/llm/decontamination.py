@@ -16,6 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _MAX_BITMAP_WORDS = 1 << 21
 _SLICE_BYTES = 256 << 10
+_WORDS_AT_ONCE = 1 << 16
 _SCAN_TYPE = (
     "struct<n_words: bigint, probes: array<struct<"
     "token: bigint, position: bigint, context_start: bigint, context: array<string>>>>"
@@ -178,12 +180,15 @@ class _Sieve:
     def sift(self, words: Words) -> tuple[np.ndarray, ...]:
         """Text, first word, size and token of the shingles that pass, in the order of the texts."""
         found = [np.zeros((4, 0), np.int64)]
-        for size in self.sizes:
-            tokens = range_hashes(words.data, words.bounds[:-size], words.bounds[size:])
+        for skipped, size in product(range(0, len(words.bounds), _WORDS_AT_ONCE), self.sizes):
+            bounds = words.bounds[skipped : skipped + _WORDS_AT_ONCE + size]
+            data, bounds = words.data[bounds[0] : bounds[-1]], bounds - bounds[0]
+            tokens = range_hashes(data, bounds[:-size], bounds[size:])
             bits = self.bitmap[tokens >> 12 & (len(self.bitmap) - 1)]
-            firsts = np.flatnonzero(bits >> (tokens & 63) & bits >> (tokens >> 6 & 63) & 1)
+            let_through = np.flatnonzero(bits >> (tokens & 63) & bits >> (tokens >> 6 & 63) & 1)
+            firsts, tokens = let_through + skipped, tokens[let_through]
             texts = np.searchsorted(words.firsts, firsts, "right") - 1
-            passed = np.stack([texts, firsts, np.full(len(firsts), size), tokens[firsts]])
+            passed = np.stack([texts, firsts, np.full(len(firsts), size), tokens])
             found.append(passed[:, firsts + size <= words.firsts[texts + 1]])
         passed = np.hstack(found)
         return tuple(passed[:, np.argsort(passed[1], kind="stable")].copy())

@@ -38,7 +38,7 @@ def case():
         " ".join(first[9:19]),
         " ".join(first[:12] + ["other"] + first[13:]),
         " ".join(reversed(first)),
-        f"{prose(rng, 60_000)} {second}",
+        f"{prose(rng, 65_533)} {second}",
         "x " * 6,
         "x " * 30,
         *[f"{second} {prose(rng, 5)} {second}" for _ in range(30)],
