@@ -447,6 +447,7 @@ def test_describe_pages(spark):
 
 def test_reports_on_a_period_read_only_its_days_of_a_root(spark, tables, world_dir):
     initialise(tables, world_dir)
-    for name, scans in (("lag_board_as_of", 2), ("daily_audit_verdict", 3)):
+    for name, scans in (("lag_board_as_of", 1), ("daily_audit_verdict", 3)):
         plan = physical_plan(QUERIES[name](spark, tables.path))
         assert len(re.findall(r"PartitionFilters: \[isnotnull\(day", plan)) == scans
+        assert not re.search(r"portal_bucket.*PartitionFilters: \[\]", plan)
