@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridsnap.llm.block_max import SparseRows
 from gridsnap.llm.corpus import text_batches, whole_text
 from gridsnap.llm.words import fold_unicode, split_words
-from gridsnap.session import materialised
+from gridsnap.session import cached
 
 # A shortlisted word is in this many examples, and this many times likelier in one with the label.
 _MIN_TEXTS = 4
@@ -58,7 +58,7 @@ def shortlist(examples: DataFrame, max_terms: int) -> pa.Array:
         _count_by_label, "term binary, marked long, unmarked long"
     )
     summed = counts.groupBy("term").sum("marked", "unmarked").toDF(*counts.columns)
-    with materialised(summed.where(marked + unmarked >= _MIN_TEXTS)) as tried:
+    with cached(summed.where(marked + unmarked >= _MIN_TEXTS)) as tried:
         clear = tried.where(lifted & (surprise > float(np.log1p(tried.count()))))
         best = clear.orderBy(surprise.desc(), "term").limit(max_terms)
         return best.select("term").toArrow()["term"].combine_chunks()

@@ -22,7 +22,7 @@ from gridsnap.llm.arrays import list_array, offsets_of, owners_of, struct_array
 from gridsnap.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from gridsnap.llm.corpus import text_function, whole_text
 from gridsnap.llm.cue_terms import count_terms, explaining_terms, inverse_frequencies, shortlist
-from gridsnap.session import materialised
+from gridsnap.session import cached
 
 TOXIC_FROM = 0.3
 
@@ -111,7 +111,7 @@ def fit_toxicity(
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    with materialised(sample) as sample, materialised(_thin_copies(texts, sample)) as distinct:
+    with cached(sample), cached(_thin_copies(texts, sample)) as distinct:
         examples = texts.join(F.broadcast(distinct), "doc_id")
         candidates = shortlist(examples, _SHORTLIST_FACTOR * max_terms)
         ids, marks, counts = _collect_counts(examples, candidates)
