@@ -42,7 +42,7 @@ def near_duplicate_groups(
     with no id at all has a null name. Other columns are ignored; an empty table gives an empty one.
     """
     prints, components = _components(docs, shingle_words, max_distance, crowded_key)
-    names = components.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    names = components.groupBy("component").agg(F.min("first.key.doc_id").alias("component_id"))
     named = lookup(components, names, ["component"]).select("fingerprint", "component_id")
     return lookup(prints, named, ["fingerprint"]).select(
         "key.doc_id", "fingerprint", "component_id"
@@ -53,10 +53,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_key: int = 64
 ) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest id, with all columns."""
-    prints, components = _components(docs, shingle_words, max_distance, crowded_key)
-    preference = F.struct(F.isnull("key.doc_id"), "key")
-    keepers = lookup(prints, components, ["fingerprint"]).groupBy("component")
-    kept = with_keys(docs, keepers.agg(F.min(preference)["key"].alias("key")))
+    _, components = _components(docs, shingle_words, max_distance, crowded_key)
+    kept = with_keys(docs, components.groupBy("component").agg(F.min("first")["key"].alias("key")))
     key = unused_name(docs, "key")
     return kept.withColumn(key, document_key()).dropDuplicates([key]).drop(key)
 
@@ -118,10 +116,11 @@ def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
 def _components(
     docs: DataFrame, shingle_words: int, max_distance: int, crowded_key: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and each distinct fingerprint's least id and component."""
+    """Each row's fingerprint, and each distinct fingerprint's `first` row and component."""
     printed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = checkpoint(docs.select(document_key(), printed))
-    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("key.doc_id").alias("least_id")))
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("first")
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(first))
     linked = connected_components(fingerprint_links(distinct, max_distance, crowded_key))
     components = lookup(distinct, linked, {"node": F.col("fingerprint")}, "left")
     return prints, components.withColumn("component", F.coalesce("component", "fingerprint"))
