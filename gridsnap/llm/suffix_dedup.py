@@ -156,13 +156,14 @@ def _cut_segments(
         continues = known[1:] & known[:-1] & (starts[1:] == starts[:-1] + windows[:-1])
         firsts = np.flatnonzero(np.append(True, ~continues | (stretches[1:] != stretches[:-1])))
         rows = rows[stretches[firsts]]
+        # What is known to repeat has nothing to meet, and is scattered over the buckets.
+        anywhere = batch["id"].to_numpy()[rows] ^ starts[firsts]
         yield _keyed(
             batch,
             rows,
             start=starts[firsts] - offsets[rows],
             windows=np.add.reduceat(windows, firsts),
-            # What is known to repeat has nothing to meet, and is scattered over the buckets.
-            bucket=np.where(known, starts, buckets)[firsts],
+            bucket=np.where(known[firsts], anywhere, buckets[firsts]),
             bytes=contents.take(firsts),
         )
 
