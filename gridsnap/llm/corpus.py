@@ -14,7 +14,7 @@ from gridsnap.llm.arrays import SLICE_BYTES, text_slices
 from gridsnap.sources.captures import spread
 from gridsnap.sources.inputs import table_path
 
-KEY_TYPE = "struct<doc_id: bigint, digest: int>"
+KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 BatchFunction = Callable[[pa.Array], pa.Array]
@@ -41,9 +41,12 @@ def whole_text(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A `key` that is never null and tells apart different texts under the same `doc_id`."""
+    """A `key` that is never null and tells apart different texts under the same `doc_id`.
+
+    The digest has 64 bits because any number of rows may share an id, above all the null one.
+    """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash("text").alias("digest")).cast(KEY_TYPE).alias("key")
+    return F.struct(doc_id, F.xxhash64("text").alias("digest")).cast(KEY_TYPE).alias("key")
 
 
 def held_out() -> Column:

@@ -32,11 +32,10 @@ from gridsnap.llm.corpus import merge_spans, spans_or_none, text_batches
 from gridsnap.llm.radix import repeated_suffixes
 from gridsnap.session import stored
 
-# A text is known by its id and a 32-bit hash, to which a null id adds `_NO_ID`. Two plain columns
-# sort and group several times faster than a struct, and there is a row for every run.
+# A text is known by its id and a 64-bit hash, whose lowest bit is set for a null id. Two plain
+# columns sort and group several times faster than a struct, and there is a row for every run.
 _KEY = ["id", "digest"]
 _KEY_TYPE = "id long, digest long"
-_NO_ID = 1 << 40
 # A run is one number: its start, and below that this many bits for its count of windows.
 _WINDOW_BITS = 17
 
@@ -63,7 +62,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
         F.zeroifnull(F.col("doc_id").cast("long")).alias("id"),
-        (F.hash("text") + F.isnull("doc_id").cast("long") * _NO_ID).alias("digest"),
+        (F.shiftleft(F.xxhash64("text"), 1) + F.isnull("doc_id").cast("long")).alias("digest"),
         content.alias("text"),
     )
     lone_runs, crowded = _count_anchors(texts, width, crowded_anchor)
@@ -79,7 +78,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
     )
     marked = texts.join(merge_spans(repeats, _KEY), _KEY, "left")
     return marked.withColumn("removed", spans_or_none("spans")).select(
-        F.when(F.col("digest") < _NO_ID // 2, F.col("id")).alias("doc_id"),
+        F.when(F.col("digest") % 2 == 0, F.col("id")).alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
         "removed",
         _without(F.col("text"), F.col("removed")).alias("kept"),
