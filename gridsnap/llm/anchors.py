@@ -4,6 +4,9 @@ A window's anchor is the least hash among its substrings of a quarter of its len
 Roberts et al., "Reducing storage requirements for biological sequence comparison", 2004). It
 depends on the window's bytes alone, and neighbouring windows mostly have the same one, so they
 travel together as a run.
+
+A common line makes its anchor crowded. Such runs are cut again by longer anchors, which tell more
+windows apart but give shorter runs, and at last by the whole window.
 """
 
 from __future__ import annotations
@@ -30,20 +33,33 @@ class Runs(NamedTuple):
     windows: np.ndarray
     anchor: np.ndarray
 
+    def among(self, anchors: np.ndarray) -> np.ndarray:
+        """Whether each run has one of some sorted anchors."""
+        return anchors.searchsorted(self.anchor, "right") > anchors.searchsorted(self.anchor)
+
+    def filter(self, wanted: np.ndarray) -> Runs:
+        """The runs that a mask selects."""
+        return Runs(*(column[wanted] for column in self))
+
+
+def anchor_sizes(width: int) -> tuple[int, int, int]:
+    """The length of an anchor at each level."""
+    return max(1, width // 4), width - width // 8, width
+
 
 def anchor_runs(
-    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int
+    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int, level: int = 0
 ) -> Runs | None:
     """Cut stretches of consecutive windows of `data` into runs; None if there is no window.
 
     Stretch `i` holds `windows[i]` windows of `width` bytes, the first at `starts[i]`.
     """
-    found = list(_runs_by_block(data, starts, windows, width))
+    found = list(_runs_by_block(data, starts, windows, width, anchor_sizes(width)[level]))
     return Runs(*map(np.concatenate, zip(*found))) if found else None
 
 
 def _runs_by_block(
-    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int
+    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int, size: int
 ) -> Iterator[Runs]:
     parts = -(-windows // _WINDOWS_AT_ONCE)
     stretches, skipped = owners_of(parts), concat_ranges(0, parts) * _WINDOWS_AT_ONCE
@@ -54,7 +70,7 @@ def _runs_by_block(
         joined = np.concatenate([data[at : at + n] for at, n in zip(starts[block], sizes[block])])
         firsts = offsets_of(sizes[block])[:-1]
         ends = firsts + windows[block]
-        anchors, opens = _anchors(joined, width)
+        anchors, opens = _anchors(joined, width, size)
         opens[firsts] = opens[ends] = True
         edges = np.flatnonzero(opens)
         part = np.searchsorted(firsts, edges[:-1], "right") - 1
@@ -64,9 +80,8 @@ def _runs_by_block(
         yield Runs(stretches[block][part], start, np.diff(edges)[inside], anchors[at])
 
 
-def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window, and at which windows, or the end, a run opens."""
-    size = max(1, width // 4)
     hashes = range_hashes(data, slice(0, len(data) - size + 1), slice(size, None))
     least, reach = hashes, 1
     while step := min(reach, width - size + 1 - reach):

@@ -11,18 +11,17 @@ Training Data Makes Language Models Better", 2022): ordering the suffixes throug
    of their buckets by the windows' own bytes (see `radix`), so no result rests on a hash.
 
 Skew is met twice. A task forwards only two copies of a segment and reports further ones as
-repeated at once. And the segments of a crowded anchor are split into single windows, which are
-dealt by their whole content.
+repeated at once. And the segments of a crowded anchor are cut again by a longer one. Only where
+that is crowded too are they split into single windows, which are dealt by their whole content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ _KEY_TYPE = "id long, digest long"
 # A run is one number: its start, and below that this many bits for its count of windows.
 _WINDOW_BITS = 17
 
-# Bounds the list of crowded anchors that tasks are sent. Any further ones hold under a millionth
+# Bounds each list of crowded anchors that tasks are sent. Any further ones hold under a millionth
 # of the corpus each, and are sorted as ordinary buckets.
 _MAX_CROWDED = 1_000_000
 _SORTED_AT_ONCE = 64 << 10
@@ -66,10 +65,11 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
         content.alias("text"),
     )
     lone_runs, crowded = _count_anchors(texts, width, crowded_anchor)
+    still_crowded = _count_longer_anchors(texts, width, crowded, crowded_anchor)
 
     # Both joins below need the same shuffle of the texts, so Spark makes it once.
     segments = texts.join(lone_runs, _KEY, "left").mapInArrow(
-        partial(_cut_segments, width, crowded),
+        partial(_cut_segments, width, [crowded, still_crowded]),
         f"{_KEY_TYPE}, start long, windows long, bucket long, bytes binary",
     )
     buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
 
 def _count_anchors(
     texts: DataFrame, width: int, crowded_anchor: int
-) -> tuple[DataFrame, frozenset[int]]:
+) -> tuple[DataFrame, np.ndarray]:
     """Each text's runs whose anchor occurs nowhere else, and the anchors that are crowded."""
     runs = texts.mapInArrow(partial(_list_runs, width), f"{_KEY_TYPE}, run long, anchor long")
     place = [F.min(name).alias(name) for name in (*_KEY, "run")]
@@ -97,8 +97,26 @@ def _count_anchors(
     notable = stored(notable, "anchors")
     by_text = notable.where(lone).repartition(*_KEY).groupBy(_KEY)
     lone_runs = by_text.agg(F.sort_array(F.collect_list("run")).alias("lone"))
-    largest = notable.where(crowded).orderBy(F.desc("runs"), "anchor").limit(_MAX_CROWDED)
-    return lone_runs, frozenset(largest.select("anchor").toArrow()["anchor"].to_pylist())
+    return lone_runs, _largest(notable.where(crowded))
+
+
+def _count_longer_anchors(
+    texts: DataFrame, width: int, crowded: np.ndarray, crowded_anchor: int
+) -> np.ndarray:
+    """The longer anchors that are crowded among the runs of the `crowded` ones."""
+    if not len(crowded):
+        return crowded
+    counts = texts.select("text").mapInArrow(
+        partial(_tally_longer_anchors, width, crowded), "anchor long, runs long"
+    )
+    summed = counts.groupBy("anchor").agg(F.sum("runs").alias("runs"))
+    return _largest(summed.where(F.col("runs") > crowded_anchor))
+
+
+def _largest(anchors: DataFrame) -> np.ndarray:
+    """A bounded, sorted list of the anchors with the most `runs`."""
+    largest = anchors.orderBy(F.desc("runs"), "anchor").limit(_MAX_CROWDED)
+    return np.sort(largest.select("anchor").toArrow()["anchor"].to_numpy())
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -119,6 +137,19 @@ def _list_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield _keyed(batch, runs.stretch, run=packed, anchor=runs.anchor)
 
 
+def _tally_longer_anchors(
+    width: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches):
+        data, offsets = byte_view(batch["text"])
+        windows = np.maximum(np.diff(offsets) - width + 1, 0)
+        if runs := anchor_runs(data, offsets[:-1], windows, width):
+            runs = runs.filter(runs.among(crowded))
+            if finer := anchor_runs(data, runs.start, runs.windows, width, level=1):
+                anchors, counts = np.unique(finer.anchor, return_counts=True)
+                yield pa.record_batch({"anchor": anchors, "runs": counts})
+
+
 def _keyed(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
     """The keys of some rows of a batch, followed by new columns."""
     return pa.record_batch({name: batch[name].take(rows) for name in _KEY} | columns)
@@ -139,32 +170,26 @@ class _Copies:
 
 
 def _cut_segments(
-    width: int, crowded: frozenset[int], batches: Iterator[pa.RecordBatch]
+    width: int, crowded: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The runs between each text's lone ones; those known to repeat come without their bytes."""
-    copies = _Copies(), _Copies()
+    """The runs between each text's lone ones, each at the first level where it is not `crowded`.
+
+    Those that are known to repeat are cut no further, and come without their bytes.
+    """
+    levels = [(anchors, _Copies()) for anchors in (*crowded, np.zeros(0, np.int64))]
     for batch in text_batches(batches):
         data, offsets = byte_view(batch["text"])
         rows, starts, windows = _open_stretches(batch["lone"], np.diff(offsets) - width + 1)
-        if not (runs := anchor_runs(data, offsets[rows] + starts, windows, width)):
-            continue
-        *numbers, contents = zip(*_segments(data.tobytes(), runs, width, crowded, *copies))
-        stretches, starts, windows, buckets = np.array(numbers)
-        contents = pa.array(contents, pa.binary())
-        known = contents.is_null().to_numpy(zero_copy_only=False)
-        continues = known[1:] & known[:-1] & (starts[1:] == starts[:-1] + windows[:-1])
-        firsts = np.flatnonzero(np.append(True, ~continues | (stretches[1:] != stretches[:-1])))
-        rows = rows[stretches[firsts]]
-        # What is known to repeat has nothing to meet, and is scattered over the buckets.
-        anywhere = batch["id"].to_numpy()[rows] ^ starts[firsts]
-        yield _keyed(
-            batch,
-            rows,
-            start=starts[firsts] - offsets[rows],
-            windows=np.add.reduceat(windows, firsts),
-            bucket=np.where(known[firsts], anywhere, buckets[firsts]),
-            bytes=contents.take(firsts),
-        )
+        content, starts = data.tobytes(), offsets[rows] + starts
+        for level, (anchors, copies) in enumerate(levels):
+            if not (runs := anchor_runs(data, starts, windows, width, level)):
+                break
+            extents = zip(runs.start.tolist(), (runs.start + runs.windows + width - 1).tolist())
+            cut = pa.array([copies.unless_surplus(content[a:b]) for a, b in extents], pa.binary())
+            again = runs.among(anchors) & cut.is_valid().to_numpy(zero_copy_only=False)
+            if not again.all():
+                yield _segments(batch, offsets, runs.filter(~again), cut.filter(~again))
+            starts, windows = runs.start[again], runs.windows[again]
 
 
 def _open_stretches(lone: pa.Array, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -178,18 +203,24 @@ def _open_stretches(lone: pa.Array, windows: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _segments(
-    data: bytes, runs: Runs, width: int, crowded: frozenset[int], whole: _Copies, single: _Copies
-) -> Iterator[tuple[int, int, int, int, bytes | None]]:
-    """Stretch, start, windows, bucket and bytes of each segment."""
-    for stretch, start, windows, anchor in zip(*(column.tolist() for column in runs)):
-        segment = whole.unless_surplus(data[start : start + windows + width - 1])
-        if segment is None or anchor not in crowded:
-            yield stretch, start, windows, anchor, segment
-            continue
-        for skip in range(windows):
-            window = segment[skip : skip + width]
-            bucket = xxhash.xxh3_64_intdigest(window) >> 1
-            yield stretch, start + skip, 1, bucket, single.unless_surplus(window)
+    batch: pa.RecordBatch, offsets: np.ndarray, runs: Runs, contents: pa.Array
+) -> pa.RecordBatch:
+    """Runs and their bytes as rows. Neighbours that are known to repeat become one row."""
+    rows = np.searchsorted(offsets, runs.start, "right") - 1
+    starts, known = runs.start - offsets[rows], contents.is_null().to_numpy(zero_copy_only=False)
+    adjoins = (rows[1:] == rows[:-1]) & (starts[1:] == starts[:-1] + runs.windows[:-1])
+    firsts = np.flatnonzero(np.append(True, ~(adjoins & known[1:] & known[:-1])))
+    rows, starts = rows[firsts], starts[firsts]
+    # What is known to repeat has nothing to meet, and is scattered over the buckets.
+    anywhere = (batch["id"].to_numpy() ^ batch["digest"].to_numpy())[rows] ^ starts
+    return _keyed(
+        batch,
+        rows,
+        start=starts,
+        windows=np.add.reduceat(runs.windows, firsts),
+        bucket=np.where(known[firsts], anywhere, runs.anchor[firsts]),
+        bytes=contents.take(firsts),
+    )
 
 
 def _sort_buckets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,11 +31,11 @@ def test_the_sort_returns_the_repeated_windows_in_order(text, depth):
 
 
 @settings(deadline=None, database=None)
-@given(TEXTS, st.integers(1, 26))
-def test_equal_windows_share_an_anchor_but_never_a_run(text, width):
+@given(TEXTS, st.integers(1, 26), st.integers(0, 2))
+def test_equal_windows_share_an_anchor_but_never_a_run(text, width, level):
     text += b"z" * width
-    total = len(text) - width + 1
-    runs = anchor_runs(np.frombuffer(text, np.uint8), np.array([0]), np.array([total]), width)
+    data, total = np.frombuffer(text, np.uint8), len(text) - width + 1
+    runs = anchor_runs(data, np.array([0]), np.array([total]), width, level)
     anchors, covered = {}, []
     for _, start, count, anchor in zip(*runs):
         windows = [text[at : at + width] for at in range(start, start + count)]
@@ -45,6 +45,19 @@ def test_equal_windows_share_an_anchor_but_never_a_run(text, width):
     assert covered == list(range(total))
 
 
+def test_longer_anchors_spread_a_common_line_without_a_run_per_window():
+    rng = random.Random(2)
+    line = prose(rng, 30)[:120]
+    text = " ".join(f"{prose(rng, 60)} {line}" for _ in range(300)).encode()
+    data = np.frombuffer(text, np.uint8)
+    runs = anchor_runs(data, np.array([0]), np.array([len(text) - 199]), 200)
+    anchors, counts = np.unique(runs.anchor, return_counts=True)
+    crowded = runs.filter(runs.among(anchors[counts > 50]))
+    finer = anchor_runs(data, crowded.start, crowded.windows, 200, level=1)
+    assert finer.windows.sum() == crowded.windows.sum() > 8 * len(finer.windows)
+    assert max(Counter(finer.anchor).values()) <= 2
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
