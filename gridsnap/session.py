@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The work folders of the innermost `scratch_scope`.
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,7 +72,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/gridsnap-{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/gridsnap-{label}-{uuid.uuid4().hex}"
+    _SCOPED_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends or fails, the work folders that this thread made inside it.
+
+    Lazy results read those folders, so they must be written out before the block ends.
+    """
+    folders = []
+    outer = _SCOPED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in folders:
+            _remove_work_folder(spark, folder)
+
+
+def _remove_work_folder(spark: SparkSession, folder: str) -> None:
+    files, location = hadoop_path(spark, folder)
+    files.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -81,7 +108,8 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder, and read it from there.
 
     Unlike a checkpoint, the table is compact, can be read by column and has a size that Spark
-    knows when it plans a join. It stays, because lazy results go on reading it.
+    knows when it plans a join. Lazy results go on reading it, so it stays unless it is made within
+    a `scratch_scope`.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, label)
@@ -103,8 +131,7 @@ def materialised(frame: DataFrame, *split_by: str) -> Iterator[DataFrame]:
         frame.write.partitionBy(list(split_by)).parquet(scratch)
         yield spark.read.schema(frame.schema).parquet(scratch)
     finally:
-        files, location = hadoop_path(spark, scratch)
-        files.delete(location, True)
+        _remove_work_folder(spark, scratch)
 
 
 @contextmanager
