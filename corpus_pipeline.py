@@ -10,8 +10,11 @@ empty table gives an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsnap.files import path_exists
 from gridsnap.llm.corpus import held_out, read_corpus_table, tokenizer_file
 from gridsnap.llm.decontamination import drop_contaminated
 from gridsnap.llm.packing import pack_documents
@@ -19,7 +22,7 @@ from gridsnap.llm.queries import PACKING_TOKENIZER, with_checksums
 from gridsnap.llm.secret_scan import redact_secrets
 from gridsnap.llm.simhash import drop_near_duplicates
 from gridsnap.llm.toxicity import drop_toxic, fit_toxicity
-from gridsnap.session import stored
+from gridsnap.session import build_session, scratch_scope, stored, work_folder
 from gridsnap.sources.captures import spread
 
 
@@ -59,9 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, storing each one's result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, each reading its predecessor's result as Parquet.
+
+    The sequences go to the new folder `output`, by default in the shared folder, and are read from
+    there. The tables between the stages are removed at the end.
+    """
+    output = output or work_folder(spark, "sequences")
+    if path_exists(spark, output):
+        raise FileExistsError(output)
+    *cleaning, (_, pack) = STAGES
+    with scratch_scope(spark):
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        for name, stage in cleaning:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        sequences = pack(spark, docs, sf_dir)
+        sequences.write.parquet(output, compression="zstd")
+    return spark.read.schema(sequences.schema).parquet(output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus folder into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
