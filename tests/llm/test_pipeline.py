@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from corpus_pipeline import STAGES, run
 from gridsnap.llm.corpus import tokenizer_file
 from gridsnap.llm.packing import ID_TYPE
 from gridsnap.llm.queries import PACKING_TOKENIZER
+from gridsnap.session import shared_folder
 from tests.llm.builders import ODD_DOCS, bag, documents, prose, table
 
 RNG = random.Random(1)
@@ -46,6 +48,13 @@ def test_the_sequences_hold_exactly_the_clean_texts(spark, folder):
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     expected = dict([*CLEAN, (SECRET[0], SECRET[1].replace("n0t!real", "[SECRET]"))])
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    assert shared.is_dir() and not list(shared.glob("gridsnap-secret_scans-*"))
+
+
+def test_an_existing_output_is_refused(spark, folder):
+    with pytest.raises(FileExistsError):
+        run(spark, folder, output=folder)
 
 
 @pytest.mark.parametrize("name, stage", STAGES[:-1])
