@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Vectors are hashed into shards and queries into blocks, both of bounded size, and a task searches
+Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches
 one shard for one block. Shards are visited in waves that grow eightfold. Each wave is told every
 query's kth score so far, so its trees prune from the first node and return only what can still
 enter the result. Nothing is collected or broadcast.
@@ -58,12 +58,13 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
-    points = checkpoint(_usable(vectors))
+    # Rows are dealt by their stored position, so that copies of one row fill no single shard.
+    points = checkpoint(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
     asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
     asked = checkpoint(asked.agg(F.min("vector").alias("vector")))
     shards = max(points.count() // shard_rows + 1, spark.sparkContext.defaultParallelism)
     blocks = asked.count() // block_rows + 1
-    points = points.withColumn("shard", _bucket(shards, "vec_id", "vector"))
+    points = points.withColumn("shard", _bucket(shards, "row")).drop("row")
     asked = asked.withColumn("block", _bucket(blocks, "query_id"))
 
     search = partial(_search_shard, k, exclude_self)
@@ -88,8 +89,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
 
 
-def _bucket(buckets: int, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+def _bucket(buckets: int, column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
 def _each(numbers: range) -> Column:
