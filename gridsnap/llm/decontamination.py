@@ -82,7 +82,8 @@ def find_contamination(
     """
     windows = checkpoint(_item_windows(benchmark, matching.window_words))
     scanned, occurrences = _occurrences(docs, windows, matching)
-    occurrences = checkpoint(occurrences)
+    # Repeated rows share a key, so their occurrences collapse before they are gathered by it.
+    occurrences = checkpoint(occurrences.distinct())
     items = lookup(occurrences, windows, ["window"]).groupBy("key")
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     findings = merge_spans(occurrences).join(items, "key")
