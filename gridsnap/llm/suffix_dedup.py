@@ -10,9 +10,10 @@ Training Data Makes Language Models Better", 2022): ordering the suffixes throug
 2. The other runs are cut out as segments and dealt to buckets by anchor. Tasks order the suffixes
    of their buckets by the windows' own bytes (see `radix`), so no result rests on a hash.
 
-Skew is met twice. A task forwards only two copies of a segment and reports further ones as
-repeated at once. And the segments of a crowded anchor are cut again by a longer one. Only where
-that is crowded too are they split into single windows, which are dealt by their whole content.
+Skew is met three times. The copies of a very frequent row get different keys. A task forwards only
+two copies of a segment and reports further ones as repeated at once. And the segments of a crowded
+anchor are cut again by a longer one. Only where that is crowded too are they split into single
+windows, which are dealt by their whole content.
 """
 
 from __future__ import annotations
@@ -31,15 +32,16 @@ from gridsnap.llm.corpus import merge_spans, spans_or_none, text_batches
 from gridsnap.llm.radix import repeated_suffixes
 from gridsnap.session import stored
 
-# A text is known by its id and a 64-bit hash, whose lowest bit is set for a null id. Two plain
-# columns sort and group several times faster than a struct, and there is a row for every run.
+# A text is known by its id and a 64-bit hash, whose lowest two bits are flags. Two plain columns
+# sort and group several times faster than a struct, and there is a row for every run.
 _KEY = ["id", "digest"]
 _KEY_TYPE = "id long, digest long"
+_FLAG_BITS, _NULL_ID, _COPIED = 2, 0b01, 0b10
 # A run is one number: its start, and below that this many bits for its count of windows.
 _WINDOW_BITS = 17
 
-# Bounds each list of crowded anchors that tasks are sent. Any further ones hold under a millionth
-# of the corpus each, and are sorted as ordinary buckets.
+# Bounds each list of crowded anchors or rows that tasks are sent. Any further ones hold under a
+# millionth of the corpus each, and take the ordinary way.
 _MAX_CROWDED = 1_000_000
 _SORTED_AT_ONCE = 64 << 10
 _SEGMENTS_REMEMBERED = 100_000
@@ -59,11 +61,13 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
     if width < 1:
         raise ValueError("width must be positive")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    flags = F.when(F.isnull("doc_id"), _NULL_ID).otherwise(0)
     texts = docs.select(
         F.zeroifnull(F.col("doc_id").cast("long")).alias("id"),
-        (F.shiftleft(F.xxhash64("text"), 1) + F.isnull("doc_id").cast("long")).alias("digest"),
+        F.shiftleft(F.xxhash64("text"), _FLAG_BITS).bitwiseOR(flags).alias("digest"),
         content.alias("text"),
     )
+    texts = _scatter_copies(texts, max(crowded_anchor, 1))
     lone_runs, crowded = _count_anchors(texts, width, crowded_anchor)
     still_crowded = _count_longer_anchors(texts, width, crowded, crowded_anchor)
 
@@ -77,14 +81,36 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
         partial(_sort_buckets, width), f"{_KEY_TYPE}, start long, end long"
     )
     marked = texts.join(merge_spans(repeats, _KEY), _KEY, "left")
-    return marked.withColumn("removed", spans_or_none("spans")).select(
-        F.when(F.col("digest") % 2 == 0, F.col("id")).alias("doc_id"),
-        F.length("text").cast("long").alias("n_bytes"),
+    size = F.length("text").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    removed = F.when(_flagged(_COPIED) & (size >= width), whole).otherwise(spans_or_none("spans"))
+    return marked.withColumn("removed", removed).select(
+        F.when(~_flagged(_NULL_ID), F.col("id")).alias("doc_id"),
+        size.alias("n_bytes"),
         "removed",
         _without(F.col("text"), F.col("removed")).alias("kept"),
     )
 
 
+def _flagged(flag: int) -> Column:
+    return F.col("digest").bitwiseAND(flag) != 0
+
+
+def _scatter_copies(texts: DataFrame, most_copies: int) -> DataFrame:
+    """Give the rows that come over `most_copies` times one key per partition, flagged as copied.
+
+    Such a row repeats as a whole, so nothing has to be found for it by its key.
+    """
+    counted = texts.groupBy(_KEY).count().where(F.col("count") > most_copies)
+    frequent = counted.orderBy(F.desc("count"), *_KEY).limit(_MAX_CROWDED).toArrow()
+    if not len(frequent):
+        return texts
+    marked = texts.join(F.broadcast(texts.sparkSession.createDataFrame(frequent)), _KEY, "left")
+    salt = F.shiftleft(F.spark_partition_id().cast("long"), _FLAG_BITS).bitwiseOR(_COPIED)
+    digest = F.col("digest").bitwiseXOR(F.when(F.isnull("count"), 0).otherwise(salt))
+    return marked.withColumn("digest", digest).drop("count")
+
+
 def _count_anchors(
     texts: DataFrame, width: int, crowded_anchor: int
 ) -> tuple[DataFrame, np.ndarray]:
