@@ -45,8 +45,11 @@ def document_key() -> Column:
 
     The digest has 64 bits because any number of rows may share an id, above all the null one.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("digest")).cast(KEY_TYPE).alias("key")
+    return F.struct(*_key_parts()).cast(KEY_TYPE).alias("key")
+
+
+def _key_parts() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long"), F.xxhash64("text")
 
 
 def held_out() -> Column:
@@ -66,8 +69,11 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _key_condition(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """Compare part by part: a sort by the whole key would hash both texts in every comparison."""
     name = unused_name(docs, "key")
-    return keys.select(F.col("key").alias(name)), document_key() == F.col(name)
+    (doc_id, digest), listed = _key_parts(), F.col(name)
+    same = doc_id.eqNullSafe(listed.doc_id) & (digest == listed.digest)
+    return keys.select(F.col("key").alias(name)), same
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:

@@ -22,7 +22,7 @@ from gridsnap.llm.corpus import document_key, text_function, unused_name, whole_
 from gridsnap.llm.golay import GolayCode, bit_masks, fuzzy_keys
 from gridsnap.operators.components import connected_components
 from gridsnap.operators.joins import lookup
-from gridsnap.session import checkpoint
+from gridsnap.session import checkpoint, stored
 
 SHINGLE_SEED = 42
 MAX_DISTANCE = 4
@@ -52,11 +52,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_key: int = 64
 ) -> DataFrame:
-    """Keep one row of each near-duplicate group, the one with the smallest id, with all columns."""
-    _, components = _components(docs, shingle_words, max_distance, crowded_key)
-    kept = with_keys(docs, components.groupBy("component").agg(F.min("first")["key"].alias("key")))
+    """Keep one row of each near-duplicate group, the one with the smallest id, with all columns.
+
+    Groups are those of `near_duplicate_groups`. A row with a null id stays only if its group has
+    no other. Of rows with the same id and text any one stays, and only such rows are aggregated.
+    """
+    prints, components = _components(docs, shingle_words, max_distance, crowded_key)
+    firsts = components.groupBy("component").agg(F.min("first")["key"].alias("key"))
+    keepers = stored(prints.groupBy("key").count().join(firsts, "key"), "keepers")
+    single = with_keys(docs, keepers.where(F.col("count") == 1))
+    repeated = keepers.where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return single
     key = unused_name(docs, "key")
-    return kept.withColumn(key, document_key()).dropDuplicates([key]).drop(key)
+    copies = with_keys(docs, stored(repeated, "repeated")).withColumn(key, document_key())
+    return single.union(copies.dropDuplicates([key]).drop(key))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
