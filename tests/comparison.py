@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from gridsnap.schemas import INPUTS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view for each input table of a data folder."""
+    """An in-process database with a view for each table of a data folder."""
     database = duckdb.connect()
-    for name in INPUTS:
-        path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return database
 
 
