@@ -1,4 +1,4 @@
-"""The corpus queries on a whole sample folder, against brute force or held-out labels."""
+"""The corpus queries on a whole sample folder, against brute force, SQL or held-out labels."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from gridsnap.llm import queries
+from gridsnap.llm import queries, sql
 from gridsnap.llm.corpus import tokenizer_file
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.builders import bag
 
@@ -103,6 +104,17 @@ def test_benchmark_overlap(spark, folder, docs):
     assert bag(queries.benchmark_overlap(spark, folder)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(queries.nearest_vectors, sql.NEAREST_VECTORS_SQL, id="vectors"),
+        pytest.param(queries.benchmark_overlap, sql.BENCHMARK_OVERLAP_SQL, id="benchmark"),
+    ],
+)
+def test_a_query_matches_its_sql(spark, sample_dir, query, statement):
+    assert assert_matches_sql(query(spark, sample_dir).toArrow(), statement, sample_dir) > 0
+
+
 def test_repeated_passages(spark, folder, docs):
     expected = [
         (doc_id, size, sum(b - a for a, b in removed), len(removed), sha256(kept))
