@@ -116,11 +116,15 @@ def is_load_of(*specs: ReportSpec) -> Column:
 
 
 def apply_captures(
-    tables: TableRoot, captures: DataFrame, steps: Sequence[Step], parse: Parse = parse_pages
+    tables: TableRoot,
+    captures: DataFrame,
+    steps: Sequence[Step],
+    parse: Parse = parse_pages,
+    ledger_name: str = "load_ledger",
 ) -> None:
-    """Run the steps on those captures that their tables have not had yet."""
-    with unfinished_pages(tables, captures, steps, parse) as pages:
-        apply_pages(tables, pages, steps)
+    """Run the steps on those captures that, by the ledger, their tables have not had yet."""
+    with unfinished_pages(tables, captures, steps, parse, ledger_name=ledger_name) as pages:
+        apply_pages(tables, pages, steps, ledger_name)
 
 
 def apply_reports(
@@ -133,14 +137,19 @@ def apply_reports(
 
 @contextmanager
 def unfinished_pages(
-    tables: TableRoot, captures: DataFrame, steps: Sequence[Step], parse: Parse, *split_by: str
+    tables: TableRoot,
+    captures: DataFrame,
+    steps: Sequence[Step],
+    parse: Parse,
+    *split_by: str,
+    ledger_name: str = "load_ledger",
 ) -> Iterator[DataFrame]:
     """Hold the parsed captures that some step's table lacks, with the tables they have `finished`.
 
     The ledger decides, not the stored rows. A capture that comes again is therefore neither parsed
     nor able to bring back rows that were rolled back or expired since.
     """
-    ledger, targets = tables["load_ledger"], F.lit([step.target for step in steps])
+    ledger, targets = tables[ledger_name], F.lit([step.target for step in steps])
     nothing = F.array().cast("array<string>")
     with ExitStack() as scratch:
         known = 0
@@ -163,7 +172,9 @@ def unfinished_pages(
         )
 
 
-def apply_pages(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> None:
+def apply_pages(
+    tables: TableRoot, pages: DataFrame, steps: Sequence[Step], ledger_name: str = "load_ledger"
+) -> None:
     """Run the steps side by side on `unfinished_pages`, and enter the pages in the ledger.
 
     The ledger comes last, so a capture in it is finished for the tables it names. Steps can be
@@ -177,7 +188,7 @@ def apply_pages(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> N
     if not places:
         return
     faults = _run_steps(tables, pages, steps, places)
-    within = Batch(tables, "load_ledger", pages, places).by_capture
+    within = Batch(tables, ledger_name, pages, places).by_capture
     if faults:
         cause = F.coalesce(*(F.when(step.is_due(), text) for step, text in faults.items()))
         blocked = write_faults(pages, cause)
@@ -187,7 +198,7 @@ def apply_pages(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> N
     reached = [F.when(~(step.is_due() & F.lit(step in faults)), step.target) for step in steps]
     newly = F.array_except(F.array_compact(F.array(reached)), "finished")
     entries = pages.withColumn("loaded_into", newly).where(F.size("loaded_into") > 0)
-    tables["load_ledger"].merge(entries, within=within)
+    tables[ledger_name].merge(entries, within=within)
     if faults:
         raise TablesNotWritten("; ".join(f"{step.target}: {text}" for step, text in faults.items()))
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
 from gridsnap.operators import history, replacement
@@ -14,7 +15,7 @@ from gridsnap.operators.carry_forward import carried_rows, is_blank
 from gridsnap.operators.errors import build_alerts, build_error_log, find_errors, has_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
 from gridsnap.operators.pages import is_dialog
-from gridsnap.operators.records import lag_records, report_records
+from gridsnap.operators.records import lag_records, report_records, split_rejects
 from gridsnap.plans.batch import Batch, Step, is_load_of
 from gridsnap.session import materialised
 from gridsnap.sources.partitions import between_days
@@ -136,3 +137,23 @@ def queue_alerts(table: Table, batch: Batch) -> None:
     """Put the errors that the root's `alert_routes` name into the outbox."""
     alerts = build_alerts(find_errors(batch.pages), batch.tables.required("alert_routes"))
     table.merge(alerts, within=batch.by_capture)
+
+
+@_updates("capture_log", lambda: F.lit(True))
+def log_outcomes(table: Table, batch: Batch) -> None:
+    """Enter every capture with its outcome."""
+    table.merge(batch.pages, within=batch.by_capture)
+
+
+@_updates("accepted_rows", _lag_loads)
+def keep_accepted_rows(table: Table, batch: Batch) -> None:
+    """Store the well-formed rows of lag pages."""
+    accepted, _ = split_rejects(batch.pages)
+    table.merge(accepted, within=batch.by_capture)
+
+
+@_updates("quarantine", _lag_loads)
+def quarantine_rejects(table: Table, batch: Batch) -> None:
+    """Set the other rows of lag pages aside, with their cells and the reason."""
+    _, rejected = split_rejects(batch.pages)
+    table.merge(rejected, within=batch.by_capture)

@@ -1,4 +1,8 @@
-"""Jobs that record what is wrong with captures without loading them."""
+"""Jobs that record what is wrong with captures without loading them.
+
+A job does not parse a capture that it has finished. Each notes those in a ledger of its own,
+because a table takes one writer at a time and these jobs may run side by side.
+"""
 
 from __future__ import annotations
 
@@ -6,36 +10,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridsnap.operators.errors import build_alerts, build_error_log, find_errors
-from gridsnap.operators.pages import parse_pages, parse_reports
-from gridsnap.operators.records import split_rejects
-from gridsnap.session import materialised, run_together
+from gridsnap.functions.choices import is_report
+from gridsnap.operators.pages import parse_pages
+from gridsnap.plans import steps
+from gridsnap.plans.batch import apply_captures
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import LAG_REPORTS
 
 
 def log_captures(tables: TableRoot, captures: DataFrame) -> None:
     """Enter each capture and its outcome in `capture_log`."""
-    tables["capture_log"].insert(parse_pages(captures))
+    apply_captures(tables, captures, [steps.log_outcomes], ledger_name="outcome_ledger")
 
 
 def log_errors(tables: TableRoot, captures: DataFrame) -> None:
     """Enter everything that went wrong in `error_log`."""
-    tables["error_log"].insert(build_error_log(find_errors(parse_pages(captures))))
+    apply_captures(tables, captures, [steps.log_errors], ledger_name="error_ledger")
 
 
 def queue_alerts(tables: TableRoot, captures: DataFrame) -> None:
     """Put the routed errors into the outbox `alerts`. Sending them is up to its reader."""
-    routes = tables.required("alert_routes")
-    tables["alerts"].insert(build_alerts(find_errors(parse_pages(captures)), routes))
+    apply_captures(tables, captures, [steps.queue_alerts], ledger_name="alert_ledger")
 
 
 def quarantine_rows(tables: TableRoot, captures: DataFrame) -> None:
     """Sort the rows of lag pages into `accepted_rows` and `quarantine`."""
-    with materialised(parse_reports(captures, LAG_REPORTS).drop("header", "fingerprint")) as pages:
-        accepted, rejected = split_rejects(pages)
-        writes = [
-            partial(tables["accepted_rows"].insert, accepted),
-            partial(tables["quarantine"].insert, rejected),
-        ]
-        run_together(tables.spark, writes)
+    work = [steps.keep_accepted_rows, steps.quarantine_rejects]
+    own, parse = captures.where(is_report(LAG_REPORTS)), partial(parse_pages, specs=LAG_REPORTS)
+    apply_captures(tables, own, work, parse, ledger_name="quarantine_ledger")

@@ -128,6 +128,7 @@ _CAPTURED = schema(captured_at=TIME)
 _ERROR_KEY = (*ROW_KEY, "kind")
 _per_portal = partial(Layout, by_portal=True)
 _LOAD_DAY = (by_day("loaded_at"),)
+_LEDGER_LAYOUT = _per_portal(_LEDGER, (by_day("captured_at"),))
 
 LAYOUTS = {
     "sync_history": _per_portal(
@@ -144,7 +145,11 @@ LAYOUTS = {
     "quarantine": Layout(_QUARANTINE, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "accepted_rows": Layout(_ACCEPTED, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "capture_log": Layout(_CAPTURE_FACTS, (by_day("captured_at"),), ("capture_id",)),
-    "load_ledger": _per_portal(_LEDGER, (by_day("captured_at"),)),
+    "load_ledger": _LEDGER_LAYOUT,
+    "outcome_ledger": _LEDGER_LAYOUT,
+    "error_ledger": _LEDGER_LAYOUT,
+    "alert_ledger": _LEDGER_LAYOUT,
+    "quarantine_ledger": _LEDGER_LAYOUT,
     "stores": Layout(schemas.STORES),
     "portals": Layout(schemas.PORTALS),
     "timetable_slots": Layout(schemas.TIMETABLE_SLOTS),

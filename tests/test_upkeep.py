@@ -6,6 +6,7 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridsnap.plans import triage, upkeep
 from gridsnap.plans.loads import load_version_days
@@ -22,6 +23,7 @@ from tests.builders import (
     frame,
     history_frame,
     history_row,
+    lag_cells,
     physical_plan,
     values,
     version_cells,
@@ -107,3 +109,24 @@ def test_jobs_on_captures_can_be_repeated(spark, tables, world_dir):
     once = data_files(tables.path)
     run_together(spark, runs)
     assert data_files(tables.path) == once
+
+
+@pytest.mark.parametrize(
+    "job, target, ledger",
+    [
+        (triage.log_captures, "capture_log", "outcome_ledger"),
+        (triage.log_errors, "error_log", "error_ledger"),
+        (triage.queue_alerts, "alerts", "alert_ledger"),
+        (triage.quarantine_rows, "quarantine", "quarantine_ledger"),
+    ],
+)
+def test_triage_reads_only_the_pages_of_new_captures(spark, tables, job, target, ledger):
+    initialise(tables)
+    rows = [lag_cells("T1", "STOCKOL"), ["too short"]]
+    pages = [capture(number, "07:00", rows, "inventory") for number in (1, 2)]
+    job(tables, captures_frame(spark, pages[0]))
+    # The first page comes again with a further bad row, which would show if it were parsed.
+    job(tables, captures_frame(spark, capture(1, "07:00", [*rows, ["x"]], "inventory"), pages[1]))
+    assert values(tables[target].read(), "capture_id") == [1, 2]
+    entries = tables[ledger].read().where(F.array_contains("loaded_into", target))
+    assert values(entries, "capture_id") == [1, 2]
