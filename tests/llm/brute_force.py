@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.builders import runs_of
 
@@ -97,3 +103,126 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def alignments(docs: list[tuple], a_path: str, b_path: str) -> list[tuple]:
+    """Counts and the digest of the groups, from the two tokens that own each byte."""
+    first, second = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
+    first.encode_special_tokens = True
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    byte_of = {chr(byte): byte for byte in shown} | {chr(n): b for n, b in enumerate(hidden, 256)}
+
+    def b_bytes(piece: str) -> bytes:
+        single = re.fullmatch("<0x(..)>", piece)
+        return bytes.fromhex(single[1]) if single else piece.replace("\u2581", " ").encode()
+
+    def tokens(text: str | None) -> list[list[tuple[int, bytes]]]:
+        if not text:
+            return [[], []]
+        a = first.encode(" " + text, add_special_tokens=False)
+        sides = [
+            [(n, bytes(map(byte_of.get, piece))) for n, piece in zip(a.ids, a.tokens)],
+            [(n, b_bytes(second.id_to_piece(n))) for n in second.encode(text)],
+        ]
+        whole = all(b"".join(piece for _, piece in side) == f" {text}".encode() for side in sides)
+        return sides if whole else [[], []]
+
+    found = []
+    for doc_id, text in docs:
+        a, b = sides = tokens(text)
+        owners = [[at for at, (_, piece) in enumerate(side) for _ in piece] for side in sides]
+        links = [(a[i][0], b[j][0]) for i, j in set(zip(*owners))]
+        ends = [list(accumulate(len(piece) for _, piece in side)) for side in sides]
+        cuts, halves = set(ends[0]) & set(ends[1]), []
+        for side, own in zip(sides, ends):
+            spelled = "".join(f"{n}{' ' if end in cuts else ','}" for (n, _), end in zip(side, own))
+            halves.append(spelled.split())
+        groups = ";".join(map("|".join, zip(*halves)))
+        digest = groups and hashlib.sha256(groups.encode()).hexdigest()
+        found.append(((doc_id, len(a), len(b), len(cuts), len(links)), links, digest))
+    counts, highest = Counter(pair for _, links, _ in found for pair in set(links)), Counter()
+    for (a_id, _), count in counts.items():
+        highest[a_id] = max(highest[a_id], count)
+    return [
+        (*sizes, sum(counts[p] == highest[p[0]] for p in links), sum(map(counts.get, links)), sha)
+        for sizes, links, sha in found
+    ]
+
+
+def hashed_features(text: str | None, max_words: int = 2, buckets: int = 10_000) -> list[int]:
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+    runs = [words[at : at + n] for n in range(1, max_words + 1) for at in range(len(words) - n + 1)]
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_ranks(docs: list[tuple], target: list[str | None]) -> list[tuple]:
+    corpus = Counter(bucket for _, text in docs for bucket in hashed_features(text))
+    wanted = Counter(bucket for text in target for bucket in hashed_features(text))
+    ratio, rows = (corpus.total() + 10_000) / (wanted.total() + 10_000), []
+    gains = {
+        bucket: math.floor(1000 * math.log((wanted[bucket] + 1) / (count + 1) * ratio))
+        for bucket, count in corpus.items()
+    }
+    for doc_id, text in docs:
+        own = [gains[bucket] for bucket in hashed_features(text)]
+        weight = sum(own) // len(own) if own else 0
+        digest = hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+        noise = math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
+        rows.append([doc_id, len(own), weight, weight + noise, None])
+    eligible = [row for row, (_, text) in zip(rows, docs) if len(hashed_features(text, 1)) >= 20]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0] or 0))
+    for rank, row in enumerate(eligible[: 25 * len(eligible) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, rows))
+
+
+def text_shape(text: str | None) -> tuple:
+    """The five plain measures of a text, and whether it fails the plain rules."""
+    word = r"[^\x20\x09-\x0D]+"
+    words = re.findall(word, text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(word, line)]
+    phrases = list(zip(words, words[1:], words[2:]))
+    counts = Counter(phrases)
+    repeated = {at + n for at, phrase in enumerate(phrases) if counts[phrase] > 1 for n in range(3)}
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    failed = len(words) < 50 or 2 * len(repeated) > len(words)
+    sizes = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
+    return *sizes, failed
+
+
+class KneserNey:
+    """The textbook recursion over dictionaries of byte strings."""
+
+    def __init__(self, texts: list[str | None], order: int):
+        self.order, self.followers, self.discounts = order, defaultdict(dict), {}
+        counts = Counter(gram for text in texts for gram in self.ngrams(text))
+        for length in range(order, 0, -1):
+            seen, found = Counter(counts.values()), []
+            if all(seen[k] for k in (1, 2, 3, 4)):
+                base = seen[1] / (seen[1] + 2 * seen[2])
+                found = [k - (k + 1) * base * seen[k + 1] / seen[k] for k in (1, 2, 3)]
+            self.discounts[length] = found if found and min(found) > 0 else [0.5, 1.0, 1.5]
+            for gram, count in counts.items():
+                self.followers[gram[:-1]][gram[-1]] = count
+            counts = Counter(gram[1:] for gram in counts)
+
+    def ngrams(self, text: str | None) -> list[bytes]:
+        folded = re.sub("[0-9]", "0", ascii_lower(text)).encode()
+        padded = b"\xff" * (self.order - 1) + folded + b"\xfe"
+        return [padded[at : at + self.order] for at in range(len(folded) + 1)]
+
+    def probability(self, gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        lower, counts = self.probability(gram[1:]), self.followers.get(gram[:-1])
+        if not counts:
+            return lower
+        taken = {byte: self.discounts[len(gram)][min(n, 3) - 1] for byte, n in counts.items()}
+        own = counts.get(gram[-1], 0) - taken.get(gram[-1], 0)
+        return (own + sum(taken.values()) * lower) / sum(counts.values())
+
+    def perplexity(self, text: str | None) -> float:
+        grams = Counter(self.ngrams(text))
+        total = sum(n * math.log(self.probability(gram)) for gram, n in grams.items())
+        return math.exp(-total / grams.total())
