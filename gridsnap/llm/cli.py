@@ -9,16 +9,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from gridsnap.files import path_exists
+from gridsnap.llm.alignment import align_tokens, count_pairs
 from gridsnap.llm.chat import format_conversations
 from gridsnap.llm.decontamination import Matching, drop_contaminated, find_contamination
 from gridsnap.llm.instruct_format import INSTRUCT
 from gridsnap.llm.language import fit_languages, identify_languages
 from gridsnap.llm.packing import pack_documents
+from gridsnap.llm.quality import QualityRules, assess_quality, drop_junk
+from gridsnap.llm.resampling import Draw, fit_importance, rank_by_importance, resample
 from gridsnap.llm.secret_scan import redact_secrets, scan_secrets
 from gridsnap.llm.sharding import assign_shards, write_shards
 from gridsnap.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from gridsnap.llm.suffix_dedup import remove_repeats
 from gridsnap.llm.template_compiler import ChatTemplate
+from gridsnap.llm.token_bytes import ByteTokenizer
 from gridsnap.llm.toxicity import TOXIC_FROM, drop_toxic, fit_toxicity, score_toxicity
 from gridsnap.llm.vector_search import quantise, top_inner_products
 from gridsnap.session import build_session, scratch_scope
@@ -82,6 +86,19 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--vocabulary", required=True, help="a tiktoken rank file")
     sub.add_argument("--labelled", help="a table of text and lang to learn from (the input)")
 
+    sub = command("quality", _quality, "each document's measures and verdict")
+    sub.add_argument("--min-words", type=int, default=QualityRules.min_words)
+    sub.add_argument("--deviations", type=float, default=QualityRules.deviations)
+
+    sub = command("resample", _resample, "each document's weight, score and rank")
+    sub.add_argument("--target", required=True, help="a table of the texts to resemble")
+    sub.add_argument("--percent", type=int, default=Draw.percent)
+    sub.add_argument("--min-words", type=int, default=Draw.min_words)
+    sub.add_argument("--seed", type=int, default=Draw.seed)
+
+    sub = command("align", _align, "each linked pair of ids with its number of documents")
+    sub.add_argument("--tokenizers", nargs=2, required=True, help="byte-level BPE or SentencePiece")
+
     sub = command("search", _search)
     sub.add_argument("--queries", required=True, help="a table of vec_id and embedding")
     sub.add_argument("--exclude-self", action="store_true", help="never find a query's own id")
@@ -148,6 +165,25 @@ def _language(docs: DataFrame, arguments: Namespace) -> DataFrame:
     return identify_languages(docs, fit_languages(labelled, arguments.vocabulary))
 
 
+def _quality(docs: DataFrame, arguments: Namespace) -> DataFrame:
+    """Drop the documents that are short, repetitive or outside their perplexity band."""
+    rules = QualityRules(arguments.min_words, deviations=arguments.deviations)
+    return (assess_quality if arguments.report else drop_junk)(docs, rules)
+
+
+def _resample(docs: DataFrame, arguments: Namespace) -> DataFrame:
+    """Draw a share of the documents, preferring those that resemble a target."""
+    model = fit_importance(docs, docs.sparkSession.read.parquet(arguments.target))
+    draw = Draw(arguments.percent, arguments.min_words, arguments.seed)
+    return (rank_by_importance if arguments.report else resample)(docs, model, draw)
+
+
+def _align(docs: DataFrame, arguments: Namespace) -> DataFrame:
+    """Align each document's tokens by two tokenizers."""
+    aligned = align_tokens(docs, *map(ByteTokenizer.read, arguments.tokenizers))
+    return count_pairs(aligned) if arguments.report else aligned
+
+
 def _search(embeddings: DataFrame, arguments: Namespace) -> DataFrame:
     """Find each query's embeddings of greatest inner product."""
     queries, vectors = (

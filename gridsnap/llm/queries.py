@@ -10,18 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsnap.llm.alignment import align_tokens, count_pairs, groups_digest, rate_links
 from gridsnap.llm.corpus import covered, held_out, read_corpus_table, read_documents, tokenizer_file
 from gridsnap.llm.decontamination import find_contamination
 from gridsnap.llm.language import fit_languages, identify_languages
 from gridsnap.llm.packing import pack_documents
+from gridsnap.llm.quality import assess_quality
+from gridsnap.llm.resampling import fit_importance, rank_by_importance
 from gridsnap.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from gridsnap.llm.sharding import assign_shards
 from gridsnap.llm.simhash import near_duplicate_groups
 from gridsnap.llm.suffix_dedup import remove_repeats
+from gridsnap.llm.text_shape import MEASURES
+from gridsnap.llm.token_bytes import ByteTokenizer
 from gridsnap.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from gridsnap.llm.vector_search import quantise, top_inner_products
+from gridsnap.session import stored
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 RECORD_OVERHEAD = 16
 
@@ -130,3 +137,29 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     model = fit_languages(docs.where(~held_out()), tokenizer_file(LANGUAGE_VOCABULARY))
     return identify_languages(docs, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's tokens by two tokenizers align, and how usual their links are."""
+    a, b = (ByteTokenizer.read(tokenizer_file(name)) for name in ALIGNED_TOKENIZERS)
+    aligned = stored(align_tokens(read_documents(spark, sf_dir), a, b), "aligned")
+    pairs = stored(count_pairs(aligned), "pairs")
+    rated = rate_links(aligned.withColumn("groups_sha256", groups_digest()), pairs)
+    return rated.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def importance_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs = read_documents(spark, sf_dir)
+    model = fit_importance(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return rank_by_importance(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document passes the plain rules and lies in its language's perplexity band."""
+    verdicts = assess_quality(read_documents(spark, sf_dir))
+    return verdicts.select(
+        "doc_id", *MEASURES, "base_failed", "kept", "reason", "perplexity", "lower", "upper"
+    )

@@ -11,7 +11,7 @@ import pytest
 
 from gridsnap.llm.cli import main
 from gridsnap.llm.corpus import tokenizer_file
-from gridsnap.llm.queries import LANGUAGE_VOCABULARY, PACKING_TOKENIZER
+from gridsnap.llm.queries import ALIGNED_TOKENIZERS, LANGUAGE_VOCABULARY, PACKING_TOKENIZER
 from tests.llm.builders import prose
 
 
@@ -86,6 +86,24 @@ def test_language(saved, run):
     assert read(named, "doc_id", "lang_pred") == [(1, "en"), (2, "de"), (3, "de")]
 
 
+def test_quality(saved, run):
+    docs = saved(doc_id=[1, 2], text=[prose(random.Random(1), 80), "too short"])
+    assert read(run("quality", docs), "doc_id") == [(1,)]
+
+
+def test_resample(saved, run):
+    texts = ["stars and moons " * 9000] + [f"pots and pans {n} " * 9000 for n in range(3)]
+    docs, target = saved(doc_id=[1, 2, 3, 4], text=texts), saved(text=["stars and moons " * 9000])
+    assert read(run("resample", docs, "--target", target), "doc_id") == [(1,)]
+
+
+def test_align(saved, run):
+    docs = saved(doc_id=[1, 2], text=["the the", "the"])
+    options = ["--tokenizers", *map(tokenizer_file, ALIGNED_TOKENIZERS)]
+    assert read(run("align", docs, *options), "doc_id", "n_links") == [(1, 2), (2, 1)]
+    assert read(run("align", docs, *options, "--report"), "documents", "is_best") == [(2, True)]
+
+
 def test_search(saved, run):
     vectors = saved(vec_id=[1, 2], embedding=[[1.0, 0.0], [0.0, 1.0]])
     queries = saved(vec_id=[2], embedding=[[0.25, 0.5]])

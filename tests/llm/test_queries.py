@@ -130,3 +130,29 @@ def test_shuffled_shards(spark, folder, docs):
     expected = [(n, len(text) + 16, zlib.crc32(text), "rows", None) for n, text in contents]
     assert bag(placed.drop("shard", "slot")) == bag(expected)
     assert bag(placed.select("slot", "shard")) == bag(divmod(n, 40) for n in range(len(docs)))
+
+
+def test_token_alignments(spark, folder, docs):
+    expected = brute_force.alignments(docs, *map(tokenizer_file, queries.ALIGNED_TOKENIZERS))
+    assert bag(queries.token_alignments(spark, folder)) == bag(expected)
+
+
+def test_importance_ranks(spark, folder, docs):
+    target = [text for (text,) in read(folder, "benchmark", "text")]
+    expected = brute_force.importance_ranks(docs, target)
+    assert any(row[-1] for row in expected)
+    assert bag(queries.importance_ranks(spark, folder)) == bag(expected)
+
+
+def test_quality_verdicts(spark, sample_dir):
+    verdicts = queries.quality_verdicts(spark, sample_dir).collect()
+    texts = read(sample_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, *brute_force.text_shape(text)) for doc_id, text in texts]
+    assert bag(row[:7] for row in verdicts) == bag(expected)
+    assert not any(row.kept for row in verdicts if row.base_failed)
+    labels = dict(read(sample_dir, "labels", "doc_id", "quality"))
+    junk, good = (
+        np.mean([row.kept for row in verdicts if labels.get(row.doc_id) == q and not row[6]])
+        for q in (0, 1)
+    )
+    assert good > 0.95 and junk < good - 0.1

@@ -20,6 +20,9 @@ QUERIES = [
     queries.repeated_passages,
     queries.shuffled_shards,
     queries.predicted_languages,
+    queries.token_alignments,
+    queries.importance_ranks,
+    queries.quality_verdicts,
 ]
 
 
