@@ -2,8 +2,11 @@
 
 Each term's postings are cut into blocks of consecutive rows, and the index keeps the greatest
 weight of each (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
-That bounds a query's score within a block. A query reads its blocks best bound first, and stops
-at the first that cannot reach its kth score.
+That bounds a query's score within a block. A query reads its most promising block first, and then
+only those whose bound reaches its kth score so far.
+
+The postings of the most common terms are stored without gaps, so that many queries read them with
+one matrix product.
 """
 
 from __future__ import annotations
@@ -12,14 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from gridsnap.llm.arrays import concat_ranges, keep_best, offsets_of
+from gridsnap.llm.arrays import bounded_slices, concat_ranges, keep_best, offsets_of
 
-_QUERIES_AT_ONCE = 1024
+# Bounds the terms of the queries that are searched together; a query counts as some terms more.
+_TERMS_AT_ONCE = 1 << 17
+_TERMS_PER_QUERY = 128
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """The non-zero `values` of a matrix with `size` rows, ordered by row and then by term."""
+    """The non-zero `values` of a matrix with `size` rows, ordered by row."""
 
     size: int
     rows: np.ndarray
@@ -29,7 +34,7 @@ class SparseRows:
     @property
     def lengths(self) -> np.ndarray:
         """The number of terms in each row."""
-        return np.bincount(self.rows, minlength=self.size)
+        return np.diff(np.searchsorted(self.rows, np.arange(self.size + 1)))
 
     def take(self, rows: np.ndarray) -> SparseRows:
         """The matrix made of the given rows."""
@@ -38,6 +43,10 @@ class SparseRows:
         renumbered = np.repeat(np.arange(len(rows)), lengths[rows])
         return SparseRows(len(rows), renumbered, self.terms[entries], self.values[entries])
 
+    def where(self, kept: np.ndarray) -> SparseRows:
+        """The matrix with only some of its entries."""
+        return SparseRows(self.size, self.rows[kept], self.terms[kept], self.values[kept])
+
 
 @dataclass(frozen=True)
 class Neighbours:
@@ -49,55 +58,104 @@ class Neighbours:
 
 
 class BlockMaxIndex:
-    """An index over vectors of positive weights. It prunes best if similar rows lie together."""
+    """An index over vectors of positive weights. It prunes best if similar rows lie together.
+
+    Sums of products must be exact in doubles, as they are for weights on a binary grid. Then
+    rounding can neither undercut a bound nor break a tie.
+    """
 
-    def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 128) -> None:
+    def __init__(
+        self, vectors: SparseRows, n_terms: int, block_size: int = 256, common_terms: int = 512
+    ) -> None:
         self._block_size = block_size
         self.n_blocks = vectors.size // block_size + 1
-        cells = vectors.terms * self.n_blocks + vectors.rows // block_size
+        common = np.argsort(-np.bincount(vectors.terms, minlength=n_terms))[:common_terms]
+        self._common = np.full(n_terms, -1, np.int32)
+        self._common[common] = np.arange(len(common))
+        filled, rare = self._split(vectors, self.n_blocks * block_size, len(common))
+        self._filled = filled.reshape(self.n_blocks, block_size, len(common))
+        self._filled_maxima = self._filled.max(axis=1)
+
+        # A cell holds the postings of one term in one block.
+        cells = rare.terms.astype(np.int64) * self.n_blocks + rare.rows // block_size
         order = np.argsort(cells, kind="stable")
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        self._members, self._weights = vectors.rows[order] % block_size, vectors.values[order]
-        maxima = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(maxima, cells, vectors.values)
-        self._maxima = maxima.reshape(n_terms, self.n_blocks)
+        self._members = (rare.rows[order] % block_size).astype(np.min_scalar_type(block_size))
+        self._weights = rare.values[order]
+        cells, sizes = np.unique(cells, return_counts=True)
+        self._cells = offsets_of(np.bincount(cells // self.n_blocks, minlength=n_terms))
+        self._blocks = (cells % self.n_blocks).astype(np.min_scalar_type(self.n_blocks))
+        self._postings = offsets_of(sizes)
+        self._maxima = np.maximum.reduceat(self._weights, self._postings[:-1])
 
     def search(self, queries: SparseRows, k: int) -> Neighbours:
         """Each query's k greatest positive dot products; ties go to the earlier row."""
         similarities, rows = np.zeros((queries.size, k)), np.full((queries.size, k), -1)
-        asking, blocks_read = np.flatnonzero(queries.lengths), 0
-        for some in np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE)):
-            similarities[some], rows[some], read = self._search(queries.take(some), k)
-            blocks_read += read
+        numbers, blocks_read = np.arange(queries.size), 0
+        for some in bounded_slices(queries.lengths + _TERMS_PER_QUERY, _TERMS_AT_ONCE):
+            blocks_read += self._search(queries.take(numbers[some]), similarities[some], rows[some])
         return Neighbours(similarities, rows, blocks_read)
 
-    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        bounds = np.column_stack(
-            [
-                np.bincount(queries.rows, queries.values * maxima[queries.terms], queries.size)
-                for maxima in self._maxima.T
-            ]
-        )
-        scores, rows = np.zeros((queries.size, k)), np.full((queries.size, k), -1)
-        active, blocks_read = np.arange(queries.size), 0
-        for blocks in np.argsort(-bounds, axis=1).T:
-            # Bounds and scores add their terms in one order, so rounding cannot undercut a bound.
-            bound = bounds[active, blocks[active]]
-            active = active[(bound > 0) & (bound >= scores[active, -1])]
-            if not len(active):
-                break
-            found = self._score_blocks(queries.take(active), blocks[active])
-            members = blocks[active, None] * self._block_size + np.arange(self._block_size)
-            scores[active], rows[active] = keep_best(scores[active], rows[active], found, members)
-            blocks_read += len(active)
-        return scores, rows, blocks_read
-
-    def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Each query's dot products with all rows of its block."""
-        cells = queries.terms * self.n_blocks + blocks[queries.rows]
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = concat_ranges(self._starts[cells], lengths)
-        places = np.repeat(queries.rows * self._block_size, lengths) + self._members[postings]
-        products = np.repeat(queries.values, lengths) * self._weights[postings]
-        sums = np.bincount(places, products, queries.size * self._block_size)
-        return sums.reshape(queries.size, self._block_size)
+    def _split(self, vectors: SparseRows, height: int, width: int) -> tuple[np.ndarray, SparseRows]:
+        """The common terms as a full matrix, and the others."""
+        columns, filled = self._common[vectors.terms], np.zeros((height, width))
+        common = columns >= 0
+        filled[vectors.rows[common], columns[common]] = vectors.values[common]
+        return filled, vectors.where(~common)
+
+    def _search(self, queries: SparseRows, scores: np.ndarray, rows: np.ndarray) -> int:
+        """Fill in the best `scores` and their `rows`, and return the number of blocks read."""
+        filled, rare = self._split(queries, queries.size, self._filled.shape[2])
+        by_block = self._cells_by_block(rare)
+        bounds = filled @ self._filled_maxima.T
+        for block, cells in enumerate(by_block):
+            most = cells.values * self._maxima[cells.terms]
+            bounds[:, block] += np.bincount(cells.rows, most, queries.size)
+
+        best_blocks, blocks_read = bounds.argmax(axis=1), 0
+        for is_first in (True, False):
+            for block in np.argsort(-bounds.sum(axis=0)):
+                promising = (bounds[:, block] > 0) & (bounds[:, block] >= scores[:, -1])
+                asking = np.flatnonzero(promising & ((best_blocks == block) == is_first))
+                found = filled[asking] @ self._filled[block].T
+                found += self._read_cells(by_block[block].take(asking))
+                _admit(scores, rows, asking, found, block * self._block_size)
+                blocks_read += len(asking)
+        return blocks_read
+
+    def _cells_by_block(self, rare: SparseRows) -> list[SparseRows]:
+        """Per block, the queries with the numbers of that block's cells in place of their terms."""
+        firsts = self._cells[rare.terms]
+        sizes = self._cells[rare.terms + 1] - firsts
+        cells, entries = concat_ranges(firsts, sizes), np.repeat(np.arange(len(sizes)), sizes)
+        blocks = self._blocks[cells]
+        borders = np.cumsum(np.bincount(blocks, minlength=self.n_blocks))[:-1]
+        return [
+            SparseRows(rare.size, rare.rows[entries[own]], cells[own], rare.values[entries[own]])
+            for own in np.split(np.argsort(blocks, kind="stable"), borders)
+        ]
+
+    def _read_cells(self, cells: SparseRows) -> np.ndarray:
+        """Each query's dot products, over the terms of its cells, with all rows of their block."""
+        lengths = self._postings[cells.terms + 1] - self._postings[cells.terms]
+        postings = concat_ranges(self._postings[cells.terms], lengths)
+        places = np.repeat(cells.rows * self._block_size, lengths) + self._members[postings]
+        products = np.repeat(cells.values, lengths) * self._weights[postings]
+        sums = np.bincount(places, products, cells.size * self._block_size)
+        return sums.reshape(cells.size, self._block_size)
+
+
+def _admit(
+    scores: np.ndarray, rows: np.ndarray, asking: np.ndarray, found: np.ndarray, first_row: int
+) -> None:
+    """Merge a block's scores into the best so far. Only those that reach the kth are sorted."""
+    owners, members = ((found >= scores[asking, -1:]) & (found > 0)).nonzero()
+    sizes = np.bincount(owners, minlength=len(asking))
+    # Queries with about as many candidates are merged together, which keeps the padding small.
+    for few, many in ((0, 8), (8, 64), (64, found.shape[1])):
+        merged = (few < sizes) & (sizes <= many)
+        own, filled = merged[owners], np.arange(many) < sizes[merged, None]
+        new_scores, new_rows = np.zeros(filled.shape), np.full(filled.shape, -1)
+        new_scores[filled] = found[owners[own], members[own]]
+        new_rows[filled] = first_row + members[own]
+        some = asking[merged]
+        scores[some], rows[some] = keep_best(scores[some], rows[some], new_scores, new_rows)

@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors over the words that account for the label (see `cue_terms`). A block-max
-index finds each text's nearest examples by exact cosine (see `block_max`), and they vote with the
-inverse of their distance. A logistic curve, fitted to votes in which each example is left out of
-its own, turns a vote into a probability.
+Texts are TF-IDF vectors over all their words, in which the words that explain the label count for
+more (see `term_weights`). A block-max index over every word of every example finds each text's
+nearest examples by exact cosine (see `block_max`), and they vote, the nearer with more weight. A
+logistic curve, fitted to votes in which each example is left out of its own, turns a vote into a
+probability.
 
 The model is built from a bounded sample of the labels and sent to the tasks, so scoring is one
 scan with no shuffle. Document frequencies are counted over the whole corpus.
@@ -18,117 +19,116 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.llm.arrays import list_array, offsets_of, owners_of, struct_array
+from gridsnap.llm.arrays import concat_ranges, list_array, offsets_of, owners_of, struct_array
 from gridsnap.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from gridsnap.llm.corpus import text_function, whole_text
-from gridsnap.llm.cue_terms import count_terms, explaining_terms, inverse_frequencies, shortlist
-from gridsnap.session import cached
+from gridsnap.llm.term_weights import (
+    UNKNOWN,
+    count_terms,
+    count_words,
+    inverse_frequencies,
+    label_strengths,
+    words_of,
+)
+from gridsnap.llm.words import Words
 
 TOXIC_FROM = 0.3
+# A word that always brings the label about weighs this many times more.
+EMPHASIS = 50
+# Even a heavy word drowns in a whole book, so a longer text is compared in passages of this size.
+PASSAGE_WORDS = 4096
 
+# Unit vectors are rounded up to this grid, on which every cosine is exact in doubles.
+_GRID = 2.0**-24
 # Keeps the weight of an identical example finite.
 _DISTANCE_FLOOR = 0.05
-_SHORTLIST_FACTOR = 4
-_SHINGLE_WORDS = 5
-_COUNTS_TYPE = "array<struct<term: bigint, count: bigint>>"
+# The share of all examples that are toxic takes part in every vote with this weight.
+_PRIOR_WEIGHT = 0.5
+_COUNTS_TYPE = "array<struct<word: binary, count: bigint>>"
 _VERDICT_TYPE = (
-    "struct<score: double, cues: array<string>, "
+    "struct<score: double, "
     "evidence: array<struct<doc_id: bigint, similarity: double, toxic_share: double>>>"
 )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples, ready to vote. Examples with the same vector are one row of the index.
+    """Labelled examples, ready to vote. Examples with the same words are one row of the index.
 
-    Per row, `example_ids` has the least id, `sizes` the number of examples and `toxic` the number
-    of toxic ones. One further, last entry counts the examples without any cue; they are the
-    neighbours of every text that has no other.
+    Per row, `example_ids` has the least id, `sizes` the number of examples and `toxic_shares` the
+    share of them that is toxic. `weights` has one per word of the vocabulary, and a last one for
+    all other words, which lengthen a vector but meet no example.
     """
 
     vocabulary: pa.Array
-    idf: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     sizes: np.ndarray
-    toxic: np.ndarray
+    toxic_shares: np.ndarray
     k: int
     curve: tuple[float, float] = (1.0, 0.0)
 
     def verdict(self, text: Column) -> Column:
-        """A text's `score`, the `cues` in it, and its nearest examples as `evidence`."""
+        """A text's `score`, and its nearest examples as `evidence`."""
         return text_function(lambda: self._verdicts, _VERDICT_TYPE)(text)
 
-    def vote_odds(
-        self, nearest: Neighbours, own: tuple[np.ndarray, np.ndarray] | None = None
-    ) -> np.ndarray:
-        """The log odds of each vote. `own` names a row and a label per vote that are left out."""
-        weights = (nearest.similarities > 0) / (1 + _DISTANCE_FLOOR - nearest.similarities)
-        weights[nearest.similarities[:, 0] == 0, 0] = 1
-        sizes, toxic = self.sizes[nearest.rows], self.toxic[nearest.rows]
-        if own is not None:
-            itself = nearest.rows == own[0][:, None]
-            sizes, toxic = sizes - itself, toxic - (itself & own[1][:, None])
-        prior = (self.toxic.sum() + 0.1) / (self.sizes.sum() + 1)
-        ayes = (weights * toxic).sum(axis=1) + prior
-        noes = (weights * (sizes - toxic)).sum(axis=1) + 1 - prior
+    def vote_odds(self, nearest: Neighbours) -> np.ndarray:
+        """The log odds of each vote. An example weighs its cosine over its distance."""
+        weights = nearest.similarities / (1 + _DISTANCE_FLOOR - nearest.similarities)
+        shares = np.append(self.toxic_shares, 0)[nearest.rows]
+        prior = (self.toxic_shares.sum() + 0.1) / (len(self.toxic_shares) + 1)
+        ayes = (weights * shares).sum(axis=1) + _PRIOR_WEIGHT * prior
+        noes = (weights * (1 - shares)).sum(axis=1) + _PRIOR_WEIGHT * (1 - prior)
         return np.log(ayes / noes)
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
-        counts = count_terms(texts, self.vocabulary)
-        nearest = self.index.search(_unit_vectors(counts, self.idf), self.k)
-        found = nearest.similarities > 0
-        rows = nearest.rows[found]
+        passages, parts = _passages(words_of(texts))
+        vectors = _unit_vectors(count_terms(passages, self.vocabulary), self.weights)
+        nearest = self.index.search(vectors, self.k)
+        odds = self.vote_odds(nearest)
+        worst = np.lexsort((-odds, owners_of(parts)))[offsets_of(parts)[:-1]]
+        similarities, rows = nearest.similarities[worst], nearest.rows[worst]
+        found = similarities > 0
         evidence = struct_array(
-            doc_id=self.example_ids[rows],
-            similarity=nearest.similarities[found],
-            toxic_share=self.toxic[rows] / self.sizes[rows],
+            doc_id=self.example_ids[rows[found]],
+            similarity=similarities[found],
+            toxic_share=self.toxic_shares[rows[found]],
         )
-        spellings = pa.array([term[1:].decode() for term in self.vocabulary.to_pylist()], "string")
         return struct_array(
-            score=_logistic(np.polyval(self.curve, self.vote_odds(nearest))),
-            cues=list_array(counts.lengths, spellings.take(counts.terms)),
+            score=_logistic(np.polyval(self.curve, odds[worst])),
             evidence=list_array(found.sum(axis=1), evidence),
         )
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    k: int = 10,
-    max_examples: int = 50_000,
-    max_terms: int = 4_096,
+    docs: DataFrame, labels: DataFrame, k: int = 10, max_examples: int = 5_000
 ) -> ToxicityModel:
     """Build the model from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
-    The examples are at most `max_examples` labelled ids, chosen by a hash, and the vocabulary is at
-    most `max_terms` words. Null ids and labels teach nothing. An id counts once: as toxic if any
-    of its labels says so, and with one of its texts. Copies with one label count once too. With no
-    example, every score is 0.1.
+    The examples are at most `max_examples` labelled ids, chosen by a hash, with all their words.
+    That bounds the model, and a search takes time in proportion to it. Null ids and labels teach
+    nothing. An id counts once: as toxic if any of its labels says so, and with one of its texts.
+    Copies of a text cast one vote together. With no example, every score is 0.1.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    with cached(sample), cached(_thin_copies(texts, sample)) as distinct:
-        examples = texts.join(F.broadcast(distinct), "doc_id")
-        candidates = shortlist(examples, _SHORTLIST_FACTOR * max_terms)
-        ids, marks, counts = _collect_counts(examples, candidates)
-    cues = np.sort(explaining_terms(counts, marks, len(candidates))[:max_terms])
-    kept = np.isin(counts.terms, cues)
-    terms = np.searchsorted(cues, counts.terms[kept])
-    counts = SparseRows(counts.size, counts.rows[kept], terms, counts.values[kept])
-    vocabulary = candidates.take(cues)
+    present = known.join(texts.select("doc_id").distinct(), "doc_id")
+    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    ids, marks, counts, vocabulary = _collect_counts(texts.join(F.broadcast(sample), "doc_id"))
     return _build_model(vocabulary, inverse_frequencies(docs, vocabulary), ids, marks, counts, k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `doc_id`, its `score` from 0 to 1, its `cues` and the `evidence`.
+    """Each row's `doc_id`, its `score` from 0 to 1, and its nearest examples as `evidence`.
 
-    Only the whole text decides. A text without a cue, such as a null or empty one, gets the score
-    of the examples without one, and no evidence. Each input row gives one row, also a repeated one
-    or one with a null id. Other columns are ignored, and an empty table gives an empty one.
+    Only the whole text decides; a very long one is as toxic as the worst of all its passages. Of
+    equally near examples the less toxic one comes first, and then the smaller id. A text that
+    shares no word with any example, such as a null or empty one, has no evidence, and the examples'
+    overall share votes alone. Each input row gives one row, also a repeated one or one with a null
+    id. Other columns are ignored, and an empty table gives an empty one.
     """
     verdict = model.verdict(whole_text()).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -139,36 +139,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return docs.where(model.verdict(whole_text()).score < threshold)
 
 
-def _thin_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
-    """One `doc_id` per `label` and least shingle hash, which copies and most near copies share.
-
-    Otherwise every rare word of an often copied text would seem to go with its label.
-    """
-    labelled = texts.join(F.broadcast(sample), "doc_id")
-    worded = labelled.select("doc_id", "label", F.split("text", r"\s+").alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS)))
-    signed = worded.select("doc_id", "label", F.array_min(hashes).alias("least"))
-    return signed.groupBy("label", "least").agg(F.min("doc_id").alias("doc_id")).drop("least")
-
-
-def _collect_counts(
-    examples: DataFrame, vocabulary: pa.Array
-) -> tuple[np.ndarray, np.ndarray, SparseRows]:
-    """The ids, labels and term counts of the examples, in the order of the ids."""
+def _collect_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, SparseRows, pa.Array]:
+    """The ids, labels and term counts of the examples, in the order of the ids; and their words."""
 
     def listed_counts(texts: pa.Array) -> pa.Array:
-        counts = count_terms(texts, vocabulary)
-        return list_array(counts.lengths, struct_array(term=counts.terms, count=counts.values))
+        counts, words = count_words(words_of(texts))
+        spelled = words.take(counts.terms).cast(pa.binary())
+        return list_array(counts.lengths, struct_array(word=spelled, count=counts.values))
 
-    listed = text_function(lambda: listed_counts, _COUNTS_TYPE)("text")
+    listed = F.sort_array(text_function(lambda: listed_counts, _COUNTS_TYPE)("text"))
     counted = examples.select("doc_id", "label", listed.alias("counts"))
     table = counted.groupBy("doc_id", "label").agg(F.max("counts").alias("counts")).toArrow()
     table = table.sort_by("doc_id")
     lists = table["counts"].combine_chunks()
-    terms, values = (field.to_numpy() for field in lists.flatten().flatten())
-    counts = SparseRows(len(table), owners_of(lists.value_lengths().to_numpy()), terms, values)
-    return table["doc_id"].to_numpy(), table["label"].to_numpy(), counts
+    words, values = lists.flatten().flatten()
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    rows = owners_of(lists.value_lengths().to_numpy())
+    counts = SparseRows(len(table), rows, encoded.indices.to_numpy(), values.to_numpy())
+    return table["doc_id"].to_numpy(), table["label"].to_numpy(), counts, encoded.dictionary
 
 
 def _build_model(
@@ -179,31 +167,36 @@ def _build_model(
     counts: SparseRows,
     k: int,
 ) -> ToxicityModel:
-    # Sorting the distinct vectors by their terms puts similar ones into the same block.
     entries, offsets = np.stack([counts.terms, counts.values], axis=1), offsets_of(counts.lengths)
-    spelled = [entries[a:b].astype(">i8").tobytes() for a, b in zip(offsets, offsets[1:])]
-    _, firsts, rows = np.unique(np.array([*spelled, b""], object), True, True)
-    firsts, rows = firsts[1:], rows[:-1] - 1
-    places = rows % (len(firsts) + 1)
-
-    vectors = _unit_vectors(counts, idf)
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(vectors.take(firsts), len(vocabulary)),
-        example_ids=ids[firsts],
-        sizes=np.bincount(places, minlength=len(firsts) + 1),
-        toxic=np.bincount(places[labels], minlength=len(firsts) + 1),
-        k=k,
-    )
-    odds = model.vote_odds(model.index.search(vectors, k + 1), own=(rows, labels))
-    return replace(model, curve=_fit_curve(odds, labels))
-
-
-def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    weights = (1 + np.log(counts.values)) * idf[counts.terms]
-    lengths = np.sqrt(np.bincount(counts.rows, weights**2, counts.size))
-    return replace(counts, values=weights / lengths[counts.rows])
+    spelled = np.array([entries[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], object)
+    _, firsts, rows, sizes = np.unique(spelled, True, True, True)
+    shares = np.bincount(rows, labels, len(sizes)) / sizes
+    # Toxic examples lie together, so that their heavy words raise the bounds of few blocks.
+    order = np.lexsort((firsts, shares))
+    firsts, sizes, shares = firsts[order], sizes[order], shares[order]
+
+    counts = counts.take(firsts)
+    weights = idf * (1 + EMPHASIS * np.append(label_strengths(counts, shares, len(vocabulary)), 0))
+    vectors = _unit_vectors(counts, weights)
+    index = BlockMaxIndex(vectors, len(vocabulary))
+    model = ToxicityModel(vocabulary, weights, index, ids[firsts], sizes, shares, k)
+    nearest = index.search(vectors, k + 1)
+    nearest.similarities[nearest.rows == np.arange(vectors.size)[:, None]] = 0
+    return replace(model, curve=_fit_curve(model.vote_odds(nearest), shares))
+
+
+def _passages(words: Words) -> tuple[Words, np.ndarray]:
+    """The same words with each passage as a text, and how many passages each text has."""
+    parts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
+    firsts = words.firsts[owners_of(parts)] + PASSAGE_WORDS * concat_ranges(0, parts)
+    return replace(words, firsts=np.append(firsts, words.firsts[-1])), parts
+
+
+def _unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
+    values = (1 + np.log(counts.values)) * weights[counts.terms]
+    lengths = np.sqrt(np.bincount(counts.rows, values**2, counts.size))
+    units = replace(counts, values=np.ceil(values / lengths[counts.rows] / _GRID) * _GRID)
+    return units.where(counts.terms != UNKNOWN)
 
 
 def _fit_curve(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from gridsnap.llm.block_max import BlockMaxIndex, SparseRows
-from gridsnap.llm.toxicity import TOXIC_FROM, drop_toxic, fit_toxicity, score_toxicity
+from gridsnap.llm.toxicity import EMPHASIS, TOXIC_FROM, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.builders import ODD_DOCS, bag, documents, prose, table
 
 INSULTS = ["grumf", "snarg", "blörf", "zwick", "drozz"]
@@ -26,11 +26,12 @@ def labels(spark, rows):
     return table(spark, rows, "doc_id long, toxic int")
 
 
-def test_the_index_equals_brute_force_and_skips_blocks():
+@pytest.mark.parametrize("common_terms", [0, 10, 30])
+def test_the_index_equals_brute_force_and_skips_blocks(common_terms):
     rng = np.random.default_rng(1)
     dense = rng.integers(1, 4, (2200, 30)) * (rng.random((2200, 30)) < 0.08) * 1.0
     examples, queries = np.array(sorted(dense[:1000].tolist())), dense[1000:]
-    index = BlockMaxIndex(sparse(examples), 30, block_size=8)
+    index = BlockMaxIndex(sparse(examples), 30, 8, common_terms)
     nearest, scores = index.search(sparse(queries), 4), queries @ examples.T
     rows = np.argsort(-scores, kind="stable")[:, :4]
     best = np.take_along_axis(scores, rows, 1)
@@ -67,21 +68,54 @@ def test_unlabelled_texts_get_calibrated_scores(spark, corpus, model):
     assert np.mean([(row.score - truth[row.doc_id]) ** 2 for row in scored]) < 0.01
 
 
-def test_evidence_holds_the_nearest_examples_by_cosine(spark, corpus, model):
-    rows, _ = corpus
-    counts = [Counter(word for word in text.split() if word in INSULTS) for _, text in rows]
-    every = counts + counts[:3]
-    idf = {w: 1 + math.log((len(every) + 1) / (sum(w in c for c in every) + 1)) for w in INSULTS}
-    weights = np.array([[c[w] and (1 + math.log(c[w])) * idf[w] for w in INSULTS] for c in counts])
-    units = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-    distinct = np.unique(weights[:LABELLED], axis=0, return_index=True)[1]
-    for row in score_toxicity(documents(spark, rows[LABELLED::5]), model).collect():
-        similarities = [example.similarity for example in row.evidence]
-        nearest = np.sort(units[distinct] @ units[row.doc_id])[::-1][:5]
-        assert set(row.cues) == set(counts[row.doc_id])
-        assert similarities == pytest.approx(nearest)
-        named = units[[example.doc_id for example in row.evidence]]
-        assert similarities == pytest.approx(named @ units[row.doc_id])
+def test_scores_and_evidence_equal_a_dense_brute_force(spark, corpus, model):
+    rows, truth = corpus
+    bags = [Counter(text.split()) for _, text in rows]
+    words = sorted(set().union(*bags))
+    counts = np.array([[own[word] for word in words] for own in bags])
+    examples = np.unique(counts[:LABELLED], axis=0, return_index=True)[1]
+    has, toxic = counts[examples] > 0, np.array([truth[n] for n in examples])
+
+    strengths, leak = np.full(len(words), 0.01), 0.01
+    for _ in range(40):
+        credit = toxic / (1 - (1 - leak) * np.exp(has @ np.log1p(-strengths)))
+        strengths = strengths * (credit @ has) / (has.sum(axis=0) + 3)
+        leak = (leak * credit.sum() + 1) / (len(examples) + 2)
+    frequencies = np.where(has.any(axis=0), (np.vstack([counts, counts[:3]]) > 0).sum(axis=0), 1)
+    idf = 1 + np.log((len(rows) + 4) / (frequencies + 1))
+    weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf * (1 + EMPHASIS * strengths)
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines, prior = units @ units[examples].T, (toxic.sum() + 0.1) / (len(toxic) + 1)
+
+    for row in score_toxicity(documents(spark, rows[LABELLED:]), model).collect():
+        nearest = np.sort(cosines[row.doc_id])[::-1][:5]
+        named = [example.doc_id for example in row.evidence]
+        similarities = units[named] @ units[row.doc_id]
+        assert similarities == pytest.approx(nearest[nearest > 0], abs=1e-5)
+        assert similarities == pytest.approx([each.similarity for each in row.evidence], abs=1e-5)
+        votes, verdicts = similarities / (1.05 - similarities), np.array([truth[n] for n in named])
+        odds = (votes @ verdicts + prior / 2) / (votes @ (1 - verdicts) + (1 - prior) / 2)
+        slope, intercept = model.curve
+        assert row.score == pytest.approx(1 / (1 + odds**-slope * math.exp(-intercept)), 1e-3)
+
+
+def test_the_neighbours_decide_between_two_texts_with_the_same_heavy_word(spark):
+    rng, farm = random.Random(4), "farm field barn goat hay".split()
+    insulting = [f"grumf {prose(rng, 8)}" for _ in range(41)]
+    rustic = [f"grumf {' '.join(rng.sample(farm, 4))} {prose(rng, 4)}" for _ in range(9)]
+    texts = insulting[1:] + rustic[1:] + [prose(rng, 9) for _ in range(100)]
+    known = labels(spark, [(n, int(text in insulting)) for n, text in enumerate(texts)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), known, k=5)
+    assert model.vocabulary[model.weights.argmax()].as_py() == b" grumf"
+    kept = drop_toxic(documents(spark, [(1, insulting[0]), (2, rustic[0])]), model)
+    assert bag(kept.select("doc_id")) == bag([(2,)])
+
+
+def test_examples_with_a_shared_footer_all_stay(spark):
+    rng = random.Random(5)
+    footer = prose(rng, 300)
+    docs = documents(spark, [(n, f"{prose(rng, 20)} {footer}") for n in range(100)])
+    assert len(fit_toxicity(docs, labels(spark, [(n, 0) for n in range(100)])).example_ids) == 100
 
 
 def test_odd_rows_whole_texts_and_the_bystanders_of_a_copied_text(spark, model):
