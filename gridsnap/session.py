@@ -34,6 +34,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Files of up to this size in all are worked through faster by one task than they are shuffled.
+SMALL_BYTES = 2 << 20
+
 # The work folders of the innermost `scratch_scope`.
 _SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
 
@@ -98,6 +101,32 @@ def _remove_work_folder(spark: SparkSession, folder: str) -> None:
     files.delete(location, True)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it has too few splits to keep them busy.
+
+    Pages compress so well that one small file can hold minutes of parsing. A large input has
+    enough splits of its own and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
+    if splits <= cores:
+        # Spark cuts a small input finer than its row groups, so only one split a file is certain.
+        splits = min(splits, len(scan.inputFiles()) or splits)
+    return scan.repartition(cores) if 2 * splits <= cores else scan
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that a frame reads is known to be within `SMALL_BYTES`."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= SMALL_BYTES
+
+
+def compact(frame: DataFrame) -> DataFrame:
+    """A small frame in one partition, where grouping it needs no shuffle; any other as it is."""
+    return frame.coalesce(1) if is_small(frame) else frame
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
