@@ -1,4 +1,4 @@
-"""Exact maximum inner products over one shard of integer vectors.
+"""Exact maximum inner products over one shard of vectors of whole numbers.
 
 No point of a ball with centre `c` and radius `r` scores more than `q·c + |q|·r` against a query
 `q` (Ram and Gray, "Maximum Inner-Product Search using Tree Data-structures", 2012). A block of
@@ -9,29 +9,22 @@ current kth score.
 from __future__ import annotations
 
 import heapq
+import io
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
 from gridsnap.llm.arrays import keep_best
 
-NO_SCORE = -np.iinfo(np.int64).max
+# A score beyond 64 bits is held as `HIGHEST` or `LOWEST`, which keeps its place among the others.
+HIGHEST = int(np.iinfo(np.int64).max)
+NO_SCORE = -HIGHEST
+LOWEST = NO_SCORE + 1
 
 # Widens each bound by far more than its rounding error, so that no tie is pruned.
 _SLACK = 1e-9
 
 
-@dataclass(frozen=True)
-class Ball:
-    """Some rows of a shard and a ball around them. A leaf has no `halves`."""
-
-    rows: np.ndarray
-    centre: np.ndarray
-    radius: float
-    halves: tuple[Ball, ...]
-
-
 @dataclass(frozen=True)
 class Best:
     """Per query the k best `scores` and their `ids`, and how many scores had to be computed."""
@@ -41,14 +34,47 @@ class Best:
     compared: int
 
 
+@dataclass(frozen=True)
 class BallTree:
-    """A ball tree over a non-empty matrix of `points` and their `ids`."""
+    """A complete binary tree in arrays. Node `n` has the halves `2n + 1` and `2n + 2`.
+
+    Its ball holds the `points` and `ids` within its row of `ranges`.
+    """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = 256) -> None:
-        self._ids, self._points, self._leaf_size = ids, points, leaf_size
-        self._floats = points.astype(np.float64)
-        self._longest = np.linalg.norm(self._floats, axis=1).max()
-        self._root = self._grow(np.arange(len(ids)))
+    ids: np.ndarray
+    points: np.ndarray
+    ranges: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def grow(cls, ids: np.ndarray, points: np.ndarray, leaf_size: int = 256) -> BallTree:
+        """Build the tree over a non-empty matrix. Halving keeps it shallow whatever the points."""
+        points, order, ranges = points.astype(np.float64), np.arange(len(ids)), [(0, len(ids))]
+        leaves = 1 << ((len(ids) - 1) // max(leaf_size, 2)).bit_length()
+        balls = []
+        for node in range(2 * leaves - 1):
+            start, end = ranges[node]
+            own = points[order[start:end]]
+            centre = own.mean(axis=0)
+            balls.append((centre, enclosing_radius(own, centre)))
+            if node < leaves - 1:
+                pole = own[np.linalg.norm(own - centre, axis=1).argmax()]
+                opposite = own[np.linalg.norm(own - pole, axis=1).argmax()]
+                order[start:end] = order[start:end][np.argsort(own @ (opposite - pole))]
+                ranges += [(start, (start + end) // 2), ((start + end) // 2, end)]
+        return cls(ids[order], points[order], np.array(ranges), *map(np.array, zip(*balls)))
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> BallTree:
+        """The inverse of `to_bytes`."""
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        """The tree as one value of a table."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        return content.getvalue()
 
     def search(
         self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: np.ndarray | None = None
@@ -58,51 +84,61 @@ class BallTree:
         Ties go to the smaller id, and unused places hold `NO_SCORE`. `excluded` gives each query
         an id that it must not find.
         """
-        floats = queries.astype(np.float64)
-        norms = np.linalg.norm(floats, axis=1)
-        # Floating point is much faster, and exact while every partial sum stays below 2 ** 53.
-        exact = norms.max(initial=0) * self._longest < 2.0**52
-        left, right = (floats, self._floats) if exact else (queries, self._points)
+        queries = with_width(queries.astype(np.float64), self.points.shape[1])
+        norms = np.linalg.norm(queries, axis=1)
         scores = np.full((len(queries), k), NO_SCORE)
-        ids = np.zeros_like(scores)
-        floors, compared, frontier, ticket = floors.copy(), 0, [], count()
+        ids, floors, compared, frontier = np.zeros_like(scores), floors.copy(), 0, []
 
-        def offer(ball: Ball, asking: np.ndarray) -> None:
-            bounds = floats[asking] @ ball.centre + norms[asking] * ball.radius
-            heapq.heappush(frontier, (-bounds.max(), next(ticket), ball, asking, bounds))
+        def offer(node: int, asking: np.ndarray) -> None:
+            bounds = queries[asking] @ self.centres[node] + norms[asking] * self.radii[node]
+            heapq.heappush(frontier, (-bounds.max(), node, asking, bounds))
 
-        offer(self._root, np.arange(len(queries)))
+        offer(0, np.arange(len(queries)))
         while frontier:
-            *_, ball, asking, bounds = heapq.heappop(frontier)
-            asking = asking[bounds >= floors[asking]]
+            _, node, asking, bounds = heapq.heappop(frontier)
+            asking = asking[can_reach(bounds, floors[asking])]
             if not len(asking):
                 continue
-            for half in ball.halves:
-                offer(half, asking)
-            if ball.halves:
+            if 2 * node + 1 < len(self.ranges):
+                offer(2 * node + 1, asking)
+                offer(2 * node + 2, asking)
                 continue
-            found = (left[asking] @ right[ball.rows].T).astype(np.int64)
+            leaf = slice(*self.ranges[node])
+            found = _exact_products(queries[asking], norms[asking], self.points[leaf])
             compared += found.size
             wanted = found >= floors[asking, None]
             if excluded is not None:
-                wanted &= excluded[asking, None] != self._ids[ball.rows]
+                wanted &= excluded[asking, None] != self.ids[leaf]
             gains = wanted.any(axis=1)
             asking, found = asking[gains], np.where(wanted[gains], found[gains], NO_SCORE)
-            scores[asking], ids[asking] = keep_best(
-                scores[asking], ids[asking], found, self._ids[ball.rows]
-            )
+            best = keep_best(scores[asking], ids[asking], found, self.ids[leaf])
+            scores[asking], ids[asking] = best
             floors[asking] = np.maximum(floors[asking], scores[asking, -1])
         return Best(scores, ids, compared)
 
-    def _grow(self, rows: np.ndarray) -> Ball:
-        points = self._floats[rows]
-        centre = points.mean(axis=0)
-        distances = np.linalg.norm(points - centre, axis=1)
-        radius = distances.max() + _SLACK * self._longest
-        if len(rows) <= self._leaf_size:
-            return Ball(rows, centre, radius, ())
-        pole = points[distances.argmax()]
-        opposite = points[np.linalg.norm(points - pole, axis=1).argmax()]
-        # Splitting at the median keeps the tree shallow even if all points are equal.
-        halves = np.array_split(rows[np.argsort(points @ (opposite - pole))], 2)
-        return Ball(rows, centre, radius, tuple(map(self._grow, halves)))
+
+def enclosing_radius(points: np.ndarray, centre: np.ndarray) -> float:
+    """The radius of a ball around `centre` that holds all points, with room for rounding."""
+    radius = np.linalg.norm(points - centre, axis=1).max()
+    return radius + _SLACK * (radius + np.linalg.norm(centre))
+
+
+def can_reach(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Whether upper bounds leave room for a score of at least the floor."""
+    return np.maximum(bounds, LOWEST) >= floors
+
+
+def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
+    """The first columns of a matrix, with zeros for those that it lacks."""
+    return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
+
+
+def _exact_products(queries: np.ndarray, norms: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Doubles are exact while every partial sum stays below 2 ** 53; Python's integers always."""
+    small = norms * np.linalg.norm(points, axis=1).max() < 2.0**52
+    if small.all():
+        return (queries @ points.T).astype(np.int64)
+    whole, found = np.frompyfunc(int, 1, 1), np.empty((len(queries), len(points)), np.int64)
+    found[small] = queries[small] @ points.T
+    found[~small] = np.clip(whole(queries[~small]) @ whole(points).T, LOWEST, HIGHEST)
+    return found

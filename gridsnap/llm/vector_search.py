@@ -1,13 +1,18 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches
-one shard for one block. Shards are visited in waves that grow eightfold. Each wave is told every
-query's kth score so far, so its trees prune from the first node and return only what can still
-enter the result. Nothing is collected or broadcast.
+Vectors go to the cell of their nearest centre, and a cell is split into shards of bounded size.
+Each shard's tree is built once and kept in the shared folder. Queries visit the cells in waves,
+best bound first, and every wave is told each query's kth score so far. A query is not sent to a
+cell whose ball cannot reach that score, and the trees of the others prune by it from their first
+node. A task holds one tree at a time and streams that tree's queries past it.
+
+Only a few numbers for each of a bounded number of cells are collected and sent to the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,105 +21,245 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsnap.llm.arrays import concat_ranges, owners_of
-from gridsnap.llm.ball_tree import NO_SCORE, BallTree
+from gridsnap.llm.arrays import concat_ranges, list_array, owners_of
+from gridsnap.llm.ball_tree import (
+    HIGHEST,
+    LOWEST,
+    NO_SCORE,
+    BallTree,
+    can_reach,
+    enclosing_radius,
+    with_width,
+)
 from gridsnap.session import checkpoint
 
-_WAVE_GROWTH = 8
-_MAX_SQUARED_LENGTH = 9.2e18
+_MAX_CELLS = 2048
+# The centres are fitted on this many rows per cell. They steer the plan, never the result.
+_SAMPLE_PER_CELL = 32
+_FITTING_ROUNDS = 4
+# The first wave takes a query's best cell, the second the others of these, and the last the rest.
+_BEST_CELLS = 32
+_ROWS_AT_ONCE = 1024
 _FOUND = ("query_id", "vec_id", "score")
 _FOUND_TYPE = ", ".join(f"{name} long" for name in _FOUND)
 
 
 def quantise(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component times `scale`, rounded down; null where that is no 64-bit integer."""
+    """Each component times `scale` and rounded down, as a double; null where that is not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        rounded = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double"))
+        return rounded.when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(embedding, component)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """A ball around the vectors of each cell."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+
+    def best(self, vector: Column) -> Column:
+        """The cells with a query's highest bounds, the best first."""
+
+        def listed(vectors: pa.Array) -> pa.Array:
+            best = np.argsort(-self._bounds(vectors))[:, :_BEST_CELLS]
+            return list_array(np.full(len(best), best.shape[1]), pa.array(best.ravel()))
+
+        return _in_slices(listed, "array<bigint>")(vector)
+
+    def promising(self, vector: Column, floor: Column) -> Column:
+        """The cells in which a query can still score as much as its floor."""
+
+        def listed(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            reached = can_reach(self._bounds(vectors), floors.to_numpy()[:, None])
+            return list_array(reached.sum(axis=1), pa.array(reached.nonzero()[1]))
+
+        return _in_slices(listed, "array<bigint>")(vector, floor)
+
+    def _bounds(self, vectors: pa.Array) -> np.ndarray:
+        queries = _matrix(vectors)
+        central = with_width(queries, self.centres.shape[1]) @ self.centres.T
+        return central + np.outer(np.linalg.norm(queries, axis=1), self.radii)
+
+
+@dataclass(frozen=True)
+class ShardedIndex:
+    """The `trees` by `cell` and `shard`, the `cells`, and how many `shards` each of them has."""
+
+    trees: DataFrame
+    cells: Cells
+    shards: list[int]
+
+    @classmethod
+    def build(cls, vectors: DataFrame, shard_rows: int = 32_768) -> ShardedIndex:
+        """Index all rows that take part, in shards of about `shard_rows` at most."""
+        rows = _usable(vectors)
+        centres = _fit_centres(rows, shard_rows)
+        nearest = _in_slices(lambda some: pa.array(_nearest(_matrix(some), centres)), "long")
+        # Rows are dealt by their stored position, so that copies of one row fill no single shard.
+        lot = F.xxhash64(F.monotonically_increasing_id())
+        rows = checkpoint(rows.withColumns({"cell": nearest("vector"), "lot": lot}))
+        shards = _parts_per_cell(rows, shard_rows, len(centres))
+        dealt = rows.withColumn("shard", F.pmod("lot", _of_cell(shards))).drop("lot")
+        trees = dealt.groupBy("cell", "shard").applyInArrow(
+            lambda shard: _grow_tree(centres, shard),
+            "cell long, shard long, radius double, tree binary",
+        )
+        trees = checkpoint(trees)
+        radii = dict(trees.groupBy("cell").max("radius").collect())
+        cells = Cells(centres, np.array([radii.get(cell, 0) for cell in range(len(centres))]))
+        return cls(trees, cells, shards)
+
+    def search(
+        self, queries: DataFrame, k: int = 5, exclude_self: bool = True, block_rows: int = 1 << 20
+    ) -> DataFrame:
+        """The result of `top_inner_products` for the indexed vectors."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
+        asked = asked.agg(F.min("vector").alias("vector"))
+        asked = checkpoint(asked.withColumn("best", self.cells.best(F.col("vector"))))
+        promising = self.cells.promising(F.col("vector"), F.col("floor"))
+        waves = [F.array_intersect(promising, F.slice("best", 1, 1))]
+        waves.append(F.array_intersect(promising, F.slice("best", 2, _BEST_CELLS)))
+        if len(self.shards) > _BEST_CELLS:
+            waves.append(F.array_except(promising, "best"))
+
+        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        best = asked.sparkSession.createDataFrame([], f"{_FOUND_TYPE}, rank int").limit(0)
+        for cells in waves:
+            floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+            asking = asked.join(floors, "query_id", "left")
+            asking = asking.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+            asking = checkpoint(asking.select("query_id", "vector", "floor", cells.alias("cells")))
+            found = self._visit(asking, block_rows, partial(_search_trees, k, exclude_self))
+            ranked = found.union(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
+            best = checkpoint(ranked.where(F.col("rank") <= k))
+        for row in best.where(F.col("score").isin(LOWEST, HIGHEST)).take(1):
+            raise OverflowError(f"the product of {row.query_id} and {row.vec_id} exceeds 64 bits")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _visit(self, asking: DataFrame, block_rows: int, search: Callable) -> DataFrame:
+        """Bring each block of a shard's queries to a task, behind a copy of the shard's tree."""
+        visits = asking.withColumn("cell", F.explode("cells")).drop("cells")
+        blocks = _of_cell(_parts_per_cell(visits, block_rows, len(self.shards)))
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
+        visits = visits.withColumn("shard", _each_below(_of_cell(self.shards)))
+        trees = self.trees.withColumn("block", _each_below(blocks))
+        place = ["cell", "shard", "block"]
+        both = visits.unionByName(trees, allowMissingColumns=True).repartition(*place)
+        return both.sortWithinPartitions(*place, "query_id").mapInArrow(search, _FOUND_TYPE)
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
     exclude_self: bool = True,
     shard_rows: int = 32_768,
-    block_rows: int = 8_192,
+    block_rows: int = 1 << 20,
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the
-    smaller id, and with `exclude_self` a query never finds its own id. `shard_rows` and
-    `block_rows` bound a task's memory and never change the result.
+    Both inputs have a `vec_id` and a `vector` of whole numbers, which are read as doubles; other
+    columns are ignored. Ties go to the smaller id, and with `exclude_self` a query never finds its
+    own id. `shard_rows` bounds a task's memory and `block_rows` its queries for one shard; neither
+    changes the result.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long
-    that scores could leave 64 bits. Shorter vectors count as padded with zeros. Repeated candidate
-    rows each take a place; of the queries with one id, the least vector is asked. If either table
-    is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null or not finite. Vectors may be
+    of any length, and `OverflowError` is raised only if a score of the result reaches the limits of
+    64 bits. Shorter vectors count as padded with zeros. Repeated candidate rows each take a place;
+    of the queries with one id, the least vector is asked. If either table is empty, so is the
+    result.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    spark = vectors.sparkSession
-    # Rows are dealt by their stored position, so that copies of one row fill no single shard.
-    points = checkpoint(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
-    asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
-    asked = checkpoint(asked.agg(F.min("vector").alias("vector")))
-    shards = max(points.count() // shard_rows + 1, spark.sparkContext.defaultParallelism)
-    blocks = asked.count() // block_rows + 1
-    points = points.withColumn("shard", _bucket(shards, "row")).drop("row")
-    asked = asked.withColumn("block", _bucket(blocks, "query_id"))
-
-    search = partial(_search_shard, k, exclude_self)
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best, wave = spark.createDataFrame([], f"{_FOUND_TYPE}, rank int").limit(0), range(1)
-    while wave:
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        asking = asked.join(floors, "query_id", "left").withColumn("shard", _each(wave))
-        searched = points.where(F.col("shard").between(wave[0], wave[-1]))
-        searched = searched.withColumn("block", _each(range(blocks)))
-        pairs = searched.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-        found = pairs.applyInArrow(lambda shard, block: search(shard, block), _FOUND_TYPE)
-        ranked = found.union(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
-        best = checkpoint(ranked.where(F.col("rank") <= k))
-        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
-    return best.select("query_id", "rank", "vec_id", "score")
+    return ShardedIndex.build(vectors, shard_rows).search(queries, k, exclude_self, block_rows)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < np.inf))
+
+
+def _fit_centres(rows: DataFrame, shard_rows: int) -> np.ndarray:
+    """A few rounds of k-means on a sample, starting from points that lie far apart."""
+    total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(2 * total // shard_rows, cores), _MAX_CELLS)
+    drawn = rows.sample(min(wanted * _SAMPLE_PER_CELL / max(total, 1), 1.0), seed=0)
+    sample = _matrix(drawn.toArrow()["vector"])
+    if not len(sample):
+        return np.zeros((1, 0))
+    centres, distances = [], np.full(len(sample), np.inf)
+    while len(centres) < wanted and distances.max() > 0:
+        centres.append(sample[distances.argmax()])
+        distances = np.minimum(distances, np.linalg.norm(sample - centres[-1], axis=1))
+    for _ in range(_FITTING_ROUNDS):
+        parts = np.array_split(sample, len(sample) // _ROWS_AT_ONCE + 1)
+        cells = np.concatenate([_nearest(part, np.array(centres)) for part in parts])
+        centres = [sample[cells == cell].mean(axis=0) for cell in np.unique(cells)]
+    return np.array(centres)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    closeness = with_width(points, centres.shape[1]) @ centres.T - (centres**2).sum(axis=1) / 2
+    return closeness.argmax(axis=1)
+
+
+def _parts_per_cell(rows: DataFrame, part_rows: int, n_cells: int) -> list[int]:
+    sizes = dict(rows.groupBy("cell").count().collect())
+    return [-(-sizes.get(cell, 0) // part_rows) for cell in range(n_cells)]
+
+
+def _of_cell(values: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(str(values)), "array<bigint>"), F.col("cell").cast("int"))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
 
+def _in_slices(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    def apply(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), _ROWS_AT_ONCE)
+        slices = ([column.slice(start, _ROWS_AT_ONCE) for column in columns] for start in starts)
+        return pa.concat_arrays([function(*some) for some in slices])
 
-def _bucket(buckets: int, column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    return F.arrow_udf(apply, result_type)
 
 
-def _each(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+def _grow_tree(centres: np.ndarray, shard: pa.Table) -> pa.Table:
+    points = _matrix(shard["vector"])
+    width = max(points.shape[1], centres.shape[1])
+    (centre,) = with_width(centres[shard["cell"][:1].to_numpy()], width)
+    radius = enclosing_radius(with_width(points, width), centre)
+    tree = BallTree.grow(shard["vec_id"].to_numpy(), points)
+    place = {name: shard[name][:1] for name in ("cell", "shard")}
+    return pa.table({**place, "radius": [radius], "tree": [tree.to_bytes()]})
 
 
-def _search_shard(k: int, exclude_self: bool, shard: pa.Table, block: pa.Table) -> pa.Table:
-    if not len(shard) or not len(block):
-        return pa.table({name: pa.array([], pa.int64()) for name in _FOUND})
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block))
-    query_ids = block["query_id"].to_numpy()
-    tree = BallTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-    best = tree.search(
-        _matrix(block["vector"], width),
-        k,
-        floors=block["floor"].fill_null(NO_SCORE).to_numpy(),
-        excluded=query_ids if exclude_self else None,
-    )
-    used = best.scores != NO_SCORE
-    return pa.table([query_ids[used.nonzero()[0]], best.ids[used], best.scores[used]], _FOUND)
+def _search_trees(
+    k: int, exclude_self: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Search each tree for the queries in the rows behind it."""
+    for batch in batches:
+        with_tree = np.flatnonzero(batch["tree"].is_valid()).tolist()
+        for at, stop in zip([-1, *with_tree], [*with_tree, len(batch)]):
+            if at >= 0:
+                tree = BallTree.from_bytes(batch["tree"][at].as_py())
+            if block := batch[at + 1 : stop]:
+                ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
+                excluded = ids if exclude_self else None
+                best = tree.search(_matrix(block["vector"]), k, floors, excluded)
+                used = best.scores != NO_SCORE
+                found = [ids[used.nonzero()[0]], best.ids[used], best.scores[used]]
+                yield pa.record_batch(found, list(_FOUND))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)))
     matrix[owners_of(lengths), concat_ranges(0, lengths)] = pc.list_flatten(vectors).to_numpy()
     return matrix

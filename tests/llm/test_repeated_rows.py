@@ -66,14 +66,14 @@ def test_texts_are_not_aggregated_unless_a_row_repeats(spark):
 
 
 def test_copies_of_a_vector_are_dealt_over_the_shards(spark, monkeypatch):
-    search = vector_search._search_shard
+    grow = vector_search._grow_tree
 
-    def bounded_search(k, exclude_self, shard, block):
+    def bounded_growth(centres, shard):
         if len(shard) > 100:
             raise ValueError(f"a shard has {len(shard)} rows")
-        return search(k, exclude_self, shard, block)
+        return grow(centres, shard)
 
-    monkeypatch.setattr(vector_search, "_search_shard", bounded_search)
+    monkeypatch.setattr(vector_search, "_grow_tree", bounded_growth)
     asked = [(vec_id, [RNG.randint(-9, 9) for _ in range(3)]) for vec_id in range(20)]
     vectors = asked + asked[-1:] * 300
     frames = (table(spark, rows, "vec_id long, vector array<long>") for rows in (asked, vectors))

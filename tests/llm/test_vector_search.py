@@ -6,9 +6,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridsnap.llm.ball_tree import NO_SCORE, BallTree
-from gridsnap.llm.vector_search import quantise, top_inner_products
+from gridsnap.llm.vector_search import ShardedIndex, quantise, top_inner_products
 from tests.llm import brute_force
 from tests.llm.builders import bag, table
 
@@ -21,7 +22,7 @@ def test_a_tree_prunes_clustered_points_and_more_so_with_a_shared_score():
     rng = np.random.default_rng(1)
     points = rng.integers(-500, 500, (20, 6)).repeat(200, axis=0) + rng.integers(-9, 9, (4000, 6))
     queries = points[::100]
-    tree = BallTree(np.arange(4000), points, leaf_size=16)
+    tree = BallTree.from_bytes(BallTree.grow(np.arange(4000), points, leaf_size=16).to_bytes())
     alone = tree.search(queries, 5, np.full(40, NO_SCORE))
     helped = tree.search(queries, 5, alone.scores[:, -1])
     expected = np.argsort(-(queries @ points.T), kind="stable")[:, :5]
@@ -43,16 +44,53 @@ def test_search_equals_brute_force_despite_ties_and_a_hot_vector(spark, shard_ro
 def test_odd_vectors(spark):
     big = 2_000_000_001
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, []), (5, [1]), (6, [-1, 5, 7])]
-    unusable = [(7, None), (8, [1, None]), (None, [9, 9]), (9, [2**62, 1])]
+    unusable = [(7, None), (8, [1, None]), (None, [9, 9])]
     frame = vectors(spark, usable + usable[-1:] + unusable)
     expected = brute_force.top_products(usable, usable + usable[-1:], 9)
     assert bag(top_inner_products(frame, frame, k=9)) == bag(expected)
 
 
+def test_long_vectors_take_part_and_only_a_true_overflow_is_an_error(spark):
+    def search(query, k, *candidates):
+        rows = table(spark, enumerate([query, *candidates]), "vec_id long, e array<float>")
+        rows = rows.select("vec_id", quantise("e").alias("vector"))
+        return sorted(top_inner_products(rows.where("vec_id = 0"), rows, k).collect())
+
+    others = [[3.0, 0.0], [2e7, 0.0], [2.0, 1e30], [-1e30, 0.0]]
+    scores = [(2, 1_310_720_000_000), (1, 3 * 256**2), (3, 2 * 256**2)]
+    assert [row[2:] for row in search([1.0, 0.0], 3, *others)] == scores
+    assert search([1e30, 1e30, 1.0], 1, [1e30, -1e30, 1.0])[0].score == 256**2
+    for query, k in (([1.0, 0.0], 4), ([0.0, 1.0], 1)):
+        with pytest.raises(OverflowError, match="64 bits"):
+            search(query, k, *others)
+
+
+def test_trees_are_built_once_and_queries_skip_the_shards_of_far_clusters(spark, monkeypatch):
+    rng, visits = np.random.default_rng(3), []
+    points = rng.integers(-500, 500, (20, 8)).repeat(100, axis=0) + rng.integers(-9, 9, (2000, 8))
+    rows = list(enumerate(rng.permutation(points).tolist()))
+    grown, grow, visit = spark.sparkContext.accumulator(0), BallTree.grow, ShardedIndex._visit
+
+    def counted_visit(index, asking, *others):
+        visits.append(asking.select(F.explode("cells")).count())
+        return visit(index, asking, *others)
+
+    counted_growth = grow.__func__
+    monkeypatch.setattr(ShardedIndex, "_visit", counted_visit)
+    monkeypatch.setattr(
+        BallTree, "grow", classmethod(lambda *given: grown.add(1) or counted_growth(*given))
+    )
+    index = ShardedIndex.build(vectors(spark, rows), shard_rows=80)
+    found = index.search(vectors(spark, rows[::25]), block_rows=3)
+    assert bag(found) == bag(brute_force.top_products(rows[::25], rows, 5))
+    assert grown.value == index.trees.count() and len(visits) == 3
+    assert sum(visits) < 80 * len(index.shards) / 8
+
+
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     rows = [([0.5, -0.001, 0.003, None, math.nan, math.inf, -math.inf, 1e30],)]
     (quantised,) = table(spark, rows, "e array<float>").select(quantise("e")).first()
-    assert quantised == [128, -1, 0, None, None, None, None, None]
+    assert quantised == [128, -1, 0, None, None, None, None, 256 * float(np.float32(1e30))]
 
 
 @pytest.mark.parametrize("asked, rows", [([], [(1, [1])]), ([(1, [1])], [])])
