@@ -21,17 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.llm.arrays import concat_ranges, offsets_of, owners_of, struct_array
+from gridsnap.llm.arrays import bounded_slices, byte_view, struct_array
 from gridsnap.llm.corpus import text_batches, text_function, whole_text
-from gridsnap.llm.lattice import Lattice, PieceFinder, PieceTrie, read_pieces
+from gridsnap.llm.lattice import Lattice, LongLattice, PieceFinder, PieceTrie, read_pieces
 from gridsnap.llm.words import LETTERS, SPACE, Words, fold_unicode, split_words
 from gridsnap.session import checkpoint
 
 UNDETERMINED = "und"
 
-# Longer runs of letters are scored in parts of this many bytes. With the share of probability that
-# is spread evenly over all pieces, that keeps every sum within the range of a double.
-_PART_BYTES = 32
+# With the share of probability that is spread evenly over all pieces, the probability of a word of
+# up to this many bytes is within the range of a double. Longer ones are summed in logarithms.
+_SHORT_BYTES = 32
 _EVEN_SHARE = 0.01
 _SLICE_BYTES = 4 << 20
 _CELLS_AT_ONCE = 1 << 15
@@ -58,13 +58,11 @@ class LanguageModel:
 
     def log_likelihoods(self, finder: PieceFinder, texts: pa.Array) -> np.ndarray:
         """The log probability of each text in each language."""
-        words = _word_parts(texts)
+        words = _words(texts)
         encoded = words.array.dictionary_encode()
-        distinct, step = encoded.dictionary, _CELLS_AT_ONCE // len(self.languages) + 1
-        scores = np.empty((len(self.languages), len(distinct)))
-        for first in range(0, len(distinct), step):
-            lattice = Lattice(finder, distinct.slice(first, step))
-            scores[:, first : first + step] = np.log(lattice.likelihoods(self.probabilities)).T
+        scores = np.empty((len(self.languages), len(encoded.dictionary)))
+        for some, lattice in _lattices(finder, encoded.dictionary, len(self.languages)):
+            scores[:, some] = lattice.log_likelihoods(self.probabilities).T
         owners, indices = words.owners, encoded.indices.to_numpy()
         return np.column_stack([np.bincount(owners, row[indices], len(texts)) for row in scores])
 
@@ -105,9 +103,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, `lang_pred` and `score`, the posterior probability of that language.
 
-    Only the whole text decides, and a tie goes to the language that sorts first. A text that is
-    null or has no letter is `und` with score 0. Each input row gives one row, also a repeated one
-    or one with a null id. Other columns are ignored, and an empty table gives an empty one.
+    Only the whole text decides, however long it and its words are, and a tie goes to the language
+    that sorts first. A text that is null or has no letter is `und` with score 0. Each input row
+    gives one row, also a repeated one or one with a null id. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     prediction = model.prediction(whole_text()).alias("prediction")
     return docs.select("doc_id", prediction).select("doc_id", "prediction.*")
@@ -131,11 +130,19 @@ def _improve(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np
     return (1 - _EVEN_SHARE) * uses / uses.sum(axis=0) + _EVEN_SHARE / trie.n_pieces
 
 
-def _word_parts(texts: pa.Array) -> Words:
-    words = split_words(fold_unicode(texts), LETTERS)
-    parts = -(-np.diff(words.bounds) // _PART_BYTES)
-    starts = words.bounds[owners_of(parts)] + concat_ranges(0, parts) * _PART_BYTES
-    return Words(words.data, np.append(starts, len(words.data)), offsets_of(parts)[words.firsts])
+def _words(texts: pa.Array) -> Words:
+    return split_words(fold_unicode(texts), LETTERS)
+
+
+def _lattices(
+    finder: PieceFinder, words: pa.Array, n_languages: int
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lattices of bounded size for all words, each with the numbers of its words."""
+    lengths, limit = np.diff(byte_view(words)[1]), _SHORT_BYTES * _CELLS_AT_ONCE // n_languages
+    for kind, chosen in ((Lattice, lengths <= _SHORT_BYTES), (LongLattice, lengths > _SHORT_BYTES)):
+        numbers = np.flatnonzero(chosen)
+        for some in bounded_slices(np.maximum(lengths[numbers], _SHORT_BYTES), limit):
+            yield numbers[some], kind(finder, words.take(numbers[some]))
 
 
 def _count_words(
@@ -144,7 +151,7 @@ def _count_words(
     for batch in text_batches(batches, _SLICE_BYTES):
         for name in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], name))
-            words, counts = _word_parts(texts).array.value_counts().flatten()
+            words, counts = _words(texts).array.value_counts().flatten()
             lang = np.full(len(words), languages.index(name), np.int32)
             yield pa.record_batch({"lang": lang, "word": words.cast(pa.binary()), "n": counts})
 
@@ -156,7 +163,8 @@ def _expect_pieces(
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["lang"], lang))
-            lattice = Lattice(finder, own["word"])
-            uses[:, lang] += lattice.expected_counts(probabilities[:, lang], own["n"].to_numpy())
+            for some, lattice in _lattices(finder, own["word"], 1):
+                occurrences = own["n"].to_numpy()[some]
+                uses[:, lang] += lattice.expected_counts(probabilities[:, lang], occurrences)
     pieces, langs = uses.nonzero()
     yield pa.record_batch({"piece": pieces, "lang": langs, "uses": uses[pieces, langs]})

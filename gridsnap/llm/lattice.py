@@ -3,6 +3,9 @@
 Under a unigram model a word's probability is the sum, over its segmentations, of the product of
 their pieces' probabilities (Kudo, "Subword Regularization", 2018). The forward algorithm gets the
 sum in time linear in the number of piece occurrences. Here it runs on many words at once.
+
+Short words are summed as plain probabilities. Those of a long word would underflow, so it is summed
+in logarithms, which is slower but has no limit.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from gridsnap.llm.arrays import byte_view
+from gridsnap.llm.arrays import byte_view, concat_ranges, owners_of
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -65,6 +68,19 @@ class PieceFinder:
                 going_on = (nodes > 0) & (lengths[walking] > end)
                 walking, nodes = walking[going_on], nodes[going_on]
 
+    def everywhere(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per length: the starts and ends of the pieces in all words' bytes, and those pieces."""
+        data, offsets = byte_view(words)
+        limits = np.repeat(offsets[1:], np.diff(offsets))
+        starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        while len(starts):
+            nodes = self._steps[nodes, self._columns[data[starts + length]]]
+            length += 1
+            pieces = self._pieces[nodes]
+            yield starts[pieces >= 0], starts[pieces >= 0] + length, pieces[pieces >= 0]
+            going_on = (nodes > 0) & (starts + length < limits[starts])
+            starts, nodes = starts[going_on], nodes[going_on]
+
 
 class Lattice:
     """All occurrences of pieces in some short words."""
@@ -74,9 +90,9 @@ class Lattice:
         self._lengths = np.diff(byte_view(words)[1])
         self._ends = (self._lengths, np.arange(len(words)))
 
-    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Each word's probability under each column of piece probabilities."""
-        return self._forward(probabilities)[self._ends]
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """Each word's log probability under each column of piece probabilities."""
+        return np.log(self._forward(probabilities)[self._ends])
 
     def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, given how often each word occurs."""
@@ -99,3 +115,47 @@ class Lattice:
             reached = forward[start].take(words, axis=0) * probabilities.take(pieces, axis=0)
             forward[end][words] = forward[end].take(words, axis=0) + reached
         return forward
+
+
+class LongLattice:
+    """Like `Lattice`, for one or more words of any length, each of whose bytes is a piece.
+
+    A node is a position in a word, its end included. The sums at one depth of all words are taken
+    together, so time and memory grow with the number of bytes, however they are divided.
+    """
+
+    def __init__(self, finder: PieceFinder, words: pa.Array) -> None:
+        lengths = np.diff(byte_view(words)[1])
+        starts, ends, self._pieces = map(np.concatenate, zip(*finder.everywhere(words)))
+        self._words = owners_of(lengths)[starts]
+        self._starts, self._ends = starts + self._words, ends + self._words
+        self._depths = concat_ranges(0, lengths + 1)
+        self._lasts = np.cumsum(lengths + 1) - 1
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """Each word's log probability under each column of piece probabilities."""
+        return self._sweep(probabilities, self._starts, self._ends, self._depths)[self._lasts]
+
+    def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used, given how often each word occurs."""
+        forward = self._sweep(probabilities, self._starts, self._ends, self._depths)
+        backward = self._sweep(probabilities, self._ends, self._starts, -self._depths)
+        around = forward[self._starts] + backward[self._ends] - forward[self._lasts][self._words]
+        uses = np.exp(around) * probabilities[self._pieces] * occurrences[self._words]
+        return np.bincount(self._pieces, uses, len(probabilities))
+
+    def _sweep(
+        self, probabilities: np.ndarray, sources: np.ndarray, targets: np.ndarray, turns: np.ndarray
+    ) -> np.ndarray:
+        """The log sum over all paths to each node, visiting the nodes by their `turns`."""
+        order = np.lexsort((targets, turns[targets]))
+        sources, targets, pieces = sources[order], targets[order], self._pieces[order]
+        firsts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+        nodes, logs = targets[firsts[:-1]], np.log(probabilities)
+        steps = [0, *(np.flatnonzero(np.diff(turns[nodes])) + 1).tolist(), len(nodes)]
+        sums = np.zeros((len(turns), *probabilities.shape[1:]))
+        for first, last in zip(steps, steps[1:]):
+            edges = slice(firsts[first], firsts[last])
+            paths = sums.take(sources[edges], axis=0) + logs.take(pieces[edges], axis=0)
+            sums[nodes[first:last]] = np.logaddexp.reduceat(paths, firsts[first:last] - edges.start)
+        return sums

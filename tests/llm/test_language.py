@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from gridsnap.llm.corpus import tokenizer_file
 from gridsnap.llm.language import fit_languages, identify_languages
-from gridsnap.llm.lattice import Lattice, PieceFinder, PieceTrie
+from gridsnap.llm.lattice import Lattice, LongLattice, PieceFinder, PieceTrie, read_pieces
 from tests.llm.builders import ODD_DOCS, bag, documents, prose, table
 
 PIECES = [b"a", b"b", b"ab", b"ba", b"aba", b"bbbb"]
@@ -37,16 +38,17 @@ def fit(docs, **options):
     return fit_languages(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), **options)
 
 
-def test_the_lattice_equals_enumerating_every_segmentation():
+@pytest.mark.parametrize("kind", [Lattice, LongLattice])
+def test_the_lattice_equals_enumerating_every_segmentation(kind):
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)), 2).T
-    lattice = Lattice(PieceFinder(PieceTrie(PIECES)), pa.array(WORDS))
+    lattice = kind(PieceFinder(PieceTrie(PIECES)), pa.array(WORDS))
     occurrences, uses, sums = np.array([1, 2, 3, 4]), np.zeros(len(PIECES)), []
     for word, times in zip(WORDS, occurrences):
         cuts = [(cut, probabilities[cut].prod(axis=0)) for cut in segmentations(word)]
         sums.append(sum(chance for _, chance in cuts))
         for cut, chance in cuts:
             np.add.at(uses, cut, times * chance[0] / sums[-1][0])
-    assert lattice.likelihoods(probabilities) == pytest.approx(np.array(sums))
+    assert lattice.log_likelihoods(probabilities) == pytest.approx(np.log(sums))
     assert lattice.expected_counts(probabilities[:, 0], occurrences) == pytest.approx(uses)
 
 
@@ -77,6 +79,37 @@ def test_training_rounds_raise_the_likelihood(spark, rows, model):
     assert early < late and model.probabilities.sum(axis=0) == pytest.approx(1)
 
 
+def test_scores_equal_a_plain_forward_pass_also_for_long_words_and_unspaced_text(spark, model):
+    singles = {bytes([byte]) for byte in (*b" abcdefghijklmnopqrstuvwxyz", *range(128, 256))}
+    listed = read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    pieces = sorted({p for p in listed if re.fullmatch(rb" ?[a-z\x80-\xff]+", p)} | singles)
+    logs = dict(zip(pieces, np.log(model.probabilities), strict=True))
+
+    def forward(text):
+        data, sums = "".join(f" {word}" for word in re.findall(r"\w+", text.lower())).encode(), [0]
+        for end in range(1, len(data) + 1):
+            cuts = [start for start in range(end) if data[start:end] in logs]
+            sums.append(np.logaddexp.reduce([sums[at] + logs[data[at:end]] for at in cuts]))
+        return sums[-1]
+
+    texts = ["Donaudampfschifffahrtsgesellschaftskapitän", "Ne su, ne!", "kalomine" * 90 + " ak ol"]
+    texts += ["这是一个没有空格的句子" * 20, "a" * 31, "a" * 32, "чажилоня" * 5 + " ka " + "ру" * 9]
+    expected = np.array([forward(text) for text in texts])
+    found = model.log_likelihoods(PieceFinder(model.trie), pa.array(texts))
+    assert found == pytest.approx(expected)
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        joint = expected[row.doc_id] + model.log_priors
+        assert row.lang_pred == model.languages[joint.argmax()]
+        assert row.score == pytest.approx(np.exp(joint.max() - np.logaddexp.reduce(joint)))
+
+
+def test_languages_are_learned_from_unspaced_text(spark, rows):
+    unspaced = [(n, text.replace(" ", ""), lang) for n, text, lang in rows]
+    model = fit(labelled(spark, unspaced[:300]))
+    predicted = identify_languages(documents(spark, unspaced[300:]), model).collect()
+    assert np.mean([row.lang_pred == rows[row.doc_id][2] for row in predicted]) > 0.95
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     rng = random.Random(3)
     mostly_south = prose(rng, 5000, SYLLABLES["north"]) + prose(rng, 300_000, SYLLABLES["south"])
