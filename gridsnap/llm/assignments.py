@@ -72,6 +72,18 @@ class Assignment:
         self.length = min(self.length + source.length, _MAX_LENGTH)
 
 
+@dataclass
+class _Scan:
+    """What is known while a range is read: the `constants` so far, and the end of the last call.
+
+    A bare value that turns out to be a call is read again from each operator inside it. All those
+    values end at the same bracket, so remembering it keeps the scan linear.
+    """
+
+    constants: dict[str, Assignment]
+    call_end: int = 0
+
+
 def read_assignments(text: str) -> Iterator[Assignment]:
     """All assignments of a text, then also those inside its literals, as in connection strings."""
     constants = {}
@@ -84,19 +96,20 @@ def read_assignments(text: str) -> Iterator[Assignment]:
 def _read_range(
     text: str, position: int, end: int, constants: dict[str, Assignment]
 ) -> Iterator[Assignment]:
+    scan = _Scan(constants)
     # A target lies on one line with its operator, so lines without any are skipped at full speed.
     while cue := _CUE.search(text, position, end):
         position = max(position, text.rfind("\n", position, cue.start()))
         line_end = text.find("\n", cue.start(), end) + 1 or end
         while target := _TARGET.search(text, position, line_end):
             # Matching again lets an opening bracket carry the value over to the next line.
-            assignment, position = _read_value(_TARGET.match(text, target.start(), end), constants)
+            assignment, position = _read_value(_TARGET.match(text, target.start(), end), scan)
             constants[assignment.name] = assignment
             yield assignment
         position = max(position, line_end)
 
 
-def _read_value(target: re.Match, constants: dict[str, Assignment]) -> tuple[Assignment, int]:
+def _read_value(target: re.Match, scan: _Scan) -> tuple[Assignment, int]:
     """The assignment that starts with `target`, and where it ends."""
     assignment = Assignment(
         target["name"] or target["macro"] or target["option"] or target["element"] or "password"
@@ -104,33 +117,36 @@ def _read_value(target: re.Match, constants: dict[str, Assignment]) -> tuple[Ass
     if target.lastgroup in ("in_url", "content"):
         assignment.add_literal(Literal(*target.span(target.lastgroup)))
         return assignment, target.end()
-    if target["operator"] == "+=" and assignment.name in constants:
-        assignment.add_source(constants[assignment.name])
+    if target["operator"] == "+=" and assignment.name in scan.constants:
+        assignment.add_source(scan.constants[assignment.name])
 
     text, end = target.string, target.endpos
     position = reached = target.end()
-    while operand := _read_operand(text, position, end, assignment, constants):
+    while operand := _read_operand(text, position, end, assignment, scan):
         reached = operand.end()
         if not (joiner := _JOINER.match(text, reached, end)):
             break
         position = joiner.end()
     for literal in assignment.literals:
         for used in _INTERPOLATION.finditer(text, literal.start, literal.end):
-            if source := constants.get(used[used.lastindex]):
+            if source := scan.constants.get(used[used.lastindex]):
                 assignment.add_source(source)
     return assignment, reached
 
 
 def _read_operand(
-    text: str, position: int, end: int, assignment: Assignment, constants: dict[str, Assignment]
+    text: str, position: int, end: int, assignment: Assignment, scan: _Scan
 ) -> re.Match | None:
     """Add the operand at `position` to the value. Calls and subscripts are no constants."""
     if match := _QUOTED.match(text, position, end) or _BLOCK.match(text, position, end):
         assignment.add_literal(Literal(*match.span(match.lastindex)))
-    elif (match := _REFERENCE.match(text, position, end)) and match[1] in constants:
-        assignment.add_source(constants[match[1]])
+    elif (match := _REFERENCE.match(text, position, end)) and match[1] in scan.constants:
+        assignment.add_source(scan.constants[match[1]])
+    elif position < scan.call_end:
+        return None
     elif match := _BARE.match(text, position, end):
         if text.startswith(("(", "["), match.end()):
+            scan.call_end = match.end()
             return None
         assignment.add_literal(Literal(*match.span(), delimited=False))
     return match

@@ -88,7 +88,8 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Each row's `doc_id` and its `findings`, as `find_secrets` gives them.
 
     A null or empty text has none. Each input row gives one row, also a repeated one or one with a
-    null id. Other columns are ignored, and an empty table gives an empty one.
+    null id. Other columns are ignored, and an empty table gives an empty one. A very long text or
+    line is scanned whole, in time that grows with its length.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -106,6 +106,13 @@ def test_repetitive_input_takes_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("unit, ending", [("a=", "f("), ("k:v:", "x["), ("k=v|", "(")])
+def test_a_megabyte_that_ends_in_a_call_takes_linear_time(unit, ending):
+    started, line = time.process_time(), unit * (2**20 // len(unit)) + ending
+    (finding,) = find_secrets(f'{line}pwd="n0t!real")')
+    assert finding.start == len(line) + 5 and time.process_time() - started < 20
+
+
 def test_scan_and_redaction_of_odd_rows(spark):
     filler, key = "😀 " * 500_000, "0123456789abcdef" * 2
     secret = [(1, f'{filler}token = "{key}" and pwd: n0t!real.'), (None, "AKIA" + "X" * 16)]
