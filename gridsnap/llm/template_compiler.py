@@ -10,6 +10,7 @@ from __future__ import annotations
 import inspect
 import operator
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -41,16 +42,10 @@ class Turn(NamedTuple):
     total: int
 
 
-# Bounds a name's value and what a replacement adds, so a short template cannot exhaust memory.
-_MAX_GROWTH = 1 << 20
-
-
-def _replace(text: object, old: str, new: str) -> str:
-    text = str(text)
-    if text.count(old) * (len(new) - len(old)) > _MAX_GROWTH:
-        raise TemplateError("a replacement makes the text too long")
-    return text.replace(old, new)
-
+# A short template must not exhaust memory. These bound the size of a name or a constant, and how
+# many times longer than a message a value can be. Both are checked before any text is rendered.
+_MAX_SIZE = 1 << 20
+_MAX_FACTOR = 1 << 12
 
 _FIELDS: dict[str, Callable[[Turn], object]] = {
     "message.role": lambda turn: turn.role,
@@ -81,25 +76,45 @@ _OPERATIONS: dict[str, Callable] = {
     "|lower": lambda text: str(text).lower(),
     "|upper": lambda text: str(text).upper(),
     "|capitalize": lambda text: str(text).capitalize(),
-    "|replace": _replace,
+    "|replace": lambda text, old, new: str(text).replace(str(old), str(new)),
     "|length": len,
 }
+_TESTS = {"==", "!=", "<", "<=", ">", ">=", "in", "not", "|length"}
 _TEXT_FIELDS = {"message.role", "message.text", "message.content"}
 
 
 class Escaper:
-    """Puts a backslash after the first character of each control string, and doubles all others."""
+    """Puts a backslash inside each control string that a value has a part in, and doubles others.
+
+    That is after its first character if a value holds all of it, and otherwise at the value's edge.
+    """
 
     def __init__(self, controls: Sequence[str]) -> None:
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise TemplateError("a control string needs two characters or more, and no backslash")
         starts = "".join(f"|(?={re.escape(control)})." for control in controls)
         self._pattern = re.compile(rf"\\{starts}", re.DOTALL) if controls else None
+        cuts = [(whole[:at], whole[at:]) for whole in controls for at in range(1, len(whole))]
+        inside = [f"(?<={re.escape(head)})(?={re.escape(tail)})" for head, tail in cuts]
+        self._inside = re.compile("|".join(inside) or "(?!)")
+        self._tails = {tail for _, tail in cuts}
+        self.controls = tuple(controls)
 
     def escape(self, text: str) -> str:
         """A text that holds no control string, and from which `unescape` restores this one."""
         return self._pattern.sub(r"\g<0>\\", text) if self._pattern else text
 
+    def breaks(self, text: str, edges: Iterable[int], continued: bool) -> list[int]:
+        """Those edges of values that lie inside a control string, in order.
+
+        A `continued` text follows one that is not known here. Its start is among them if it could
+        go on with a control string.
+        """
+        found = {edge for edge in edges if self._inside.match(text, edge)}
+        if continued and text and any(tail.startswith(text[: len(tail)]) for tail in self._tails):
+            found.add(0)
+        return sorted(found)
+
     def unescape(self, text: str) -> str:
         """The inverse of `escape`."""
         return re.sub(r"(?s)\\(.)", r"\1", text) if self._pattern else text
@@ -107,16 +122,21 @@ class Escaper:
 
 @dataclass
 class Rendering:
-    """Text that is being written, and the ranges of code points that a model should generate."""
+    """Text that is being written, the `spans` that a model should generate and values' `edges`."""
 
     pieces: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
+    edges: list[int] = field(default_factory=list)
 
     def write(self, text: str) -> None:
         self.pieces.append(text)
         self.length += len(text)
 
+    def write_value(self, text: str) -> None:
+        self.edges += (self.length, self.length + len(text))
+        self.write(text)
+
 
 Step = Callable[[Turn, Rendering], None]
 
@@ -142,10 +162,14 @@ class ChatTemplate:
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
         """The text of consecutive turns, and the range of each generation block in it."""
-        rendering = Rendering()
+        rendering, continued = Rendering(), True
         for turn in turns:
+            continued &= turn.position > 0
             self._step(turn, rendering)
-        return "".join(rendering.pieces), rendering.spans
+        text = "".join(rendering.pieces)
+        breaks = self.escaper.breaks(text, rendering.edges, continued)
+        spans = [tuple(at + bisect_left(breaks, at) for at in span) for span in rendering.spans]
+        return "\\".join(text[a:b] for a, b in zip([0, *breaks], [*breaks, None])), spans
 
 
 def _per_turn(block: Block) -> Block:
@@ -156,9 +180,12 @@ def _per_turn(block: Block) -> Block:
     return (If(Name("loop.first"), before, ()), *loop.body, If(Name("loop.last"), after, ()))
 
 
-def _fold_block(block: Block, names: Mapping[str, Expression]) -> Block:
-    """Substitute bound names, drop branches that cannot run and join neighbouring constants."""
-    names, folded = dict(names), []
+def _fold_block(block: Block, names: dict[str, Expression]) -> Block:
+    """Substitute bound names, drop branches that cannot run and join neighbouring constants.
+
+    The block's assignments go into `names`. Only loops and generation blocks have their own scope.
+    """
+    folded = []
     for statement in block:
         for result in _fold_statement(statement, names):
             match folded[-1:], result:
@@ -176,11 +203,9 @@ def _fold_statement(statement: Statement, names: dict[str, Expression]) -> Itera
         case Output(value):
             yield from _split_output(_fold(value, names))
         case Set(name, value):
-            names[name] = _fold(value, names)
-            if len(repr(names[name])) > _MAX_GROWTH:
-                raise TemplateError(f"the value of {name!r} is too large")
+            _bind(names, name, _fold(value, names))
         case Generation(body):
-            yield Generation(_fold_block(body, names))
+            yield Generation(_fold_block(body, dict(names)))
         case EachMessage(name, body):
             inner = {**names, name: Name("message"), "loop": Name("loop")}
             yield EachMessage(name, _fold_block(body, inner))
@@ -189,7 +214,18 @@ def _fold_statement(statement: Statement, names: dict[str, Expression]) -> Itera
             if isinstance(condition, Constant):
                 yield from _fold_block(then if condition.value else otherwise, names)
             else:
-                yield If(condition, _fold_block(then, names), _fold_block(otherwise, names))
+                yes, no = dict(names), dict(names)
+                yield If(condition, _fold_block(then, yes), _fold_block(otherwise, no))
+                # A name that only one branch knows stays unknown, so that its use is refused.
+                for name in yes.keys() & no.keys():
+                    if yes[name] is not no[name]:
+                        _bind(names, name, Choice(condition, yes[name], no[name]))
+
+
+def _bind(names: dict[str, Expression], name: str, value: Expression) -> None:
+    if len(repr(value)) > _MAX_SIZE:
+        raise TemplateError(f"the value of {name!r} is too large")
+    names[name] = value
 
 
 def _split_output(value: Expression) -> Block:
@@ -241,6 +277,9 @@ def _fold_operation(operation: str, operands: tuple[Expression, ...]) -> Express
         raise TemplateError(f"unknown filter {operation[1:]!r}")
     try:
         inspect.signature(_OPERATIONS[operation]).bind(*operands)
+        size, factor = _length_bound(Apply(operation, operands))
+        if size > _MAX_SIZE or factor > _MAX_FACTOR:
+            raise TemplateError("a value can grow too long")
         if all(isinstance(operand, Constant) for operand in operands):
             return Constant(_OPERATIONS[operation](*(operand.value for operand in operands)))
     except (TypeError, LookupError, ArithmeticError) as error:
@@ -250,6 +289,43 @@ def _fold_operation(operation: str, operands: tuple[Expression, ...]) -> Express
     return Apply(operation, operands)
 
 
+def _length_bound(value: Expression) -> tuple[float, float]:
+    """About how long a value can get: a constant size, plus a factor times a message's length."""
+    match value:
+        case Constant(constant):
+            return len(str(constant)), 0
+        case Name():
+            return 0, 1
+        case Apply("|replace", (text, old, Constant(new))):
+            shortest = len(str(old.value)) if isinstance(old, Constant) else 0
+            growth = max(len(str(new)) / shortest, 1) if shortest else 2 * len(str(new)) + 1
+            return tuple(growth * part for part in _length_bound(text))
+        case Apply("|replace"):
+            raise TemplateError("what a replacement puts in must be constant")
+    bounds = [_length_bound(part) for part in _written_parts(value)]
+    return sum(size for size, _ in bounds), sum(factor for _, factor in bounds)
+
+
+def _written_parts(value: Expression) -> Sequence[Expression]:
+    """The operands whose text can become part of a value."""
+    match value:
+        case Choice(_, then, otherwise):
+            return then, otherwise
+        case Apply("|replace", (text, _, new)):
+            return text, new
+        case Apply("[]", (items, _)):
+            return (items,)
+        case Apply(operation, operands) if operation not in _TESTS:
+            return operands
+    return ()
+
+
+def _mixes_in_control(value: Expression, controls: Sequence[str]) -> bool:
+    if isinstance(value, Constant):
+        return any(control in str(value.value) for control in controls)
+    return any(_mixes_in_control(part, controls) for part in _written_parts(value))
+
+
 def _generate_block(block: Block, escaper: Escaper, marking: bool = False) -> Step:
     steps = [_generate_statement(statement, escaper, marking) for statement in block]
 
@@ -265,8 +341,10 @@ def _generate_statement(statement: Statement, escaper: Escaper, marking: bool) -
         case Output(Constant(text)):
             return lambda turn, out: out.write(text)
         case Output(value):
+            if _mixes_in_control(value, escaper.controls):
+                raise TemplateError("a control string here would be escaped; write it on its own")
             evaluate = _generate(value)
-            return lambda turn, out: out.write(escaper.escape(str(evaluate(turn))))
+            return lambda turn, out: out.write_value(escaper.escape(str(evaluate(turn))))
         case If(condition, then, otherwise):
             holds = _generate(condition)
             yes, no = (_generate_block(branch, escaper, marking) for branch in (then, otherwise))

@@ -16,6 +16,7 @@ from tests.llm.builders import bag, table
 
 HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "[", "<", "/s>", "\n", "😀", "{{ eos }}"]))
 TEXTS = HOSTILE.map("".join)
+FRAGMENTS = st.lists(st.sampled_from("[ ] INST [IN ST] < s> / \\".split()), max_size=2).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | TEXTS
 
 
@@ -40,6 +41,9 @@ def turns(spark, rows):
         (each("{% if false %}a{% elif m.role not in ['bot'] %}b{% else %}c{% endif %}"), "bc"),
         ("{% set n = 1 + 2 %}" + each("{% set t = m.text | length %}{{ t - n }} "), "1 -1 "),
         (" {#- note -#} " + each(" {{- '%}\\n' ~ (none or 'x') -}} "), "%}\nx%}\nx"),
+        ("{% if true %}{% set a = 'x' %}{% endif %}" + each("{{ a }}"), "xx"),
+        (each("{% set a = 0 %}{% if loop.last %}{% set a = m.role %}{% endif %}{{ a }}"), "0bot"),
+        ("{% set a = 1 %}" + each("{% set a = 2 %}{{ a }}") + "{{ a }}", "221"),
         (each("{{ ['a', 'b'][loop.index0] }}{{ m.role | replace('t', 'x') }}"), "auserbbox"),
     ],
 )
@@ -58,6 +62,39 @@ def test_a_filter_cannot_turn_a_text_into_a_control_string():
     assert render(template, [("user", "[inst]")])[0] == "[INST][\\INST]"
 
 
+def test_a_control_string_is_never_escaped_silently():
+    for value in ("('[INST] ' + m.text) | trim", "['[INST]', ''][loop.index0]"):
+        with pytest.raises(TemplateError, match="control string"):
+            ChatTemplate(each("{{ " + value + " }}"), ["[INST]"])
+    chosen = "{% set a = '' %}{% if loop.first %}{% set a = '[INST]' %}{% endif %}{{ a + m.text }}"
+    cleaned = "{{ m.text | replace('[INST]', '') }}"
+    template = ChatTemplate(each(f"{chosen},{cleaned};"), ["[INST]"])
+    assert render(template, [("", "a"), ("", "[INST]")])[0] == "[INST]a,a;[\\INST],;"
+
+
+def test_a_replacement_survives_a_long_text():
+    template = ChatTemplate(each("{{ m.text | replace('\\n', '<br>') }}"))
+    assert render(template, [("user", "\n" * 800_000)])[0] == "<br>" * 800_000
+
+
+@pytest.mark.parametrize(
+    "body",
+    ["[{role}]{text}", "{role}{text}", "[IN{role}ST]<{text}", "{role}s>[INST]{text}", "]{text}["],
+)
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.tuples(FRAGMENTS, FRAGMENTS), min_size=1, max_size=4), st.integers(0, 4))
+def test_no_role_or_text_forms_a_control_string_across_a_seam(body, messages, cut):
+    marked = "{% generation %}{{ m.text }}{% endgeneration %}"
+    template = ChatTemplate(each(body.format(role="{{ m.role }}", text=marked)), CONTROLS)
+    numbered = [Turn(*pair, at, len(messages)) for at, pair in enumerate(messages)]
+    parts = [template.render(some) for some in (numbered[:cut], numbered[cut:])]
+    whole, unescape = "".join(text for text, _ in parts), template.escaper.unescape
+    assert all(whole.count(control) == body.count(control) * len(messages) for control in CONTROLS)
+    assert unescape(whole) == "".join(body.format(role=role, text=text) for role, text in messages)
+    masked = [unescape(text[start:end]) for text, spans in parts for start, end in spans]
+    assert masked == [text for _, text in messages]
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -73,6 +110,9 @@ def test_a_filter_cannot_turn_a_text_into_a_control_string():
         each("{% set a = 'x' %}" + "{% set a = a ~ a %}" * 60),
         each("{% set a = m.text %}" + "{% set a = a ~ a %}" * 60),
         each("{{ 'x'" + " | replace('x', 'xxxxxxxx')" * 20 + " }}"),
+        each("{{ m.text" + " | replace('x', 'xxxxxxxx')" * 20 + " }}"),
+        each("{{ m.text | replace('x', m.text) }}"),
+        each("{% if m.text %}{% set a = 1 %}{% endif %}{{ a }}"),
         each("{% include 'file' %}"),
         each(each("")),
         each("{% generation %}{% generation %}{% endgeneration %}{% endgeneration %}"),
