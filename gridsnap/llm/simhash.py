@@ -18,7 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsnap.llm.corpus import document_key, text_function, unused_name, whole_text, with_keys
+from gridsnap.llm.corpus import (
+    document_key,
+    text_function,
+    unused_name,
+    whole_text,
+    with_keys,
+    without_keys,
+)
 from gridsnap.llm.golay import GolayCode, bit_masks, fuzzy_keys
 from gridsnap.operators.components import connected_components
 from gridsnap.operators.joins import lookup
@@ -40,6 +47,7 @@ def near_duplicate_groups(
     Null and wordless texts have fingerprint zero and link like any other. Each input row gives one
     row, also a repeated one. A row with a null id links others but never names a component; one
     with no id at all has a null name. Other columns are ignored; an empty table gives an empty one.
+    A very long text is fingerprinted whole, in blocks of shingles.
     """
     prints, components = _components(docs, shingle_words, max_distance, crowded_key)
     names = components.groupBy("component").agg(F.min("first.key.doc_id").alias("component_id"))
@@ -59,9 +67,11 @@ def drop_near_duplicates(
     """
     prints, components = _components(docs, shingle_words, max_distance, crowded_key)
     firsts = components.groupBy("component").agg(F.min("first")["key"].alias("key"))
-    keepers = stored(prints.groupBy("key").count().join(firsts, "key"), "keepers")
-    single = with_keys(docs, keepers.where(F.col("count") == 1))
-    repeated = keepers.where(F.col("count") > 1)
+    counted = prints.groupBy("key").count()
+    counted = counted.join(firsts.withColumn("stays", F.lit(True)), "key", "left")
+    # Most rows simply stay. The others are often few enough to spare the texts a shuffle.
+    others = stored(counted.where(F.isnull("stays") | (F.col("count") > 1)), "duplicates")
+    single, repeated = without_keys(docs, others), others.where("stays")
     if repeated.isEmpty():
         return single
     key = unused_name(docs, "key")
