@@ -78,13 +78,14 @@ def find_contamination(
     A null text has no words, and an item without words no window. Each input row gives one row,
     also a repeated one or one with a null id. Items that share an id count once; an item with a
     null id hits words but is not listed. Other columns are ignored. An empty benchmark hits
-    nothing, and an empty corpus gives an empty table.
+    nothing, and an empty corpus gives an empty table. Very long texts and items are searched whole.
     """
     windows = checkpoint(_item_windows(benchmark, matching.window_words))
     scanned, occurrences = _occurrences(docs, windows, matching)
     # Repeated rows share a key, so their occurrences collapse before they are gathered by it.
     occurrences = checkpoint(occurrences.distinct())
-    items = lookup(occurrences, windows, ["window"]).groupBy("key")
+    found = occurrences.select("key", "window").distinct()
+    items = lookup(found, windows, ["window"]).groupBy("key")
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     findings = merge_spans(occurrences).join(items, "key")
     return lookup(scanned.select("key", "n_words"), findings, ["key"], "left").select(
