@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridsnap.llm.arrays import byte_view, mix64
 from gridsnap.llm.key_sums import BROADCAST_KEYS, Bags, count_keys, find_sorted, sum_values
 from gridsnap.operators.joins import union_all
-from gridsnap.session import stored
+from gridsnap.session import checkpoint, stored
 
 ORDERS = range(3, 7)
 MAX_MODELS = 1 << 15
@@ -90,7 +90,8 @@ class KneserNey:
             lambda group: _sorted_arrays(group),
             "model long, shard int, hashes binary, weights binary",
         )
-        return cls(counts.order, shards, stored(arrays, "kneser-ney"))
+        # A checkpoint is read a row at a time, which suits such large values better than Parquet.
+        return cls(counts.order, shards, checkpoint(arrays))
 
     def score(
         self, counts: NgramCounts, scorer: Column, broadcast_ngrams: int = BROADCAST_KEYS
