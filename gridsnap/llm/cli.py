@@ -25,8 +25,7 @@ from gridsnap.llm.template_compiler import ChatTemplate
 from gridsnap.llm.token_bytes import ByteTokenizer
 from gridsnap.llm.toxicity import TOXIC_FROM, drop_toxic, fit_toxicity, score_toxicity
 from gridsnap.llm.vector_search import quantise, top_inner_products
-from gridsnap.session import build_session, scratch_scope
-from gridsnap.sources.captures import spread
+from gridsnap.session import build_session, scratch_scope, spread
 
 Operator = Callable[[DataFrame, Namespace], DataFrame]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from gridsnap.llm.arrays import SLICE_BYTES, text_slices
-from gridsnap.sources.captures import spread
+from gridsnap.session import spread
 from gridsnap.sources.inputs import table_path
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"

@@ -46,7 +46,7 @@ def pack_documents(
 
     Every document ends with `end_id`, so a null or empty text is one sequence of that id. Each
     input row is packed, also a repeated one or one with a null id. Other columns are ignored, and
-    an empty table gives an empty one.
+    an empty table gives an empty one. A very long text is tokenized whole and fills many sequences.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

@@ -1,8 +1,8 @@
 """Each operator applied to a whole corpus folder, with its bulky outputs reduced to digests.
 
 A corpus folder holds `documents.parquet` and, as far as they are needed, `labels.parquet`,
-`benchmark.parquet` and `embeddings.parquet`. The results are small enough to keep and to compare
-between runs.
+`benchmark.parquet`, `embeddings.parquet` and `conversations.parquet`. The results are small enough
+to keep and to compare between runs.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsnap.llm.alignment import align_tokens, count_pairs, groups_digest, rate_links
+from gridsnap.llm.chat import format_conversations
 from gridsnap.llm.corpus import covered, held_out, read_corpus_table, read_documents, tokenizer_file
 from gridsnap.llm.decontamination import find_contamination
+from gridsnap.llm.instruct_format import INSTRUCT, audit_formatted
 from gridsnap.llm.language import fit_languages, identify_languages
 from gridsnap.llm.packing import pack_documents
 from gridsnap.llm.quality import assess_quality
@@ -33,14 +35,22 @@ LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 RECORD_OVERHEAD = 16
 
 
+def conversation_audits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What can be read back from each conversation once it is in the instruction format."""
+    return audit_conversations(read_corpus_table(spark, sf_dir, "conversations"))
+
+
+def audit_conversations(turns: DataFrame) -> DataFrame:
+    """`conversation_audits` for any table of turns."""
+    return audit_formatted(format_conversations(turns, INSTRUCT))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity with its evidence, learned from the labels that are not held out."""
     docs = read_documents(spark, sf_dir)
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out()))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out(), "score", predicted, "cues", "evidence"
-    )
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", predicted, "evidence")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

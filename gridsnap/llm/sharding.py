@@ -70,7 +70,7 @@ def assign_shards(
     the order, the seed and the number of shards, not on how the input is partitioned. Nulls sort
     first. Rows that tie, repeated rows among them, each get a place of their own, but may swap
     places between runs. Input columns with one of the three new names are replaced. An empty
-    table gives an empty one.
+    table gives an empty one. A row with a very long text takes one slot, like any other.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, crowded_anchor: int = 10_0
 
     A null text is empty, and a text under `width` bytes stays whole. Each input row gives one row;
     repeated rows repeat each other's bytes. Null ids are kept. Other columns are ignored, and an
-    empty table gives an empty one.
+    empty table gives an empty one. All windows of a very long text are sorted, by many tasks.
     """
     if width < 1:
         raise ValueError("width must be positive")

@@ -66,6 +66,25 @@ def test_a_stage_passes_odd_rows_with_their_columns(spark, folder, name, stage):
     assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    long = prose(random.Random(2), 250_000, "ka lo mi")
+    endings = ["", " grumf" * 40, " ", f" {ITEM}", ' pwd = "n0t!real"']
+    docs = documents(spark, [(1000 + n, long + ending) for n, ending in enumerate(endings)])
+    examples, stages = documents(spark, CLEAN + TOXIC), dict(STAGES)
+
+    def endings_after(name, rows=docs):
+        kept = stages[name](spark, rows, folder).where("doc_id >= 1000").orderBy("doc_id")
+        return [row.text.removeprefix(long) for row in kept.collect()]
+
+    assert endings_after("toxicity", docs.union(examples)) == endings[:1] + endings[2:]
+    assert endings_after("simhash_near_dedup") == [""]
+    assert endings_after("benchmark_decontamination") == endings[:3] + endings[4:]
+    assert endings_after("secret_scans") == [*endings[:4], ' pwd = "[SECRET]"']
+    pieces = sorted(stages["packing"](spark, docs.where("doc_id = 1000"), folder).collect())
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), ID_TYPE).tolist()
+    assert Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1]) == long
+
+
 def test_the_last_stage_packs_every_odd_row(spark, folder):
     pieces = STAGES[-1][1](spark, documents(spark, ODD_DOCS), folder)
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(row[:1] for row in ODD_DOCS)

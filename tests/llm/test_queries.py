@@ -42,6 +42,18 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def test_conversation_audits(spark, folder):
+    conversations, expected = {}, []
+    rows = read(folder, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, *turn in sorted(rows):
+        conversations.setdefault(conv_id, []).append(turn)
+    for conv_id, turns in conversations.items():
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(said), len(loss), sha256(loss)))
+    assert bag(queries.conversation_audits(spark, folder).drop("formatted_chars")) == bag(expected)
+
+
 def test_toxicity_scores(spark, sample_dir):
     labels = dict(read(sample_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, sample_dir).collect()
