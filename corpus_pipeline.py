@@ -5,7 +5,8 @@ also holds the `labels` and the `benchmark`. All but the last return the columns
 
 A null text counts as empty. Rows with null ids are treated like any other, repeated rows are down
 to one after the second stage, further columns pass through untouched whatever their names, and an
-empty table gives an empty one.
+empty table gives an empty one. Every stage reads a very long text whole and never shortens it, so
+what stands at its very end counts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from gridsnap.llm.queries import PACKING_TOKENIZER, with_checksums
 from gridsnap.llm.secret_scan import redact_secrets
 from gridsnap.llm.simhash import drop_near_duplicates
 from gridsnap.llm.toxicity import drop_toxic, fit_toxicity
-from gridsnap.session import build_session, scratch_scope, stored, work_folder
-from gridsnap.sources.captures import spread
+from gridsnap.session import build_session, scratch_scope, spread, stored, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
