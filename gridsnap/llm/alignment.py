@@ -11,7 +11,7 @@ shuffled (see `key_sums`).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -36,7 +36,10 @@ _ALIGNED_TYPE = (
 _TOKENS = ("a_ids", "b_ids", "path")
 
 # Lists are faster to walk, but take several times the memory of an array.
-_LONGEST_LIST = 1 << 20
+_LONGEST_LIST = 1 << 18
+
+# A text's ids, and the offsets at which their bytes end.
+_Cut = tuple[np.ndarray, np.ndarray]
 
 
 def align_tokens(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> DataFrame:
@@ -104,7 +107,8 @@ def groups_digest() -> Column:
 
 
 def _align_texts(sides: Sequence[tuple[Encode, pa.Array]], texts: pa.Array) -> pa.Array:
-    a_ids, b_ids, paths = zip(*(_align_text(sides, text) for text in texts.to_pylist()))
+    contents = texts.to_pylist()
+    a_ids, b_ids, paths = zip(*map(_align, *(_cut(contents, *side) for side in sides)))
 
     def sizes(parts: Sequence[np.ndarray]) -> pa.Array:
         return pa.array(map(len, parts), pa.int64())
@@ -123,16 +127,22 @@ def _align_texts(sides: Sequence[tuple[Encode, pa.Array]], texts: pa.Array) -> p
     )
 
 
-def _align_text(sides: Sequence[tuple[Encode, pa.Array]], text: str) -> Sequence[np.ndarray]:
-    """The ids by both tokenizers and the path; all empty unless both cover the text exactly."""
-    expected, ids, ends = f" {text}".encode(), [], []
-    for encode, pieces in sides:
-        ids.append(np.asarray(encode(text) if text else [], _ID))
-        joined, offsets = byte_view(pieces.take(ids[-1]))
-        if joined.tobytes() != expected:
-            return [np.zeros(0, np.uint8)] * 3
-        ends.append(offsets[1:])
-    walkable = np.ndarray.tolist if len(expected) <= _LONGEST_LIST else memoryview
+def _cut(texts: Sequence[str], encode: Encode, pieces: pa.Array) -> Iterator[_Cut | None]:
+    """How one tokenizer cuts each text; None unless the tokens cover it exactly."""
+    ids = [np.asarray(encode(text) if text else [], _ID) for text in texts]
+    joined, offsets = byte_view(pieces.take(np.concatenate(ids)))
+    for text, own, first in zip(texts, ids, offsets_of(list(map(len, ids)))):
+        start, ends = offsets[first], offsets[first + 1 : first + len(own) + 1]
+        covers = len(own) and joined[start : ends[-1]].tobytes() == f" {text}".encode()
+        yield (own, ends - start) if covers else None
+
+
+def _align(a: _Cut | None, b: _Cut | None) -> Sequence[np.ndarray]:
+    """The ids by both tokenizers and the path; all empty unless both have cut the text."""
+    if not (a and b):
+        return [np.zeros(0, np.uint8)] * 3
+    ids, ends = zip(a, b)
+    walkable = np.ndarray.tolist if max(map(len, ids)) <= _LONGEST_LIST else memoryview
     return *ids, alignment_path(*map(walkable, ends))
 
 
