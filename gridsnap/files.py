@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,14 +20,21 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    """The paths that match a glob. They come over from the JVM as one text, however many."""
+    if not len(found := _glob(spark, pattern)):
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def literal_path(path: str) -> str:
+    """A path as a glob that matches only itself."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly inside a folder."""
-    files, location = hadoop_path(spark, folder)
-    return [status.getPath().getName() for status in files.listStatus(location)]
+def any_of(names: Iterable[str]) -> str:
+    """The part of a glob that matches exactly these names."""
+    return "{" + ",".join(map(literal_path, names)) + "}"
 
 
 def create_flag(spark: SparkSession, path: str) -> None:
@@ -36,3 +46,8 @@ def create_flag(spark: SparkSession, path: str) -> None:
 def _glob(spark: SparkSession, pattern: str):
     files, location = hadoop_path(spark, pattern)
     return files.globStatus(location) or ()
+
+
+def _java_class(spark: SparkSession, name: str):
+    """By its whole name: part by part, each package would be searched for on the class path."""
+    return getattr(spark._jvm, name)

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DataType
 
-from gridsnap.files import list_names
+from gridsnap.files import any_of, find_paths
 from gridsnap.schemas import DATE, INT, TEXT
 
 Values = Mapping[str, object]
@@ -37,10 +37,12 @@ class Partitions:
     """A choice of partitions by their folder values.
 
     `allows` gets the values of the outer folders seen so far, and says whether any partition below
-    them can be chosen. A condition on a folder that a table lacks excludes nothing.
+    them can be chosen. A condition on a folder that a table lacks excludes nothing. A choice that
+    was made by naming partitions has them as `listed`.
     """
 
-    allows: Callable[[Values], bool]
+    allows: Callable[[Values], bool] = lambda values: True
+    listed: Sequence[Values] | None = None
 
     def __and__(self, other: Partitions) -> Partitions:
         return Partitions(lambda values: self.allows(values) and other.allows(values))
@@ -48,19 +50,36 @@ class Partitions:
     def __or__(self, other: Partitions) -> Partitions:
         return Partitions(lambda values: self.allows(values) or other.allows(values))
 
-    def find(self, spark: SparkSession, path: str, folders: Sequence[Folder]) -> list[str]:
-        """The chosen partitions of the table at `path`. Only the folders above them are listed."""
-        found = {path: {}}
-        for folder in folders:
-            parents, found, prefix = found, {}, f"{folder.name}="
-            for parent, outer in parents.items():
-                for name in list_names(spark, parent):
-                    if name.startswith(prefix):
-                        text = name.removeprefix(prefix)
-                        value = None if text == _NULL_FOLDER else _READERS[folder.type](text)
-                        if self.allows(values := {**outer, folder.name: value}):
-                            found[f"{parent}/{name}"] = values
-        return list(found)
+    def count(self, names: Sequence[str]) -> int | None:
+        """How many different values of these folders were named, if the choice was made so."""
+        if self.listed is None:
+            return None
+        return len({tuple(map(values.get, names)) for values in self.listed})
+
+    def find(self, spark: SparkSession, path: str, folders: Sequence[Folder]) -> dict[str, Values]:
+        """The data files in the chosen partitions of the table at `path`, with their folder values.
+
+        That takes one glob for each level of folders, which names only those chosen above it.
+        """
+        pattern = path
+        for depth, folder in enumerate(folders, 1):
+            found = find_paths(spark, f"{pattern}/{folder.name}=*")
+            trails = (name.split("/")[-depth:] for name in found)
+            chosen = {names[-1] for names in trails if self.allows(_values(folders, names))}
+            if not chosen:
+                return {}
+            pattern += f"/{any_of(sorted(chosen))}"
+        files = find_paths(spark, f"{pattern}/[^._]*")
+        placed = {file: _values(folders, file.split("/")[-1 - len(folders) :]) for file in files}
+        return {file: values for file, values in placed.items() if self.allows(values)}
+
+
+def _values(folders: Sequence[Folder], names: Sequence[str]) -> Values:
+    texts = (name.partition("=")[2] for name in names)
+    return {
+        folder.name: None if text == _NULL_FOLDER else _READERS[folder.type](text)
+        for folder, text in zip(folders, texts)
+    }
 
 
 def among(partitions: Iterable[Values]) -> Partitions:
@@ -75,7 +94,7 @@ def among(partitions: Iterable[Values]) -> Partitions:
         names = tuple(name for name in values if partitions and name in partitions[0])
         return tuple(values[name] for name in names) in projected(names)
 
-    return Partitions(allows)
+    return Partitions(allows, partitions)
 
 
 def on_days(days: Iterable[date | None]) -> Partitions:

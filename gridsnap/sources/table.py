@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
@@ -17,11 +17,14 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from gridsnap.files import create_flag, find_paths, path_exists
 from gridsnap.operators.joins import lookup
-from gridsnap.session import cached, materialised, run_together
-from gridsnap.sources.partitions import Folder, Partitions, among
+from gridsnap.session import cached, compact, is_small, materialised, run_together
+from gridsnap.sources.partitions import Folder, Partitions, Values, among
 
 RowRule = Callable[[DataFrame], DataFrame]
 
+# One task makes this many small files sooner than it could hand them to other tasks.
+_FEW_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -73,11 +76,10 @@ class Table:
     def scan(self, within: Partitions | None = None) -> DataFrame:
         """The stored rows with their lineage and folder columns."""
         paths = [self.path] if self.exists() else []
-        if paths and self._folder_names:
-            if path_exists(self.spark, f"{self.path}/*.parquet"):
-                raise ValueError(f"{self.path} is not partitioned; adopt it into a table root")
-            if within:
-                paths = within.find(self.spark, self.path, self.layout.folders)
+        if paths and self._folder_names and within:
+            paths = sorted({file.rpartition("/")[0] for file in self._files(within)})
+        elif paths:
+            self._require_folders()
         if not paths:
             return self.spark.sql("SELECT 1 LIMIT 0").to(self.layout.stored_schema.toNullable())
         reader = self.spark.read.schema(self.layout.stored_schema)
@@ -87,6 +89,10 @@ class Table:
         """The stored rows as users see them."""
         return self.scan(within).select(self.layout.schema.names)
 
+    def filled(self, within: Partitions | None = None) -> list[Values]:
+        """The folder values of the partitions that hold rows. No file is opened."""
+        return [partition.asDict() for partition in _as_rows(self._files(within).values())]
+
     def around(self, rows: DataFrame) -> Partitions:
         """The partitions into which `rows` fall."""
         return among(partition.asDict() for partition in self._partitions(self._conform(rows)))
@@ -108,35 +114,49 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into, and leave the others alone."""
         self.recover()
-        self._overwrite(self._conform(rows), ())
+        self._overwrite(self._conform(rows))
 
     def replace(self, rows: DataFrame, within: Partitions | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions `within`."""
         self.recover()
-        rows = self._conform(rows)
-        stored = self._partitions(self.scan(within)) if self.exists() else set()
-        emptied = stored - self._partitions(rows) if stored else set()
-        self._overwrite(rows, emptied)
+        self._rewrite(self._conform(rows), within)
+
+    def clear(self, within: Partitions | None = None) -> None:
+        """Leave the table, or the partitions `within`, without rows."""
+        self._empty(_as_rows(self.filled(within)))
 
     def merge(
         self,
         add: DataFrame | None = None,
         keep: RowRule | None = None,
         within: Partitions | None = None,
+        cleared: Partitions | None = None,
     ) -> None:
         """Turn the table into `keep(stored rows + add)`, adding no key a second time.
 
         `keep` must decide on each row on its own, and rows with one key must be copies. Only
         partitions that lose a row are rewritten; the others are appended to or left alone.
-        Repeating a merge, finished or not, is harmless.
+        Finding them takes a pass of its own, unless the caller knows the keys that `keep` clears
+        and names their partitions as `cleared`; all of these are rewritten then. Repeating a
+        merge, finished or not, is harmless.
         """
         self.recover()
         stored = self.scan(within)
         offered = stored.limit(0) if add is None else self._conform(add)
-        if keep and self.exists():
-            self._apply_rule(stored, offered, keep)
-        elif add is not None:
-            self._append(self._missing(keep(offered) if keep else offered, stored))
+        if is_small((keep or _unchanged)(stored.unionByName(offered))):
+            stored, offered = map(_joined_in_place, (stored, offered))
+            keep = keep and _applied_in_place(keep)
+        if not (keep and self.exists()):
+            if add is not None:
+                self._append((keep or _unchanged)(self._missing(offered, stored)), within)
+        elif cleared:
+            shrinking = _as_rows(self.filled(cleared))
+            growing = None if add is None else ~self._among(shrinking)
+            self._apply_rule(stored, offered, keep, growing, shrinking, within)
+        else:
+            gaining, shrinking = self._changes(stored, offered, keep)
+            growing = self._among(gaining) if gaining else None
+            self._apply_rule(stored, offered, keep, growing, shrinking, within)
 
     def refresh(self, rows: DataFrame, scope: DataFrame, within: Partitions | None = None) -> None:
         """Make `rows` the only ones that agree with a row of `scope` in all its columns.
@@ -165,7 +185,7 @@ class Table:
         files = small.select(*self._folder_names, "_metadata.file_name").distinct()
         scattered = self._partitions(files.groupBy(self._folder_names).count().where("count > 1"))
         if scattered:
-            self._overwrite(stored.where(self._among(scattered)), ())
+            self._overwrite(stored.where(self._among(scattered)))
 
     def recover(self) -> None:
         """Complete an overwrite that was killed while its partitions were being swapped in.
@@ -181,24 +201,29 @@ class Table:
             files = f"{staging}{'/*' * len(self._folder_names)}/*.parquet"
             if path_exists(self.spark, files):
                 reader = self.spark.read.schema(self.layout.stored_schema)
-                self._overwrite(reader.option("basePath", staging).parquet(files), ())
+                self._overwrite(reader.option("basePath", staging).parquet(files))
             create_flag(self.spark, f"{staging}/_RECOVERED")
 
-    def _apply_rule(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> None:
-        growing, shrinking, emptied = self._changes(stored, offered, keep)
-
+    def _apply_rule(
+        self,
+        stored: DataFrame,
+        offered: DataFrame,
+        keep: RowRule,
+        growing: Column | None,
+        shrinking: Collection[Row],
+        within: Partitions | None,
+    ) -> None:
         def extend() -> None:
-            inside = self._among(growing)
-            self._append(keep(self._missing(offered.where(inside), stored.where(inside))))
+            self._append(keep(self._missing(offered.where(growing), stored.where(growing))), within)
 
         def rewrite() -> None:
             inside = self._among(shrinking)
             old = stored.where(inside)
             new = self._missing(offered.where(inside), old)
-            self._overwrite(keep(old.unionByName(new)), emptied)
+            self._rewrite(keep(old.unionByName(new)), among(row.asDict() for row in shrinking))
 
-        writes = [(extend, growing), (rewrite, shrinking)]
-        run_together(self.spark, [write for write, partitions in writes if partitions])
+        writes = [(extend, growing is not None), (rewrite, shrinking)]
+        run_together(self.spark, [write for write, is_needed in writes if is_needed])
 
     def _missing(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
         if not self.layout.key:
@@ -207,60 +232,82 @@ class Table:
         return lookup(offered, known, self.layout.key, "left_anti")
 
     def _changes(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> tuple[set, ...]:
-        """The partitions that may only gain rows, those that lose some, and those left empty."""
+        """The partitions that may only gain rows, and those that lose some."""
 
         def tagged(rows: DataFrame, part: str) -> DataFrame:
             return rows.withColumn("_part", F.lit(part))
 
         after = keep(tagged(stored, "left").unionByName(tagged(offered, "added")))
         counts = (
-            after.unionByName(tagged(stored, "before"))
+            compact(after.unionByName(tagged(stored, "before")))
             .groupBy(F.struct(*self._folder_names))
             .agg(*[F.count_if(F.col("_part") == part) for part in ("before", "left", "added")])
         )
-        growing, shrinking, emptied = set(), set(), set()
+        growing, shrinking = set(), set()
         for partition, before, left, added in counts.collect():
             if left < before:
                 shrinking.add(partition)
-                if left + added == 0:
-                    emptied.add(partition)
             elif added:
                 growing.add(partition)
-        return growing, shrinking, emptied
-
-    def _append(self, rows: DataFrame) -> None:
-        appending(self._writer(rows)).parquet(self.path)
+        return growing, shrinking
 
-    def _overwrite(self, rows: DataFrame, emptied: Collection[Row]) -> None:
-        """Replace the partitions that `rows` fall into, and leave the `emptied` ones without data.
+    def _append(self, rows: DataFrame, within: Partitions | None = None) -> None:
+        appending(self._writer(self._arranged(rows, within))).parquet(self.path)
 
-        Spark replaces only partitions that receive a file. An emptied one therefore gets a marker
-        file, whose leading underscore hides it from Parquet readers.
-        """
+    def _overwrite(self, rows: DataFrame, within: Partitions | None = None) -> None:
+        """Replace the partitions that `rows` fall into."""
         if not self._folder_names:
             raise ValueError(f"{self.path} has no partitions and can only be created")
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        self._writer(rows).mode("overwrite").options(**dynamic).parquet(self.path)
-        if emptied:
+        _replacing(self._writer(self._arranged(rows, within))).parquet(self.path)
+
+    def _rewrite(self, rows: DataFrame, within: Partitions | None) -> None:
+        """Replace all partitions `within`. Those that still have their old files got no row."""
+        old = self._files(within)
+        self._overwrite(rows, within)
+        self._empty(_as_rows(old[file] for file in self._files(within) if file in old))
+
+    def _empty(self, partitions: Collection[Row]) -> None:
+        """Spark replaces only partitions that receive a file, so each gets a hidden marker."""
+        if partitions:
             markers = self.spark.range(1, numPartitions=1).select(
-                F.inline(self._literals(emptied)), F.lit("This partition has no rows.")
+                F.inline(self._literals(partitions)), F.lit("This partition has no rows.")
             )
-            writer = markers.write.partitionBy(self._folder_names).mode("overwrite")
-            writer.options(**dynamic).option("mapreduce.output.basename", "_EMPTY").text(self.path)
+            markers = self._arranged(markers, among(row.asDict() for row in partitions))
+            writer = _replacing(markers.write.partitionBy(self._folder_names))
+            writer.option("mapreduce.output.basename", "_EMPTY").text(self.path)
+
+    def _arranged(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks.
+
+        If all rows are few, the time goes into making files, so all cores share the partitions.
+        """
+        if not self._folder_names:
+            return rows
+        if not is_small(rows):
+            return rows.hint("rebalance", *self._folder_names)
+        count = within and within.count(self._folder_names)
+        if count is not None and count <= _FEW_PARTITIONS:
+            return rows.coalesce(1)
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._folder_names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        if self._folder_names:
-            rows = rows.hint("rebalance", *self._folder_names)
         return rows.write.partitionBy(self._folder_names)
 
+    def _files(self, within: Partitions | None) -> dict[str, Values]:
+        self._require_folders()
+        return (within or Partitions()).find(self.spark, self.path, self.layout.folders)
+
+    def _require_folders(self) -> None:
+        if self._folder_names and path_exists(self.spark, f"{self.path}/*.parquet"):
+            raise ValueError(f"{self.path} is not partitioned; adopt it into a table root")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` exactly the stored columns; those they lack are null."""
         folders = {folder.name: folder.value().cast(folder.type) for folder in self.layout.folders}
         return rows.to(self.layout.row_schema).withColumns(folders)
 
     def _partitions(self, rows: DataFrame) -> set[Row]:
-        return set(rows.select(self._folder_names).distinct().collect())
+        return set(compact(rows).select(self._folder_names).distinct().collect())
 
     def _among(self, partitions: Collection[Row]) -> Column:
         """Whether a row is in one of the partitions, as one lookup in a set however many."""
@@ -273,6 +320,31 @@ class Table:
         return F.from_json(F.lit(listed), ArrayType(self.layout.folder_schema))
 
 
+def _as_rows(partitions: Iterable[Values]) -> set[Row]:
+    return {Row(**values) for values in partitions}
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _joined_in_place(rows: DataFrame) -> DataFrame:
+    """Few rows in one partition, to be joined there with neither a shuffle nor a broadcast.
+
+    The filter passes every row. It keeps Spark from moving a join below the coalescing.
+    """
+    return rows.coalesce(1).where(F.spark_partition_id() >= 0).hint("merge")
+
+
+def _applied_in_place(keep: RowRule) -> RowRule:
+    """A join hint holds for one join only, so the rule's own join needs another."""
+    return lambda rows: keep(_joined_in_place(rows))
+
+
+def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Append through a work folder of this write's own.
 
