@@ -8,12 +8,15 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridsnap.functions.times import EPOCH, local_time
+from gridsnap.functions.times import in_utc
 from gridsnap.specs import CellSpec, ReportSpec
 
 # Every white-space character, the no-break space included; the last one is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The defect of a row whose cells are known to be out of place, however well they would be read.
+UNKNOWN_LAYOUT = "layout"
+
 ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
@@ -27,8 +30,7 @@ def to_time(text: Column, pattern: str | None = None) -> Column:
     if pattern is None:
         return F.when(text.rlike(rf"\A{ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
     # Parsing at a fixed offset keeps the session's zone out of the result.
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), local_time(EPOCH))
+    return in_utc(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")))
 
 
 def to_number(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridsnap.specs import ReportSpec
 
 
-def choose(key: Column, cases: Mapping[str, object]) -> Column:
+def choose(key: Column, cases: Mapping[object, object]) -> Column:
     """The value listed for `key`, or null; only the chosen branch is evaluated."""
     (first, value), *others = cases.items()
     result = F.when(key == first, value)

@@ -26,6 +26,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """The time that a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), local_time(EPOCH))
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of `count` minutes."""
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(count))

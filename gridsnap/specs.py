@@ -89,6 +89,10 @@ class ReportSpec:
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def time_positions(self) -> list[int]:
+        return [at for at, column in enumerate(self.columns) if column.type == "time"]
+
     @property
     def fields(self) -> list[StructField]:
         return [StructField(column.name, CELL_TYPES[column.type]) for column in self.columns]
