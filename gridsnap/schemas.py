@@ -59,6 +59,12 @@ SYNC_HISTORY = schema(
     cut_off=TIME,
 )
 SYNC_STAGING = StructType([*schema(portal_id=LONG), *SYNC.fields])
+STAGING_VERSIONS = StructType(
+    [
+        *SYNC_STAGING,
+        *schema(capture_id=LONG, entry=LONG, captured_at=TIME, cleared_at=TIME, cleared_by=LONG),
+    ]
+)
 POS_VERSIONS = loaded_schema(POS)
 KIOSK_VERSIONS = loaded_schema(KIOSK)
 ALL_CLEAR = schema(portal_id=LONG, report=TEXT, loaded_at=TIME, check_note=TEXT, check_status=TEXT)
