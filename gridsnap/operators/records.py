@@ -39,14 +39,18 @@ def lag_records(pages: DataFrame) -> DataFrame:
     return bind_rows(grid_rows(pages.where(is_report(LAG_REPORTS))), SYNC)
 
 
+def is_on_own_feed() -> Column:
+    """Whether a row of a lag page names the feed that the page was asked for."""
+    return F.upper(F.get("cells", SYNC.names.index("feed"))) == F.upper("page_feed")
+
+
 def split_rejects(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the rows of lag pages into typed records for the history and rejected rows.
 
     A row is rejected for its `width`, for a cell's `type`, or as a `feed_mismatch` when it names
     another feed than its page was asked for. One bad row never affects another.
     """
-    on_own_feed = F.upper(F.get("cells", SYNC.names.index("feed"))) == F.upper("page_feed")
-    mismatch = F.when(on_own_feed, None).otherwise("feed_mismatch")
+    mismatch = F.when(is_on_own_feed(), None).otherwise("feed_mismatch")
     rows = grid_rows(pages.where(is_report(LAG_REPORTS)))
     rows = rows.withColumn("reason", F.coalesce("reason", mismatch))
     return bind_rows(rows, SYNC), rows.where(F.col("reason").isNotNull())
