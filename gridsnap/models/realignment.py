@@ -1,9 +1,9 @@
-"""Recovering the records of pages whose columns were renamed, swapped or added.
+"""Recovering the records of pages whose columns were renamed, swapped, dropped or added.
 
-Ordinary pages show what each column looks like: its values, their shape, how they begin and, for
-times, how far they trail the newest time in their row. Each column of a drifted page is scored
-against these looks in the manner of naive Bayes, with a bonus for keeping its usual label, and
-columns are then matched one to one. Content outweighs labels, so a wrong header does not mislead.
+Every page is scored by its content (see `column_looks`), whatever its header says, and its columns
+are matched to the layout's so that the page as a whole is likeliest. A likelihood test then
+decides: cells count as moved only if that matching is far likelier than the order in which they
+stand, and are put back only if it is also clearly ahead of every other matching.
 """
 
 from __future__ import annotations
@@ -13,148 +13,124 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.analytics.collectors import labelled_loads, usual_headers
-from gridsnap.functions.cells import row_defect, to_time
+from gridsnap.functions.assignment import best_matching
+from gridsnap.functions.cells import UNKNOWN_LAYOUT, row_defect
 from gridsnap.functions.choices import choose
-from gridsnap.functions.times import seconds_between
+from gridsnap.models.column_looks import ColumnLooks
 from gridsnap.operators.joins import lookup
-from gridsnap.operators.pages import is_load
-from gridsnap.operators.records import grid_rows
-from gridsnap.session import checkpoint
+from gridsnap.operators.pages import count_defects
+from gridsnap.session import stored
 from gridsnap.specs import ALL_REPORTS, ReportSpec
 
-# Traits are hashed into this many buckets, which bounds the model whatever the corpus.
-_TRAIT_BUCKETS = 2**18
-_LABEL_BONUS = 4.0
-# No single trait may count against a column by more than this.
-_MAX_PENALTY = 4.0
+# Log likelihood ratios: against the order of the page, and against the next best matching.
+MIN_GAIN = 5.0
+MIN_MARGIN = 1.0
 
 
-def realign_pages(pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
+def find_layouts(pages: DataFrame, looks: ColumnLooks, were_learned: bool = False) -> DataFrame:
+    """For each page with cells, where each column of its report is, as `source_columns`.
+
+    The `layout` is `usual`, or `relabelled` if only the header differs. It is `moved` if the cells
+    can be put back, `incomplete` if a column is missing, and `ambiguous` if two orders fit about
+    equally. `gain` and `margin` are the two likelihood ratios, where they had to be computed.
+    """
+    scores, width = F.col("scores"), F.col("width")
+    in_place = _total(F.transform(scores, lambda row, position: F.get(row, position)))
+    in_place = F.when(width == looks.layout_width(), in_place)
+    # No matching beats every column's own best, so most pages need not be matched at all.
+    may_gain = in_place.isNull() | (_total(F.transform(scores, F.array_max)) - in_place > MIN_GAIN)
+    best = best_matching(F.when(may_gain, scores))
+    matched = looks.score(pages, were_learned).withColumn("best", F.explode_outer(F.array(best)))
+    gain, sources = F.col("best.total") - in_place, F.col("best.sources")
+    stays = F.isnull("best") | (gain <= MIN_GAIN)
+    is_relabelled = (F.size("header") > 0) & (F.col("header") != F.col("usual_header"))
+    layout = (
+        F.when(stays, F.when(is_relabelled, "relabelled").otherwise("usual"))
+        .when(F.exists(sources, F.isnull), "incomplete")
+        .when(F.col("best.margin") < MIN_MARGIN, "ambiguous")
+        .otherwise("moved")
+    )
+    return matched.select(
+        "capture_id",
+        "portal_id",
+        "report",
+        "width",
+        layout.alias("layout"),
+        F.when(stays, F.sequence(F.lit(0), width - 1)).otherwise(sources).alias("source_columns"),
+        F.round(gain, 3).alias("gain"),
+        F.round("best.margin", 3).alias("margin"),
+    )
+
+
+def realign_pages(
+    pages: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS, looks: ColumnLooks | None = None
+) -> DataFrame:
     """Every row with cells of the drifted pages, recovered or with the `reason` why it is not.
 
     A recovered row has its `cells` back in the report's own order. A rejected one has them as they
-    stood, because of its `width`, a `missing_column` of its page, or a cell's `type`.
-    `source_columns` says where on the page each column was found. A page without a header counts
-    as drifted only if its content is out of place.
+    stood, because of its `width`, a `missing_column` or an `ambiguous` order of its page, or a
+    cell's `type`. `source_columns` says where on the page each column was found. Without `looks`,
+    they are learned from the pages themselves.
     """
-    report = F.col("report")
-    facts = "capture_id portal_id report outcome header rows defects".split()
-    layout_width = choose(report, {spec.report: len(spec.columns) for spec in specs})
-    loads = checkpoint(pages.where(is_load()).select(facts))
-    loads = lookup(loads, usual_headers(labelled_loads(loads)), ["report"])
-    ordinary = F.col("header") == F.col("usual_header")
-    suspects = checkpoint(loads.where(~ordinary).withColumn("width", _page_width()))
-
-    looks = _column_looks(loads.where(ordinary), layout_width)
-    matched = suspects.join(_match_columns(suspects, looks, layout_width), "capture_id")
-    in_place = F.col("source_columns") == F.sequence(F.lit(0), F.col("width") - 1)
-    drifted = matched.where((F.size("header") > 0) | ~in_place)
+    pages = stored(pages.where(F.col("outcome") == "data").drop("fingerprint"), "pages")
+    layouts = find_layouts(pages, looks or ColumnLooks.learn(pages, specs), looks is None)
+    drifted = lookup(pages, _orders(layouts.where(F.col("layout") != "usual")), ["capture_id"])
     rows = drifted.select("*", F.posexplode("rows").alias("row_no", "cells"))
-    moved = F.transform("source_columns", lambda source: F.get("cells", source))
-    defect = choose(report, {spec.report: row_defect(F.col("moved"), spec) for spec in specs})
     reason = (
         F.when(F.size("cells") != F.col("width"), "width")
-        .when(F.exists("source_columns", F.isnull), "missing_column")
-        .otherwise(defect)
+        .when(F.col("layout") == "incomplete", "missing_column")
+        .when(F.col("layout") == "ambiguous", "ambiguous")
+        .otherwise(_defect(F.col("moved"), specs))
     )
     cells = F.when(F.isnull("reason"), F.col("moved")).otherwise(F.col("cells")).alias("cells")
     return (
         rows.where(F.size("cells") > 0)
-        .withColumn("moved", moved)
+        .withColumn("moved", _in_order(F.col("cells")))
         .withColumn("reason", reason)
         .select("capture_id", "row_no", "portal_id", "report", cells, "source_columns", "reason")
     )
 
 
-def _page_width() -> Column:
-    """The number of a page's columns: that of its header, or else the median of its rows."""
-    widths = F.sort_array(F.array_remove(F.transform("rows", F.size), 0))
-    median = F.get(widths, F.shiftright(F.size(widths), 1))
-    return F.when(F.size("header") > 0, F.size("header")).otherwise(median)
+def restore_order(pages: DataFrame, looks: ColumnLooks | None = None) -> DataFrame:
+    """The same checked pages with moved cells put back, ready for any load.
 
+    A row of such a page that cannot be put back is malformed for its layout, even if it would pass
+    by position. Without `looks`, they are learned from the pages themselves.
+    """
+    pages = stored(pages, "pages")
+    model = looks or ColumnLooks.learn(pages)
+    layouts = find_layouts(pages, model, looks is None)
+    orders = _orders(layouts.where(~F.col("layout").isin("usual", "relabelled")))
 
-def _full_rows(pages: DataFrame) -> DataFrame:
-    """The rows that span their page, which leaves out pagers and footers."""
-    rows = pages.select("*", F.posexplode("rows").alias("row_no", "cells"))
-    return rows.where(F.size("cells") == F.col("width"))
+    def is_movable(cells: Column) -> Column:
+        return (F.col("layout") == "moved") & (F.size(cells) == F.col("width"))
 
+    def restored(cells: Column) -> Column:
+        return F.when(is_movable(cells), _in_order(cells)).otherwise(cells)
 
-def _cell_traits(rows: DataFrame) -> DataFrame:
-    """One row per `trait` of each filled cell, with the cell's `position`."""
-    text = F.col("text")
-    shape = text
-    for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "9")):
-        shape = F.regexp_replace(shape, characters, symbol)
-    age = F.floor(F.log2(1 + seconds_between(to_time(text), "newest") / 60))
-    traits = F.array(
-        F.xxhash64(F.lit("value"), F.coalesce(age.cast("string"), F.upper(text)), age.isNull()),
-        F.xxhash64(F.lit("shape"), shape),
-        F.xxhash64(F.lit("start"), F.substring(text, 1, 1), F.length(text)),
-    )
-    return (
-        rows.withColumn("newest", F.array_max(F.transform("cells", lambda cell: to_time(cell))))
-        .select("*", F.posexplode("cells").alias("position", "text"))
-        .where(text != "")
-        .select("capture_id", "report", "position", F.explode(traits).alias("trait"))
-        .withColumn("trait", F.pmod("trait", _TRAIT_BUCKETS))
-    )
+    def defect(cells: Column, row_no: Column) -> Column:
+        moved = F.when(is_movable(cells), _defect(F.get("restored", row_no), model.specs))
+        return moved.when(F.size(cells) > 0, UNKNOWN_LAYOUT)
 
+    placed = lookup(pages, orders, ["capture_id"], "left")
+    placed = placed.withColumn("restored", F.transform("rows", restored))
+    defects = F.when(F.isnull("layout"), F.col("defects")).otherwise(F.transform("rows", defect))
+    changed = placed.withColumns({"rows": F.col("restored"), "defects": defects})
+    return count_defects(changed).select(pages.columns)
 
-def _column_looks(ordinary: DataFrame, layout_width: Column) -> DataFrame:
-    """For each trait, the `evidence` it gives for each column: log odds against a blind guess."""
-    counts = (
-        _cell_traits(grid_rows(ordinary).where(F.col("reason").isNull()))
-        .groupBy("report", "trait", "position")
-        .count()
-        .groupBy("report", "trait")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("counts"),
-            F.sum("count").alias("total"),
-        )
-    )
 
-    def evidence(target: Column) -> Column:
-        seen = F.zeroifnull(F.try_element_at("counts", target))
-        odds = (seen * layout_width + 1) / (F.col("total") + 1)
-        return F.greatest(F.log(odds), F.lit(-_MAX_PENALTY)).cast("decimal(8,4)")
+def _orders(layouts: DataFrame) -> DataFrame:
+    """Stored, so that Spark knows their size: a few of them spare the pages a shuffle."""
+    return stored(layouts.select("capture_id", "width", "layout", "source_columns"), "layouts")
 
-    per_column = F.transform(F.sequence(F.lit(0), layout_width - 1), evidence)
-    return counts.select("report", "trait", per_column.alias("evidence"))
 
+def _in_order(cells: Column) -> Column:
+    return F.transform("source_columns", lambda source: F.get(cells, source))
+
+
+def _defect(cells: Column, specs: Sequence[ReportSpec]) -> Column:
+    return choose(F.col("report"), {spec.report: row_defect(cells, spec) for spec in specs})
 
-def _match_columns(suspects: DataFrame, looks: DataFrame, layout_width: Column) -> DataFrame:
-    """Each page's `source_columns`, found by taking the best free pairing again and again."""
-    pairing = ["capture_id", "report", "position", "target"]
-    by_content = (
-        lookup(_cell_traits(_full_rows(suspects)), looks, ["report", "trait"])
-        .select("*", F.posexplode("evidence").alias("target", "score"))
-        .select(*pairing, "score")
-    )
-    same_label = F.upper(F.get("header", "position")) == F.upper(F.get("usual_header", "target"))
-    by_label = (
-        suspects.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        .withColumn("target", F.explode(F.sequence(F.lit(0), layout_width - 1)))
-        .select(*pairing, F.when(same_label, _LABEL_BONUS).otherwise(0).cast("decimal(8,4)"))
-    )
-    shift = F.abs(F.col("position") - F.col("target"))
-    ranked = (
-        by_content.union(by_label)
-        .groupBy(pairing)
-        .agg(F.struct(-F.sum("score"), shift, "position", "target").alias("pairing"))
-        .groupBy("capture_id", "report")
-        .agg(F.sort_array(F.collect_list("pairing")).alias("pairings"))
-    )
 
-    def take(sources: Column, pair: Column) -> Column:
-        free = ~F.exists(sources, lambda source: source.eqNullSafe(pair["position"]))
-        return F.transform(
-            sources,
-            lambda source, target: F.coalesce(
-                source, F.when(free & (target == pair["target"]), pair["position"])
-            ),
-        )
-
-    unmatched = F.array_repeat(F.lit(None).cast("int"), layout_width)
-    sources = F.aggregate("pairings", unmatched, take)
-    return ranked.select("capture_id", sources.alias("source_columns"))
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.functions.choices import capture_order
-from gridsnap.functions.times import hour_start
-from gridsnap.operators.joins import lookup
+from gridsnap.functions.choices import is_report
 from gridsnap.operators.pages import is_load
 from gridsnap.operators.records import lag_records
-from gridsnap.operators.series import max_of, running
+from gridsnap.operators.staging_versions import (
+    close_versions,
+    next_loads,
+    open_versions,
+    read_as_of,
+)
 from gridsnap.schemas import SYNC_HISTORY
 from gridsnap.session import checkpoint
-from gridsnap.specs import SYNC
+from gridsnap.specs import LAG_REPORTS
 
-_SERIES = ["portal_id", "feed_key"]
-_VALUES = [name for name in SYNC.names if name in SYNC_HISTORY.names]
+# What has to be known of a capture to place it on its feed's time line and to carry rows for it.
+FACTS = ("capture_id", "portal_id", "report", "feed", "cut_off", "captured_at", "outcome")
 
 
 def is_blank() -> Column:
@@ -24,82 +27,37 @@ def is_blank() -> Column:
     return F.col("outcome") == "no_rows"
 
 
-def carried_rows(pages: DataFrame, staging: DataFrame, earlier_loads: DataFrame) -> DataFrame:
-    """What the blank pages add to the history, with the lineage of the blank page.
+def meets_staging() -> Column:
+    """Whether a capture writes to staging, as a lag load does, or reads it, as a blank one does."""
+    return is_report(LAG_REPORTS) & (is_load() | is_blank())
 
-    `staging` carries its lineage, and `earlier_loads` are those that made it what it is. Only rows
-    that are still at hand can be carried: a blank page that arrives after its feed has moved on to
-    a later load, in an earlier run, carries nothing.
+
+def carried_rows(versions: DataFrame, captures: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the blank captures add to the history: the rows then staged, under their cut-offs.
+
+    A row has the lineage of its blank page, so that a failed run takes it back like any other.
+    `source_capture_id` and `source_entry` name the version that it repeats.
     """
-    staging = lookup(staging, pages.select("capture_id"), ["capture_id"], "left_anti")
-    facts = ["portal_id", F.upper("feed").alias("feed_key"), "capture_id", "captured_at"]
-    clearings = earlier_loads.select(*facts, capture_order().alias("clearing"))
-    earlier = (
-        clearings.unionByName(staging.select(facts), allowMissingColumns=True)
-        .dropna(subset=["feed_key", "capture_id"])
-        .groupBy(*_SERIES, "capture_id", "captured_at")
-        .agg(F.max("clearing").alias("clearing"), F.lit("data").alias("outcome"))
+    staged = read_as_of(versions, captures.where(is_blank()).select(*FACTS), lines)
+    return staged.select(
+        "reader.capture_id",
+        F.col("capture_id").alias("source_capture_id"),
+        *(f"reader.{name}" if name == "cut_off" else name for name in SYNC_HISTORY.names),
+        F.col("entry").alias("source_entry"),
+        "reader.captured_at",
+        F.col("reader.report").alias("origin"),
+        F.lit(True).alias("carried"),
     )
-    sourced = staging.withColumnRenamed("capture_id", "source_capture_id")
-    blanks = pages.where(is_blank()).selectExpr("capture_id", "captured_at", "report AS origin")
-    row_no = F.row_number().over(Window.partitionBy("capture_id").orderBy(_VALUES))
-    carried = lookup(carry_forward(pages, sourced, earlier), blanks, ["capture_id"])
-    return carried.withColumns({"row_no": row_no, "carried": F.lit(True)})
 
 
-def carry_forward(
-    pages: DataFrame, staging: DataFrame, earlier_events: DataFrame | None = None
-) -> DataFrame:
+def carry_forward(pages: DataFrame, staging: DataFrame) -> DataFrame:
     """For each `no_rows` page, the rows of its feed that were staged at that moment.
 
-    `staging` is the table as it stood before the first page. Staging is not replayed. Each feed's
-    time line is cut at the loads that cleared it, and a blank page sees whatever was staged
-    between the last such cut and itself: that load's rows, plus strays from other feeds' pages.
-    `source_capture_id` names the load that staged a row, and is null for a row of `staging`,
-    unless that has the column itself and `earlier_events` place its loads on the time line.
+    `staging` is the table as it stood before the first page. `source_capture_id` names the load
+    that staged a row, and is null for a row of `staging`.
     """
-    blank = is_blank()
-    needed = "capture_id portal_id report feed cut_off captured_at outcome rows defects".split()
-    pages = checkpoint(pages.where(is_load() | blank).select(needed))
-    events = checkpoint(_feed_events(pages, earlier_events))
-
-    blanks = events.where(blank).select(*_SERIES, "era", "capture_id", "captured_at", "cut_off")
-    sources = events.where(~blank).select(*_SERIES, "era", capture_order().alias("source"))
-    wanted = [*_SERIES, "capture_id", "cut_off"]
-    from_loads = lookup(
-        blanks, sources, [*_SERIES, "era"], where=F.col("source") < capture_order()
-    ).select(*wanted, F.col("source.capture_id").alias("source_capture_id"))
-    from_stored = blanks.where(F.col("era").isNull()).select(wanted)
-    links = from_loads.unionByName(from_stored, allowMissingColumns=True)
-
-    staged = (
-        lag_records(pages)
-        .select(F.col("capture_id").alias("source_capture_id"), "portal_id", *_VALUES)
-        .unionByName(staging.drop("capture_id", "cut_off"), allowMissingColumns=True)
-        .withColumn("feed_key", F.upper("feed"))
-    )
-    carried = lookup(staged, links, [*_SERIES, "source_capture_id"])
+    pages = checkpoint(pages.where(meets_staging()).select(*FACTS, "rows", "defects"))
+    versions = checkpoint(open_versions(staging).union(open_versions(lag_records(pages))))
+    lines = checkpoint(next_loads(pages, versions))
+    carried = carried_rows(close_versions(versions, lines), pages, lines)
     return carried.select("capture_id", "source_capture_id", *SYNC_HISTORY.names)
-
-
-def _feed_events(pages: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """One row per page and feed that it asks for or lists, with the load that opened its `era`."""
-    position = SYNC.names.index("feed")
-    listed = F.transform("rows", lambda cells: F.upper(F.get(cells, position)))
-    feeds = F.array_compact(F.array_union(F.array(F.upper("feed")), listed))
-    events = pages.withColumn("feed_key", F.explode_outer(feeds)).dropna(subset="feed_key")
-    clearing = F.when(is_load() & (F.col("feed_key") == F.upper("feed")), capture_order())
-    events = events.select(
-        *_SERIES, "capture_id", "captured_at", "cut_off", "outcome", clearing.alias("clearing")
-    )
-    if earlier is not None:
-        events = events.unionByName(earlier, allowMissingColumns=True)
-    events = running(
-        events,
-        _SERIES,
-        ["captured_at", "capture_id"],
-        hour_start("captured_at"),
-        before={"last_clearing": max_of("clearing")},
-    )
-    era = F.coalesce("clearing", "last_clearing")["capture_id"]
-    return events.withColumn("era", era).drop("clearing", "last_clearing")

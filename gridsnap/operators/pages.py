@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gridsnap.functions.cells import row_defect
 from gridsnap.functions.choices import choose, is_report
 from gridsnap.functions.irregular_grid import irregular_grid
 from gridsnap.functions.regular_grid import regular_header, regular_markup, regular_rows
+from gridsnap.operators.copies import once_each
 from gridsnap.specs import ALL_REPORTS, VERSION_REPORTS, ReportSpec
 
 OUTCOMES = ("failed", "alert", "no_grid", "no_rows", "header_only", "data")
@@ -31,15 +33,6 @@ def is_load() -> Column:
     return F.col("outcome").isin("header_only", "data")
 
 
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One row per capture. Copies collapse inside each task before anything is shuffled.
-
-    The report is no part of the identity. Naming it first leaves the rows sorted by report, so
-    that files written from them can be skipped through by readers of a single report.
-    """
-    return captures.dropDuplicates(["report", "capture_id"])
-
-
 def extract_grid(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
     """Replace `html` by the grid's `header` texts and its `rows` of cell texts; null if absent.
 
@@ -59,11 +52,18 @@ def extract_grid(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
         .withColumn("_parsed", irregular_grid(F.when(~regular, html), grid_id))
         .withColumns(grid)
         .drop("html", "_markup", "_parsed")
+        # Passing through a generator keeps later filters from reading the page once more.
+        .withColumn("rows", F.explode_outer(F.array("rows")))
     )
 
 
 def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
-    """One row per distinct capture, with its page read and checked.
+    """`check_pages` for one copy of each capture."""
+    return once_each(captures, partial(check_pages, specs=specs))
+
+
+def check_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS) -> DataFrame:
+    """Each capture with its page read and checked.
 
     In place of `html` come:
 
@@ -72,11 +72,8 @@ def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
     - `defects`: for each row, why it is malformed, or null;
     - `cell_rows`, `malformed_rows` and `first_bad_row_no`: counts and position of such rows;
     - `fingerprint`: a digest of the cell texts, equal for pages that show the same content.
-
-    Copies are dropped last, so raw pages are never shuffled and a caller pays only for the columns
-    it selects. That step also keeps later filters from being pushed into, and repeating, the parse.
     """
-    rows, filled, defects = F.col("rows"), _filled_rows(), F.col("defects")
+    rows, filled = F.col("rows"), _filled_rows()
     answered = captures.withColumn("html", F.when(~has_failed() & ~is_dialog(), F.col("html")))
     checked = extract_grid(answered, specs).withColumns(
         {
@@ -95,15 +92,18 @@ def parse_pages(captures: DataFrame, specs: Sequence[ReportSpec] = ALL_REPORTS)
         .when(F.col("cell_rows") == 0, "header_only")
         .otherwise("data")
     )
-    bad_row_numbers = F.transform(defects, lambda defect, no: F.when(defect.isNotNull(), no))
-    classified = checked.withColumns(
+    return count_defects(checked.withColumn("outcome", outcome))
+
+
+def count_defects(pages: DataFrame) -> DataFrame:
+    """Derive each page's `malformed_rows` and `first_bad_row_no` from its `defects`."""
+    bad_row_numbers = F.transform("defects", lambda defect, no: F.when(defect.isNotNull(), no))
+    return pages.withColumns(
         {
-            "outcome": outcome,
-            "malformed_rows": _count(F.array_compact(defects)),
+            "malformed_rows": _count(F.array_compact("defects")),
             "first_bad_row_no": F.array_min(bad_row_numbers),
         }
     )
-    return distinct_captures(classified)
 
 
 def parse_reports(captures: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.times import day_of
 from gridsnap.operators.joins import lookup
-from gridsnap.operators.pages import parse_pages
+from gridsnap.operators.pages import check_pages
 from gridsnap.plans import steps
-from gridsnap.plans.batch import apply_pages, loaded_captures, unfinished_pages
+from gridsnap.plans.batch import apply_pages, unfinished_pages
+from gridsnap.plans.ledger import finished_around, loaded_captures
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import LAG_REPORTS
 
@@ -24,22 +26,21 @@ def backfill_history(tables: TableRoot, captures: DataFrame) -> list[date]:
     started again: it skips finished days and adds only the missing rows of the one it was in.
     The unfinished pages are read once, and split by day as they are parsed.
     """
-
-    def parse(unfinished: DataFrame) -> DataFrame:
-        return parse_pages(unfinished, LAG_REPORTS).withColumn("landing_day", day_of("landed_at"))
-
     backlog, work = captures.where(is_report(LAG_REPORTS)), [steps.append_snapshots]
-    with unfinished_pages(tables, backlog, work, parse, "landing_day") as pages:
-        days = sorted(day for (day,) in pages.select("landing_day").distinct().collect())
+    parse = partial(check_pages, specs=LAG_REPORTS)
+    with unfinished_pages(tables, backlog, work, parse, part=day_of("landed_at")) as pages:
+        days = sorted({place.part for place in pages.places})
         for day in days:
-            apply_pages(tables, pages.where(F.col("landing_day") == day), work)
-    return days
+            apply_pages(tables, pages.of_part(day), work)
+    return list(map(date.fromisoformat, days))
 
 
 def pending_days(tables: TableRoot, captures: DataFrame) -> list[date]:
     """The landing days that have a lag capture which is not in the ledger. No page is read."""
-    landed = captures.where(is_report(LAG_REPORTS)).select("capture_id", "landed_at")
-    pending = lookup(landed, loaded_captures(tables, "sync_history"), ["capture_id"], "left_anti")
+    landed = captures.where(is_report(LAG_REPORTS))
+    finished = finished_around(tables, "load_ledger", landed)
+    finished = finished.where(F.array_contains("loaded_into", "sync_history"))
+    pending = lookup(landed, finished, ["capture_id"], "left_anti")
     return sorted(day for (day,) in pending.select(day_of("landed_at")).distinct().collect())
 
 

@@ -2,66 +2,93 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
 from gridsnap.functions.times import day_of
 from gridsnap.operators.errors import build_error_log, fault_alerts, write_faults
-from gridsnap.operators.joins import lookup
-from gridsnap.operators.pages import is_load, parse_pages
-from gridsnap.session import cached, materialised, start_action
-from gridsnap.sources.catalog import PORTAL_BUCKET, TableRoot
-from gridsnap.sources.partitions import Partitions, among, between_days
+from gridsnap.operators.pages import check_pages, is_load
+from gridsnap.plans.dead_letters import REFUSALS, deliver, replay
+from gridsnap.plans.ledger import Parse, loaded_captures, parse_unfinished
+from gridsnap.session import compact, materialised, start_action
+from gridsnap.sources.catalog import BY_FEED, PORTAL_BUCKET, SPOOLS, TableRoot, same_buckets
+from gridsnap.sources.partitions import Partitions, Values, among, between_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
-Parse = Callable[[DataFrame], DataFrame]
-
 
 class TablesNotWritten(RuntimeError):
     """Some tables could not be updated. The rest of the load is done, and a rerun catches up."""
 
 
 @dataclass(frozen=True)
-class Batch:
-    """The pages that are new to the table called `target`.
+class Place:
+    """Where some pages of one `part` belong: the folder values of their `capture` and their `run`.
 
-    `places` holds the distinct folder values of their times of `capture` and of their `run`.
+    `due` names the tables that need them, and `clears` those from which they can remove rows.
     """
 
+    capture: Values
+    run: Values
+    due: Sequence[str]
+    clears: Sequence[str]
+    part: str | None
+
+
+@dataclass(frozen=True)
+class Pages:
+    """Parsed captures, and all their distinct places. These are bounded by calendar and buckets."""
+
+    rows: DataFrame
+    places: Sequence[Place]
+
+    def of_part(self, part: str) -> Pages:
+        """The pages of one of the parts that `unfinished_pages` was asked for."""
+        places = [place for place in self.places if place.part == part]
+        return Pages(self.rows.where(F.col("part") == part), places)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The pages that are new to the table called `target`, and their places."""
+
     tables: TableRoot
     target: str
     pages: DataFrame
-    places: Sequence[Row]
+    places: Sequence[Place]
 
     @property
     def capture_days(self) -> set[date]:
-        return {place.capture.day for place in self.places}
+        return {place.capture["day"] for place in self.places}
 
     @property
     def by_capture(self) -> Partitions:
-        """Where the pages' portals have their rows of the times of capture."""
-        return among(place.capture.asDict() for place in self.places)
+        """Where the pages' portals have their rows of the times of capture, or of their feeds."""
+        return among(place.capture for place in self.places)
 
     @property
     def by_run(self) -> Partitions:
         """Where the pages' portals have their rows of the runs' cut-offs."""
-        return among(place.run.asDict() for place in self.places)
+        return among(place.run for place in self.places)
+
+    @property
+    def by_cleared_run(self) -> Partitions:
+        """`by_run` for only those pages that can remove rows."""
+        return among(place.run for place in self.places if self.target in place.clears)
 
     @property
     def by_portal(self) -> Partitions:
         """Where the pages' portals have any rows."""
-        return among({PORTAL_BUCKET: place.capture[PORTAL_BUCKET]} for place in self.places)
+        return same_buckets(place.capture for place in self.places)
 
     def earlier(self, whole_past: bool = False, all_portals: bool = False) -> DataFrame:
         """The facts of the captures that earlier runs loaded into the target.
@@ -76,7 +103,7 @@ class Batch:
     def seen(self, whole_past: bool = False, all_portals: bool = False) -> DataFrame:
         """These captures and the `earlier` ones, so that a late page never replaces a newer one."""
         earlier = self.earlier(whole_past, all_portals)
-        return self.pages.select(earlier.columns).unionByName(earlier)
+        return compact(self.pages.select(earlier.columns).unionByName(earlier))
 
     def loads(self, *specs: ReportSpec) -> DataFrame:
         """The loads of these reports among the captures `seen`."""
@@ -87,23 +114,25 @@ class Batch:
 class Step:
     """What a batch does to one table.
 
-    The step sees only the pages that it `needs`, and is skipped if there are none. If the job also
-    updates the table named in `after`, it runs only once that has succeeded. Only a table outside
-    the catalog needs a `layout`.
+    The step sees only the pages that it `needs`, and is skipped if there are none. It may single
+    out those that remove rows as the pages that it `clears` by. If the job also updates tables
+    named in `after`, it runs only once they have succeeded. Only a table outside the catalog needs
+    a `layout`.
     """
 
     target: str
     update: Callable[[Table, Batch], None]
     needs: Callable[[], Column]
-    after: str | None = None
+    clears: Callable[[], Column] | None = None
+    after: tuple[str, ...] = ()
     layout: Layout | None = None
 
     def is_due(self) -> Column:
         """Whether a page is needed here and has not been applied before."""
         return self.needs() & ~F.array_contains("finished", self.target)
 
-    def run(self, batch: Batch, prerequisite: Future | None) -> None:
-        if prerequisite:
+    def run(self, batch: Batch, prerequisites: Sequence[Future]) -> None:
+        for prerequisite in prerequisites:
             prerequisite.result()
         table = batch.tables.table(self.target, self.layout)
         table.recover()
@@ -119,7 +148,7 @@ def apply_captures(
     tables: TableRoot,
     captures: DataFrame,
     steps: Sequence[Step],
-    parse: Parse = parse_pages,
+    parse: Parse = check_pages,
     ledger_name: str = "load_ledger",
 ) -> None:
     """Run the steps on those captures that, by the ledger, their tables have not had yet."""
@@ -132,7 +161,7 @@ def apply_reports(
 ) -> None:
     """`apply_captures` for the captures of these reports only."""
     own = captures.where(is_report(specs))
-    apply_captures(tables, own, steps, partial(parse_pages, specs=specs))
+    apply_captures(tables, own, steps, partial(check_pages, specs=specs))
 
 
 @contextmanager
@@ -141,101 +170,116 @@ def unfinished_pages(
     captures: DataFrame,
     steps: Sequence[Step],
     parse: Parse,
-    *split_by: str,
+    part: Column | None = None,
     ledger_name: str = "load_ledger",
-) -> Iterator[DataFrame]:
+) -> Iterator[Pages]:
     """Hold the parsed captures that some step's table lacks, with the tables they have `finished`.
 
     The ledger decides, not the stored rows. A capture that comes again is therefore neither parsed
-    nor able to bring back rows that were rolled back or expired since.
+    nor able to bring back rows that were rolled back or expired since. The write that stores the
+    pages also observes their places, so finding those takes no job of its own. `part` divides the
+    pages into a few parts that can be read alone.
     """
-    ledger, targets = tables[ledger_name], F.lit([step.target for step in steps])
-    nothing = F.array().cast("array<string>")
-    with ExitStack() as scratch:
-        known = 0
-        if ledger.exists():
-            ids = captures.select("capture_id", "portal_id", "captured_at")
-            ids = scratch.enter_context(cached(ids))
-            entries = ledger.read(ledger.around(ids)).select("capture_id", "loaded_into")
-            entered = lookup(ids, entries, ["capture_id"], "left")
-            known = entered.dropna(subset="loaded_into").count()
-        if known:
-            finished = F.flatten(F.collect_set("loaded_into")).alias("finished")
-            states = entered.groupBy("capture_id").agg(finished)
-            # Stored so that Spark knows its size: a short list spares the raw pages a shuffle.
-            pending = materialised(states.where(F.size(F.array_except(targets, "finished")) > 0))
-            captures = lookup(captures, scratch.enter_context(pending), ["capture_id"])
-        else:
-            captures = captures.withColumn("finished", nothing)
-        yield scratch.enter_context(
-            materialised(parse(captures).drop("header", "fingerprint"), *split_by)
-        )
+    targets, observed = [step.target for step in steps], Observation()
+    if len(set(targets)) < len(steps):
+        raise ValueError("steps run side by side, so each needs a table of its own")
+    with parse_unfinished(tables, ledger_name, captures, targets, parse) as pages:
+        pages = pages.drop("header", "fingerprint").withColumn("part", F.lit(part).cast("string"))
+        # Sorted, so that the readers of one report can skip through the files.
+        pages = pages.sortWithinPartitions("part", "report")
+        places = F.to_json(F.collect_set(_place(tables, steps))).alias("places")
+        split_by = [] if part is None else ["part"]
+        with materialised(pages.observe(observed, places), *split_by) as rows:
+            yield Pages(rows, list(map(_read_place, json.loads(observed.get["places"]))))
 
 
 def apply_pages(
-    tables: TableRoot, pages: DataFrame, steps: Sequence[Step], ledger_name: str = "load_ledger"
+    tables: TableRoot, pages: Pages, steps: Sequence[Step], ledger_name: str = "load_ledger"
 ) -> None:
     """Run the steps side by side on `unfinished_pages`, and enter the pages in the ledger.
 
     The ledger comes last, so a capture in it is finished for the tables it names. Steps can be
     repeated, so a run that stopped anywhere before that is mended by running it again. If Spark
     fails to update a table, the others go on, each blocked page is logged and left unfinished for
-    that table, and `TablesNotWritten` is raised at the end.
+    that table, and `TablesNotWritten` is raised at the end. What the log or the outbox refuse is
+    spooled, and every run starts by replaying that, even one without pages.
     """
-    if len({step.target for step in steps}) < len(steps):
-        raise ValueError("steps run side by side, so each needs a table of its own")
-    places = _places(tables, pages, steps)
-    if not places:
-        return
-    faults = _run_steps(tables, pages, steps, places)
-    within = Batch(tables, ledger_name, pages, places).by_capture
-    if faults:
-        cause = F.coalesce(*(F.when(step.is_due(), text) for step, text in faults.items()))
-        blocked = write_faults(pages, cause)
-        tables["error_log"].merge(build_error_log(blocked), within=within)
-        tables["alerts"].merge(fault_alerts(blocked), within=within)
-
-    reached = [F.when(~(step.is_due() & F.lit(step in faults)), step.target) for step in steps]
-    newly = F.array_except(F.array_compact(F.array(reached)), "finished")
-    entries = pages.withColumn("loaded_into", newly).where(F.size("loaded_into") > 0)
-    tables[ledger_name].merge(entries, within=within)
-    if faults:
-        raise TablesNotWritten("; ".join(f"{step.target}: {text}" for step, text in faults.items()))
-
-
-def loaded_captures(tables: TableRoot, target: str, within: Partitions | None = None) -> DataFrame:
-    """The ledger's entries for one table."""
-    entries = tables["load_ledger"].read(within)
-    return entries.where(F.array_contains("loaded_into", target)).drop("loaded_into")
-
-
-def _places(tables: TableRoot, pages: DataFrame, steps: Sequence[Step]) -> list[Row]:
-    """The pages' distinct folder values, each with the tables that are `due` there."""
-
-    def place(time: str) -> Column:
-        bucket = tables.granularity.bucket().alias(PORTAL_BUCKET)
-        return F.struct(day_of(time).alias("day"), F.hour(time).alias("hour"), bucket)
-
-    due = F.array([F.when(step.is_due(), step.target) for step in steps])
-    places = pages.select(place("captured_at"), place("cut_off"), due)
-    return places.toDF("capture", "run", "due").distinct().collect()
-
-
-def _run_steps(
-    tables: TableRoot, pages: DataFrame, steps: Sequence[Step], places: Sequence[Row]
-) -> Mapping[Step, str]:
-    """Run all steps to their end, and return the cause for each that failed inside Spark."""
+    targets = [step.target for step in steps]
+    # Jobs with a ledger of their own run side by side, so each sees only to its own table.
+    own = [name for name in SPOOLS if ledger_name == "load_ledger" or name in targets]
+    refusals = _refusals({name: partial(replay, tables, name) for name in own})
+    if pages.places:
+        faults = _run_steps(tables, pages, steps)
+        within = among(place.capture for place in pages.places)
+        blocked = {step.target: step.is_due() for step in steps if step.target in faults}
+        notes = _fault_notes(pages.rows, blocked, faults)
+        writes = {name: partial(deliver, tables, name, notes[name], within) for name in notes}
+        reached = [F.when(~blocked.get(target, F.lit(False)), target) for target in targets]
+        newly = F.array_except(F.array_compact(F.array(reached)), "finished")
+        entries = pages.rows.withColumn("loaded_into", newly).where(F.size("loaded_into") > 0)
+        writes[ledger_name] = partial(tables[ledger_name].merge, entries, within=within)
+        refusals |= _refusals(writes) | faults
+    if refusals:
+        raise TablesNotWritten("; ".join(f"{name}: {cause}" for name, cause in refusals.items()))
+
+
+def _place(tables: TableRoot, steps: Sequence[Step]) -> Column:
+    def named(conditions: Mapping[str, Column]) -> Column:
+        return F.concat_ws(" ", *(F.when(holds, name) for name, holds in conditions.items()))
+
+    fields = {
+        "capture_day": day_of("captured_at"),
+        "capture_hour": F.hour("captured_at"),
+        "run_day": day_of("cut_off"),
+        "run_hour": F.hour("cut_off"),
+        "bucket": tables.granularity.bucket(),
+        "feed": BY_FEED.value(),
+        "due": named({step.target: step.is_due() for step in steps}),
+        "clears": named({step.target: step.clears() for step in steps if step.clears}),
+        "part": F.col("part"),
+    }
+    return F.struct([value.alias(name) for name, value in fields.items()])
+
+
+def _read_place(fields: Mapping) -> Place:
+    def folders(time: str) -> dict:
+        day, hour, bucket = map(fields.get, (f"{time}_day", f"{time}_hour", "bucket"))
+        return {"day": day and date.fromisoformat(day), "hour": hour, PORTAL_BUCKET: bucket}
+
+    capture = {**folders("capture"), BY_FEED.name: fields.get("feed")}
+    tables = (fields[name].split() for name in ("due", "clears"))
+    return Place(capture, folders("run"), *tables, fields.get("part"))
+
+
+def _run_steps(tables: TableRoot, pages: Pages, steps: Sequence[Step]) -> dict[str, str]:
+    """Run all steps to their end, and return the cause for each table that was not updated."""
     running = {}
-    for step in sorted(steps, key=lambda step: step.after is not None):
-        if own := [place for place in places if step.target in place.due]:
-            batch = Batch(tables, step.target, pages.where(step.is_due()), own)
-            action = partial(step.run, batch, running.get(step.after))
-            running[step.target] = start_action(tables.spark, action)
+    for step in sorted(steps, key=lambda step: bool(step.after)):
+        if own := [place for place in pages.places if step.target in place.due]:
+            batch = Batch(tables, step.target, pages.rows.where(step.is_due()), own)
+            before = [running[name] for name in step.after if name in running]
+            running[step.target] = start_action(tables.spark, partial(step.run, batch, before))
     wait(running.values())
-    faults = {}
-    for step in (step for step in steps if step.target in running):
+    return _refusals({name: future.result for name, future in running.items()})
+
+
+def _fault_notes(
+    pages: DataFrame, blocked: Mapping[str, Column], causes: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    """What the log and the outbox get for each blocked page: a fault with its first cause."""
+    if not blocked:
+        return {}
+    cause = F.coalesce(*(F.when(is_blocked, causes[name]) for name, is_blocked in blocked.items()))
+    faults = write_faults(pages, cause)
+    return {"error_log": build_error_log(faults), "alerts": fault_alerts(faults)}
+
+
+def _refusals(writes: Mapping[str, Callable[[], object]]) -> dict[str, str]:
+    """Try each table's write in turn, and return the cause for each that failed inside Spark."""
+    causes = {}
+    for name, write in writes.items():
         try:
-            running[step.target].result()
-        except (Py4JJavaError, PySparkException) as error:
-            faults[step] = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-    return faults
+            write()
+        except REFUSALS as error:
+            causes[name] = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+    return causes

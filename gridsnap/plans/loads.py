@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
+from gridsnap.models.column_looks import ColumnLooks
+from gridsnap.models.realignment import restore_order
 from gridsnap.operators import replacement
-from gridsnap.operators.errors import WRITE_FAULT
 from gridsnap.operators.history import RETENTION_DAYS, drop_failed_runs, is_sync_failure
 from gridsnap.operators.joins import lookup, union_all
-from gridsnap.operators.pages import is_load, parse_pages
+from gridsnap.operators.pages import check_pages, is_load, parse_pages
 from gridsnap.operators.timetable import assign_slots, filter_active_hours, portal_timetables
-from gridsnap.plans import steps
-from gridsnap.plans.batch import apply_captures, apply_reports, is_load_of, loaded_captures
-from gridsnap.schemas import DATE, LONG, TEXT, schema
+from gridsnap.plans import carrying, steps
+from gridsnap.plans.batch import apply_captures, apply_reports, is_load_of
+from gridsnap.plans.ledger import loaded_captures
+from gridsnap.schemas import BOOL, DATE, LONG, TEXT, schema
+from gridsnap.session import scratch_scope
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.specs import INVENTORY, KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, ReportSpec
 
@@ -29,45 +32,50 @@ from gridsnap.specs import INVENTORY, KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REP
 STORED_TABLES = ("sync_history", "sync_staging", "pos_versions", "kiosk_versions", "all_clear")
 CYCLE_TABLES = (*STORED_TABLES, "error_log", "alerts")
 
+_LAG = [steps.append_snapshots_with_rollback, *steps.STAGING, steps.hold_rejects]
 _VERSION_DAYS = [steps.replace_version_days(spec) for spec in VERSION_REPORTS]
+_CYCLE = [*_LAG, *_VERSION_DAYS, steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
 
 
-def run_cycle(tables: TableRoot, captures: DataFrame) -> None:
-    """All four reports from one parse. A fault in one report's pages never stops another."""
-    work = [
-        steps.append_snapshots_with_rollback,
-        steps.stage_by_feed,
-        *_VERSION_DAYS,
-        steps.mark_dialogs,
-        steps.log_errors,
-        steps.queue_alerts,
-    ]
-    apply_captures(tables, captures, work)
+def run_cycle(tables: TableRoot, captures: DataFrame, carry_forward: bool = False) -> None:
+    """All four reports from one parse. A fault in one report's pages never stops another.
+
+    With `carry_forward`, a lag grid without any row still leaves a snapshot: the rows then staged
+    enter the history under its cut-off, marked as `carried`. That also holds for the pages of
+    earlier runs, and rows carried before are corrected for the captures that came late.
+    """
+    apply_captures(tables, captures, _CYCLE)
+    if carry_forward:
+        carrying.carry_forward(tables)
+
+
+def run_realigned_cycle(
+    tables: TableRoot, captures: DataFrame, looks: ColumnLooks | None = None
+) -> None:
+    """A cycle that binds cells by their content, so that pages with moved columns load rightly.
+
+    The `looks` of the columns come from ordinary pages: by default, those among the new captures.
+    """
+    with scratch_scope(tables.spark):
+        apply_captures(tables, captures, _CYCLE, lambda new: restore_order(parse_pages(new), looks))
 
 
 def load_sync(tables: TableRoot, captures: DataFrame) -> None:
     """Sync pages into staging and the history; a failed run is rolled back. Raises no alerts."""
-    work = [steps.append_snapshots_with_rollback, steps.stage_by_feed, steps.log_errors]
-    apply_reports(tables, captures, [SYNC], work)
+    apply_reports(tables, captures, [SYNC], [*_LAG, steps.log_errors])
 
 
 def load_inventory(tables: TableRoot, captures: DataFrame) -> None:
     """Inventory pages into staging and the history, with alerts but no rollback."""
-    work = [steps.append_snapshots, steps.stage_by_feed, steps.log_errors, steps.queue_alerts]
-    apply_reports(tables, captures, [INVENTORY], work)
+    notes = [steps.hold_rejects, steps.log_errors, steps.queue_alerts]
+    apply_reports(tables, captures, [INVENTORY], [steps.append_snapshots, *steps.STAGING, *notes])
 
 
 def load_lag(tables: TableRoot, captures: DataFrame, carry_forward: bool = False) -> None:
-    """Only the history and staging parts of a cycle.
-
-    With `carry_forward`, a grid without any row still leaves a snapshot: the rows then staged enter
-    the history under its cut-off, marked as `carried`. What was staged is judged by the captures
-    known when the blank page is loaded, and is not revised for those that arrive later.
-    """
-    history = steps.append_snapshots_with_rollback
+    """Only the history and staging parts of a cycle."""
+    apply_reports(tables, captures, LAG_REPORTS, _LAG)
     if carry_forward:
-        history = steps.append_and_carry_forward
-    apply_reports(tables, captures, LAG_REPORTS, [history, steps.stage_by_feed])
+        carrying.carry_forward(tables)
 
 
 def load_pos_versions(tables: TableRoot, captures: DataFrame) -> None:
@@ -98,10 +106,10 @@ def load_by_timetable(
     timetables = portal_timetables(tables.required("portals"), tables.required("timetable_slots"))
 
     def parse_due(unfinished: DataFrame) -> DataFrame:
-        pages = assign_slots(parse_pages(unfinished, reports), timetables)
+        pages = assign_slots(check_pages(unfinished, reports), timetables)
         return pages.where(~is_load() | F.col("slot_ts").isNotNull())
 
-    work = [steps.append_snapshots, steps.stage_by_feed, steps.log_errors]
+    work = [steps.append_snapshots, *steps.STAGING, steps.log_errors]
     apply_captures(tables, captures.where(is_report(reports)), work, parse_due)
 
 
@@ -118,6 +126,11 @@ def merge_recaptured(tables: TableRoot, captures: DataFrame) -> None:
     apply_reports(tables, captures, LAG_REPORTS, [steps.upsert_snapshots])
 
 
+def load_records(tables: TableRoot, captures: DataFrame) -> None:
+    """Only the history, staging and the two daily tables of a cycle, with the rows they reject."""
+    apply_captures(tables, captures, [*_LAG, *_VERSION_DAYS])
+
+
 def load_history(tables: TableRoot, captures: DataFrame) -> None:
     """Only the history part of a cycle."""
     apply_reports(tables, captures, LAG_REPORTS, [steps.append_snapshots_with_rollback])
@@ -130,12 +143,12 @@ def load_version_days(tables: TableRoot, captures: DataFrame) -> None:
 
 def refresh_staging(tables: TableRoot, captures: DataFrame) -> None:
     """Only the staging part of a cycle."""
-    apply_reports(tables, captures, LAG_REPORTS, [steps.stage_by_feed])
+    apply_reports(tables, captures, LAG_REPORTS, [*steps.STAGING])
 
 
 def load_current_tables(tables: TableRoot, captures: DataFrame) -> None:
     """Only staging and the two daily tables of a cycle."""
-    apply_captures(tables, captures, [steps.stage_by_feed, *_VERSION_DAYS])
+    apply_captures(tables, captures, [*steps.STAGING, *_VERSION_DAYS])
 
 
 def replace_staging(tables: TableRoot, captures: DataFrame) -> None:
@@ -144,20 +157,19 @@ def replace_staging(tables: TableRoot, captures: DataFrame) -> None:
     apply_reports(tables, captures, [SYNC], [steps.stage_last_page])
 
 
-def count_rows(tables: TableRoot, with_faults: bool = False) -> DataFrame:
+def count_rows(tables: TableRoot, **among: Column) -> DataFrame:
     """The stored rows per table of a cycle, portal and day; the day is null where a row has none.
 
-    `with_faults` adds how many of them report a failed write.
+    Each further argument adds a count of those rows that meet a condition on `kind` or `carried`.
     """
 
     def labelled(name: str) -> DataFrame:
-        rows = tables[name].scan().to(schema(portal_id=LONG, day=DATE, kind=TEXT))
+        rows = tables[name].scan().to(schema(portal_id=LONG, day=DATE, kind=TEXT, carried=BOOL))
         return rows.withColumn("table_name", F.lit(name))
 
     groups = union_all(map(labelled, CYCLE_TABLES)).groupBy("table_name", "portal_id", "day")
-    faults = F.count_if(F.col("kind") == WRITE_FAULT).alias("fault_rows")
-    counts = groups.agg(F.count("*").alias("row_count"), faults)
-    return counts if with_faults else counts.drop("fault_rows")
+    further = [F.count_if(condition).alias(name) for name, condition in among.items()]
+    return groups.agg(F.count("*").alias("row_count"), *further)
 
 
 def finished_among(tables: TableRoot, target: str, captures: DataFrame) -> DataFrame:
@@ -182,5 +194,5 @@ def _revisit(
 
 
 def _load_versions(tables: TableRoot, captures: DataFrame, spec: ReportSpec) -> None:
-    notes = [steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
+    notes = [steps.hold_rejects, steps.mark_dialogs, steps.log_errors, steps.queue_alerts]
     apply_reports(tables, captures, [spec], [steps.replace_version_days(spec), *notes])

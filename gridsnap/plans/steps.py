@@ -6,18 +6,20 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridsnap.functions.choices import is_report
 from gridsnap.operators import history, replacement
-from gridsnap.operators.carry_forward import carried_rows, is_blank
+from gridsnap.operators.carry_forward import meets_staging
 from gridsnap.operators.errors import build_alerts, build_error_log, find_errors, has_errors
 from gridsnap.operators.markers import dialog_markers, drop_provisional
 from gridsnap.operators.pages import is_dialog
 from gridsnap.operators.records import lag_records, report_records, split_rejects
+from gridsnap.operators.rejects import has_rejects, rejected_rows
 from gridsnap.plans.batch import Batch, Step, is_load_of
-from gridsnap.session import materialised
+from gridsnap.plans.carrying import backlog_rows, start_versions
+from gridsnap.plans.dead_letters import deliver
+from gridsnap.session import compact, materialised
 from gridsnap.sources.partitions import between_days
 from gridsnap.sources.table import Table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
@@ -31,19 +33,30 @@ def _loads_and_failures() -> Column:
 
 
 def _updates(
-    target: str, needs: Callable[[], Column], after: str | None = None
+    target: str, needs: Callable[[], Column], **options
 ) -> Callable[[Callable[[Table, Batch], None]], Step]:
-    return partial(Step, target, needs=needs, after=after)
+    return partial(Step, target, needs=needs, **options)
 
 
-@_updates("sync_staging", _lag_loads, after="sync_history")
+@_updates("staging_backlog", meets_staging)
+def remember_staging(table: Table, batch: Batch) -> None:
+    """Keep what it takes to tell later on what was staged at any moment (see `carrying`)."""
+    start_versions(batch.tables)
+    table.merge(backlog_rows(batch.pages, lag_records(batch.pages)), within=batch.by_capture)
+
+
+@_updates("sync_staging", _lag_loads, after=("sync_history", "staging_backlog"))
 def stage_by_feed(table: Table, batch: Batch) -> None:
     """Replace each loaded feed's staged rows and leave the other feeds alone."""
     keep = partial(replacement.replace_feed, loads=batch.loads(*LAG_REPORTS))
-    table.merge(lag_records(batch.pages), keep, batch.by_portal)
+    table.merge(lag_records(batch.pages), keep, batch.by_portal, cleared=batch.by_capture)
+
 
+# Staging by feed never runs without its record, or later jobs could not carry rows forward.
+STAGING = (remember_staging, stage_by_feed)
 
-@_updates("sync_staging", _sync_loads, after="sync_history")
+
+@_updates("sync_staging", _sync_loads, after=("sync_history",))
 def stage_last_page(table: Table, batch: Batch) -> None:
     """Replace all of a portal's staged rows by its latest sync page."""
     keep = partial(replacement.replace_all, loads=batch.loads(SYNC))
@@ -56,27 +69,11 @@ def append_snapshots(table: Table, batch: Batch) -> None:
     table.merge(history.snapshot_rows(batch.pages), within=batch.by_run)
 
 
-@_updates("sync_history", _loads_and_failures)
+@_updates("sync_history", _loads_and_failures, clears=history.is_sync_failure)
 def append_snapshots_with_rollback(table: Table, batch: Batch) -> None:
     """Add every lag load to the history, and undo what a sync run wrote before it failed."""
-    _merge_with_rollback(table, batch, history.snapshot_rows(batch.pages))
-
-
-@_updates("sync_history", lambda: _loads_and_failures() | (is_report(LAG_REPORTS) & is_blank()))
-def append_and_carry_forward(table: Table, batch: Batch) -> None:
-    """Like `append_snapshots_with_rollback`, but a grid without rows repeats those then staged."""
-    staging = batch.tables["sync_staging"]
-    staging.recover()
-    earlier = batch.earlier().where(_lag_loads())
-    carried = carried_rows(batch.pages, staging.scan(batch.by_portal), earlier)
-    with materialised(carried) as carried:
-        rows = history.snapshot_rows(batch.pages).unionByName(carried, allowMissingColumns=True)
-        _merge_with_rollback(table, batch, rows)
-
-
-def _merge_with_rollback(table: Table, batch: Batch, rows: DataFrame) -> None:
     keep = partial(history.rollback_failures, failures=history.sync_failures(batch.seen()))
-    table.merge(rows, keep, batch.by_run)
+    table.merge(history.snapshot_rows(batch.pages), keep, batch.by_run, batch.by_cleared_run)
 
 
 @_updates("sync_history", _loads_and_failures)
@@ -110,11 +107,13 @@ def replace_version_days(spec: ReportSpec) -> Step:
     """Give each portal's day the rows of its last page; only those pages are typed."""
 
     def update(table: Table, batch: Batch) -> None:
-        current = replacement.current_loads(batch.loads(spec), table.scan(batch.by_capture))
+        stored = compact(table.scan(batch.by_capture))
+        current = replacement.current_loads(batch.loads(spec), stored)
         # A winner that was loaded before has had its effect; repeating it would undo any repair.
         with materialised(current.join(batch.earlier(), "capture_id", "left_anti")) as loads:
             rows = report_records(batch.pages.join(loads, "capture_id", "left_semi"), spec)
-            table.merge(rows, partial(replacement.replace_day, loads=loads), batch.by_capture)
+            keep = partial(replacement.replace_day, loads=compact(loads))
+            table.merge(rows, keep, batch.by_capture, cleared=batch.by_capture)
 
     return Step(f"{spec.report}_versions", update, partial(is_load_of, spec))
 
@@ -126,17 +125,23 @@ def mark_dialogs(table: Table, batch: Batch) -> None:
     table.merge(markers, partial(drop_provisional, confirmed=markers), batch.by_capture)
 
 
+@_updates("rejected_rows", has_rejects)
+def hold_rejects(table: Table, batch: Batch) -> None:
+    """Keep the rows that were not loaded, so that wider rules can release them (see `repair`)."""
+    table.merge(rejected_rows(batch.pages), within=batch.by_capture)
+
+
 @_updates("error_log", has_errors)
-def log_errors(table: Table, batch: Batch) -> None:
+def log_errors(_: Table, batch: Batch) -> None:
     """Log everything that went wrong."""
-    table.merge(build_error_log(find_errors(batch.pages)), within=batch.by_capture)
+    deliver(batch.tables, batch.target, build_error_log(find_errors(batch.pages)), batch.by_capture)
 
 
 @_updates("alerts", has_errors)
-def queue_alerts(table: Table, batch: Batch) -> None:
+def queue_alerts(_: Table, batch: Batch) -> None:
     """Put the errors that the root's `alert_routes` name into the outbox."""
     alerts = build_alerts(find_errors(batch.pages), batch.tables.required("alert_routes"))
-    table.merge(alerts, within=batch.by_capture)
+    deliver(batch.tables, batch.target, alerts, batch.by_capture)
 
 
 @_updates("capture_log", lambda: F.lit(True))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gridsnap.functions.choices import is_report
-from gridsnap.operators.pages import parse_pages
+from gridsnap.operators.pages import check_pages
 from gridsnap.plans import steps
 from gridsnap.plans.batch import apply_captures
 from gridsnap.sources.catalog import TableRoot
@@ -36,5 +36,5 @@ def queue_alerts(tables: TableRoot, captures: DataFrame) -> None:
 def quarantine_rows(tables: TableRoot, captures: DataFrame) -> None:
     """Sort the rows of lag pages into `accepted_rows` and `quarantine`."""
     work = [steps.keep_accepted_rows, steps.quarantine_rejects]
-    own, parse = captures.where(is_report(LAG_REPORTS)), partial(parse_pages, specs=LAG_REPORTS)
+    own, parse = captures.where(is_report(LAG_REPORTS)), partial(check_pages, specs=LAG_REPORTS)
     apply_captures(tables, own, work, parse, ledger_name="quarantine_ledger")

@@ -16,6 +16,9 @@ from gridsnap.operators.markers import dialog_markers, drop_provisional
 from gridsnap.operators.pages import is_load, parse_reports
 from gridsnap.operators.records import report_records
 from gridsnap.operators.replacement import lost_days, replace_day
+from gridsnap.plans.carrying import expire_versions
+from gridsnap.plans.ledger import fold_ledgers
+from gridsnap.plans.repair import bar_from_history
 from gridsnap.schemas import SYNC_HISTORY
 from gridsnap.session import cached, checkpoint, materialised, run_together
 from gridsnap.sources.catalog import BY_FEED, LAYOUTS, TableRoot, by_day
@@ -43,14 +46,22 @@ def rollback_runs(tables: TableRoot, runs: DataFrame) -> None:
     table = tables["sync_history"]
     # The runs may have been derived from the very files that are about to be replaced.
     with materialised(runs.select(*history.RUN)) as runs:
-        table.merge(keep=partial(history.rollback_snapshot, runs=runs), within=table.around(runs))
+        keep = partial(history.rollback_snapshot, runs=runs)
+        bar_from_history(tables, keep)
+        table.merge(keep=keep, within=table.around(runs))
 
 
 def expire_history(tables: TableRoot, as_of: datetime, days: int = history.RETENTION_DAYS) -> None:
-    """Remove the rows older than `days` before `as_of`; later days are not even read."""
-    old_days = between_days(last=history.retention_horizon(as_of, days).date())
+    """Remove the rows older than `days` before `as_of`; later days are not even read.
+
+    What staging held in the days before that is forgotten with them, and their ledgers shrink.
+    """
+    horizon = history.retention_horizon(as_of, days).date()
     keep = partial(history.expire_snapshots, as_of=as_of, days=days)
-    tables["sync_history"].merge(keep=keep, within=old_days)
+    bar_from_history(tables, keep)
+    tables["sync_history"].merge(keep=keep, within=between_days(last=horizon))
+    expire_versions(tables, horizon)
+    fold_ledgers(tables, horizon)
 
 
 def maintain_history(
@@ -58,7 +69,7 @@ def maintain_history(
 ) -> None:
     """Keep a live history bounded: undo `runs`, expire old rows and merge small files.
 
-    The ledger is left as it is, so no capture that is delivered again brings a row back.
+    The ledger keeps every id, so no capture that is delivered again brings a row back.
     """
     rollback_runs(tables, runs)
     expire_history(tables, as_of, days)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsnap.operators.history import summarise_snapshots
-from gridsnap.plans import loads
+from gridsnap.operators.joins import union_all
+from gridsnap.plans import carrying, loads, repair
 from gridsnap.plans.custom import load_report
-from gridsnap.schemas import SYNC_HISTORY
+from gridsnap.schemas import SYNC_HISTORY, SYNC_STAGING
+from gridsnap.session import checkpoint
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.catalog import WorkingCopy
 from gridsnap.specs import KIOSK, LAG_REPORTS, ReportSpec
@@ -24,6 +27,8 @@ LENIENT_KIOSK = {
     "error_policy": "row",
     "replace_key": ["portal", "day"],
 }
+# Rules as a user would widen them for portals that add a column and print times day first.
+LENIENT_RULES = {"ignore_extra_cells": True, "time_formats": ["dd/MM/yyyy HH:mm"]}
 
 
 def load_sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +74,49 @@ def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.count_rows(tables)
 
 
+def run_carried_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after each of three cycles that get the captures out of order.
+
+    Each run gets another 20 seconds of every minute of landing. The first carries no rows forward;
+    the others do, also for the pages before them.
+    """
+    tables, counts = WorkingCopy(spark, data_dir, *loads.STORED_TABLES, "alert_routes"), []
+    for run_no in (1, 2, 3):
+        delivered = captures_in(spark, data_dir).where(F.second("landed_at") < 20 * run_no)
+        loads.run_cycle(tables, delivered, carry_forward=run_no > 1)
+        counted = checkpoint(loads.count_rows(tables, carried_rows=F.col("carried")))
+        counts.append(counted.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(counts)
+
+
+def staging_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that was ever staged, with the loads that staged and cleared it and their times."""
+    tables = WorkingCopy(spark, data_dir, "sync_staging")
+    loads.load_lag(tables, captures_in(spark, data_dir), carry_forward=True)
+    return tables["staging_versions"].read().drop("entry")
+
+
+def staging_as_of(
+    spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2024, 2, 28, 12)
+) -> DataFrame:
+    """What staging held at a past moment, each row with the load that staged it."""
+    tables = WorkingCopy(spark, data_dir, "sync_staging")
+    loads.refresh_staging(tables, captures_in(spark, data_dir))
+    return carrying.staging_as_of(tables, moment).select(*SYNC_STAGING.names, "capture_id")
+
+
+def reprocess_rejected_rows(
+    spark: SparkSession, data_dir: str, *, rules: Mapping = LENIENT_RULES
+) -> DataFrame:
+    """Each row that a load rejected, and where a repair under wider rules has put it."""
+    tables = WorkingCopy(
+        spark, data_dir, "sync_history", "sync_staging", "pos_versions", "kiosk_versions"
+    )
+    loads.load_records(tables, captures_in(spark, data_dir))
+    repair.reprocess_rejects(tables, rules)
+    return repair.repair_report(tables)
+
+
 def load_sync_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after loading the sync pages of working hours and keeping 30 days."""
     tables = WorkingCopy(spark, data_dir, "sync_history", "sync_staging")

@@ -6,16 +6,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsnap.models.column_looks import ColumnLooks
 from gridsnap.models.forecast import forecast_failures
 from gridsnap.models.persistence import backtest
-from gridsnap.models.realignment import realign_pages
+from gridsnap.models.realignment import find_layouts, realign_pages
 from gridsnap.models.segments import segment_stores, stop_profiles
 from gridsnap.models.threshold import learn_thresholds
 from gridsnap.operators.pages import parse_pages
-from gridsnap.session import work_folder
+from gridsnap.plans.loads import run_realigned_cycle
+from gridsnap.schemas import SYNC_HISTORY
+from gridsnap.session import stored, work_folder
 from gridsnap.sources.captures import captures_in
+from gridsnap.sources.catalog import ROW_KEY, WorkingCopy
 from gridsnap.sources.inputs import read_table
 
+# The captures of the portals' trial sites, which keep changing their grids.
+_TRIAL = "redesigned_captures"
+
 
 def learn_status_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the lag from which the portals call a store behind, and how well that fits."""
@@ -48,3 +55,28 @@ def forecast_warehouse_failures(
 def realign_drifted_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of pages with changed columns: in the usual order, or with the reason why not."""
     return realign_pages(parse_pages(captures_in(spark, data_dir)))
+
+
+def redesigned_page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page of the trial sites, where its columns are and how sure that is."""
+    pages = stored(parse_pages(captures_in(spark, data_dir, _TRIAL)), "pages")
+    return find_layouts(pages, _usual_looks(spark, data_dir))
+
+
+def realign_redesigned_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the trial sites' changed pages: in the usual order, or with why they are not."""
+    pages = parse_pages(captures_in(spark, data_dir, _TRIAL))
+    return realign_pages(pages, looks=_usual_looks(spark, data_dir))
+
+
+def load_redesigned_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that a cycle builds from the trial sites when it binds cells by their content."""
+    tables = WorkingCopy(spark, data_dir, "alert_routes")
+    run_realigned_cycle(tables, captures_in(spark, data_dir, _TRIAL), _usual_looks(spark, data_dir))
+    return tables["sync_history"].scan().select(*ROW_KEY, *SYNC_HISTORY.names)
+
+
+def _usual_looks(spark: SparkSession, data_dir: str) -> ColumnLooks:
+    pages = parse_pages(captures_in(spark, data_dir))
+    facts = ("capture_id", "report", "captured_at", "outcome", "header", "rows")
+    return ColumnLooks.learn(stored(pages.select(*facts), "pages"))

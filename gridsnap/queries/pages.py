@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridsnap.functions.time_formats import USUAL_FORMATS
 from gridsnap.functions.times import format_cut_off, in_active_hours
 from gridsnap.operators import records, timetable
+from gridsnap.operators.copies import distinct_captures, once_each
 from gridsnap.operators.errors import digest_alerts
-from gridsnap.operators.pages import distinct_captures, extract_grid, parse_reports
+from gridsnap.operators.pages import extract_grid, parse_pages, parse_reports
+from gridsnap.operators.time_inference import summarise_formats, timed_rows
 from gridsnap.plans import triage
-from gridsnap.session import work_folder
+from gridsnap.session import stored, work_folder
 from gridsnap.sources.captures import captures_in
 from gridsnap.sources.catalog import WorkingCopy
 from gridsnap.sources.inputs import read_table, read_timetables
@@ -19,7 +24,7 @@ from gridsnap.specs import KIOSK, LAG_REPORTS, POS, SYNC, VERSION_REPORTS, Repor
 
 def extract_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean cell texts of every grid row, even on pages that came with an error or dialog."""
-    grids = distinct_captures(extract_grid(captures_in(spark, data_dir)))
+    grids = once_each(captures_in(spark, data_dir), extract_grid)
     return records.grid_rows(grids).select("capture_id", "row_no", "report", "cells")
 
 
@@ -47,6 +52,14 @@ def parse_kiosk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _version_records(spark, data_dir, KIOSK)
 
 
+def portal_time_formats(
+    spark: SparkSession, data_dir: str, *, candidates: Sequence[str] = USUAL_FORMATS
+) -> DataFrame:
+    """Per portal, report and day, the time formats that fit, and the cells that rule others out."""
+    rows = timed_rows(parse_pages(captures_in(spark, data_dir)))
+    return summarise_formats(stored(rows, "time-cells"), candidates)
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag rows that cannot enter the history, with their cells and the reason."""
     tables = WorkingCopy(spark, data_dir)

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridsnap.functions.times import in_utc
+from gridsnap.operators.copies import DELIVERY, with_delivery
 from gridsnap.schemas import CAPTURES, TEXT, schema
+from gridsnap.session import spread
 from gridsnap.sources.inputs import table_path
 from gridsnap.specs import LAG_REPORTS
 
@@ -23,7 +26,7 @@ def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     in a table root, use `plans.transfer.accepted_captures`.
     """
     if fmt == "parquet":
-        return spread(spark.read.schema(CAPTURES).parquet(path).select(CAPTURES.names))
+        return read_parquet_captures(spark, path)
     if fmt == "json":
         return spread(intact_captures(parse_json_lines(spark.read.text(path))))
     if fmt == "html":
@@ -31,45 +34,52 @@ def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     raise ValueError(f"unknown capture format {fmt!r}; expected one of {CAPTURE_FORMATS}")
 
 
-def captures_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_parquet_captures(spark: SparkSession, *paths: str) -> DataFrame:
+    """The captures in some Parquet files or folders, each marked with its delivery."""
+    scan = spark.read.schema(CAPTURES).parquet(*paths)
+    return with_delivery(scan).select(*CAPTURES.names, DELIVERY)
+
+
+def captures_in(spark: SparkSession, data_dir: str, name: str = "captures") -> DataFrame:
     """The captures of a data folder, ready to be parsed."""
-    return read_captures(spark, table_path(data_dir, "captures"))
+    return read_captures(spark, table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits to keep them busy.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file under a folder, without opening any. Spark lists neither empty nor hidden files.
 
-    Pages compress so well that one small file can hold minutes of parsing. A large input has
-    enough splits of its own and is returned as it is, without a shuffle.
+    `file` is its name as a URI and `path` as readers take it. `modified_at` is in UTC.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if splits <= cores:
-        # Spark cuts a small input finer than its row groups, so only one split a file is certain.
-        splits = min(splits, len(scan.inputFiles()) or splits)
-    return scan.repartition(cores) if 2 * splits <= cores else scan
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        in_utc("_metadata.file_modification_time").alias("modified_at"),
+        "path",
+    )
 
 
 def parse_json_lines(text: DataFrame) -> DataFrame:
     """The capture on each line of a text source; a broken line is kept as `broken_line`.
 
     A line is broken if it is not JSON of the capture schema or lacks a required field. Times are
-    ISO 8601 without a zone.
+    ISO 8601 without a zone. The line is the first column, and any others are passed on.
     """
     tolerant = StructType([*CAPTURES, *schema(_unreadable=TEXT)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
     parsed = F.from_json(_if_single_value(F.col("line")), tolerant, options)
+    others = text.columns[1:]
     # Unpacking through a generator keeps later filters from parsing each line again.
-    lines = text.toDF("line").select("line", F.inline_outer(F.array(parsed)))
+    lines = text.toDF("line", *others).select("*", F.inline_outer(F.array(parsed)))
     intact = F.col("_unreadable").isNull()
     for name in REQUIRED_FIELDS:
         intact &= F.col(name).isNotNull()
-    return lines.select(*CAPTURES.names, F.when(~intact, F.col("line")).alias("broken_line"))
+    broken = F.when(~intact, F.col("line")).alias("broken_line")
+    return lines.select(*CAPTURES.names, *others, broken)
 
 
 def intact_captures(lines: DataFrame) -> DataFrame:
     """The captures among parsed JSON lines."""
-    return lines.where(F.isnull("broken_line")).select(CAPTURES.names)
+    return lines.where(F.isnull("broken_line")).drop("broken_line")
 
 
 def read_saved_files(spark: SparkSession, path: str) -> DataFrame:

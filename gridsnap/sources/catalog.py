@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from gridsnap import schemas
 from gridsnap.files import create_flag, find_paths, path_exists
@@ -17,7 +17,7 @@ from gridsnap.functions.times import day_of
 from gridsnap.schemas import BOOL, DATE, INT, LONG, TEXT, TEXTS, TIME, schema
 from gridsnap.session import run_together, start_action, work_folder
 from gridsnap.sources.inputs import read_table, table_path
-from gridsnap.sources.partitions import Folder, Partitions, among
+from gridsnap.sources.partitions import Folder, Partitions, Values, among, between_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import FEEDS
 
@@ -47,6 +47,16 @@ def by_hour(time: str) -> Folder:
     return Folder("hour", INT, lambda: F.hour(time))
 
 
+def same_buckets(places: Iterable[Values]) -> Partitions:
+    """The partitions, in any table, of the portal buckets of some partitions."""
+    return among({PORTAL_BUCKET: place.get(PORTAL_BUCKET)} for place in places)
+
+
+def from_first_day(places: Sequence[Values]) -> Partitions:
+    """Those of the `same_buckets` that are no earlier than the first of the partitions."""
+    return between_days(min(place["day"] for place in places)) & same_buckets(places)
+
+
 @dataclass(frozen=True)
 class Granularity:
     """How finely a root divides its tables. A partition that loses a row is rewritten whole.
@@ -123,33 +133,81 @@ _ALERTS = schema(
 )
 _QUARANTINE = schema(capture_id=LONG, row_no=INT, portal_id=LONG, reason=TEXT, cells=TEXTS)
 _ACCEPTED = StructType([*schema(capture_id=LONG, row_no=INT), *schemas.SYNC_STAGING])
-_HISTORY_LINEAGE = StructType([*ROW_LINEAGE, *schema(origin=TEXT, slot_ts=TIME, carried=BOOL)])
+_SOURCE = schema(source_capture_id=LONG, source_entry=LONG)
+_HISTORY_KEY = (*ROW_KEY, *_SOURCE.names)
+_HISTORY_LINEAGE = StructType(
+    [*ROW_LINEAGE, *schema(origin=TEXT, slot_ts=TIME, carried=BOOL), *_SOURCE]
+)
+_BACKLOG = StructType(
+    [*ROW_LINEAGE, *schema(report=TEXT, cut_off=TIME, outcome=TEXT), *schemas.SYNC_STAGING]
+)
+_PAGE_ROW = schema(capture_id=LONG, row_no=INT, portal_id=LONG, report=TEXT)
+_REJECTED = StructType(
+    [
+        *_PAGE_ROW,
+        *schema(page_feed=TEXT, cut_off=TIME, captured_at=TIME),
+        *schema(cells=TEXTS, reason=TEXT, undone=BOOL),
+    ]
+)
+_REPAIRED = StructType(
+    [*_PAGE_ROW, *schema(store_code=TEXT, first_ts=TIME, second_ts=TIME, written_to=TEXTS)]
+)
+_FILE_READ = schema(job=TEXT, run_no=INT, file=TEXT, size=LONG, modified_at=TIME)
+_MANIFEST = StructType([*_FILE_READ, *schema(state=TEXT, rows_read=LONG, new_captures=LONG)])
+_LANDED = StructType([*schema(capture_id=LONG, portal_id=LONG, captured_at=TIME), *_FILE_READ])
+_RUNS = schema(job=TEXT, run_no=INT, new_files=LONG, changed_files=LONG, unchanged_files=LONG)
 _CAPTURED = schema(captured_at=TIME)
 _ERROR_KEY = (*ROW_KEY, "kind")
 _per_portal = partial(Layout, by_portal=True)
 _LOAD_DAY = (by_day("loaded_at"),)
 _LEDGER_LAYOUT = _per_portal(_LEDGER, (by_day("captured_at"),))
+_LOG_LAYOUT = _per_portal(_ERROR_LOG, (by_day("logged_at"),), _ERROR_KEY)
+_OUTBOX_LAYOUT = _per_portal(_ALERTS, (by_day("logged_at"),), _ERROR_KEY)
+_FOLDED = schema(
+    ledger=TEXT,
+    day=DATE,
+    loaded_into=TEXTS,
+    block=LONG,
+    bitmap=BinaryType(),
+    positions=ArrayType(INT),
+)
+
+LEDGERS = ("load_ledger", "outcome_ledger", "error_ledger", "alert_ledger", "quarantine_ledger")
+# Where entries wait that the log or the outbox has refused.
+SPOOLS = {"error_log": "error_log_spool", "alerts": "alerts_spool"}
 
 LAYOUTS = {
     "sync_history": _per_portal(
-        schemas.SYNC_HISTORY, (by_day("cut_off"),), ROW_KEY, _HISTORY_LINEAGE, hour_of="cut_off"
+        schemas.SYNC_HISTORY,
+        (by_day("cut_off"),),
+        _HISTORY_KEY,
+        _HISTORY_LINEAGE,
+        hour_of="cut_off",
     ),
     "sync_staging": _per_portal(schemas.SYNC_STAGING, (BY_FEED,), ROW_KEY, ROW_LINEAGE),
+    "staging_backlog": _per_portal(_BACKLOG, (by_day("captured_at"),), ROW_KEY),
+    "staging_versions": _per_portal(
+        schemas.STAGING_VERSIONS, (by_day("cleared_at"),), ("entry", "capture_id", "cleared_by")
+    ),
     "pos_versions": _per_portal(schemas.POS_VERSIONS, _LOAD_DAY, ROW_KEY, ROW_LINEAGE),
     "kiosk_versions": _per_portal(schemas.KIOSK_VERSIONS, _LOAD_DAY, ROW_KEY, ROW_LINEAGE),
     "all_clear": _per_portal(
         schemas.ALL_CLEAR, _LOAD_DAY, ("capture_id",), schema(capture_id=LONG)
     ),
-    "error_log": _per_portal(_ERROR_LOG, (by_day("logged_at"),), _ERROR_KEY),
-    "alerts": _per_portal(_ALERTS, (by_day("logged_at"),), _ERROR_KEY),
+    "error_log": _LOG_LAYOUT,
+    "error_log_spool": _LOG_LAYOUT,
+    "alerts": _OUTBOX_LAYOUT,
+    "alerts_spool": _OUTBOX_LAYOUT,
+    "rejected_rows": _per_portal(_REJECTED, (by_day("captured_at"),), (*ROW_KEY, "undone")),
+    "repair_log": _per_portal(_REPAIRED, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
+    "landing_manifest": Layout(_MANIFEST, (by_day("modified_at"),), tuple(_FILE_READ.names)),
+    "landing_runs": Layout(_RUNS, (by_text("job"),), ("job", "run_no")),
+    "landed_captures": _per_portal(_LANDED, (by_day("captured_at"),), ("job", "capture_id")),
     "quarantine": Layout(_QUARANTINE, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "accepted_rows": Layout(_ACCEPTED, (by_day("captured_at"),), ROW_KEY, _CAPTURED),
     "capture_log": Layout(_CAPTURE_FACTS, (by_day("captured_at"),), ("capture_id",)),
-    "load_ledger": _LEDGER_LAYOUT,
-    "outcome_ledger": _LEDGER_LAYOUT,
-    "error_ledger": _LEDGER_LAYOUT,
-    "alert_ledger": _LEDGER_LAYOUT,
-    "quarantine_ledger": _LEDGER_LAYOUT,
+    **dict.fromkeys(LEDGERS, _LEDGER_LAYOUT),
+    "folded_ledgers": Layout(_FOLDED, (by_text("ledger"), by_day("day"))),
     "stores": Layout(schemas.STORES),
     "portals": Layout(schemas.PORTALS),
     "timetable_slots": Layout(schemas.TIMETABLE_SLOTS),

@@ -7,10 +7,10 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
+from gridsnap.operators.copies import with_delivery
 from gridsnap.plans import loads
 from gridsnap.plans.transfer import accepted_json_lines
 from gridsnap.schemas import CAPTURES, TEXT, schema
-from gridsnap.sources.captures import spread
 from gridsnap.sources.catalog import TableRoot
 from gridsnap.streaming.landing import StreamJob
 
@@ -20,11 +20,11 @@ def as_stream(load: Callable[[TableRoot, DataFrame], None], json_lines: bool = F
 
     def apply(tables: TableRoot, landed: DataFrame) -> None:
         with accepted_json_lines(tables, landed) if json_lines else nullcontext(landed) as captures:
-            load(tables, spread(captures))
+            load(tables, captures)
 
     if json_lines:
         return StreamJob(schema(value=TEXT), apply, file_format="text")
-    return StreamJob(CAPTURES, apply)
+    return StreamJob(CAPTURES, apply, with_delivery)
 
 
 FULL_CYCLE = as_stream(loads.run_cycle)

@@ -8,11 +8,14 @@ from contextlib import contextmanager
 from datetime import datetime
 from html import escape
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridsnap.schemas import CAPTURES, SYNC_HISTORY
+from gridsnap.sources.table import Table
 from gridsnap.specs import ALL_REPORTS
 
 SPECS = {spec.report: spec for spec in ALL_REPORTS}
@@ -67,6 +70,11 @@ def capture(capture_id, captured_at, rows=None, report="sync", **changes):
     }
 
 
+def blank(capture_id, captured_at, report="sync", **changes):
+    """A capture whose grid has no row at all."""
+    return capture(capture_id, captured_at, None, report, html=page(report, [], []), **changes)
+
+
 def history_row(store="T1", cut_off="07:00", feed="MTRAN", **changes):
     row = {"portal_id": 1, "store_code": store, "warehouse_code": "G1", "feed": feed}
     return {**row, "lag_minutes": 45, "cut_off": at(cut_off), **changes}
@@ -130,3 +138,34 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def refusing(*names):
+    """Make Spark reject every write to some tables, by asking for a codec that does not exist."""
+    writer = Table._writer
+
+    def with_codec(table, rows):
+        codec = "unknown" if Path(table.path).stem in names else "snappy"
+        return writer(table, rows).option("compression", codec)
+
+    with patch.object(Table, "_writer", with_codec):
+        yield
+
+
+class Crash(Exception):
+    """A stop staged by a test."""
+
+
+@contextmanager
+def stopping_at(name, method):
+    """Expect the block to stop when it calls a method of the table with this name."""
+    original = getattr(Table, method)
+
+    def stop_or_go_on(table, *arguments, **options):
+        if Path(table.path).stem == name:
+            raise Crash
+        return original(table, *arguments, **options)
+
+    with patch.object(Table, method, stop_or_go_on), pytest.raises(Crash):
+        yield

@@ -11,7 +11,7 @@ from gridsnap.schemas import INPUTS
 from tests.builders import SPECS
 
 
-def load_one_by_one(world):
+def load_one_by_one(world, carry_forward=False):
     """The stored tables after a full cycle, each as a bag of rows."""
     tables = {name: list(world.tables[name]) for name in STORED_TABLES}
     inventory_history = []
@@ -26,7 +26,7 @@ def load_one_by_one(world):
                 _mark(tables["all_clear"], capture)
             elif grid:
                 _load_versions(tables[f"{report}_versions"], capture, grid)
-        elif grid:
+        elif grid or (carry_forward and grid == []):
             history = tables["sync_history"] if report == "sync" else inventory_history
             _load_lag(tables["sync_staging"], history, capture, grid)
     tables["sync_history"] += inventory_history
@@ -40,10 +40,11 @@ def _load_lag(staging, history, capture, grid):
     def asked_for(row):
         return capture["feed"] is not None and row["feed"].upper() == capture["feed"].upper()
 
-    _delete(staging, capture, asked_for)
-    records = [record for record in _records(capture, grid) if record]
-    staging += records
-    history += [{**row, "cut_off": capture["cut_off"]} for row in records if asked_for(row)]
+    if grid:
+        _delete(staging, capture, asked_for)
+        staging += [record for record in _records(capture, grid) if record]
+    own = [row for row in staging if row["portal_id"] == capture["portal_id"] and asked_for(row)]
+    history += [{**row, "cut_off": capture["cut_off"]} for row in own]
 
 
 def _load_versions(table, capture, grid):

@@ -12,7 +12,8 @@ from gridsnap.functions.irregular_grid import read_grid
 from gridsnap.functions.regular_grid import regular_markup
 from gridsnap.operators.pages import extract_grid, parse_pages
 from gridsnap.operators.records import lag_records
-from gridsnap.sources.captures import captures_in, spread
+from gridsnap.session import spread
+from gridsnap.sources.captures import captures_in
 from tests.builders import SPECS, capture, captures_frame, lag_cells, page, physical_plan, values
 
 
@@ -148,7 +149,7 @@ def test_first_matching_outcome_wins(spark):
 
 def test_pages_are_shuffled_only_if_they_come_in_too_few_splits(spark, sample_dir):
     cores = spark.sparkContext.defaultParallelism
-    assert captures_in(spark, sample_dir).rdd.getNumPartitions() == cores
+    assert parse_pages(captures_in(spark, sample_dir)).rdd.getNumPartitions() == cores
     plenty = spark.range(100, numPartitions=cores + 1)
     assert spread(plenty) is plenty
 

@@ -19,8 +19,10 @@ from gridsnap.sources.captures import captures_in
 from gridsnap.sources.table import Table
 from gridsnap.specs import INVENTORY, SYNC, SpecError
 from tests.builders import (
+    Crash,
     at,
     bag,
+    blank,
     capture,
     captures_frame,
     data_files,
@@ -29,6 +31,7 @@ from tests.builders import (
     history_row,
     lag_cells,
     markup_row,
+    refusing,
     values,
     version_cells,
 )
@@ -36,10 +39,6 @@ from tests.comparison import assert_matches_sql
 from tests.sequential import load_one_by_one
 
 
-class Crash(Exception):
-    """A stop staged by a test."""
-
-
 def assert_cycle_is_complete(tables, world, world_dir):
     for name, expected in load_one_by_one(world).items():
         assert bag(tables[name].read()) == expected, name
@@ -136,7 +135,7 @@ def test_a_recapture_can_be_merged_after_it_was_loaded(spark, tables):
     assert values(tables["sync_history"].read(), "store_code") == ["T2"]
 
 
-def test_a_failed_write_is_logged_and_caught_up_on(spark, tables, monkeypatch):
+def test_a_failed_write_is_logged_and_caught_up_on(spark, tables):
     initialise(tables)
     captures = captures_frame(
         spark,
@@ -145,14 +144,7 @@ def test_a_failed_write_is_logged_and_caught_up_on(spark, tables, monkeypatch):
         capture(3, "07:00", [version_cells("pos")], "pos"),
         capture(4, "08:00", fetch_error="no answer"),
     )
-    writer = Table._writer
-
-    def with_unknown_codec(table, rows):
-        codec = "unknown" if "sync_history" in table.path else "snappy"
-        return writer(table, rows).option("compression", codec)
-
-    with monkeypatch.context() as patch, pytest.raises(TablesNotWritten, match="sync_history"):
-        patch.setattr(Table, "_writer", with_unknown_codec)
+    with refusing("sync_history"), pytest.raises(TablesNotWritten, match="sync_history"):
         loads.run_cycle(tables, captures)
     assert tables["sync_staging"].read().isEmpty() and tables["pos_versions"].read().count() == 1
 
@@ -166,9 +158,6 @@ def test_a_failed_write_is_logged_and_caught_up_on(spark, tables, monkeypatch):
 
 @pytest.mark.parametrize("batch_size", [2, 8])
 def test_blank_grids_carry_the_staged_rows_forward(spark, tables, batch_size):
-    def blank(number, time, **changes):
-        return capture(number, time, html=f'<table id="{SYNC.grid_id}"></table>', **changes)
-
     tables["sync_staging"].create(frame(spark, [history_row("old")] * 2, SYNC_STAGING))
     captures = [
         blank(1, "06:00"),

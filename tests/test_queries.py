@@ -18,8 +18,11 @@ INEXACT = {
     "approx_weekly_failing_stores",
     "cluster_failure_hours",
     "forecast_warehouse_failures",
+    "load_redesigned_history",
     "predict_still_behind",
     "realign_drifted_grids",
+    "realign_redesigned_grids",
+    "redesigned_page_layouts",
 }
 EXACT = sorted(set(QUERIES) - INEXACT)
 
