@@ -10,19 +10,23 @@ from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
-from typing import get_type_hints
+from typing import TypeVar, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsnap.files import path_exists
 from gridsnap.operators.exceptions import Choice
 from gridsnap.operators.history import RETENTION_DAYS
-from gridsnap.plans import backfill, custom, loads, mirror, transfer, triage, upkeep
+from gridsnap.operators.rejects import WiderRules
+from gridsnap.plans import backfill, custom, loads, mirror, repair, transfer, triage, upkeep
 from gridsnap.plans.batch import TablesNotWritten
+from gridsnap.plans.carrying import staging_as_of
+from gridsnap.plans.landing import LandingJob
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
-from gridsnap.session import build_session
+from gridsnap.session import build_session, scratch_scope
 from gridsnap.sources import database
 from gridsnap.sources.captures import CAPTURE_FORMATS
 from gridsnap.sources.catalog import LAYOUTS, LIVE, Granularity, TableRoot
@@ -32,8 +36,12 @@ from gridsnap.specs import INVENTORY, SYNC, ReportSpec, SpecError
 from gridsnap.streaming import bursts, readings, runs
 from gridsnap.streaming.loads import as_stream
 
+Built = TypeVar("Built")
+
 LOADS = {
     "cycle": loads.run_cycle,
+    "carried-cycle": partial(loads.run_cycle, carry_forward=True),
+    "realigned-cycle": loads.run_realigned_cycle,
     "sync": loads.load_sync,
     "inventory": loads.load_inventory,
     "pos": loads.load_pos_versions,
@@ -75,6 +83,7 @@ _PARAMETER_READERS = {
     str | None: lambda text: text or None,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
     Choice: lambda text: text.split(",") if text else None,
 }
 
@@ -117,6 +126,12 @@ def _parser() -> ArgumentParser:
     ):
         sub.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
 
+    sub = command("ingest", _ingest, job=LOADS, landing=None, root=None)
+    sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    sub.add_argument("--max-files", type=int, default=LandingJob.max_files, help="files at a time")
+
+    command("repair", _repair, rules=None, root=None)
+
     jobs = [*LOADS, *MONITORS]
     sub = command("stream", _stream, job=jobs, landing=None, root=None, checkpoint=None)
     sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
@@ -126,6 +141,10 @@ def _parser() -> ArgumentParser:
     sub = command("snapshot", _snapshot, root=None)
     sub.add_argument("--run-time", type=_local_time, required=True)
 
+    sub = command("staging", _staging, root=None)
+    sub.add_argument("--as-of", type=_local_time, required=True)
+    sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
     sub = command("rollback", _rollback, root=None)
     sub.add_argument("--portal", type=int, nargs="+", required=True)
     sub.add_argument("--cut-off", type=_local_time, required=True)
@@ -167,14 +186,28 @@ def _load(arguments: Namespace) -> None:
 
 def _load_spec(arguments: Namespace) -> None:
     """Load a report that is described by a JSON file."""
-    try:
-        spec = ReportSpec.from_dict(json.loads(Path(arguments.spec).read_text(encoding="utf-8")))
-    except (OSError, json.JSONDecodeError, SpecError) as error:
-        raise SystemExit(f"{arguments.spec}: {error}") from error
+    spec = _from_json(arguments.spec, ReportSpec.from_dict)
     with _captures(arguments) as captures:
         custom.load_report(_tables(arguments), captures, spec)
 
 
+def _ingest(arguments: Namespace) -> None:
+    """Apply only the new and the changed files of a landing folder to a table root."""
+    tables = _tables(arguments)
+    job = LandingJob(arguments.job, LOADS[arguments.job], arguments.format, arguments.max_files)
+    with scratch_scope(tables.spark):
+        amounts = [F.sum(name).alias(name) for name in ("rows_read", "new_captures")]
+        files = job.run(tables, arguments.landing).groupBy("state")
+        files.agg(F.count("*").alias("files"), *amounts).show()
+
+
+def _repair(arguments: Namespace) -> None:
+    """Load the rejected rows that the wider rules in a JSON file let through."""
+    rules, tables = _from_json(arguments.rules, WiderRules.from_dict), _tables(arguments)
+    repair.reprocess_rejects(tables, rules)
+    repair.repair_report(tables).groupBy("report", "released").count().show()
+
+
 def _stream(arguments: Namespace) -> None:
     """Keep a table root current from a landing folder."""
     json_lines = arguments.format == "json"
@@ -193,6 +226,11 @@ def _snapshot(arguments: Namespace) -> None:
     upkeep.snapshot_staging(_tables(arguments), arguments.run_time)
 
 
+def _staging(arguments: Namespace) -> None:
+    """Show what was staged at a past moment."""
+    _present(staging_as_of(_tables(arguments), arguments.as_of), arguments.output)
+
+
 def _rollback(arguments: Namespace) -> None:
     """Remove one cut-off of some portals from the history."""
     tables = _tables(arguments)
@@ -256,9 +294,12 @@ def _query(arguments: Namespace) -> None:
             parameters[name] = readers[name](text)
         except ValueError as error:
             raise SystemExit(f"{name}: {error}") from error
-    result = query(_session(arguments), arguments.data_dir, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _present(query(_session(arguments), arguments.data_dir, **parameters), arguments.output)
+
+
+def _present(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -273,6 +314,13 @@ def _parameters(query: Callable) -> dict[str, Callable[[str], object]]:
     }
 
 
+def _from_json(path: str, build: Callable[[dict], Built]) -> Built:
+    try:
+        return build(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, json.JSONDecodeError, SpecError) as error:
+        raise SystemExit(f"{path}: {error}") from error
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
