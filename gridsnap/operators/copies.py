@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.operators.joins import lookup
-from gridsnap.session import compact, spread, stored
+from gridsnap.session import Metrics, compact, spread, stored
 
 DELIVERY = "delivery"
 
@@ -37,21 +37,36 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
 def once_each(captures: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `read`, which works row by row, to one copy of each capture.
 
-    Without deliveries, or with too many copies to list, all are read and the results shuffled.
+    If copies cannot be told apart or are too many to list, all are read and the results shuffled.
     """
     if DELIVERY not in captures.columns:
         return distinct_captures(read(captures))
-    ids, sizes = compact(captures.select("capture_id", DELIVERY)), Observation()
-    chosen = F.when(F.count("*") > 1, F.min(DELIVERY)).alias("_chosen")
-    repeated = ids.groupBy("capture_id").agg(chosen).dropna(subset="_chosen")
-    repeated = stored(repeated.observe(sizes, F.count("*").alias("rows")), "copies")
-    if sizes.get["rows"] > BROADCAST_CAPTURES:
-        return distinct_captures(read(spread(captures).drop(DELIVERY)))
-    return read(chosen_copies(spread(captures), F.broadcast(repeated), "left"))
+    ids = compact(captures.select("capture_id", delivery(captures)))
+    repeated = ids.groupBy("capture_id").agg(*choice_of_copy()).where(F.col("_copies") > 1)
+    metrics = Metrics(listed=F.count("*"), alike=F.count_if("_alike"))
+    repeated = stored(metrics.watch(repeated), "copies")
+    found, rows = metrics.of(repeated), spread(captures)
+    if found["alike"] or found["listed"] > BROADCAST_CAPTURES:
+        return distinct_captures(read(rows.drop(DELIVERY)))
+    return read(chosen_copies(rows, F.broadcast(repeated), "left"))
+
+
+def delivery(captures: DataFrame) -> Column:
+    """Each row's delivery; all rows that have none share one."""
+    return (F.zeroifnull(DELIVERY) if DELIVERY in captures.columns else F.lit(0)).alias(DELIVERY)
+
+
+def choice_of_copy() -> list[Column]:
+    """Over a capture's deliveries: its `_copies`, the `_chosen` one, and if two are `_alike`."""
+    return [
+        F.count(DELIVERY).alias("_copies"),
+        F.min(DELIVERY).alias("_chosen"),
+        (F.count_distinct(DELIVERY) < F.count(DELIVERY)).alias("_alike"),
+    ]
 
 
 def chosen_copies(captures: DataFrame, choices: DataFrame, how: str) -> DataFrame:
-    """Join captures to the `choices` by id, and skip each copy that is not the `_chosen` one."""
-    joined = lookup(captures, choices, ["capture_id"], how)
-    wanted = F.col("_chosen").isNull() | (F.col("_chosen") == F.col(DELIVERY))
+    """Join captures to the `choices` by id, and skip each copy that is not the chosen one."""
+    joined = lookup(captures, choices.drop("_copies", "_alike"), ["capture_id"], how)
+    wanted = F.col("_chosen").isNull() | (F.col("_chosen") == delivery(captures))
     return joined.where(wanted).drop("_chosen", DELIVERY)

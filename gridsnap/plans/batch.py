@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.choices import is_report
@@ -19,7 +19,7 @@ from gridsnap.operators.errors import build_error_log, fault_alerts, write_fault
 from gridsnap.operators.pages import check_pages, is_load
 from gridsnap.plans.dead_letters import REFUSALS, deliver, replay
 from gridsnap.plans.ledger import Parse, loaded_captures, parse_unfinished
-from gridsnap.session import compact, materialised, start_action
+from gridsnap.session import Metrics, compact, materialised, start_action
 from gridsnap.sources.catalog import BY_FEED, PORTAL_BUCKET, SPOOLS, TableRoot, same_buckets
 from gridsnap.sources.partitions import Partitions, Values, among, between_days
 from gridsnap.sources.table import Layout, Table
@@ -180,17 +180,17 @@ def unfinished_pages(
     pages also observes their places, so finding those takes no job of its own. `part` divides the
     pages into a few parts that can be read alone.
     """
-    targets, observed = [step.target for step in steps], Observation()
+    targets = [step.target for step in steps]
     if len(set(targets)) < len(steps):
         raise ValueError("steps run side by side, so each needs a table of its own")
     with parse_unfinished(tables, ledger_name, captures, targets, parse) as pages:
         pages = pages.drop("header", "fingerprint").withColumn("part", F.lit(part).cast("string"))
         # Sorted, so that the readers of one report can skip through the files.
         pages = pages.sortWithinPartitions("part", "report")
-        places = F.to_json(F.collect_set(_place(tables, steps))).alias("places")
+        metrics = Metrics(places=F.to_json(F.collect_set(_place(tables, steps))))
         split_by = [] if part is None else ["part"]
-        with materialised(pages.observe(observed, places), *split_by) as rows:
-            yield Pages(rows, list(map(_read_place, json.loads(observed.get["places"]))))
+        with materialised(metrics.watch(pages), *split_by) as rows:
+            yield Pages(rows, list(map(_read_place, json.loads(metrics.of(rows)["places"]))))
 
 
 def apply_pages(

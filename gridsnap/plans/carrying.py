@@ -11,8 +11,6 @@ backlog's first capture are read, which for captures in order are just the rows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -65,9 +63,7 @@ def carry_forward(tables: TableRoot) -> None:
     upkeep has removed comes back. The backlog is emptied last, and each step before that can be
     repeated, so a run that stopped anywhere is mended by the next one.
     """
-    with _working_off(tables) as revision:
-        if revision:
-            _revise_history(tables, *revision)
+    _work_off(tables, within=None, carry=True)
 
 
 def staging_as_of(tables: TableRoot, moment: datetime) -> DataFrame:
@@ -92,8 +88,8 @@ def expire_versions(tables: TableRoot, horizon: date) -> None:
     That bounds it in a root that never carries.
     """
     old_days = between_days(last=horizon - timedelta(days=1))
-    with _working_off(tables, old_days):
-        tables["staging_versions"].clear(old_days)
+    _work_off(tables, old_days, carry=False)
+    tables["staging_versions"].clear(old_days)
 
 
 @dataclass(frozen=True)
@@ -135,17 +131,12 @@ class _Backlog:
         return lookup(rows, firsts, series_key(), "left_semi", where=reached)
 
 
-@contextmanager
-def _working_off(tables: TableRoot, within: Partitions | None = None) -> Iterator[tuple | None]:
-    """Bring the versions up to date with the backlog, and empty it once the block has ended.
-
-    The block gets the backlog, the captures and versions that it affects, and their time lines.
-    """
+def _work_off(tables: TableRoot, within: Partitions | None, carry: bool) -> None:
+    """Bring the versions, and with `carry` the history, up to date with the backlog; empty it."""
     waiting, table = tables["staging_backlog"], tables["staging_versions"]
     waiting.recover()
     table.recover()
     if not (backlog := _Backlog.read(tables, within)):
-        yield None
         return
     folders = _not_ended_before(backlog.first_day) & backlog.buckets
     rows = backlog.affected(table.read(folders), F.col("cleared_at")).union(backlog.versions)
@@ -160,7 +151,8 @@ def _working_off(tables: TableRoot, within: Partitions | None = None) -> Iterato
         # A version that moves to another folder is added there before it is removed here.
         table.merge(versions, within=folders)
         table.merge(keep=keep, within=folders)
-        yield backlog, captures, versions, lines
+        if carry:
+            _revise_history(tables, backlog, captures, versions, lines)
     waiting.clear(within)
 
 

@@ -11,19 +11,19 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsnap.functions.times import day_of
 from gridsnap.operators import copies
 from gridsnap.operators.carry_forward import meets_staging
-from gridsnap.operators.copies import DELIVERY, chosen_copies, distinct_captures
+from gridsnap.operators.copies import DELIVERY
 from gridsnap.operators.history import is_sync_failure
 from gridsnap.operators.id_sets import block_size, in_blocks, to_blocks
 from gridsnap.operators.joins import lookup, union_all
 from gridsnap.operators.pages import is_load
 from gridsnap.operators.replacement import drop_superseded
-from gridsnap.session import compact, materialised, spread
+from gridsnap.session import Metrics, compact, materialised, spread
 from gridsnap.sources.catalog import LEDGERS, TableRoot
 from gridsnap.sources.partitions import Partitions, among, between_days
 
@@ -88,44 +88,38 @@ def parse_unfinished(
 
     One scan of the ids finds both the copies and the finished captures. Tasks are then sent the
     shorter of two lists: the captures to skip or to take care with, or the captures to take. Only
-    if both are too long does anything more than ids go through a shuffle.
+    if both are too long, or copies cannot be told apart, do more than ids go through a shuffle.
     """
-    is_marked, sizes = DELIVERY in captures.columns, Observation()
-    if not is_marked:
-        captures = captures.withColumn(DELIVERY, F.lit(0))
-    is_pending = F.col("_done") != (1 << len(targets)) - 1
-    lists = {"left": (F.col("_done") != 0) | (F.col("_copies") > 1), "inner": is_pending}
-    counts = [F.count_if(listed).alias(how) for how, listed in lists.items()]
-    states = _states(tables, ledger_name, captures, targets)
-    known = F.count_if(F.col("_done") != 0).alias("known")
-
-    with materialised(states.observe(sizes, known, *counts)) as states:
-        how = min(lists, key=sizes.get.get)
-        choices, fits = states.where(lists[how]), sizes.get[how] <= copies.BROADCAST_CAPTURES
-        rows, is_distinct = (spread(captures), True) if is_marked else (captures, False)
-        if sizes.get["known"] or (fits and sizes.get["left"]):
-            rows = chosen_copies(rows, F.broadcast(choices) if fits else choices, how)
+    is_known, is_pending = F.col("_done") != 0, F.col("_done") != (1 << len(targets)) - 1
+    lists = {"left": is_known | (F.col("_copies") > 1), "inner": is_pending}
+    counted = {**lists, "known": is_known, "alike": F.col("_alike")}
+    metrics = Metrics(**{name: F.count_if(condition) for name, condition in counted.items()})
+
+    with materialised(metrics.watch(_states(tables, ledger_name, captures, targets))) as states:
+        counts = metrics.of(states)
+        how = min(lists, key=counts.get)
+        choices, fits = states.where(lists[how]), counts[how] <= copies.BROADCAST_CAPTURES
+        rows, has_copies = spread(captures) if DELIVERY in captures.columns else captures, False
+        if counts["known"] or (fits and counts["left"]):
+            rows = copies.chosen_copies(rows, F.broadcast(choices) if fits else choices, how)
             rows = rows.withColumn("_done", F.zeroifnull("_done")).where(is_pending)
         else:
-            rows, is_distinct = rows.withColumn("_done", F.lit(0)), is_distinct and fits
+            rows, has_copies = rows.withColumn("_done", F.lit(0)), counts["left"] > 0
         finished = F.filter(F.lit(list(targets)), lambda _, bit: F.getbit("_done", bit) == 1)
-        pages = parse(rows.withColumn("finished", finished).drop(DELIVERY, "_done", "_copies"))
-        yield pages if is_distinct else distinct_captures(pages)
+        pages = parse(rows.withColumn("finished", finished).drop(DELIVERY, "_done"))
+        yield copies.distinct_captures(pages) if has_copies or counts["alike"] else pages
 
 
 def _states(
     tables: TableRoot, ledger_name: str, captures: DataFrame, targets: Sequence[str]
 ) -> DataFrame:
-    """Per capture its `_copies`, the `_chosen` one, and a bit for each target that is `_done`."""
-    rows = captures.select("capture_id", DELIVERY, F.lit(0).cast("long").alias("_done"))
+    """Per capture the choice of a copy, and a bit for each target that is `_done`."""
+    rows = captures.select("capture_id", copies.delivery(captures), F.lit(0).alias("_done"))
     if tables[ledger_name].exists():
         entries = finished_around(tables, ledger_name, captures)
         rows = rows.union(entries.select("capture_id", F.lit(None), _bits("loaded_into", targets)))
-    states = compact(rows).groupBy("capture_id").agg(
-        F.count(DELIVERY).alias("_copies"),
-        F.min(DELIVERY).alias("_chosen"),
-        F.bit_or("_done").alias("_done"),
-    )
+    by_capture = compact(rows).groupBy("capture_id")
+    states = by_capture.agg(*copies.choice_of_copy(), F.bit_or("_done").alias("_done"))
     return states.where(F.col("_copies") > 0)
 
 

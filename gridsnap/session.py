@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Thread
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gridsnap.files import hadoop_path
 
@@ -36,6 +37,8 @@ DEFAULT_SETTINGS = {
 
 # Files of up to this size in all are worked through faster by one task than they are shuffled.
 SMALL_BYTES = 2 << 20
+# How long observed metrics are waited for before they are computed again.
+_METRICS_SECONDS = 30
 
 # The work folders of the innermost `scratch_scope`.
 _SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
@@ -163,6 +166,29 @@ def materialised(frame: DataFrame, *split_by: str) -> Iterator[DataFrame]:
         _remove_work_folder(spark, scratch)
 
 
+class Metrics:
+    """Aggregates of bounded size that are taken while a frame is written, without a further job."""
+
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates = [value.alias(name) for name, value in aggregates.items()]
+        self._observation = Observation()
+
+    def watch(self, frame: DataFrame) -> DataFrame:
+        """The frame to write."""
+        return frame.observe(self._observation, *self._aggregates)
+
+    def of(self, written: DataFrame) -> dict:
+        """The values by name.
+
+        They travel as an event, which a busy Spark may drop. Then the written rows are read again.
+        """
+        values = {}
+        waiting = Thread(target=lambda: values.update(self._observation.get), daemon=True)
+        waiting.start()
+        waiting.join(_METRICS_SECONDS)
+        return dict(values) or written.agg(*self._aggregates).first().asDict()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached for the length of a block; lost blocks are recomputed from lineage."""

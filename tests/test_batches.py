@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gridsnap import files, session
@@ -67,6 +68,20 @@ def test_too_many_copies_to_list_are_dropped_by_a_shuffle(landed, monkeypatch):
     assert "Broadcast" not in physical_plan(pages) and values(pages, "portal_id") == [1, 2, 3]
 
 
+def test_copies_from_one_place_in_a_file_count_once_too(tables, landed):
+    captures = landed(pages_of(1, 2))
+    assert values(parse_pages(captures.union(captures)), "portal_id") == [1, 2]
+    for delivered in (captures.where("portal_id = 1"), captures):
+        loads.load_history(tables, delivered.union(delivered))
+    assert values(tables["sync_history"].read(), "portal_id") == [1, 2]
+
+
+def test_metrics_that_never_arrive_are_computed_again(tables, landed, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {})
+    loads.load_history(tables, landed(pages_of(1, 1, 2)))
+    assert values(tables["sync_history"].read(), "portal_id") == [1, 2]
+
+
 def test_the_plans_for_large_batches_give_the_same_tables(
     spark, tables, world, world_dir, monkeypatch
 ):
