@@ -51,7 +51,8 @@ LOADS = {
     "inventory-by-timetable": partial(loads.load_by_timetable, reports=[INVENTORY]),
     "history": loads.load_history,
     "carry-forward": partial(loads.load_lag, carry_forward=True),
-    "database": lambda root, landed: mirror.refresh_database(root, landed, _connection(root.spark)),
+    "database": lambda root, landed: _refresh_database(root, landed, resend=False),
+    "resend-database": lambda root, landed: _refresh_database(root, landed, resend=True),
     "version-days": loads.load_version_days,
     "refresh-staging": loads.refresh_staging,
     "replace-staging": loads.replace_staging,
@@ -351,6 +352,10 @@ def _captures(arguments: Namespace) -> AbstractContextManager[DataFrame]:
     return transfer.accepted_captures(tables, arguments.captures, arguments.format)
 
 
+def _refresh_database(tables: TableRoot, captures: DataFrame, resend: bool) -> None:
+    mirror.refresh_database(tables, captures, _connection(tables.spark), resend)
+
+
 def _connection(spark: SparkSession) -> database.Connection:
     connection = database.configured_connection(spark)
     if connection is None:

@@ -9,7 +9,7 @@ import pytest
 from gridsnap.cli import main
 from gridsnap.queries.loads import LENIENT_KIOSK
 from gridsnap.queries.registry import QUERIES
-from tests.builders import as_json, capture, captures_frame, lag_cells, values, version_cells
+from tests.builders import as_json, blank, capture, captures_frame, lag_cells, values, version_cells
 
 
 def test_load_maintain_and_report(spark, tables, tmp_path):
@@ -64,6 +64,24 @@ def test_json_lines_through_every_entrance(spark, tables, tmp_path):
     assert stored("imported_errors", "kind") == ["rejected"]
 
 
+def test_ingest_repair_carry_and_look_back(spark, tables, tmp_path, capsys):
+    landing, rules, staged = (str(tmp_path / name) for name in ("landing", "rules.json", "staged"))
+    first = capture(1, "07:02", [lag_cells("T1"), [*lag_cells("T2"), "one more"]])
+    pages = captures_frame(spark, first, blank(2, "08:02"), capture(3, "09:02", []))
+    pages.coalesce(1).write.parquet(landing)
+    (tmp_path / "rules.json").write_text(json.dumps({"ignore_extra_cells": True}))
+
+    main(["init", tables.path])
+    for state in ("new", "unchanged"):
+        main(["ingest", "cycle", landing, tables.path])
+        assert f"{state}|" in capsys.readouterr().out
+    main(["repair", rules, tables.path])
+    main(["load", "carried-cycle", landing, tables.path])
+    main(["staging", tables.path, "--as-of", "2024-03-01 08:30", "--output", staged])
+    assert values(tables["sync_history"].read(), "store_code") == ["T1", "T1", "T2", "T2"]
+    assert values(spark.read.parquet(staged), "store_code") == ["T1", "T2"]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listing = capsys.readouterr().out
@@ -78,6 +96,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         (["query", "expire_history", "data", "--set", "weeks=1"], "no parameter"),
         (["query", "expire_history", "data", "--set", "days=many"], "days"),
         (["load-spec", "missing.json", "captures", "root"], "missing.json"),
+        (["repair", "missing.json", "root"], "missing.json"),
         (["query", "lag_rollup", "missing"], "does not exist"),
         (["init", "root", "--adopt", "missing"], "Not found"),
         (["expire", "mistyped", "--as-of", "2024-03-01"], "not a table root"),

@@ -188,6 +188,24 @@ def test_a_refresh_replaces_only_the_loaded_feeds_and_days(spark, tables):
         assert stored("pos_versions") == days
 
 
+def test_a_refresh_sends_only_what_that_database_has_not_had(spark, tables, monkeypatch):
+    def sent(url, delivered, **options):
+        stores = []
+
+        def note(rows, *_):
+            stores.extend(values(rows, "store_code"))
+
+        monkeypatch.setattr(database, "replace_rows", note)
+        captures = captures_frame(spark, *delivered)
+        mirror.refresh_database(tables, captures, database.Connection(url), **options)
+        return stores
+
+    # The addresses are made up, and nothing connects to them.
+    days = [capture(n, f"2024-03-0{n}", [version_cells("pos", f"T{n}")], "pos") for n in (1, 2)]
+    assert sent("jdbc:one", days[:1]) == ["T1"] and sent("jdbc:one", days) == ["T2"]
+    assert sent("jdbc:other", days) == sent("jdbc:one", days, resend=True) == ["T1", "T2"]
+
+
 def test_fractions_of_a_second_are_kept_or_refused(spark):
     # The address is made up, and nothing connects to it.
     connection = database.Connection("jdbc:mysql://host/db")
