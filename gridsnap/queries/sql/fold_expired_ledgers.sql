@@ -1,5 +1,5 @@
 -- uses: page_outcomes
-WITH entries AS (
+WITH finished AS (
     SELECT 'outcome_ledger' AS ledger, captured_at, false AS still_decides FROM page_outcomes
     UNION ALL
     SELECT 'load_ledger', captured_at,
@@ -14,5 +14,5 @@ WITH entries AS (
 SELECT ledger, captured_at::DATE AS day,
        count(*) FILTER (captured_at >= DATE '2024-02-29' OR still_decides) AS entries,
        count(*) - entries AS folded
-FROM entries
+FROM finished
 GROUP BY 1, 2

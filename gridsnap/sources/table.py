@@ -143,12 +143,11 @@ class Table:
         self.recover()
         stored = self.scan(within)
         offered = stored.limit(0) if add is None else self._conform(add)
-        if is_small((keep or _unchanged)(stored.unionByName(offered))):
-            stored, offered = map(_joined_in_place, (stored, offered))
-            keep = keep and _applied_in_place(keep)
+        if keep and is_small(keep(stored.unionByName(offered))):
+            keep = _applied_in_place(keep)
         if not (keep and self.exists()):
             if add is not None:
-                self._append((keep or _unchanged)(self._missing(offered, stored)), within)
+                self._append(self._missing(keep(offered) if keep else offered, stored), within)
         elif cleared:
             shrinking = _as_rows(self.filled(cleared))
             growing = None if add is None else ~self._among(shrinking)
@@ -229,6 +228,8 @@ class Table:
         if not self.layout.key:
             return offered
         known = stored.select(*self.layout.key).where(F.col(self.layout.key[0]).isNotNull())
+        if is_small(offered) and is_small(known):
+            offered, known = _joined_in_place(offered), known.coalesce(1)
         return lookup(offered, known, self.layout.key, "left_anti")
 
     def _changes(self, stored: DataFrame, offered: DataFrame, keep: RowRule) -> tuple[set, ...]:
@@ -324,10 +325,6 @@ def _as_rows(partitions: Iterable[Values]) -> set[Row]:
     return {Row(**values) for values in partitions}
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def _joined_in_place(rows: DataFrame) -> DataFrame:
     """Few rows in one partition, to be joined there with neither a shuffle nor a broadcast.
 
@@ -337,7 +334,6 @@ def _joined_in_place(rows: DataFrame) -> DataFrame:
 
 
 def _applied_in_place(keep: RowRule) -> RowRule:
-    """A join hint holds for one join only, so the rule's own join needs another."""
     return lambda rows: keep(_joined_in_place(rows))
 
 

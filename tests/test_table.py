@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridsnap.files import path_exists
 from gridsnap.schemas import LONG, TIME, schema
 from gridsnap.session import CHECKPOINT_SETTING, materialised, run_together, shared_folder
+from gridsnap.sources import table as table_module
 from gridsnap.sources.catalog import by_day
 from gridsnap.sources.partitions import between_days, on_days
 from gridsnap.sources.table import Layout
@@ -63,6 +64,14 @@ def test_only_partitions_that_lose_rows_are_rewritten(spark, table):
     assert [os.path.dirname(file) for file in before - data_files(table.path)] == ["day=2024-03-01"]
 
 
+def test_named_partitions_are_rewritten_and_the_append_never_reads_them(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "run_together", lambda _, writes: [w() for w in writes[::-1]])
+    before, cleared = data_files(table.path), on_days([date(2024, 3, 1), None])
+    table.merge(rows(spark, {3: 2, 6: 1, 7: 2}), without(1, 5), cleared=cleared)
+    assert values(table.read(), "id") == [2, 3, 4, 6, 7]
+    assert len(before - data_files(table.path)) == 2 and len(table.filled()) == 3
+
+
 def test_repeating_a_merge_touches_no_file(spark, table):
     table.merge(rows(spark, {6: 1, 7: None}), without(1))
     once = data_files(table.path)
