@@ -52,7 +52,10 @@ def count_terms(words: Words, vocabulary: pa.Array) -> SparseRows:
 
 
 def label_strengths(counts: SparseRows, shares: np.ndarray, n_terms: int) -> np.ndarray:
-    """The chance that each term alone brings about a label, which rows have to these `shares`."""
+    """The chance that each term alone brings about a label, which rows have to these `shares`.
+
+    It is discounted by the chance that the term goes with the label by accident.
+    """
     marked = counts.take(np.flatnonzero(shares))
     seen = np.bincount(counts.terms, minlength=n_terms) + _HARMLESS_TEXTS
     strengths, leak = np.full(n_terms, 0.01), 0.01
@@ -61,7 +64,7 @@ def label_strengths(counts: SparseRows, shares: np.ndarray, n_terms: int) -> np.
         credit = shares[shares > 0] / (1 - (1 - leak) * np.exp(spared))
         strengths = strengths * np.bincount(marked.terms, credit[marked.rows], n_terms) / seen
         leak = (leak * credit.sum() + 1) / (counts.size + 2)
-    return strengths
+    return strengths * _credibility(counts, shares, n_terms)
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -78,6 +81,19 @@ def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return 1 + np.log(max(documents[-1], 2) / np.append(documents[:-1], 2))
 
 
+def _credibility(counts: SparseRows, shares: np.ndarray, n_terms: int) -> np.ndarray:
+    """From 0 to 1, how far a term's likelihood ratio outweighs the number of terms as common."""
+    seen = np.bincount(counts.terms, minlength=n_terms)
+    marked = np.bincount(counts.terms, shares[counts.rows], n_terms)
+    usual = (shares.sum() + 0.5) / (counts.size + 1)
+    surprise = sum(
+        found * np.log(np.maximum(found, 1e-9) / (seen * expected))
+        for found, expected in ((marked, usual), (seen - marked, 1 - usual))
+    )
+    rivals = n_terms - np.searchsorted(np.sort(seen), seen)
+    return 1 / (1 + rivals * np.exp(-surprise))
+
+
 def _count_documents(
     vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -81,6 +81,11 @@ def test_scores_and_evidence_equal_a_dense_brute_force(spark, corpus, model):
         credit = toxic / (1 - (1 - leak) * np.exp(has @ np.log1p(-strengths)))
         strengths = strengths * (credit @ has) / (has.sum(axis=0) + 3)
         leak = (leak * credit.sum() + 1) / (len(examples) + 2)
+    seen, marked, usual = has.sum(axis=0), toxic @ has, (toxic.sum() + 0.5) / (len(toxic) + 1)
+    for term in np.flatnonzero(seen):
+        ayes, noes, own = marked[term], seen[term] - marked[term], marked[term] / seen[term]
+        ratio = (own / usual) ** ayes * ((1 - own) / (1 - usual)) ** noes
+        strengths[term] *= ratio / (ratio + (seen >= seen[term]).sum())
     frequencies = np.where(has.any(axis=0), (np.vstack([counts, counts[:3]]) > 0).sum(axis=0), 1)
     idf = 1 + np.log((len(rows) + 4) / (frequencies + 1))
     weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf * (1 + EMPHASIS * strengths)
