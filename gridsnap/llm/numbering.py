@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsnap.llm.arrays import offsets_of
 from gridsnap.session import stored
 
+BROADCAST_BLOCKS = 2_000_000
+
+# More blocks than that are summed in this many ranges.
+_RANGES = 1024
 # Spark's increasing ids hold the partition above this many bits, and the row's rank below.
 _RANK_BITS = 33
 
@@ -33,16 +37,36 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
     return chain_ranks(stored(ranked, "numbered"), ["task"])
 
 
-def chain_ranks(ranked: DataFrame, block: Sequence[str]) -> tuple[DataFrame, int]:
+def chain_ranks(
+    ranked: DataFrame, block: Sequence[str], broadcast_blocks: int = BROADCAST_BLOCKS
+) -> tuple[DataFrame, int]:
     """Turn a `rank` within each block into a `number` that runs on through the sorted blocks.
 
-    `ranked` must be stored, and hold a fixed number of blocks per task that wrote it. That bounds
-    the table of block sizes, which is collected and broadcast.
+    `ranked` must be stored, and its `block` columns never null. At most `broadcast_blocks` starts
+    of blocks are sent to the tasks, which never changes a number.
     """
-    sizes = ranked.groupBy(*block).count().toArrow()
-    sizes = sizes.sort_by([(name, "ascending") for name in block])
-    offsets = offsets_of(sizes["count"].to_numpy())
-    starts = sizes.select(block).append_column("block_start", pa.array(offsets[:-1]))
-    joined = ranked.join(F.broadcast(ranked.sparkSession.createDataFrame(starts)), list(block))
+    sizes = ranked.groupBy(*block).agg(F.count("*").alias("size"))
+    starts, total = _block_starts(sizes, block, broadcast_blocks)
+    joined = ranked.join(starts, list(block))
     numbered = joined.withColumn("number", F.col("block_start") + F.col("rank"))
-    return numbered.drop("block_start", "rank"), int(offsets[-1])
+    return numbered.drop("block_start", "rank"), total
+
+
+def _block_starts(sizes: DataFrame, block: Sequence[str], most: int) -> tuple[DataFrame, int]:
+    """Each block's `block_start`, the `size` of all blocks before it; and the size of them all.
+
+    Over `most` blocks are summed by tasks, a range each, and only the ranges' sums are collected.
+    """
+    few = sizes.orderBy(*block).limit(most + 1).toArrow()
+    if len(few) <= most:
+        offsets = offsets_of(few["size"].to_numpy())
+        starts = few.select(block).append_column("block_start", pa.array(offsets[:-1]))
+        return F.broadcast(sizes.sparkSession.createDataFrame(starts)), int(offsets[-1])
+
+    ranges = sizes.repartitionByRange(min(most, _RANGES), *block)
+    ranges = stored(ranges.withColumn("range", F.spark_partition_id()), "block-sizes")
+    sums = ranges.groupBy("range").agg(F.sum("size").alias("size"))
+    range_starts, total = _block_starts(sums, ["range"], most)
+    so_far = F.sum("size").over(Window.partitionBy("range").orderBy(*block))
+    start = (F.col("block_start") + so_far - F.col("size")).alias("block_start")
+    return ranges.join(range_starts, "range").select(*block, start), total
