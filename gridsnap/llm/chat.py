@@ -1,14 +1,16 @@
 """Formatting conversations for fine-tuning, with a mask over the text that carries the loss.
 
 A template is compiled once (see `template_compiler`), and tasks run its closures. Turns are
-shuffled once, by conversation. A conversation beyond a bounded number of turns is numbered by a
-range sort instead and rendered in parts, so that none has to fit into one task.
+shuffled once, by conversation. A conversation beyond a bounded number of turns or bytes is numbered
+by a range sort instead and rendered in parts, so that none has to fit into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,13 +26,17 @@ _RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 4096
+    turns: DataFrame,
+    template: ChatTemplate,
+    turns_per_part: int = 4096,
+    bytes_per_part: int = 8 << 20,
 ) -> DataFrame:
     """Render the rows `conv_id`, `turn`, `role`, `text` of each conversation in order of `turn`.
 
     Returns `conv_id`, `part`, `n_parts`, the formatted `text` and `loss_spans`, the ranges of its
     code points that the template marks as generated. A conversation of up to `turns_per_part` turns
-    is one row; the text of a longer one is that of its parts in order.
+    and `bytes_per_part` bytes of roles and texts is one row; the text of a longer one is that of
+    its parts in order. A very long turn is never cut, so a part may exceed those bytes by its last.
 
     A null role or text is empty, a null turn comes last, and the rows with a null `conv_id` are one
     conversation. Rows with the same turn are ordered by role and text, and repeated rows all
@@ -49,35 +55,56 @@ def format_conversations(
         ]
         return pa.array(rendered, _RENDERED)
 
-    rendered = render("messages", F.col("part") * turns_per_part, "total").alias("rendered")
-    parts = _gather_parts(turns, turns_per_part).select("conv_id", "part", "n_parts", rendered)
+    parts = _gather_parts(turns, turns_per_part, bytes_per_part)
+    parts = parts.withColumn("rendered", render("messages", "skipped", "total"))
     return parts.select("conv_id", "part", "n_parts", "rendered.*")
 
 
-def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each conversation's `total` of turns, and each `part` with its sorted `messages`."""
+def _gather_parts(turns: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
+    """Each `part` with its sorted `messages`, which follow `skipped` of a `total` of turns."""
     turns = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
         whole_text("role"),
         whole_text(),
-    )
+    ).withColumn("size", F.octet_length("role").cast("long") + F.octet_length("text"))
     messages = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("messages")
 
     def in_one_part(rows: DataFrame) -> DataFrame:
         gathered = rows.groupBy("conv_id").agg(F.count("*").alias("total"), messages)
-        return gathered.selectExpr("*", "0L AS part", "1L AS n_parts")
+        return gathered.selectExpr("*", "0L AS skipped", "0L AS part", "1L AS n_parts")
 
-    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("total"))
-    long = stored(sizes.where(F.col("total") > turns_per_part), "long-conversations")
+    is_long = (F.count("*") > turns_per_part) | (F.sum("size") > bytes_per_part)
+    long = turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long")
+    long = stored(long.select("conv_id"), "long-conversations")
     if long.isEmpty():
         return in_one_part(turns)
 
-    long_turns = lookup(turns, long, ["conv_id"])
-    numbered = number_rows(long_turns, ["conv_id", *_TURN_ORDER])[0].select("row.*", "number")
-    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-    part = F.floor((F.col("number") - F.col("first")) / turns_per_part).alias("part")
-    split = lookup(numbered, firsts, ["conv_id"]).groupBy("conv_id", part, "total").agg(messages)
-    split = split.withColumn("n_parts", F.ceil(F.col("total") / turns_per_part))
+    placed = _count_off(lookup(turns, long, ["conv_id"]), _TURN_ORDER, "position", "total")
+    starts = _part_starts(placed, turns_per_part, bytes_per_part)
+    firsts = starts.where(F.col("position") == F.col("skipped")).drop("position")
+    split = lookup(placed, starts, ["conv_id", "position"]).groupBy("conv_id", "skipped", "total")
+    parts = _count_off(firsts, ["skipped"], "part", "n_parts")
+    split = lookup(split.agg(messages), parts, ["conv_id", "skipped"])
     return in_one_part(lookup(turns, long, ["conv_id"], "left_anti")).unionByName(split)
+
+
+def _count_off(rows: DataFrame, order: Sequence[str], position: str, total: str) -> DataFrame:
+    """Add each row's position from 0 in its conversation and their total, under these names."""
+    numbered = number_rows(rows, ["conv_id", *order])[0].select("row.*", "number")
+    extent = (F.min("number").alias("first"), F.count("*").alias(total))
+    placed = lookup(numbered, numbered.groupBy("conv_id").agg(*extent), ["conv_id"])
+    return placed.withColumn(position, F.col("number") - F.col("first")).drop("number", "first")
+
+
+def _part_starts(placed: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
+    """For each turn's `position`, the turns `skipped` before its part. No text is read for this.
+
+    A conversation is cut into stretches by its turns, and each stretch again by its running bytes.
+    """
+    stretches = placed.withColumn("stretch", F.floor(F.col("position") / turns_per_part))
+    so_far = F.sum("size").over(Window.partitionBy("conv_id", "stretch").orderBy("position"))
+    pieces = stretches.withColumn("piece", F.floor((so_far - F.col("size")) / bytes_per_part))
+    skipped = F.min("position").over(Window.partitionBy("conv_id", "stretch", "piece"))
+    return stored(pieces.select("conv_id", "position", skipped.alias("skipped")), "part-starts")

@@ -176,5 +176,26 @@ def test_long_conversations_give_the_same_text_and_audit_in_parts(spark, turns_p
     assert bag(audit_formatted(formatted)) == bag(expected)
 
 
+def test_a_few_long_turns_are_split_by_their_bytes(spark):
+    lengths = [41, 41, 41, 400, 1, 1, 1, 1, 1, 1, 1]
+    conversations = {
+        None: [("assistant", f"{at % 10}" * length) for at, length in enumerate(lengths)],
+        1: [("user", "é" * 48), ("user", "")],
+        2: [("user", "é" * 48)],
+    }
+    rows = [
+        (conv_id, at, *message)
+        for conv_id, messages in conversations.items()
+        for at, message in enumerate(messages)
+    ]
+    formatted = format_conversations(turns(spark, rows), INSTRUCT, 6, bytes_per_part=100)
+    parts = sorted(formatted.collect(), key=lambda row: row.part)
+    for conv_id, sizes in {None: [2, 2, 2, 5], 1: [1, 1], 2: [1]}.items():
+        own = [row for row in parts if row.conv_id == conv_id]
+        found = [(row.part, row.n_parts, len(list(read_turns(row.text)))) for row in own]
+        assert found == [(part, len(sizes), size) for part, size in enumerate(sizes)]
+        assert "".join(row.text for row in own) == render(INSTRUCT, conversations[conv_id])[0]
+
+
 def test_empty_table(spark):
     assert audit_formatted(format_conversations(turns(spark, []), INSTRUCT)).collect() == []
