@@ -23,6 +23,7 @@ from gridsnap.operators.rejects import WiderRules
 from gridsnap.plans import backfill, custom, loads, mirror, repair, transfer, triage, upkeep
 from gridsnap.plans.batch import TablesNotWritten
 from gridsnap.plans.carrying import staging_as_of
+from gridsnap.plans.dead_letters import delivery_status
 from gridsnap.plans.landing import LandingJob
 from gridsnap.queries.registry import QUERIES
 from gridsnap.schemas import LONG, TIME, schema
@@ -146,6 +147,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--as-of", type=_local_time, required=True)
     sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
+    sub = command("spool", _spool, root=None)
+    sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
     sub = command("rollback", _rollback, root=None)
     sub.add_argument("--portal", type=int, nargs="+", required=True)
     sub.add_argument("--cut-off", type=_local_time, required=True)
@@ -232,6 +236,11 @@ def _staging(arguments: Namespace) -> None:
     _present(staging_as_of(_tables(arguments), arguments.as_of), arguments.output)
 
 
+def _spool(arguments: Namespace) -> None:
+    """Show the log entries and alerts that wait because their tables refused them."""
+    _present(delivery_status(_tables(arguments)).where("waiting > 0"), arguments.output)
+
+
 def _rollback(arguments: Namespace) -> None:
     """Remove one cut-off of some portals from the history."""
     tables = _tables(arguments)

@@ -10,7 +10,10 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridsnap.functions.times import day_of
+from gridsnap.operators.joins import lookup, union_all
 from gridsnap.sources.catalog import SPOOLS, TableRoot
 from gridsnap.sources.partitions import Partitions, among
 
@@ -33,3 +36,27 @@ def replay(tables: TableRoot, name: str) -> None:
     if places := spool.filled():
         tables[name].merge(spool.read(), within=among(places))
         spool.clear()
+
+
+def delivery_status(tables: TableRoot) -> DataFrame:
+    """Per `table_name`, portal, day and kind, the entries `delivered` and those still `waiting`.
+
+    `waiting_since` is the time of the oldest that waits. An entry that a stopped replay has left in
+    both places counts as delivered.
+    """
+
+    def entries(name: str) -> DataFrame:
+        delivered, key = tables[name].read(), tables[name].layout.key
+        waiting = lookup(tables[SPOOLS[name]].read(), delivered.select(*key), key, "left_anti")
+        return union_all(
+            rows.withColumns({"table_name": F.lit(name), "waits": F.lit(waits)})
+            for rows, waits in ((delivered, False), (waiting, True))
+        ).select("table_name", "portal_id", "logged_at", "kind", "waits")
+
+    waits, day = F.col("waits"), day_of("logged_at").alias("day")
+    groups = union_all(map(entries, SPOOLS)).groupBy("table_name", "portal_id", day, "kind")
+    return groups.agg(
+        F.count_if(~waits).alias("delivered"),
+        F.count_if(waits).alias("waiting"),
+        F.min(F.when(waits, F.col("logged_at"))).alias("waiting_since"),
+    )
