@@ -88,8 +88,8 @@ def top_products(queries: list[tuple], vectors: list[tuple], k: int) -> list[tup
     return results
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the secrets that the fixed patterns find."""
+def pattern_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the secrets that the fixed patterns find, or of `whole` matches."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = [
         ("assign", assign, 2, 6),
@@ -97,7 +97,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -72,7 +72,7 @@ def test_predicted_languages(spark, folder):
 def test_secret_spans(spark, sample_dir):
     expected = []
     for doc_id, text in read(sample_dir, "documents", "doc_id", "text"):
-        spans = brute_force.pattern_spans(text)
+        spans = brute_force.pattern_spans(text, whole=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, sha256(",".join("%s:%d:%d" % span for span in spans))))
     assert any(row[1] for row in expected)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridsnap.llm.queries import secret_spans
 from gridsnap.llm.secret_scan import PATTERN_KINDS, find_secrets, redact_secrets, scan_secrets
 from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, bag, documents
@@ -129,5 +130,12 @@ def test_scan_and_redaction_of_odd_rows(spark):
     assert not any(find_secrets(text) for _, text in masked)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_masked(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{"ab12" * 6}" secret=short')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert secret_spans(spark, str(tmp_path)).first().spans == "assign:2:35,hex:11:35"
+    assert redact_secrets(docs).first().text == '😀 Token = "[SECRET]" secret=short'
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
