@@ -12,23 +12,25 @@ Three tables are kept: `landing_manifest` has a row for each file that a run has
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridsnap.files import literal_path
 from gridsnap.functions.times import local_time
-from gridsnap.operators.joins import lookup
+from gridsnap.operators.joins import lookup, union_all
 from gridsnap.plans.loads import run_cycle
 from gridsnap.plans.transfer import accepted_json_lines
-from gridsnap.session import compact, materialised, stored
+from gridsnap.session import TASK_BYTES, compact, listing_in_few_tasks, materialised, stored
 from gridsnap.sources.captures import list_files, read_parquet_captures
 from gridsnap.sources.catalog import TableRoot
 
 STATES = ("new", "changed", "unchanged")
+# The most paths that the client holds and hands to one reader.
+FILES_PER_SCAN = 10_000
 
 _EDITION = ("file", "size", "modified_at")
 
@@ -38,16 +40,18 @@ class LandingJob:
     """A `load` that follows a folder of Parquet or JSON files.
 
     A file is finished only for the job of this `name`, so several jobs can follow one folder.
-    At most `max_files` files are read at a time, the oldest first.
+    Each file is opened once, the oldest first, and gathered with the others into a few large ones.
+    Every load rewrites the partitions it touches, so one takes them all, unless `max_files` is set.
     """
 
     name: str = "cycle"
     load: Callable[[TableRoot, DataFrame], object] = run_cycle
     file_format: str = "parquet"
-    max_files: int = 10_000
+    max_files: int | None = None
 
     def __post_init__(self) -> None:
-        if self.file_format not in ("parquet", "json") or self.max_files < 1:
+        takes_none = self.max_files is not None and self.max_files < 1
+        if self.file_format not in ("parquet", "json") or takes_none:
             raise ValueError("a landing job reads Parquet or JSON files, at least one at a time")
 
     def run(self, tables: TableRoot, folder: str) -> DataFrame:
@@ -66,9 +70,14 @@ class LandingJob:
         files = stored(files.withColumns(this_run), "listing")
         pending = files.where(F.col("state") != "unchanged").orderBy("modified_at", "file")
         oldest_first = pending.toLocalIterator()
-        while some := list(islice(oldest_first, self.max_files)):
-            in_turn = F.struct("modified_at", "file").between(*(_turn(some[at]) for at in (0, -1)))
-            self._ingest(tables, pending.where(in_turn), [file.path for file in some])
+        for first in oldest_first:
+            turn, parts = islice(chain([first], oldest_first), self.max_files), []
+            with ExitStack() as held:
+                while some := list(islice(turn, FILES_PER_SCAN)):
+                    parts.append(held.enter_context(self._read(tables, some)))
+                    newest = some[-1]
+                in_turn = F.struct("modified_at", "file").between(_turn(first), _turn(newest))
+                self._ingest(tables, pending.where(in_turn), union_all(parts))
 
         counts = [F.count_if(F.col("state") == state).alias(f"{state}_files") for state in STATES]
         tables["landing_runs"].insert(files.agg(*counts).withColumns(this_run))
@@ -82,12 +91,9 @@ class LandingJob:
         traced = self._own(tables["landed_captures"].read()).join(rows.count(), "capture_id")
         return traced.groupBy("file").agg(F.sum("count").alias("history_rows"))
 
-    def _ingest(self, tables: TableRoot, files: DataFrame, paths: Sequence[str]) -> None:
+    def _ingest(self, tables: TableRoot, files: DataFrame, captures: DataFrame) -> None:
         landed, ids = tables["landed_captures"], ["capture_id", "portal_id", "captured_at"]
-        with (
-            self._read(tables, paths) as captures,
-            materialised(compact(captures.select(*ids, "file"))) as found,
-        ):
+        with materialised(compact(captures.select(*ids, "file"))) as found:
             self.load(tables, captures.drop("file"))
             within = landed.around(found)
             firsts = compact(found).groupBy(ids).agg(F.min("file").alias("file"))
@@ -99,14 +105,20 @@ class LandingJob:
             tables["landing_manifest"].insert(finished.fillna(0, ["rows_read", "new_captures"]))
 
     @contextmanager
-    def _read(self, tables: TableRoot, paths: Sequence[str]) -> Iterator[DataFrame]:
-        spark, paths, file = tables.spark, list(map(literal_path, paths)), "_metadata.file_path"
-        if self.file_format == "parquet":
-            yield read_parquet_captures(spark, *paths).withColumn("file", F.col(file))
-        else:
-            lines = spark.read.text(paths).select("value", F.col(file).alias("file"))
-            with accepted_json_lines(tables, lines) as captures:
-                yield captures
+    def _read(self, tables: TableRoot, files: Sequence[Row]) -> Iterator[DataFrame]:
+        """Hold the captures of some files, in as many files as their size calls for."""
+        spark, paths = tables.spark, [literal_path(file.path) for file in files]
+        size, file = sum(file.size for file in files), F.col("_metadata.file_path")
+        tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+        with listing_in_few_tasks(spark):
+            if self.file_format == "parquet":
+                rows = read_parquet_captures(spark, *paths).withColumn("file", file)
+                gathered = materialised(rows.coalesce(tasks))
+            else:
+                lines = spark.read.text(paths).select("value", file.alias("file"))
+                gathered = accepted_json_lines(tables, lines.coalesce(tasks))
+        with gathered as captures:
+            yield captures
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("job") == self.name)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridsnap.plans import loads
+from gridsnap.plans import landing, loads
 from gridsnap.plans.batch import TablesNotWritten
 from gridsnap.plans.landing import LandingJob
 from gridsnap.schemas import CAPTURES
@@ -98,6 +98,20 @@ def test_each_job_has_its_own_manifest_and_reads_a_few_files_at_a_time(tables, f
     assert batches == [[2, 3], [1]]
 
 
+def test_many_files_are_opened_once_and_make_one_load(tables, folder, monkeypatch):
+    def note(_, captures):
+        assert not any(str(folder) in path for path in captures.inputFiles())
+        batches.append(values(captures, "capture_id"))
+
+    batches = []
+    monkeypatch.setattr(landing, "FILES_PER_SCAN", 2)
+    for hour in (1, 2, 3):
+        land(folder / f"f{hour}.parquet", listing(hour))
+    expected = [(f"f{hour}", "new", 1, 1) for hour in (1, 2, 3)]
+    assert run(LandingJob("notes", note), tables, folder) == expected
+    assert batches == [[1, 2, 3]]
+
+
 def test_json_lines_that_are_appended_to(tables, folder):
     job = LandingJob("history", loads.load_history, "json")
     # The second line is caught half written on purpose.
