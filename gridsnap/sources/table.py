@@ -228,7 +228,10 @@ class Table:
         if not self.layout.key:
             return offered
         known = stored.select(*self.layout.key).where(F.col(self.layout.key[0]).isNotNull())
-        if is_small(offered) and is_small(known):
+        if not is_small(known):
+            # Keys compress so well that Spark would take millions of them for a small table.
+            known = known.hint("merge")
+        elif is_small(offered):
             offered, known = _joined_in_place(offered), known.coalesce(1)
         return lookup(offered, known, self.layout.key, "left_anti")
 
