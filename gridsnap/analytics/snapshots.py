@@ -22,7 +22,7 @@ from gridsnap.operators.series import (
     sum_of,
     with_next,
 )
-from gridsnap.session import checkpoint
+from gridsnap.session import checkpoint, dealt
 from gridsnap.specs import FEEDS
 
 SERIES = ["portal_id", "feed"]
@@ -94,7 +94,7 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
         "stack(2, cut_off, true, NULL, next_cut_off, false, cut_off) AS (cut_off, now, previous)",
     )
     stores = (
-        sent.dropna(subset="cut_off")
+        dealt(sent.dropna(subset="cut_off"), [*SNAPSHOT, "store_code"], history)
         .groupBy(*SNAPSHOT, "store_code")
         .agg(F.max("now").alias("now"), F.max("previous").alias("previous"))
     )
