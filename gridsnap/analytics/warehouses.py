@@ -19,6 +19,7 @@ from gridsnap.operators.series import (
     sum_of,
     with_next,
 )
+from gridsnap.session import dealt
 from gridsnap.specs import STATUS_BEHIND, STATUS_OK
 
 _SUPPLIED_STORE = ["warehouse_code", "store_code"]
@@ -30,11 +31,16 @@ def supplied_stores(history: DataFrame) -> DataFrame:
 
 
 def lag_rollup(history: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each day's lagging stores per feed, at the levels `warehouse`, `region` and `total`."""
+    """Each day's lagging stores per feed, at the levels `warehouse`, `region` and `total`.
+
+    A store's day is reduced to one row per level, so that stores are then simply counted.
+    """
+    listed = in_snapshots(history).where(has_store()).withColumn("day", day_of("cut_off"))
+    placed = with_region(listed, stores).fillna({"region": "UNKNOWN"})
+    keys, amounts = ["day", "feed", "region", "warehouse_code"], ["row_count", "lags", "lag_sum"]
     per_store = (
-        in_snapshots(history)
-        .where(has_store())
-        .groupBy(day_of("cut_off").alias("day"), "feed", *_SUPPLIED_STORE)
+        dealt(placed, ["day", "feed", "store_code"], history)
+        .groupBy(*keys, "store_code")
         .agg(
             F.count("*").alias("row_count"),
             F.count("lag_minutes").alias("lags"),
@@ -42,24 +48,20 @@ def lag_rollup(history: DataFrame, stores: DataFrame) -> DataFrame:
             F.max("lag_minutes").alias("max_lag"),
         )
     )
-    keys = ["day", "feed", "region", "warehouse_code"]
-    level = (
-        F.when(F.col("region").isNull(), "total")
-        .when(F.col("warehouse_code").isNull(), "region")
-        .otherwise("warehouse")
-    )
-    measures = {
-        "row_count": F.sum("row_count"),
-        "stores": F.count_distinct("store_code"),
-        "avg_lag": F.try_divide(F.sum("lag_sum").cast("double"), F.sum("lags")),
-        "max_lag": F.max("max_lag"),
-    }
+    depth, region, warehouse = F.col("depth"), F.col("region"), F.col("warehouse_code")
+    rolled = {"region": F.when(depth > 0, region), "warehouse_code": F.when(depth > 1, warehouse)}
+    totals = [*(F.sum(name).alias(name) for name in amounts), F.max("max_lag").alias("max_lag")]
+    level = F.when(region.isNull(), "total").when(warehouse.isNull(), "region")
+    level = level.otherwise("warehouse").alias("level")
+    avg_lag = F.try_divide(F.col("lag_sum").cast("double"), "lags").alias("avg_lag")
     return (
-        with_region(per_store, stores)
-        .fillna({"region": "UNKNOWN"})
-        .groupingSets([keys, keys[:3], keys[:2]], *keys)
-        .agg(*[value.alias(name) for name, value in measures.items()])
-        .select(*keys[:2], level.alias("level"), *keys[2:], *measures)
+        per_store.withColumn("depth", F.explode(F.lit([0, 1, 2])))
+        .withColumns(rolled)
+        .groupBy(*keys, "depth", "store_code")
+        .agg(*totals)
+        .groupBy(*keys, "depth")
+        .agg(*totals, F.count("*").alias("stores"))
+        .select(*keys[:2], level, *keys[2:], "row_count", "stores", avg_lag, "max_lag")
     )
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from gridsnap import session
-from gridsnap.analytics import snapshots
+from gridsnap.analytics import snapshots, warehouses
 from gridsnap.sources.inputs import read_table
 from tests.builders import bag, physical_plan
 
@@ -31,3 +31,7 @@ def assert_dealt(spark, world_dir, monkeypatch):
 
 def test_snapshot_changes(assert_dealt):
     assert_dealt(snapshots.snapshot_changes)
+
+
+def test_lag_rollup(spark, world_dir, assert_dealt):
+    assert_dealt(lambda rows: warehouses.lag_rollup(rows, read_table(spark, world_dir, "stores")))
