@@ -71,9 +71,10 @@ def worst_stores(history: DataFrame, top: int = 10) -> DataFrame:
     Spark applies the rank limit before the shuffle as well, so a large warehouse sends only `top`
     rows from each task.
     """
+    listed = in_snapshots(supplied_stores(history)).withColumn("day", day_of("cut_off"))
     stores = (
-        in_snapshots(supplied_stores(history))
-        .groupBy(*_SUPPLIED_STORE, day_of("cut_off"))
+        dealt(listed, [*_SUPPLIED_STORE, "day"], history)
+        .groupBy(*_SUPPLIED_STORE, "day")
         .agg(F.count_distinct(*SNAPSHOT).alias("snapshots"), F.max("lag_minutes").alias("max_lag"))
         .groupBy(_SUPPLIED_STORE)
         .agg(

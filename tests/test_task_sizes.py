@@ -35,3 +35,7 @@ def test_snapshot_changes(assert_dealt):
 
 def test_lag_rollup(spark, world_dir, assert_dealt):
     assert_dealt(lambda rows: warehouses.lag_rollup(rows, read_table(spark, world_dir, "stores")))
+
+
+def test_worst_stores(assert_dealt):
+    assert_dealt(warehouses.worst_stores)
