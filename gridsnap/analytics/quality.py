@@ -10,6 +10,7 @@ from gridsnap.analytics.warehouses import supplied_stores
 from gridsnap.functions.choices import has_store
 from gridsnap.functions.times import day_of, seconds_between
 from gridsnap.operators.joins import lookup
+from gridsnap.session import dealt
 
 _VALUES = ["store_code", "warehouse_code", "trx_ts", "server_ts", "lag_minutes"]
 
@@ -53,8 +54,9 @@ def audit_history(history: DataFrame, stores: DataFrame) -> DataFrame:
         "unknown_store": F.when(has_store() & F.col("known").isNull(), copies),
     }
     known = stores.select("store_code", F.lit(True).alias("known"))
+    distinct = dealt(history, history.columns, history).groupBy(history.columns).count()
     return (
-        lookup(history.groupBy(history.columns).count(), known, ["store_code"], "left")
+        lookup(distinct, known, ["store_code"], "left")
         .groupBy("portal_id", day_of("cut_off").alias("day"))
         .agg(*[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()])
     )

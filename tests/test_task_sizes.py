@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from gridsnap import session
-from gridsnap.analytics import snapshots, warehouses
+from gridsnap.analytics import quality, snapshots, warehouses
 from gridsnap.sources.inputs import read_table
 from tests.builders import bag, physical_plan
 
@@ -39,3 +39,7 @@ def test_lag_rollup(spark, world_dir, assert_dealt):
 
 def test_worst_stores(assert_dealt):
     assert_dealt(warehouses.worst_stores)
+
+
+def test_audit_history(spark, world_dir, assert_dealt):
+    assert_dealt(lambda rows: quality.audit_history(rows, read_table(spark, world_dir, "stores")))
