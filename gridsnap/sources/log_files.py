@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsnap.operators.series import count_of_rows, running
+from gridsnap.session import listing_in_few_tasks
 
 _PORTAL_FOLDER = r"/portal_id=(-?\d+)/[^/]+\z"
 
@@ -18,9 +19,10 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     split, so a split that is read again is numbered the same.
     """
     portal = F.regexp_extract("_metadata.file_path", _PORTAL_FOLDER, 1)
+    with listing_in_few_tasks(spark):
+        text = spark.read.text(path, recursiveFileLookup=True)
     lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(portal != "")
+        text.where(portal != "")
         .select(
             portal.cast("bigint").alias("portal_id"),
             F.col("_metadata.file_path").alias("file"),

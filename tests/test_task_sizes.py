@@ -10,6 +10,7 @@ import pytest
 from gridsnap import session
 from gridsnap.analytics import quality, snapshots, warehouses
 from gridsnap.sources.inputs import read_table
+from gridsnap.sources.log_files import read_log_files
 from tests.builders import bag, physical_plan
 
 
@@ -43,3 +44,18 @@ def test_worst_stores(assert_dealt):
 
 def test_audit_history(spark, world_dir, assert_dealt):
     assert_dealt(lambda rows: quality.audit_history(rows, read_table(spark, world_dir, "stores")))
+
+
+def test_log_folders_are_not_listed_by_a_task_each(spark, tmp_path):
+    for portal in range(150):
+        (tmp_path / f"portal_id={portal}").mkdir()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        read_log_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
