@@ -19,12 +19,14 @@ from gridsnap.operators.errors import build_error_log, fault_alerts, write_fault
 from gridsnap.operators.pages import check_pages, is_load
 from gridsnap.plans.dead_letters import REFUSALS, deliver, replay
 from gridsnap.plans.ledger import Parse, loaded_captures, parse_unfinished
-from gridsnap.session import Metrics, compact, materialised, start_action
+from gridsnap.session import Metrics, compact, dealt, materialised, start_action
 from gridsnap.sources.catalog import BY_FEED, PORTAL_BUCKET, SPOOLS, TableRoot, same_buckets
 from gridsnap.sources.partitions import Partitions, Values, among, between_days
 from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
+_NEIGHBOUR_BITS = 6
+
 
 class TablesNotWritten(RuntimeError):
     """Some tables could not be updated. The rest of the load is done, and a rerun catches up."""
@@ -185,6 +187,8 @@ def unfinished_pages(
         raise ValueError("steps run side by side, so each needs a table of its own")
     with parse_unfinished(tables, ledger_name, captures, targets, parse) as pages:
         pages = pages.drop("header", "fingerprint").withColumn("part", F.lit(part).cast("string"))
+        # A split's pages unpack to more than one task should sort; neighbours stay together.
+        pages = dealt(pages, [F.shiftright("capture_id", _NEIGHBOUR_BITS)], captures)
         # Sorted, so that the readers of one report can skip through the files.
         pages = pages.sortWithinPartitions("part", "report")
         metrics = Metrics(places=F.to_json(F.collect_set(_place(tables, steps))))

@@ -9,9 +9,12 @@ import pytest
 
 from gridsnap import session
 from gridsnap.analytics import quality, snapshots, warehouses
+from gridsnap.operators.pages import check_pages
+from gridsnap.plans.batch import unfinished_pages
+from gridsnap.plans.steps import append_snapshots
 from gridsnap.sources.inputs import read_table
 from gridsnap.sources.log_files import read_log_files
-from tests.builders import bag, physical_plan
+from tests.builders import bag, capture, captures_frame, lag_cells, physical_plan, values
 
 
 @pytest.fixture
@@ -59,3 +62,17 @@ def test_log_folders_are_not_listed_by_a_task_each(spark, tmp_path):
     (job,) = tracker.getJobIdsForGroup("listing")
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
+
+
+def test_the_pages_of_one_large_split_are_sorted_by_many_tasks(spark, tables, monkeypatch):
+    ids = range(1000, 9000, 200)
+    landed = captures_frame(spark, *(capture(number, "07:01", [lag_cells()]) for number in ids))
+    captures = session.stored(landed.coalesce(1), "captures")
+    size = Path(captures.inputFiles()[0].removeprefix("file:")).stat().st_size
+    monkeypatch.setattr(session, "TASK_BYTES", size // (spark.sparkContext.defaultParallelism + 3))
+    with unfinished_pages(tables, captures, [append_snapshots], check_pages) as pages:
+        assert len(pages.rows.inputFiles()) > 2 and values(pages.rows, "capture_id") == list(ids)
+        assert len(pages.places) == 1
+    nothing = captures.where("portal_id = 2")
+    with unfinished_pages(tables, nothing, [append_snapshots], check_pages) as pages:
+        assert pages.places == []
