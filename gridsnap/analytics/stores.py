@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsnap.analytics.snapshots import SNAPSHOT, in_snapshots, listings
+from gridsnap.analytics.snapshots import SNAPSHOT, in_snapshots
 from gridsnap.analytics.versions import is_outdated
 from gridsnap.functions.choices import has_status, has_store, is_report
 from gridsnap.functions.times import day_of
 from gridsnap.operators.exceptions import Choice, among, with_region
 from gridsnap.operators.joins import lookup
 from gridsnap.operators.series import max_of, running, sum_of
-from gridsnap.session import checkpoint
+from gridsnap.session import checkpoint, dealt
 from gridsnap.specs import KIOSK, POS, STATUS_BEHIND, STATUS_OUTDATED
 
 _STORE = ["portal_id", "store_code"]
@@ -49,12 +49,16 @@ def work_list(
 def daily_scorecard(history: DataFrame, versions: DataFrame, stores: DataFrame) -> DataFrame:
     """One health record per store and day on which it was behind or ran an outdated program."""
     snapshot_day = day_of("cut_off").alias("day")
-    listed = listings(history).select(*_STORE, snapshot_day, "cut_off", "max_lag")
+    listed = in_snapshots(history).where(has_store())
+    listed = listed.select(*_STORE, snapshot_day, "feed", "cut_off", "lag_minutes")
     outdated = versions.where(is_outdated()).select(
         *_STORE, day_of("loaded_at").alias("day"), "report", "program"
     )
+    rows = listed.unionByName(outdated, allowMissingColumns=True)
     cards = (
-        listed.unionByName(outdated.distinct(), allowMissingColumns=True)
+        dealt(rows, [*_STORE, "day"], rows)
+        .groupBy(*_STORE, "day", "feed", "cut_off", "report", "program")
+        .agg(F.max("lag_minutes").alias("max_lag"))
         .groupBy(*_STORE, "day")
         .agg(
             F.count("cut_off").alias("listed"),

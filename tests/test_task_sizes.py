@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 
 from gridsnap import session
-from gridsnap.analytics import quality, snapshots, warehouses
+from gridsnap.analytics import quality, snapshots, stores, warehouses
 from gridsnap.operators.pages import check_pages
 from gridsnap.plans.batch import unfinished_pages
 from gridsnap.plans.steps import append_snapshots
-from gridsnap.sources.inputs import read_table
+from gridsnap.sources.inputs import read_table, read_versions
 from gridsnap.sources.log_files import read_log_files
 from tests.builders import bag, capture, captures_frame, lag_cells, physical_plan, values
 
@@ -21,13 +21,14 @@ from tests.builders import bag, capture, captures_frame, lag_cells, physical_pla
 def assert_dealt(spark, world_dir, monkeypatch):
     """Check a report on a history that is taken to be too large for a task per core."""
 
-    def check(report):
+    def check(report, reads_more=False):
         history = read_table(spark, world_dir, "sync_history")
         expected, tasks = bag(report(history)), spark.sparkContext.defaultParallelism + 3
         size = sum(Path(file.removeprefix("file:")).stat().st_size for file in history.inputFiles())
         monkeypatch.setattr(session, "TASK_BYTES", -(-size // tasks))
         result = report(history)
-        assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", physical_plan(result))
+        (shares,) = re.findall(r", (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+        assert int(shares) > tasks if reads_more else int(shares) == tasks
         assert expected and bag(result) == expected
 
     return check
@@ -76,3 +77,8 @@ def test_the_pages_of_one_large_split_are_sorted_by_many_tasks(spark, tables, mo
     nothing = captures.where("portal_id = 2")
     with unfinished_pages(tables, nothing, [append_snapshots], check_pages) as pages:
         assert pages.places == []
+
+
+def test_daily_scorecard(spark, world_dir, assert_dealt):
+    others = read_versions(spark, world_dir), read_table(spark, world_dir, "stores")
+    assert_dealt(lambda rows: stores.daily_scorecard(rows, *others), reads_more=True)
