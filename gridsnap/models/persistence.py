@@ -12,13 +12,14 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsnap.analytics.snapshots import SERIES, SNAPSHOT, listings, snapshot_chain
+from gridsnap.analytics.snapshots import SERIES, SNAPSHOT, in_snapshots, snapshot_chain
+from gridsnap.functions.choices import has_store
 from gridsnap.functions.times import local_time, minute_of_day, seconds_between
 from gridsnap.operators.joins import lookup
-from gridsnap.session import cached, checkpoint
+from gridsnap.session import cached, checkpoint, dealt, stored
 
 _FEATURES = ["lag_class", "wait_class", "hour"]
 _UNKNOWN = -1
@@ -86,22 +87,24 @@ class PersistenceModel:
 
 
 def labelled_examples(history: DataFrame) -> DataFrame:
-    """Each listing whose snapshot has a next one, and whether that one lists the store again."""
-    listed = listings(history)
-    again = listed.select(
-        *SERIES, F.col("cut_off").alias("next_cut_off"), "store_code", F.lit(True).alias("again")
-    )
+    """Each listing whose snapshot has a next one, and whether that one lists the store again.
+
+    That is read off the store's own listings on the feed, of which it has at most one per run.
+    """
+    store = [*SERIES, "store_code"]
+    rows = dealt(in_snapshots(history).where(has_store()), store, history)
+    listed = rows.groupBy(*SNAPSHOT, "store_code").agg(F.max("lag_minutes").alias("max_lag"))
+    again = F.lead("cut_off").over(Window.partitionBy(store).orderBy("cut_off"))
+    is_known = F.isnotnull("portal_id") & F.isnotnull("feed")
+    listed = listed.withColumn("again", F.when(is_known, again))
     followed = lookup(listed, snapshot_chain(history).dropna(subset="next_cut_off"), SNAPSHOT)
-    return (
-        followed.join(again, [*SERIES, "next_cut_off", "store_code"], "left")
-        .withColumn("still_behind", F.col("again").isNotNull())
-        .drop("again")
-    )
+    still_behind = F.col("again").eqNullSafe(F.col("next_cut_off"))
+    return followed.withColumn("still_behind", still_behind).drop("again")
 
 
 def backtest(history: DataFrame, split: datetime, model_path: str) -> DataFrame:
     """Train on outcomes known before `split`, save the model, and score later listings with it."""
-    examples, border = checkpoint(labelled_examples(history)), local_time(split)
+    examples, border = stored(labelled_examples(history), "examples"), local_time(split)
     PersistenceModel.train(examples.where(F.col("next_cut_off") < border)).save(model_path)
     model = PersistenceModel.load(history.sparkSession, model_path)
     scored = model.score(examples.where(F.col("cut_off") >= border))

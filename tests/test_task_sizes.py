@@ -9,12 +9,23 @@ import pytest
 
 from gridsnap import session
 from gridsnap.analytics import quality, snapshots, stores, warehouses
+from gridsnap.models.persistence import labelled_examples
 from gridsnap.operators.pages import check_pages
 from gridsnap.plans.batch import unfinished_pages
 from gridsnap.plans.steps import append_snapshots
 from gridsnap.sources.inputs import read_table, read_versions
 from gridsnap.sources.log_files import read_log_files
-from tests.builders import bag, capture, captures_frame, lag_cells, physical_plan, values
+from tests.builders import (
+    at,
+    bag,
+    capture,
+    captures_frame,
+    history_frame,
+    history_row,
+    lag_cells,
+    physical_plan,
+    values,
+)
 
 
 @pytest.fixture
@@ -82,3 +93,12 @@ def test_the_pages_of_one_large_split_are_sorted_by_many_tasks(spark, tables, mo
 def test_daily_scorecard(spark, world_dir, assert_dealt):
     others = read_versions(spark, world_dir), read_table(spark, world_dir, "stores")
     assert_dealt(lambda rows: stores.daily_scorecard(rows, *others), reads_more=True)
+
+
+def test_examples_are_labelled_without_joining_the_listings_to_themselves(spark):
+    listed = {"07:00": ["T1", "T1", "T2"], "08:00": ["T1"], "09:00": ["T2"]}
+    rows = [history_row(store, cut_off) for cut_off in listed for store in listed[cut_off]]
+    examples = labelled_examples(history_frame(spark, *rows))
+    assert physical_plan(examples).count("Join ") == 1
+    expected = [("T1", at("07:00"), True), ("T1", at("08:00"), False), ("T2", at("07:00"), False)]
+    assert values(examples, "store_code", "cut_off", "still_behind") == expected
