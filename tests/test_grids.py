@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridsnap.functions.batched_grid import batched_grid, nested_grids
 from gridsnap.functions.cells import WHITE_SPACE
 from gridsnap.functions.irregular_grid import read_grid
 from gridsnap.functions.regular_grid import regular_markup
@@ -70,7 +73,9 @@ def test_grid_rows(extracted, name):
 
 def assert_equals_standard_parser(captures):
     pages = {row.capture_id: row for row in captures.collect()}
-    for row in extract_grid(captures).collect():
+    with patch("gridsnap.operators.pages.SHORT_PAGE_BYTES", 0):
+        by_patterns = extract_grid(captures)
+    for row in extract_grid(captures).collect() + by_patterns.collect():
         expected = read_grid(pages[row.capture_id].html, SPECS[row.report].grid_id)
         found = None if row.rows is None else {"header": row.header, "rows": row.rows}
         assert found == expected, pages[row.capture_id].html
@@ -116,6 +121,35 @@ def test_patterns_agree_with_the_standard_parser_on_the_sample(spark, sample_dir
     assert_equals_standard_parser(captures_in(spark, sample_dir))
 
 
+def test_short_and_long_pages_are_read_alike(spark):
+    padded = grid(cell(f"{WHITE_SPACE}x{WHITE_SPACE}") + cell(f"{WHITE_SPACE}&lt;{WHITE_SPACE}"))
+    texts = [padded, *(html for html, _ in CASES.values())]
+    pages = [capture(no, "07:00", html=html) for no, html in enumerate(texts)]
+    assert_equals_standard_parser(captures_frame(spark, *pages))
+
+
+def test_nested_grids_are_read_together_whatever_their_neighbours():
+    names = ["no rows", "markup", "hidden", "rare entities", "pager", "inside a frame"]
+    broken = [grid("<tr><td>x"), grid("</td></tr>"), '<a title="', "<!--", "<script>", None]
+    pages = [html for name, other in zip(names, broken) for html in (other, CASES[name][0])]
+    read, grids = nested_grids(pa.array(pages), pa.array(["GridView35"] * len(pages)))
+    assert read.tolist() == list(range(1, len(pages), 2))
+    assert grids.field("rows").to_pylist() == [CASES[name][1] for name in names]
+
+
+@pytest.mark.parametrize("pages", [[], [None], [""], ["<"], [grid("")], [grid(cell(""))]])
+def test_a_batch_need_not_hold_any_text(pages):
+    ids = ["GridView35"] * len(pages)
+    found = batched_grid.func(pa.array(pages, pa.string()), pa.array(ids, pa.string()))
+    assert found.to_pylist() == list(map(read_grid, pages, ids))
+
+
+def test_a_byte_that_is_no_character_is_replaced(spark):
+    html = F.lit(grid(cell("caf\xe9")).encode("latin-1")).cast("string")
+    captures = captures_frame(spark, capture(1, "07:00")).withColumn("html", html)
+    assert extract_grid(captures).first().rows == [["caf\ufffd"]]
+
+
 def test_every_kind_of_white_space_is_stripped(spark):
     contents = [f"{WHITE_SPACE}{text}{WHITE_SPACE}" for text in ("", "x", "&lt;", "\ufeff")]
     captures = captures_frame(spark, capture(1, "07:00", html=grid("".join(map(cell, contents)))))
