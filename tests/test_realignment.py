@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridsnap.functions.assignment import match
 from gridsnap.models.column_looks import ColumnLooks
-from gridsnap.models.realignment import find_layouts, realign_pages
+from gridsnap.models.realignment import find_layouts, realign_pages, restore_order
 from gridsnap.operators.pages import parse_pages
 from gridsnap.plans import loads
 from gridsnap.plans.repair import reprocess_rejects
@@ -20,7 +20,7 @@ from gridsnap.queries import models
 from gridsnap.session import stored
 from gridsnap.sources.captures import captures_in
 from gridsnap.specs import FEEDS, SYNC
-from tests.builders import capture, captures_frame, lag_cells, page, values
+from tests.builders import capture, captures_frame, lag_cells, page, physical_plan, values
 
 ORDINARY = [
     capture(number, "07:00", [lag_cells(f"T{n}", lag=str(30 + n)) for n in range(number, 20, 3)])
@@ -65,6 +65,20 @@ def test_moved_cells_are_found_under_an_unchanged_header(spark):
     assert values(result, "capture_id", "reason", "cells") == expected
 
 
+def test_grids_are_put_in_order_without_a_join_or_a_sort(spark):
+    swapped = moved(10, [lag_cells("T40")] * 8, [1, 0, 2, 3, 4, 5, 6], SYNC.names)
+    others = [capture(11, "07:00", fetch_error="no answer"), capture(12, "07:00", [])]
+    pages = stored(parse_pages(captures_frame(spark, *ORDINARY, swapped, *others)), "pages")
+    looks = ColumnLooks.learn(pages)
+    rows, restored = realign_pages(pages, looks=looks), restore_order(pages, looks)
+    for plan in map(physical_plan, (rows, restored)):
+        # The one join brings each report's usual header.
+        assert plan.count("Join ") == 1 and "Sort" not in plan
+    assert values(rows, "capture_id", "cells") == [(10, lag_cells("T40"))] * 8
+    assert restored.count() == pages.count()
+    assert values(restored.exceptAll(pages), "capture_id") == [10]
+
+
 def test_a_cycle_loads_moved_pages_and_rejects_those_it_cannot_be_sure_of(spark, tables):
     def rows(store):
         return [lag_cells(store)] * 2
