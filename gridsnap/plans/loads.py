@@ -56,8 +56,10 @@ def run_realigned_cycle(
 
     The `looks` of the columns come from ordinary pages: by default, those among the new captures.
     """
+    # Every load drops copies itself; only learning needs them gone beforehand.
+    parse = check_pages if looks else parse_pages
     with scratch_scope(tables.spark):
-        apply_captures(tables, captures, _CYCLE, lambda new: restore_order(parse_pages(new), looks))
+        apply_captures(tables, captures, _CYCLE, lambda new: restore_order(parse(new), looks))
 
 
 def load_sync(tables: TableRoot, captures: DataFrame) -> None:

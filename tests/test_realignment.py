@@ -6,10 +6,11 @@ import random
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridsnap.functions.assignment import match
+from gridsnap.functions.assignment import match, match_all
 from gridsnap.models.column_looks import ColumnLooks
 from gridsnap.models.realignment import find_layouts, realign_pages, restore_order
 from gridsnap.operators.pages import parse_pages
@@ -18,7 +19,7 @@ from gridsnap.plans.repair import reprocess_rejects
 from gridsnap.plans.transfer import initialise
 from gridsnap.queries import models
 from gridsnap.session import stored
-from gridsnap.sources.captures import captures_in
+from gridsnap.sources.captures import captures_in, read_captures
 from gridsnap.specs import FEEDS, SYNC
 from tests.builders import capture, captures_frame, lag_cells, page, physical_plan, values
 
@@ -53,6 +54,31 @@ def test_the_best_pair_is_given_up_if_that_serves_the_page():
     assert match([[10, 9], [8, 0]]) == {"sources": [1, 0], "total": 17, "margin": 7}
 
 
+def test_matrices_of_mixed_shapes_are_matched_together_as_each_is_alone(monkeypatch):
+    monkeypatch.setattr("gridsnap.functions.assignment._SCORES_AT_ONCE", 200)
+    rng = np.random.default_rng(1)
+    matrices = [rng.integers(-3, 4, rng.integers(3, 6, 2)).tolist() for _ in range(150)]
+    matrices[5:5] = [None, []]
+    found = match_all(pa.array(matrices, pa.list_(pa.list_(pa.float64())))[1:])
+    assert found.to_pylist() == list(map(match, matrices[1:]))
+
+
+def test_a_cycle_does_not_shuffle_grids_to_drop_copies_again(spark, tables, tmp_path, monkeypatch):
+    def watched(pages, looks):
+        plans.append(physical_plan(pages))
+        return restore_order(pages, looks)
+
+    plans, folder = [], str(tmp_path / "landed")
+    monkeypatch.setattr(loads, "restore_order", watched)
+    widened = moved(11, [lag_cells("T11")] * 2, [7, 6, 5, 4, 3, 2, 1, 0], NUMBERED[:8])
+    captures_frame(spark, widened, widened).write.parquet(folder)
+    looks = ColumnLooks.learn(parse_pages(captures_frame(spark, *ORDINARY)))
+    initialise(tables)
+    loads.run_realigned_cycle(tables, read_captures(spark, folder), looks)
+    assert "Aggregate" not in plans[0]
+    assert values(tables["sync_history"].read(), "store_code") == ["T11"] * 2
+
+
 def test_moved_cells_are_found_under_an_unchanged_header(spark):
     rows, usual = [lag_cells(f"T{n}") for n in range(40, 48)], list(range(7))
     drifted = [
