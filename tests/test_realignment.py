@@ -95,7 +95,7 @@ def test_grids_are_put_in_order_without_a_join_or_a_sort(spark):
     swapped = moved(10, [lag_cells("T40")] * 8, [1, 0, 2, 3, 4, 5, 6], SYNC.names)
     others = [capture(11, "07:00", fetch_error="no answer"), capture(12, "07:00", [])]
     pages = stored(parse_pages(captures_frame(spark, *ORDINARY, swapped, *others)), "pages")
-    looks = ColumnLooks.learn(pages)
+    looks = ColumnLooks.learn(pages.where("capture_id < 10"))
     rows, restored = realign_pages(pages, looks=looks), restore_order(pages, looks)
     for plan in map(physical_plan, (rows, restored)):
         # The one join brings each report's usual header.
