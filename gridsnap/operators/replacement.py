@@ -46,6 +46,12 @@ def replace_feed(rows: DataFrame, loads: DataFrame) -> DataFrame:
     return drop_superseded(rows, loads.dropna(subset="feed"), key)
 
 
+def last_feed_loads(loads: DataFrame) -> DataFrame:
+    """Each portal's latest load of each feed, which is all that `replace_feed` needs of them."""
+    latest = loads.groupBy("portal_id", "feed").agg(F.max(capture_order()).alias("latest"))
+    return latest.select("portal_id", "feed", "latest.*")
+
+
 def replace_snapshot(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """A load clears the snapshot of its portal, feed and cut-off, if it names all three."""
     key = {"portal": F.col("portal_id"), "feed": F.upper("feed"), "cut_off": F.col("cut_off")}

@@ -26,6 +26,8 @@ from gridsnap.sources.table import Layout, Table
 from gridsnap.specs import ReportSpec
 
 _NEIGHBOUR_BITS = 6
+# A reader of the parsed pages decodes or skips this many at a time.
+_GROUP_PAGES = 1024
 
 
 class TablesNotWritten(RuntimeError):
@@ -189,11 +191,11 @@ def unfinished_pages(
         pages = pages.drop("header", "fingerprint").withColumn("part", F.lit(part).cast("string"))
         # A split's pages unpack to more than one task should sort; neighbours stay together.
         pages = dealt(pages, [F.shiftright("capture_id", _NEIGHBOUR_BITS)], captures)
-        # Sorted, so that the readers of one report can skip through the files.
-        pages = pages.sortWithinPartitions("part", "report")
+        # Sorted, so that the readers of one report, or of the faulty pages, skip all the others.
+        pages = pages.sortWithinPartitions("part", "report", "outcome", F.col("malformed_rows") > 0)
         metrics = Metrics(places=F.to_json(F.collect_set(_place(tables, steps))))
         split_by = [] if part is None else ["part"]
-        with materialised(metrics.watch(pages), *split_by) as rows:
+        with materialised(metrics.watch(pages), *split_by, group_rows=_GROUP_PAGES) as rows:
             yield Pages(rows, list(map(_read_place, json.loads(metrics.of(rows)["places"]))))
 
 

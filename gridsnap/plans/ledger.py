@@ -88,7 +88,8 @@ def parse_unfinished(
 
     One scan of the ids finds both the copies and the finished captures. Tasks are then sent the
     shorter of two lists: the captures to skip or to take care with, or the captures to take. Only
-    if both are too long, or copies cannot be told apart, do more than ids go through a shuffle.
+    if both are too long, or copies cannot be told apart, do more than ids go through a shuffle, and
+    even then nearly all finished pages are dropped before it.
     """
     is_known, is_pending = F.col("_done") != 0, F.col("_done") != (1 << len(targets)) - 1
     lists = {"left": is_known | (F.col("_copies") > 1), "inner": is_pending}
@@ -100,6 +101,8 @@ def parse_unfinished(
         how = min(lists, key=counts.get)
         choices, fits = states.where(lists[how]), counts[how] <= copies.BROADCAST_CAPTURES
         rows, has_copies = spread(captures) if DELIVERY in captures.columns else captures, False
+        if counts["known"] and not fits:
+            rows = copies.possibly_among(rows, states.where(is_pending), counts["inner"])
         if counts["known"] or (fits and counts["left"]):
             rows = copies.chosen_copies(rows, F.broadcast(choices) if fits else choices, how)
             rows = rows.withColumn("_done", F.zeroifnull("_done")).where(is_pending)

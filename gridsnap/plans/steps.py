@@ -19,7 +19,7 @@ from gridsnap.operators.rejects import has_rejects, rejected_rows
 from gridsnap.plans.batch import Batch, Step, is_load_of
 from gridsnap.plans.carrying import backlog_rows, start_versions
 from gridsnap.plans.dead_letters import deliver
-from gridsnap.session import compact, materialised
+from gridsnap.session import compact, materialised, with_known_size
 from gridsnap.sources.partitions import between_days
 from gridsnap.sources.table import Table
 from gridsnap.specs import LAG_REPORTS, SYNC, ReportSpec
@@ -48,8 +48,9 @@ def remember_staging(table: Table, batch: Batch) -> None:
 @_updates("sync_staging", _lag_loads, after=("sync_history", "staging_backlog"))
 def stage_by_feed(table: Table, batch: Batch) -> None:
     """Replace each loaded feed's staged rows and leave the other feeds alone."""
-    keep = partial(replacement.replace_feed, loads=batch.loads(*LAG_REPORTS))
-    table.merge(lag_records(batch.pages), keep, batch.by_portal, cleared=batch.by_capture)
+    with with_known_size(replacement.last_feed_loads(batch.loads(*LAG_REPORTS))) as loads:
+        keep = partial(replacement.replace_feed, loads=loads)
+        table.merge(lag_records(batch.pages), keep, batch.by_portal, cleared=batch.by_capture)
 
 
 # Staging by feed never runs without its record, or later jobs could not carry rows forward.
@@ -72,8 +73,9 @@ def append_snapshots(table: Table, batch: Batch) -> None:
 @_updates("sync_history", _loads_and_failures, clears=history.is_sync_failure)
 def append_snapshots_with_rollback(table: Table, batch: Batch) -> None:
     """Add every lag load to the history, and undo what a sync run wrote before it failed."""
-    keep = partial(history.rollback_failures, failures=history.sync_failures(batch.seen()))
-    table.merge(history.snapshot_rows(batch.pages), keep, batch.by_run, batch.by_cleared_run)
+    with with_known_size(history.sync_failures(batch.seen())) as failures:
+        keep = partial(history.rollback_failures, failures=failures)
+        table.merge(history.snapshot_rows(batch.pages), keep, batch.by_run, batch.by_cleared_run)
 
 
 @_updates("sync_history", _loads_and_failures)

@@ -229,6 +229,9 @@ class Table:
             return offered
         known = stored.select(*self.layout.key).where(F.col(self.layout.key[0]).isNotNull())
         if not is_small(known):
+            # Adopted rows have no key, which their files' statistics show without a shuffle.
+            if not is_small(offered) and known.isEmpty():
+                return offered
             # Keys compress so well that Spark would take millions of them for a small table.
             known = known.hint("merge")
         elif is_small(offered):

@@ -12,14 +12,26 @@ from pyspark.sql import functions as F
 from gridsnap import files, session
 from gridsnap.operators import copies
 from gridsnap.operators.pages import check_pages, parse_pages
-from gridsnap.plans import loads
+from gridsnap.plans import loads, steps
+from gridsnap.plans.batch import unfinished_pages
 from gridsnap.plans.ledger import parse_unfinished
 from gridsnap.plans.transfer import initialise
 from gridsnap.schemas import CAPTURES
 from gridsnap.sources.captures import captures_in, read_captures
 from gridsnap.sources.catalog import ONE_OFF
 from gridsnap.sources.partitions import among
-from tests.builders import arrow_table, bag, capture, lag_cells, physical_plan, values
+from gridsnap.sources.table import Table
+from tests.builders import (
+    arrow_table,
+    bag,
+    capture,
+    history_frame,
+    history_row,
+    lag_cells,
+    physical_plan,
+    settings,
+    values,
+)
 from tests.sequential import load_one_by_one
 
 
@@ -48,6 +60,35 @@ def shuffles(rows):
     return re.findall(r"\bExchange \w+", physical_plan(rows))
 
 
+def stage_total(spark, metric):
+    """The sum of a metric over the stages of the job group of that name."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(metric))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return sum(getattr(stage, metric)() for stage in stages)
+
+
+def collected_with(metric, rows):
+    """The rows, and how much of a stage metric it took to collect them."""
+    spark = rows.sparkSession
+    before = stage_total(spark, metric)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", metric)
+    try:
+        return rows.collect(), stage_total(spark, metric) - before
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written to tables, all of which are taken to be large."""
+    frames, writer = [], Table._writer
+    monkeypatch.setattr(session, "SMALL_BYTES", -1)
+    monkeypatch.setattr(Table, "_writer", lambda to, rows: frames.append(rows) or writer(to, rows))
+    return frames
+
+
 def test_neither_pages_nor_grids_are_shuffled_to_drop_copies(spark, tables, landed):
     count = spark.sparkContext.defaultParallelism
     captures = landed(*(pages_of(0, 0, number) for number in range(1, count + 1)))
@@ -68,6 +109,58 @@ def test_too_many_copies_to_list_are_dropped_by_a_shuffle(landed, monkeypatch):
     assert "Broadcast" not in physical_plan(pages) and values(pages, "portal_id") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("finished", [200, 500])
+def test_finished_pages_are_not_shuffled_even_if_too_many_to_list(
+    spark, tables, landed, monkeypatch, finished
+):
+    count, rows = spark.sparkContext.defaultParallelism, pages_of(*range(600), 0, 599)
+    captures = landed(*(rows[number::count] for number in range(count)))
+    loads.load_history(tables, captures.where(F.col("portal_id") < finished))
+    monkeypatch.setattr(copies, "BROADCAST_CAPTURES", 10)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        parse_unfinished(tables, "load_ledger", captures, ["sync_history"], check_pages) as due,
+    ):
+        pages, shuffled = collected_with("shuffleWriteRecords", due)
+    assert sorted(page.portal_id for page in pages) == list(range(finished, 600))
+    listed_ids, filter_words = min(finished, len(pages)), len(pages) // 6 + 1
+    assert shuffled - listed_ids - filter_words < len(pages) + finished / 10
+
+
+def test_the_log_decodes_few_pages_besides_the_faulty_ones(tables, landed):
+    good, bad = capture(0, "07:01", [lag_cells()]), capture(0, "07:01", [lag_cells()[1:]])
+    rows = [{**(good if no % 100 else bad), "capture_id": no} for no in range(10_000)]
+
+    def parse(captures):
+        return check_pages(captures).coalesce(1)
+
+    with unfinished_pages(tables, landed(rows), [steps.log_errors], parse) as pages:
+        faulty, read = collected_with("inputRecords", pages.rows.where(steps.log_errors.is_due()))
+    assert sorted(page.capture_id for page in faulty) == list(range(0, 10_000, 100))
+    assert len(faulty) <= read < len(rows) / 4
+
+
+def test_rows_are_not_shuffled_to_meet_the_few_captures_that_clear(spark, tables, landed, written):
+    page = capture(0, "07:01", [lag_cells()])
+    pages = [{**page, "capture_id": no} for no in range(20_000)]
+    failure = capture(20_000, "07:00", fetch_error="no answer")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        loads.load_lag(tables, landed([*pages, failure]))
+    plans = "".join(map(physical_plan, written))
+    assert "_cleared_by" in plans and not re.search("SortMergeJoin.*_cleared_by", plans)
+    assert values(tables["sync_staging"].scan(), "capture_id") == [19_999]
+    assert tables["sync_history"].read().count() == len(pages)
+
+
+def test_new_rows_are_compared_with_stored_ones_only_if_any_has_a_key(spark, tables, written):
+    history, rows = tables["sync_history"], history_frame(spark, history_row("T1"))
+    history.create(rows)
+    for _ in range(2):
+        history.merge(rows.withColumns({"capture_id": F.col("portal_id"), "row_no": F.lit(1)}))
+    assert ["Join" in physical_plan(frame) for frame in written[1:]] == [False, True]
+    assert history.read().count() == 2
+
+
 def test_copies_from_one_place_in_a_file_count_once_too(tables, landed):
     captures = landed(pages_of(1, 2))
     assert values(parse_pages(captures.union(captures)), "portal_id") == [1, 2]

@@ -150,6 +150,17 @@ def test_a_byte_that_is_no_character_is_replaced(spark):
     assert extract_grid(captures).first().rows == [["caf\ufffd"]]
 
 
+def test_a_batch_replaces_broken_bytes_as_spark_does(spark):
+    # Made-up byte strings, nearly all of which are no valid UTF-8.
+    chance, alphabet = random.Random(4), b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe4\xed\xf0\xf4\xff"
+    texts = [b"a%bz" % bytes(chance.choices(alphabet, k=5)) for _ in range(3000)]
+    raw = spark.createDataFrame(zip(texts), "text binary")
+    expected = [[[text]] for (text,) in raw.select(F.col("text").cast("string")).collect()]
+    pages = pa.array([None, *(grid(cell("?")).encode().replace(b"?", text) for text in texts)])
+    found = batched_grid.func(pages.view(pa.string()), pa.array(["GridView35"] * len(pages)))
+    assert [page and page["rows"] for page in found.to_pylist()] == [None, *expected]
+
+
 def test_every_kind_of_white_space_is_stripped(spark):
     contents = [f"{WHITE_SPACE}{text}{WHITE_SPACE}" for text in ("", "x", "&lt;", "\ufeff")]
     captures = captures_frame(spark, capture(1, "07:00", html=grid("".join(map(cell, contents)))))
